@@ -6,13 +6,14 @@ history is then no longer than the calendar, however many orders the customer ha
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import ratio, ratio_or_zero, rounded_mean
 from ordermill.functions.orders import BOOKED_STATUSES, is_booked, purchase_day
+from ordermill.operators.days import on_days, purchased_on, stored_purchase_day
 from ordermill.operators.joins import lookup
 
 
@@ -50,6 +51,15 @@ def daily_customer(orders: DataFrame) -> DataFrame:
     return with_repeat_rate(_new_and_repeat(dated, "customer_id"))
 
 
+def daily_customer_on(orders: DataFrame, days: Collection[str]) -> DataFrame:
+    """``daily_customer`` for some days, from the history of only those who ordered on them."""
+    buyers = purchased_on(orders, days).select(F.col("customer_id").alias("buyer")).distinct()
+    so_far = orders.where(stored_purchase_day(orders) <= F.lit(max(days, default=None)))
+    history = visits(so_far).join(buyers, F.expr("customer_id <=> buyer"), "left_semi")
+    counts = on_days(_new_and_repeat(history, "customer_id"), F.col("date_key"), days)
+    return with_repeat_rate(counts)
+
+
 def booked_daily_customer(
     orders: DataFrame, statuses: Sequence[str] = BOOKED_STATUSES
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.kpis import customers, delivery, marketplace, reviews, sales, sellers
 from ordermill.operators.days import in_day_order
 from ordermill.operators.joins import lookup
-from ordermill.operators.rollups import payments_per_order
+from ordermill.operators.rollups import order_totals, payments_per_order
 from ordermill.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, REVIEWS
 from ordermill.sources.exports import read_typed
 
@@ -46,8 +46,8 @@ def seller_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booked_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, items and payment GMV of booked orders, in date order."""
-    inputs = read_typed(spark, data_dir, ORDERS, ITEMS, PAYMENTS)
-    return in_day_order(sales.booked_daily_sales(*inputs), "date")
+    orders, items, payments = read_typed(spark, data_dir, ORDERS, ITEMS, PAYMENTS)
+    return in_day_order(sales.booked_daily_sales(orders, order_totals(items, payments)), "date")
 
 
 def booked_daily_customer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,19 +13,23 @@ from ordermill.functions.times import utc_day
 _EXACT_SCORE = "decimal(28,12)"
 
 
-def reviews_per_day(reviews: DataFrame) -> DataFrame:
-    """Mean score, count and five-star share of the reviews created on each day."""
-    return reviews.groupBy(utc_day("review_creation_date").alias("date_key")).agg(
-        F.coalesce(F.avg(unsigned_score()), F.lit(0.0)).alias("avg_review_score"),
+def review_kpis_on(days: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Mean score, count and five-star share of the reviews created on each ``date_key``.
+
+    A day without reviews has zeros.
+    """
+    created = reviews.groupBy(utc_day("review_creation_date").alias("date_key")).agg(
+        F.avg(unsigned_score()).alias("avg_review_score"),
         F.count("*").alias("n_reviews"),
         ratio(F.count_if(F.col("review_score") == "5"), F.count("*")).alias("pct_5_star"),
     )
+    return days.join(created, "date_key", "left").fillna(0)
 
 
 def review_kpis(orders: DataFrame, reviews: DataFrame) -> DataFrame:
-    """``reviews_per_day`` for exactly the days with orders; a day without reviews has zeros."""
+    """The review KPIs of exactly the days with orders, whichever order a review is about."""
     days = orders.select(purchase_day().alias("date_key")).distinct().dropna()
-    return days.join(reviews_per_day(reviews), "date_key", "left").fillna(0)
+    return review_kpis_on(days, reviews)
 
 
 def review_day_kpis(reviews: DataFrame) -> DataFrame:

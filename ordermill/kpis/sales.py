@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import money_total, or_zero, ratio, rounded_mean
 from ordermill.functions.orders import BOOKED_STATUSES, is_booked
-from ordermill.operators.rollups import items_per_order, order_days, payments_per_order
+from ordermill.operators.rollups import items_per_order, order_days
 
 
 def _per_copy(total: str) -> Column:
@@ -37,16 +37,15 @@ def daily_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def booked_daily_sales(
-    orders: DataFrame,
-    items: DataFrame,
-    payments: DataFrame,
-    statuses: Sequence[str] = BOOKED_STATUSES,
+    orders: DataFrame, totals: DataFrame, statuses: Sequence[str] = BOOKED_STATUSES
 ) -> DataFrame:
-    """Sales of booked orders, with GMV from payments. Undated orders share the null day."""
+    """Sales of booked orders, with GMV from payments. Undated orders share the null day.
+
+    ``totals`` is the result of ``order_totals``, which frequent callers keep as a table.
+    """
     return (
         order_days(orders.where(is_booked(statuses)))
-        .join(items_per_order(items), "order_id", "left")
-        .join(payments_per_order(payments), "order_id", "left")
+        .join(totals, "order_id", "left")
         .groupBy(F.col("date_key").alias("date"))
         .agg(
             F.count("*").alias("orders_cnt"),

@@ -10,9 +10,11 @@ from __future__ import annotations
 import datetime
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.orders import purchase_day
+
 Days = Collection[str | None]
 
 
@@ -28,9 +30,13 @@ def distinct_days(rows: DataFrame, day: Column) -> set[str | None]:
     return {row[0] for row in rows.select(day.cast("string")).distinct().collect()}
 
 
+def _literals(days: Days) -> str:
+    return ", ".join(f"DATE'{day}'" for day in sorted(set(days) - {None}))
+
+
 def with_day_flag(rows: DataFrame, name: str, day: Column, days: Days) -> DataFrame:
     """Add the boolean column ``name``: whether ``day`` is one of ``days``."""
-    listed = ", ".join(f"DATE'{value}'" for value in sorted(set(days) - {None}))
+    listed = _literals(days)
     tests = [f"({name} IS NOT NULL AND {name} IN ({listed}))" if listed else "false"]
     if None in days:
         tests.append(f"{name} IS NULL")
@@ -47,6 +53,21 @@ def off_days(rows: DataFrame, day: Column, days: Days) -> DataFrame:
     return with_day_flag(rows, "_listed", day, days).where("NOT _listed").drop("_listed")
 
 
+def stored_purchase_day(orders: DataFrame) -> Column:
+    """The purchase day; from the fact's own column if there is one, as that prunes partitions."""
+    return F.col("purchase_date") if "purchase_date" in orders.columns else purchase_day()
+
+
+def purchased_on(orders: DataFrame, days: Days) -> DataFrame:
+    """The orders placed on one of ``days``."""
+    return on_days(orders, stored_purchase_day(orders), days)
+
+
+def day_table(spark: SparkSession, days: Days, column: str) -> DataFrame:
+    """One row for each non-null day of ``days``."""
+    return spark.sql(f"SELECT explode(CAST(array({_literals(days)}) AS ARRAY<DATE>)) AS {column}")
+
+
 def calendar(rows: DataFrame, column: str) -> DataFrame:
     """Every day from the smallest to the largest value of a date column."""
     span = rows.agg(F.sequence(F.min(column), F.max(column)).alias("days"))

@@ -64,16 +64,15 @@ def payments_per_order(payments: DataFrame) -> DataFrame:
     )
 
 
-def order_totals(items: DataFrame, payments: DataFrame) -> DataFrame:
-    """Item and payment totals of every order in either table; those of a missing side are null."""
+def _per_order(sold: DataFrame, payments: DataFrame, *measures: Column) -> DataFrame:
+    """Sum partial item totals and payment rows per order, in one shuffle and without a join."""
     paid = payments.select("order_id", "payment_value", F.lit(1).alias("instruments"))
-    item_rows = F.sum("total_items")
     return (
-        stack([shipments(items), paid])
+        stack([sold, paid])
         .groupBy("order_id")
         .agg(
-            item_rows.alias("total_items"),
-            F.when(item_rows.isNotNull(), F.count("seller_id")).alias("seller_count"),
+            F.sum("total_items").alias("total_items"),
+            *measures,
             money_sum("items_total").alias("items_total"),
             money_sum("freight_total").alias("freight_total"),
             money_sum("payment_value").alias("payment_total"),
@@ -82,6 +81,23 @@ def order_totals(items: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def order_totals(items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Item and payment totals of every order in either table; those of a missing side are null."""
+    sold = items.select(
+        "order_id",
+        F.lit(1).alias("total_items"),
+        F.col("price").alias("items_total"),
+        F.col("freight_value").alias("freight_total"),
+    )
+    return _per_order(sold, payments)
+
+
+def order_totals_with_sellers(items: DataFrame, payments: DataFrame) -> DataFrame:
+    """``order_totals`` and the distinct ``seller_count``, which costs one more shuffle."""
+    sellers = F.when(F.sum("total_items").isNotNull(), F.count("seller_id"))
+    return _per_order(shipments(items), payments, sellers.alias("seller_count"))
+
+
 def labels(dimension: DataFrame, key: str, label: str) -> DataFrame:
     """Per ``key``, the smallest non-empty ``label`` that a dimension lists, or null."""
     return dimension.groupBy(key).agg(F.min(non_empty(label)).alias(label))

@@ -28,3 +28,9 @@ def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
+
+
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, which may hold wildcards, names at least one file or folder."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))

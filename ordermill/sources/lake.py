@@ -18,13 +18,18 @@ DAY_PARTITION_BYTES = 8 << 30
 def read_folder(
     spark: SparkSession, path: str, schema: StructType | str | None = None
 ) -> DataFrame:
-    """A plain or partitioned Parquet folder, with the partition column recovered."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
+    """A plain or partitioned Parquet folder, with the partition column recovered.
+
+    Giving the ``schema`` saves a job and puts the partition column in its declared place.
+    """
     # Spark would start one task per partition folder to list it; one per core does the same work.
     cores = str(spark.sparkContext.defaultParallelism)
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
     with session_defaults(spark, listing):
-        return reader.parquet(path)
+        if schema is None:
+            return spark.read.parquet(path)
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return spark.read.schema(declared).parquet(path).select(*declared.names)
 
 
 def write_folder(rows: DataFrame, path: str, partition_by: str | None = None) -> None:

@@ -9,6 +9,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,3 +43,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_folder(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the actions inside the block. Lost parts are recomputed from lineage."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from ordermill.functions.orders import on_time, purchase_day
 from ordermill.functions.times import utc_day
 from ordermill.operators.joins import lookup
-from ordermill.operators.rollups import order_totals
+from ordermill.operators.rollups import order_totals_with_sellers
 
 
 def fact_orders(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
@@ -15,7 +15,8 @@ def fact_orders(orders: DataFrame, items: DataFrame, payments: DataFrame) -> Dat
 
     The totals of an order without items or without payments are null, not 0.
     """
-    return lookup(orders, order_totals(items, payments), "order_id").withColumns(
+    totals = order_totals_with_sellers(items, payments)
+    return lookup(orders, totals, "order_id").withColumns(
         {"purchase_date": purchase_day(), "delivered_on_time": on_time().cast("int")}
     )
 
