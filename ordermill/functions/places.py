@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ADDRESS = ("zip_prefix", "city", "state")
 EARTH_RADIUS_KM = 6371.0
 
+# The accented Latin letters, each with the plain letter that it is built on.
+_PLAIN_LETTERS = {
+    letter: parts[0]
+    for letter in map(chr, [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)])
+    if len(parts := unicodedata.normalize("NFD", letter)) > 1
+}
+
 
 def non_empty(text: Column | str) -> Column:
     """The text, or null if it is empty."""
@@ -27,6 +36,13 @@ def tidy_address(owner: str) -> dict[str, Column]:
     }
 
 
+def plain_city_name(city: Column | str) -> Column:
+    """A tidied city name without accents, punctuation or an appended district or state."""
+    main_part = F.regexp_replace(city, r"(?s)(?<=\S)\s*(?:[,/(]|\s-\s).*", "")
+    unaccented = F.translate(main_part, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    return non_empty(F.regexp_replace(unaccented, r"[^\p{L}\p{N}]", ""))
+
+
 def geokey() -> Column:
     """A key that depends on the tidied address alone, and so is the same in every run.
 

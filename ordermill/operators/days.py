@@ -8,9 +8,9 @@ day of undated rows.
 from __future__ import annotations
 
 import datetime
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.orders import purchase_day
@@ -68,10 +68,24 @@ def day_table(spark: SparkSession, days: Days, column: str) -> DataFrame:
     return spark.sql(f"SELECT explode(CAST(array({_literals(days)}) AS ARRAY<DATE>)) AS {column}")
 
 
-def calendar(rows: DataFrame, column: str) -> DataFrame:
-    """Every day from the smallest to the largest value of a date column."""
-    span = rows.agg(F.sequence(F.min(column), F.max(column)).alias("days"))
-    return span.select(F.explode("days").alias(column))
+def without_gaps(
+    rows: DataFrame, step: str, series: Sequence[str] = (), last: str | None = None
+) -> DataFrame:
+    """Fill the missing days, or month numbers, of each series with rows of zeros.
+
+    A series ends with its own last ``step``, or with the value of the column ``last``.
+    """
+    following = F.lead(step).over(Window.partitionBy(*series).orderBy(step))
+    filled = rows.withColumn("_until", F.coalesce(following - 1, F.col(last or step))).withColumn(
+        "_step", F.explode(F.sequence(step, "_until"))
+    )
+    measures = [name for name in rows.columns if name not in (step, last, *series)]
+    is_original = F.col("_step") == F.col(step)
+    return filled.select(
+        *series,
+        F.col("_step").alias(step),
+        *(F.when(is_original, F.col(name)).otherwise(0).alias(name) for name in measures),
+    )
 
 
 def in_day_order(daily: DataFrame, column: str) -> DataFrame:
