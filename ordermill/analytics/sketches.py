@@ -76,14 +76,11 @@ def approx_frequent_products(items: DataFrame, min_share: float = 0.0015) -> Dat
             F.count("*").alias("units"),
         )
     )
-    merged = summaries.selectExpr(
-        f"approx_top_k_combine(summary, {_TRACKED_PRODUCTS}) AS summary",
-        "sum(units) AS total_items",
+    # Summaries cannot be merged from nothing; with a constant key, no items give no group.
+    merged = summaries.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(summary, {_TRACKED_PRODUCTS}) AS summary"),
+        F.sum("units").alias("total_items"),
     )
-    return (
-        merged.selectExpr(
-            f"inline(approx_top_k_estimate(summary, {_TRACKED_PRODUCTS})) "
-            "AS (product_id, est_items)",
-            "total_items",
-        )
-    ).where(F.col("est_items") >= F.col("total_items") * min_share)
+    estimates = F.inline(F.expr(f"approx_top_k_estimate(summary, {_TRACKED_PRODUCTS})"))
+    counted = merged.select(estimates.alias("product_id", "est_items"), "total_items")
+    return counted.where(F.col("est_items") >= F.col("total_items") * min_share)

@@ -35,6 +35,11 @@ class Entity:
         """DDL of the export, in which times are still text."""
         return _ddl({**self.columns, **dict.fromkeys(self.time_columns, "string")})
 
+    @property
+    def text_schema(self) -> str:
+        """DDL of the table with every value as text."""
+        return _ddl(dict.fromkeys(self.columns, "string"))
+
 
 def _ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())

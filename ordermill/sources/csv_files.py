@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ordermill.functions.times import parse_time
 from ordermill.schemas import Entity
-from ordermill.sources.exports import with_typed_times
 
 # RFC 4180: inner quotes are doubled and a backslash is an ordinary character.
 CSV_DIALECT = {
@@ -23,6 +24,20 @@ def _read_options(multi_line: bool) -> dict[str, str]:
     return {**CSV_DIALECT, "multiLine": str(multi_line), "enforceSchema": "false"}
 
 
+def typed_from_text(texts: DataFrame, entity: Entity) -> DataFrame:
+    """Give text fields their declared types; a value that does not fit becomes null.
+
+    Spark's CSV reader could convert them itself, but it would take ``12,90`` for 1290.
+    """
+    return texts.withColumns(
+        {
+            name: parse_time(name) if kind == "timestamp" else F.col(name).try_cast(kind)
+            for name, kind in entity.columns.items()
+            if kind != "string"
+        }
+    )
+
+
 def read_csv(spark: SparkSession, path: str, entity: Entity, multi_line: bool = True) -> DataFrame:
     """The typed rows of a CSV file, folder or glob. Empty and unreadable values become null.
 
@@ -30,15 +45,15 @@ def read_csv(spark: SparkSession, path: str, entity: Entity, multi_line: bool =
     come in many files. For an export without such fields, ``multi_line=False`` lets Spark split
     the files too.
     """
-    raw = spark.read.schema(entity.raw_schema).options(**_read_options(multi_line)).csv(path)
-    return with_typed_times(raw, entity)
+    texts = spark.read.schema(entity.text_schema).options(**_read_options(multi_line)).csv(path)
+    return typed_from_text(texts, entity)
 
 
 def stream_csv(
     spark: SparkSession, folder: str, entity: Entity, files_per_batch: int | None = None
 ) -> DataFrame:
     """The typed rows of the CSV files that land in a folder, as a stream."""
-    reader = spark.readStream.schema(entity.raw_schema).options(**_read_options(multi_line=True))
+    reader = spark.readStream.schema(entity.text_schema).options(**_read_options(multi_line=True))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return with_typed_times(reader.csv(folder), entity)
+    return typed_from_text(reader.csv(folder), entity)

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.times import parse_time
 from ordermill.schemas import ITEMS, REVIEWS, Entity
+from ordermill.sources.csv_files import typed_from_text
 
 HEADER, OK, MALFORMED, BAD_VALUE = "header", "ok", "malformed", "bad_value"
 OUTCOMES = (HEADER, OK, MALFORMED, BAD_VALUE)
@@ -72,12 +72,7 @@ def accepted_rows(classified: DataFrame, entity: Entity) -> DataFrame:
     """The good records of one entity as typed rows, each with its ``record_id``."""
     good = classified.where((F.col("entity") == entity.name) & (F.col("status") == OK))
     texts = good.select("record_id", *(_field(entity, name).alias(name) for name in entity.columns))
-    return texts.withColumns(
-        {
-            name: parse_time(name) if kind == "timestamp" else F.col(name).try_cast(kind)
-            for name, kind in entity.columns.items()
-        }
-    )
+    return typed_from_text(texts, entity)
 
 
 def rejected_records(classified: DataFrame) -> DataFrame:

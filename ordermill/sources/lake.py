@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordermill.session import session_defaults
-from ordermill.sources.folders import size_in_bytes
+from ordermill.sources.folders import matches_any, size_in_bytes
 
 # From this size on, a few years of days each fill a file of useful size.
 DAY_PARTITION_BYTES = 8 << 30
@@ -40,6 +40,9 @@ def write_folder(rows: DataFrame, path: str, partition_by: str | None = None) ->
     with clustered(rows, partition_by) as arranged:
         writer = arranged.write.option("partitionOverwriteMode", "static")
         writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+    if not matches_any(rows.sparkSession, f"{path}/{partition_by}=*"):
+        # No rows, so no partitions; an empty file tells readers the columns.
+        rows.limit(0).write.parquet(path, mode="append")
 
 
 @contextmanager

@@ -13,6 +13,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.sources.warehouse import Table
+
 
 def local_session() -> SparkSession:
     spark = (
@@ -87,10 +89,29 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     def readable(value: Any) -> Any:
         return value if isinstance(value, int | float | str | None) else str(_plain(value))
 
-    table = rows.select(*columns or rows.columns).toArrow()
+    table = (rows.select(*columns) if columns else rows).toArrow()
     return in_order(tuple(map(readable, row.values())) for row in table.to_pylist())
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Tuples sorted with nulls last."""
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """``rows``, but any job that reads one of them fails on the executors."""
+    return rows.where("assert_true(rand() < 0, 'injected failure') IS NULL")
+
+
+def partition_files(table: Table) -> dict[str, set[str]]:
+    """The names of a table's data files, by partition value."""
+    files: dict[str, set[str]] = {}
+    for path in map(Path, table.read().inputFiles()):
+        files.setdefault(path.parent.name.partition("=")[2], set()).add(path.name)
+    return files
+
+
+def rewritten(before: dict[str, set[str]], table: Table) -> set[str]:
+    """The partitions that were written or removed since ``partition_files`` returned ``before``."""
+    after = partition_files(table)
+    return {value for value in before | after if before.get(value) != after.get(value)}
