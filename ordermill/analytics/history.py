@@ -16,7 +16,7 @@ from ordermill.operators.running import (
     with_running,
 )
 from ordermill.operators.versions import VERSION
-from ordermill.sources.warehouse import TableSpec
+from ordermill.sources.tables import TableSpec
 
 STATUS_HISTORY = TableSpec(
     "order_status_history",

@@ -28,7 +28,8 @@ def seller_scorecard(orders: DataFrame, items: DataFrame, reviews: DataFrame) ->
         purchase_month().alias("month"),
         (F.col(DELIVERED) > F.col(PROMISED)).alias("delivered_late"),
     )
-    sent = shipments(items.where(F.col("seller_id").isNotNull()))
+    deadline = F.min("shipping_limit_date").alias("deadline")
+    sent = shipments(items.where(F.col("seller_id").isNotNull()), deadline)
     return (
         lookup(sent, placed.join(scores, "order_id", "left"), "order_id", "inner")
         .groupBy("seller_id", "month")

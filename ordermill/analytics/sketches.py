@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.orders import purchase_day, purchase_month
 from ordermill.operators.rollups import dated_orders, payments_per_order
-from ordermill.sources.warehouse import TableSpec
+from ordermill.sources.tables import TableSpec
 
 CUSTOMER_SKETCHES = TableSpec("customer_sketches", "date_key date, sketch binary")
 

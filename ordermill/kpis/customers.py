@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import ratio, ratio_or_zero, rounded_mean
 from ordermill.functions.orders import BOOKED_STATUSES, is_booked, purchase_day
-from ordermill.operators.days import on_days, purchased_on, stored_purchase_day
+from ordermill.operators.days import on_days, stored_purchase_day
 from ordermill.operators.joins import lookup
+from ordermill.operators.rollups import of_customers
 
 
 def visits(orders: DataFrame) -> DataFrame:
@@ -51,11 +52,13 @@ def daily_customer(orders: DataFrame) -> DataFrame:
     return with_repeat_rate(_new_and_repeat(dated, "customer_id"))
 
 
-def daily_customer_on(orders: DataFrame, days: Collection[str]) -> DataFrame:
-    """``daily_customer`` for some days, from the history of only those who ordered on them."""
-    buyers = purchased_on(orders, days).select(F.col("customer_id").alias("buyer")).distinct()
+def daily_customer_on(orders: DataFrame, placed: DataFrame, days: Collection[str]) -> DataFrame:
+    """``daily_customer`` for some ``days``, given the orders that were ``placed`` on them.
+
+    Only the history of those orders' customers is shuffled.
+    """
     so_far = orders.where(stored_purchase_day(orders) <= F.lit(max(days, default=None)))
-    history = visits(so_far).join(buyers, F.expr("customer_id <=> buyer"), "left_semi")
+    history = of_customers(visits(so_far), placed)
     counts = on_days(_new_and_repeat(history, "customer_id"), F.col("date_key"), days)
     return with_repeat_rate(counts)
 

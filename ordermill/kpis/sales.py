@@ -36,6 +36,21 @@ def daily_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def daily_sales_of_fact(fact_orders: DataFrame) -> DataFrame:
+    """``daily_sales`` from the totals that the order fact holds, without reading any item."""
+    return (
+        fact_orders.where(F.col("purchase_date").isNotNull())
+        .groupBy(F.col("purchase_date").alias("date_key"))
+        .agg(
+            F.count_distinct("order_id").alias("orders"),
+            or_zero(F.sum("total_items")).alias("items"),
+            money_total("items_total").alias("gmv"),
+            money_total("freight_total").alias("freight"),
+        )
+        .withColumn("aov", ratio("gmv", "orders"))
+    )
+
+
 def booked_daily_sales(
     orders: DataFrame, totals: DataFrame, statuses: Sequence[str] = BOOKED_STATUSES
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from ordermill.operators.joins import lookup, stack
 from ordermill.operators.rollups import unique_orders
 from ordermill.operators.running import Frame, running_count, with_running
 from ordermill.sources.scratch import materialize
-from ordermill.sources.warehouse import TableSpec
+from ordermill.sources.tables import TableSpec
 
 OFFERS = TableSpec("offers", "customer_id string, offer_rank int, product_id string")
 

@@ -25,6 +25,14 @@ def checked_day(day: str) -> str:
     return day
 
 
+def day_range(first_day: str, last_day: str) -> list[str]:
+    """The days from one through another."""
+    first, last = (datetime.date.fromisoformat(checked_day(day)) for day in (first_day, last_day))
+    if last < first:
+        raise ValueError(f"{last_day} is before {first_day}")
+    return [str(first + datetime.timedelta(offset)) for offset in range((last - first).days + 1)]
+
+
 def distinct_days(rows: DataFrame, day: Column) -> set[str | None]:
     """The days on which the rows fall."""
     return {row[0] for row in rows.select(day.cast("string")).distinct().collect()}

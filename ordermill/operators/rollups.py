@@ -50,10 +50,9 @@ def items_per_order(items: DataFrame) -> DataFrame:
     return items.groupBy("order_id").agg(*_item_totals())
 
 
-def shipments(items: DataFrame) -> DataFrame:
-    """The item totals per order and seller, with the seller's earliest ``deadline``."""
-    deadline = F.min("shipping_limit_date").alias("deadline")
-    return items.groupBy("order_id", "seller_id").agg(*_item_totals(), deadline)
+def shipments(items: DataFrame, *measures: Column) -> DataFrame:
+    """The item totals per order and seller."""
+    return items.groupBy("order_id", "seller_id").agg(*_item_totals(), *measures)
 
 
 def payments_per_order(payments: DataFrame) -> DataFrame:
@@ -118,3 +117,10 @@ def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
 def of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
     """The rows whose ``order_id`` occurs in ``orders``."""
     return lookup(rows, orders.select("order_id").distinct(), "order_id", "left_semi")
+
+
+def of_customers(rows: DataFrame, orders: DataFrame) -> DataFrame:
+    """The rows whose ``customer_id`` occurs in ``orders``; here a null id matches a null id."""
+    buyer = F.struct("customer_id").alias("_buyer")
+    buyers = orders.select(buyer).distinct()
+    return lookup(rows.select("*", buyer), buyers, "_buyer", "left_semi").drop("_buyer")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.orders import purchase_day
 from ordermill.operators.days import distinct_days
 from ordermill.operators.joins import lookup, stack
 
@@ -16,14 +17,16 @@ VERSION = ("changed_at", "update_id")
 VERSION_COLUMNS = "changed_at timestamp, update_id bigint"
 
 
-def latest_versions(updates: DataFrame) -> DataFrame:
-    """The newest version of each order.
-
-    This is an aggregate and not a window, so a much-updated order shrinks before the shuffle.
-    """
-    values = F.struct(*(name for name in updates.columns if name != "order_id"))
+def _newest(rows: DataFrame) -> DataFrame:
+    """An aggregate and not a window, so that a much-updated order shrinks before the shuffle."""
+    values = F.struct(*(name for name in rows.columns if name != "order_id"))
     newest = F.max_by(values, F.struct(*VERSION)).alias("newest")
-    return updates.groupBy("order_id").agg(newest).select("order_id", "newest.*")
+    return rows.groupBy("order_id").agg(newest).select("order_id", "newest.*")
+
+
+def latest_versions(updates: DataFrame) -> DataFrame:
+    """The newest version of each order, with the ``purchase_date`` by which it is stored."""
+    return _newest(updates).withColumn("purchase_date", purchase_day())
 
 
 def changed_rows(orders: DataFrame, versions: DataFrame) -> DataFrame:
@@ -45,5 +48,5 @@ def apply_versions(orders: DataFrame, versions: DataFrame) -> DataFrame:
     shared = [name for name in orders.columns if name in versions.columns]
     untouched = lookup(orders, versions.select("order_id"), "order_id", "left_anti")
     if set(VERSION) <= set(shared):
-        versions = latest_versions(changed_rows(orders, versions))
+        versions = _newest(changed_rows(orders, versions))
     return stack([untouched, versions]).select(*shared)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ordermill.operators.joins import lookup
 from ordermill.schemas import MONEY
 from ordermill.sources.scratch import cached
-from ordermill.sources.warehouse import Table, TableSpec, Warehouse, conform
+from ordermill.sources.tables import Table, TableSpec, conform
+from ordermill.sources.warehouse import Warehouse
 
 KEYED_FACT_ORDERS = TableSpec(
     "fact_orders_keyed",

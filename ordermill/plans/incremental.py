@@ -24,7 +24,8 @@ from ordermill.operators.versions import apply_versions, changed_rows, latest_ve
 from ordermill.plans.kpi_tables import DAILY_CUSTOMER, DAILY_SALES
 from ordermill.plans.snapshots import DELIVERED_DAY_KPIS
 from ordermill.sources.scratch import cached
-from ordermill.sources.warehouse import Table, Warehouse
+from ordermill.sources.tables import Table
+from ordermill.sources.warehouse import Warehouse
 
 # Day-partitioned forms of three daily tables, in which a refresh leaves other days' files alone.
 DAILY_SALES_BY_DAY = replace(DAILY_SALES, name="daily_sales_by_day", partition_by="date_key")

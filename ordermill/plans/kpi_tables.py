@@ -1,7 +1,9 @@
-"""The five keyed KPI tables, rebuilt for one day or for all days."""
+"""The five keyed KPI tables, rebuilt for some days or for all."""
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from ordermill.functions.times import utc_day
 from ordermill.kpis.customers import daily_customer, daily_customer_on
 from ordermill.kpis.delivery import delivery_kpis
 from ordermill.kpis.reviews import review_kpis_on
-from ordermill.kpis.sales import daily_sales
+from ordermill.kpis.sales import daily_sales, daily_sales_of_fact
 from ordermill.kpis.sellers import seller_kpis
 from ordermill.operators.days import (
     checked_day,
@@ -24,7 +26,9 @@ from ordermill.operators.joins import side_by_side
 from ordermill.operators.rollups import of_orders
 from ordermill.schemas import MONEY, REVIEWS
 from ordermill.session import run_together
-from ordermill.sources.warehouse import TableSpec, Warehouse
+from ordermill.sources.scratch import cached, measured
+from ordermill.sources.tables import TableSpec
+from ordermill.sources.warehouse import Warehouse
 
 BUILT, SKIPPED = "built", "skipped"
 
@@ -76,68 +80,88 @@ def rebuild_kpis(
     """
     if all_days == (day is not None):
         raise ValueError("ask for either one day or all days")
-    if all_days:
-        days = distinct_days(orders, stored_purchase_day(orders)) - {None}
-        fresh = _rows_of_all_days(orders, items, reviews, days)
-    else:
-        days = {checked_day(day)}
-        fresh = _rows_of_days(orders, items, reviews, days)
-
-    def rebuild(spec: TableSpec) -> tuple[str, str]:
-        table = target.declare(spec)
-        if spec not in fresh:
-            return spec.name, SKIPPED
-        table.replace_days(fresh[spec], "date_key", days)
-        return spec.name, BUILT
+    if day is not None:
+        return rebuild_days(target, orders, items, reviews, [day])
+    days = _purchase_days(orders)
+    return _store(target, kpis_of_all_days(orders, items, reviews, days), days)
 
-    return dict(run_together(target.spark, rebuild, KPI_TABLES))
 
-
-def rebuild_published_kpis(
-    source: Warehouse, target: Warehouse, *, day: str | None = None, all_days: bool = False
+def rebuild_days(
+    target: Warehouse,
+    orders: DataFrame,
+    items: DataFrame,
+    reviews: DataFrame | None,
+    days: Collection[str],
+    *,
+    keep_empty_days: bool = True,
 ) -> dict[str, str]:
-    """``rebuild_kpis`` from the published facts, and from the reviews if they were published."""
-    orders, items = source.read("fact_orders"), source.read("fact_order_items")
+    """``rebuild_kpis`` for any number of days, in one pass over the items and the reviews.
+
+    A day without orders has no sales rows. It gets a row in the other tables, with rates of 0,
+    unless ``keep_empty_days`` is off; then it disappears from them too.
+    """
+    days = {checked_day(day) for day in days}
+    amounts = items.select("order_id", "seller_id", "price", "freight_value")
+    with measured(purchased_on(orders, days)) as placed, cached(of_orders(amounts, placed)) as sold:
+        listed = days if keep_empty_days else _purchase_days(placed)
+        wanted = day_table(target.spark, listed, "date_key")
+
+        def on_every_day(kpis: DataFrame, rate: str) -> DataFrame:
+            return wanted.join(kpis, "date_key", "left").fillna(0.0, subset=[rate])
+
+        fresh = {
+            DAILY_SALES: daily_sales(placed, sold),
+            DELIVERY_KPIS: on_every_day(delivery_kpis(placed), "on_time_rate"),
+            DAILY_CUSTOMER: on_every_day(daily_customer_on(orders, placed, days), "repeat_rate"),
+        }
+        if reviews is not None:
+            created = on_days(reviews, utc_day("review_creation_date"), days)
+            fresh[REVIEW_KPIS] = review_kpis_on(wanted, created)
+            fresh[SELLER_KPIS] = seller_kpis(placed, sold, of_orders(reviews, placed))
+        return _store(target, fresh, days)
+
+
+def published_inputs(source: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The published order and item facts, and the reviews if they were published."""
     reviews = source.read(REVIEWS.name) if source.has(REVIEWS.name) else None
-    return rebuild_kpis(target, orders, items, reviews, day=day, all_days=all_days)
+    return source.read("fact_orders"), source.read("fact_order_items"), reviews
 
 
-def _rows_of_all_days(
-    orders: DataFrame, items: DataFrame, reviews: DataFrame | None, days: set[str]
+def kpis_of_all_days(
+    orders: DataFrame,
+    items: DataFrame,
+    reviews: DataFrame | None,
+    purchase_days: Collection[str] | None = None,
 ) -> dict[TableSpec, DataFrame]:
+    """The rows that a full rebuild stores, by table. Giving the ``purchase_days`` saves a scan."""
+    is_fact = "items_total" in orders.columns
     fresh = {
-        DAILY_SALES: daily_sales(orders, items),
+        DAILY_SALES: daily_sales_of_fact(orders) if is_fact else daily_sales(orders, items),
         DELIVERY_KPIS: delivery_kpis(orders),
         DAILY_CUSTOMER: daily_customer(orders),
     }
     if reviews is not None:
-        wanted = day_table(orders.sparkSession, days, "date_key")
-        fresh[REVIEW_KPIS] = review_kpis_on(wanted, reviews)
+        days = day_table(orders.sparkSession, purchase_days or _purchase_days(orders), "date_key")
+        fresh[REVIEW_KPIS] = review_kpis_on(days, reviews)
         fresh[SELLER_KPIS] = seller_kpis(orders, items, reviews)
     return fresh
 
 
-def _rows_of_days(
-    orders: DataFrame, items: DataFrame, reviews: DataFrame | None, days: set[str]
-) -> dict[TableSpec, DataFrame]:
-    """A requested day without orders has no sales rows, but a row with rate 0 in the others."""
-    wanted = day_table(orders.sparkSession, days, "date_key")
+def _purchase_days(orders: DataFrame) -> set[str]:
+    return distinct_days(orders, stored_purchase_day(orders)) - {None}
 
-    def on_every_day(kpis: DataFrame, rate: str) -> DataFrame:
-        return wanted.join(kpis, "date_key", "left").fillna(0.0, subset=[rate])
 
-    placed = purchased_on(orders, days)
-    sold = of_orders(items, placed)
-    fresh = {
-        DAILY_SALES: daily_sales(placed, sold),
-        DELIVERY_KPIS: on_every_day(delivery_kpis(placed), "on_time_rate"),
-        DAILY_CUSTOMER: on_every_day(daily_customer_on(orders, days), "repeat_rate"),
-    }
-    if reviews is not None:
-        created = on_days(reviews, utc_day("review_creation_date"), days)
-        fresh[REVIEW_KPIS] = review_kpis_on(wanted, created)
-        fresh[SELLER_KPIS] = seller_kpis(placed, sold, of_orders(reviews, placed))
-    return fresh
+def _store(
+    target: Warehouse, fresh: Mapping[TableSpec, DataFrame], days: Collection[str]
+) -> dict[str, str]:
+    def store(spec: TableSpec) -> tuple[str, str]:
+        table = target.declare(spec)
+        if spec not in fresh:
+            return spec.name, SKIPPED
+        table.replace_days(fresh[spec], "date_key", days)
+        return spec.name, BUILT
+
+    return dict(run_together(target.spark, store, KPI_TABLES))
 
 
 def kpi_overview(warehouse: Warehouse) -> DataFrame:

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.orders import purchase_day
-from ordermill.functions.times import period_start
-from ordermill.operators.days import Days, purchased_on
+from ordermill.operators.days import Days
 from ordermill.operators.rollups import of_orders
 from ordermill.operators.versions import (
     VERSION_COLUMNS,
@@ -21,70 +20,58 @@ from ordermill.operators.versions import (
     touched_days,
 )
 from ordermill.schemas import MONEY, ORDERS
-from ordermill.sources.scratch import cached
-from ordermill.sources.warehouse import Table, TableSpec, Warehouse
+from ordermill.sources.scratch import measured
+from ordermill.sources.tables import Table, TableSpec
+from ordermill.sources.warehouse import Warehouse
 from ordermill.star.facts import fact_orders
 
+_DAY = "purchase_date"
+
 FACT_ORDERS_BY_DAY = TableSpec(
     "fact_orders_by_day",
     f"{ORDERS.schema}, total_items bigint, seller_count bigint, items_total {MONEY}, "
     f"freight_total {MONEY}, payment_total {MONEY}, payment_instruments bigint, "
-    f"purchase_date date, delivered_on_time int, {VERSION_COLUMNS}",
-    partition_by="purchase_date",
+    f"{_DAY} date, delivered_on_time int, {VERSION_COLUMNS}",
+    partition_by=_DAY,
 )
 
-_PARTITION_COLUMNS = {"day": "purchase_date", "month": "purchase_month"}
-
 
 def _unversioned(orders: DataFrame) -> DataFrame:
     return orders.selectExpr("*", "timestamp(null) AS changed_at", "bigint(null) AS update_id")
 
 
-def _upsert(table: Table, versions: DataFrame, partitions: Days) -> None:
-    merged = apply_versions(table.read_partitions(partitions), versions)
-    table.overwrite_partitions(merged, partitions)
+def _upsert(table: Table, versions: DataFrame, days: Days) -> None:
+    table.replace_days(apply_versions(table.read_days(days), versions), _DAY, days)
 
 
 class OrderTable:
-    """The current silver orders, partitioned by the ``day`` or the ``month`` of purchase."""
+    """The current silver orders, partitioned by purchase date."""
 
-    def __init__(self, warehouse: Warehouse, name: str = ORDERS.name, grain: str = "day") -> None:
-        self._grain = grain
-        self._partition = _PARTITION_COLUMNS[grain]
-        columns = f"{ORDERS.schema}, {VERSION_COLUMNS}, {self._partition} date"
-        self.table = warehouse.declare(TableSpec(name, columns, partition_by=self._partition))
+    def __init__(self, warehouse: Warehouse, name: str = ORDERS.name) -> None:
+        columns = f"{ORDERS.schema}, {VERSION_COLUMNS}, {_DAY} date"
+        self.table = warehouse.declare(TableSpec(name, columns, partition_by=_DAY))
 
     def load(self, orders: DataFrame) -> None:
         """Start over from exported orders."""
-        self.table.overwrite(self._with_partition(_unversioned(orders)))
+        self.table.overwrite(_unversioned(orders).withColumn(_DAY, purchase_day()))
 
     def read(self) -> DataFrame:
         """The orders, without their versions."""
         return self.table.read().select(*ORDERS.columns)
 
-    def read_days(self, days: Days) -> DataFrame:
-        """The orders placed on some days, with their versions."""
-        return purchased_on(self.table.read_partitions(self._partitions_of(days)), days)
-
     def days_touched_by(self, versions: DataFrame) -> set[str | None]:
-        """The purchase days that the given versions leave or enter."""
-        return touched_days(self.table.read(), versions, purchase_day())
+        """The purchase days that the result of ``latest_versions`` leaves or enters."""
+        return touched_days(self.table.read(), versions, F.col(_DAY))
 
     def apply(self, versions: DataFrame, touched: Days) -> None:
-        """Upsert one version per order, given the days that they touch."""
-        _upsert(self.table, self._with_partition(versions), self._partitions_of(touched))
+        """Upsert the result of ``latest_versions``, given the days that it touches."""
+        _upsert(self.table, versions, touched)
 
     def merge(self, updates: DataFrame) -> None:
         """Upsert a drop of order updates."""
-        with cached(latest_versions(updates)) as versions:
+        with measured(latest_versions(updates)) as versions:
             self.apply(versions, self.days_touched_by(versions))
 
-    def _with_partition(self, orders: DataFrame) -> DataFrame:
-        return orders.withColumn(self._partition, period_start(purchase_day(), self._grain))
-
-    def _partitions_of(self, days: Days) -> Days:
-        return days if self._grain == "day" else {day and f"{day[:-2]}01" for day in days}
-
 
 def store_fact_orders(
     warehouse: Warehouse, orders: DataFrame, items: DataFrame, payments: DataFrame
@@ -103,7 +90,7 @@ def update_fact_orders(
     Only the updated orders' items and payments are summed again.
     """
     sold, paid = of_orders(items, updates), of_orders(payments, updates)
-    with cached(fact_orders(latest_versions(updates), sold, paid)) as versions:
-        days = touched_days(table.read(), versions, F.col("purchase_date"))
+    with measured(fact_orders(latest_versions(updates), sold, paid)) as versions:
+        days = touched_days(table.read(), versions, F.col(_DAY))
         _upsert(table, versions, days)
     return days

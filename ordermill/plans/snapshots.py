@@ -14,7 +14,8 @@ from ordermill.kpis.sales import booked_daily_sales
 from ordermill.operators.joins import side_by_side
 from ordermill.operators.rollups import order_totals
 from ordermill.schemas import MONEY
-from ordermill.sources.warehouse import TableSpec, Warehouse
+from ordermill.sources.tables import TableSpec
+from ordermill.sources.warehouse import Warehouse
 
 BOOKED_DAILY_SALES = TableSpec(
     "booked_daily_sales",

@@ -16,7 +16,8 @@ from ordermill.quality.profile import stored_profile
 from ordermill.schemas import ENTITIES
 from ordermill.session import run_together
 from ordermill.sources.lake import read_folder
-from ordermill.sources.warehouse import TableSpec, Warehouse
+from ordermill.sources.tables import TableSpec
+from ordermill.sources.warehouse import Warehouse
 
 # Per gold table: the column that names its rows, and the amount that can be reconciled.
 _GOLD_CONTROLS = {

@@ -7,7 +7,7 @@ zeros of zip prefixes and lets one dirty value change the type of a whole column
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 MONEY = "decimal(18,2)"
 
@@ -31,9 +31,9 @@ class Entity:
         return _ddl(self.columns)
 
     @property
-    def raw_schema(self) -> str:
-        """DDL of the export, in which times are still text."""
-        return _ddl({**self.columns, **dict.fromkeys(self.time_columns, "string")})
+    def raw(self) -> Entity:
+        """The table as it is exported, with times still as text."""
+        return replace(self, columns={**self.columns, **dict.fromkeys(self.time_columns, "string")})
 
     @property
     def text_schema(self) -> str:
@@ -151,7 +151,7 @@ ENTITIES = (ORDERS, ITEMS, PAYMENTS, REVIEWS, CUSTOMERS, PRODUCTS, SELLERS, GEOL
 
 # Feeds that follow the exports: whole new versions of orders, and CSV records not yet parsed.
 ORDER_UPDATES_SCHEMA = (
-    f"update_id bigint, changed_at timestamp, landed_at timestamp, {ORDERS.raw_schema}"
+    f"update_id bigint, changed_at timestamp, landed_at timestamp, {ORDERS.raw.schema}"
 )
 CSV_RECORDS_SCHEMA = (
     "record_id bigint, entity string, file_name string, record_no int, csv_text string"

@@ -1,4 +1,9 @@
-"""Exports that are kept as Parquet: one ``raw_<name>.parquet`` file or folder per table."""
+"""The input of the reports: a folder that holds each table in one of three forms.
+
+* ``raw_<name>.parquet``: an export kept as Parquet, with times as text;
+* ``<name>.csv``: an export as headered CSV;
+* ``<name>``: a typed silver table. Checks of the exported text cannot use this form.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.times import parse_time
 from ordermill.schemas import CSV_RECORDS_SCHEMA, ORDER_UPDATES_SCHEMA, ORDERS, Entity
+from ordermill.sources import folders
+from ordermill.sources.csv_files import read_csv
+from ordermill.sources.lake import read_folder
 
 
 def with_typed_times(raw: DataFrame, entity: Entity) -> DataFrame:
@@ -14,24 +22,38 @@ def with_typed_times(raw: DataFrame, entity: Entity) -> DataFrame:
 
 
 def export_path(data_dir: str, name: str) -> str:
-    """Where the export of a table lies."""
+    """Where the Parquet export of a table lies."""
     return f"{data_dir}/raw_{name}.parquet"
 
 
 def read_raw(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """An export as it is, with times as text."""
-    return spark.read.schema(entity.raw_schema).parquet(export_path(data_dir, entity.name))
+    as_csv = f"{data_dir}/{entity.name}.csv"
+    if folders.exists(spark, as_csv):
+        return read_csv(spark, as_csv, entity.raw)
+    return spark.read.schema(entity.raw.schema).parquet(export_path(data_dir, entity.name))
 
 
 def read_typed(spark: SparkSession, data_dir: str, *entities: Entity) -> list[DataFrame]:
-    """The given exports in the shape of their silver tables."""
-    return [with_typed_times(read_raw(spark, data_dir, entity), entity) for entity in entities]
+    """The given tables in their silver shape."""
+
+    def read(entity: Entity) -> DataFrame:
+        as_silver = f"{data_dir}/{entity.name}"
+        if folders.exists(spark, as_silver):
+            return read_folder(spark, as_silver, entity.schema)
+        return with_typed_times(read_raw(spark, data_dir, entity), entity)
+
+    return [read(entity) for entity in entities]
+
+
+def read_update_drop(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet drop of order updates, with typed times."""
+    return with_typed_times(spark.read.schema(ORDER_UPDATES_SCHEMA).parquet(path), ORDERS)
 
 
 def read_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The later versions of orders, with typed times."""
-    raw = spark.read.schema(ORDER_UPDATES_SCHEMA).parquet(export_path(data_dir, "order_updates"))
-    return with_typed_times(raw, ORDERS)
+    """The order updates that lie beside the exports."""
+    return read_update_drop(spark, export_path(data_dir, "order_updates"))
 
 
 def read_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,3 +53,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def measured(rows: DataFrame) -> Iterator[DataFrame]:
+    """``cached``, and computed at once so that later joins are planned with the true size.
+
+    Spark then broadcasts a small selection and leaves the large table where it is. Finding that
+    out at run time is too late: by then it is already shuffling the large table.
+    """
+    with cached(rows):
+        rows.write.format("noop").mode("append").save()
+        yield rows

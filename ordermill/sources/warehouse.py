@@ -1,91 +1,55 @@
-"""Warehouse tables: Parquet folders that are registered in the session's catalog.
-
-Every write is a dynamic partition overwrite. Spark stages the new files and moves them into place
-only once the whole job has succeeded, so a failed job leaves the earlier rows readable, and a job
-may read the table that it replaces. A table without partitions is written as the single partition
-``snapshot=current`` to get the same treatment. There is no transaction across tables.
-"""
+"""The warehouse: one schema of the session's catalog, which dashboards query by table name."""
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.operators.days import Days, distinct_days, off_days, on_days
-from ordermill.sources import folders
-from ordermill.sources.lake import clustered, read_folder
 from ordermill.sources.scratch import scratch_folder
+from ordermill.sources.tables import Table, TableSpec, sql_name, sql_text
 
-_SNAPSHOT, _CURRENT = "snapshot", "current"
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """A declared table: its columns as DDL, its primary key and its partition column."""
-
-    name: str
-    columns: str
-    primary_key: tuple[str, ...] = ()
-    partition_by: str | None = None
+GRAINS = ("day", "month")
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """``rows`` with exactly the declared columns and types.
+class Warehouse:
+    """A schema, which is created, at ``location`` if given, unless it exists.
 
-    A missing column or a change of type is refused, except between numeric types. A number that
-    does not fit its declared type fails the job.
+    ``grain`` is the span of a date partition in its declared tables. ``month`` suits a marketplace
+    whose days are too small to fill a file.
     """
-    given = {field.name: field.dataType for field in rows.schema}
-    for field in schema:
-        if field.name not in given:
-            raise ValueError(f"the declared column {field.name} is missing")
-        kinds = (given[field.name], field.dataType)
-        if kinds[0] != kinds[1] and not all(isinstance(kind, NumericType) for kind in kinds):
-            found, declared = (kind.simpleString() for kind in kinds)
-            raise TypeError(f"column {field.name} is {found}, but is declared as {declared}")
-    return rows.to(schema)
-
-
-def _quoted(*name_parts: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name_parts)
 
-
-def _literal(text: str | None) -> str:
-    return "null" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-class Warehouse:
-    """One schema of the catalog. It is created, at ``location`` if given, unless it exists."""
-
-    def __init__(self, spark: SparkSession, schema: str, location: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, schema: str, location: str | None = None, grain: str = "day"
+    ) -> None:
+        if grain not in GRAINS:
+            raise ValueError(f"unknown grain {grain!r}")
         self.spark = spark
         self.schema = schema
-        placement = f"LOCATION {_literal(location)}" if location else ""
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} {placement}")
-        self.location = dict(spark.sql(f"DESCRIBE SCHEMA {_quoted(schema)}").collect())["Location"]
+        self.grain = grain
+        placement = f"LOCATION {sql_text(location)}" if location else ""
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {sql_name(schema)} {placement}")
+        self.location = dict(spark.sql(f"DESCRIBE SCHEMA {sql_name(schema)}").collect())["Location"]
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
+    def scratch(cls, spark: SparkSession, grain: str = "day") -> Warehouse:
         """A new, empty warehouse in scratch space, for trying jobs out."""
-        return cls(spark, f"ordermill_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
+        schema = f"ordermill_{uuid.uuid4().hex}"
+        return cls(spark, schema, scratch_folder(spark, "warehouse"), grain)
 
     def has(self, name: str) -> bool:
         """Whether a table or view of that name exists."""
-        return self.spark.catalog.tableExists(_quoted(self.schema, name))
+        return self.spark.catalog.tableExists(sql_name(self.schema, name))
 
     def read(self, name: str) -> DataFrame:
         """A table or view, as SQL users see it."""
-        return self.spark.table(_quoted(self.schema, name))
+        return self.spark.table(sql_name(self.schema, name))
 
     def declare(self, spec: TableSpec) -> Table:
         """The declared table, created empty if absent. A different table of its name is refused."""
-        table = Table(self, spec)
+        table = self._table(spec, self.grain)
+        if table.is_stored_otherwise():
+            raise ValueError(f"{table.name} is stored with other partitions")
         if not self.has(spec.name):
             table.register()
         elif not table.is_registered():
@@ -94,162 +58,22 @@ class Warehouse:
 
     def declare_view(self, name: str, table: Table) -> None:
         """Point a view at a table, with the columns in their declared order."""
-        columns = ", ".join(map(_quoted, table.schema.names))
-        view = _quoted(self.schema, name)
+        columns = ", ".join(map(sql_name, table.schema.names))
+        view = sql_name(self.schema, name)
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {table.name}")
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> int:
         """Store ``rows`` in place of any table of that name, and return their number."""
-        columns = ", ".join(f"{_quoted(column)} {kind}" for column, kind in rows.dtypes)
-        table = Table(self, TableSpec(name, columns, partition_by=partition_by))
+        columns = ", ".join(f"{sql_name(column)} {kind}" for column, kind in rows.dtypes)
+        table = self._table(TableSpec(name, columns, partition_by=partition_by), "day")
         row_count, written = table.write_files(rows)
-        if not (self.has(name) and table.is_registered()):
-            self.spark.sql(f"DROP TABLE IF EXISTS {table.name}")
+        if self.has(name) and not table.is_registered():
+            self.spark.sql(f"DROP TABLE {table.name}")
+        if not self.has(name):
             table.register()
         table.update_partitions(written)
         return row_count
 
-
-class Table:
-    """A warehouse table, as returned by ``Warehouse.declare``. It takes one writer at a time."""
-
-    def __init__(self, warehouse: Warehouse, spec: TableSpec) -> None:
-        self.spark = warehouse.spark
-        self.spec = spec
-        self.name = _quoted(warehouse.schema, spec.name)
-        self.schema = StructType.fromDDL(spec.columns)
-        self._root = f"{warehouse.location}/{spec.name}"
-        layout = f"by_{spec.partition_by}" if spec.partition_by else f"{_SNAPSHOT}={_CURRENT}"
-        self.folder = f"{self._root}/{layout}"
-
-    def read(self) -> DataFrame:
-        """All rows."""
-        return read_folder(self.spark, self.folder, self.schema)
-
-    def read_partitions(self, days: Days) -> DataFrame:
-        """The rows of some partitions; the others are not even listed."""
-        partition = F.col(self.spec.partition_by)
-        return on_days(self.spark.table(self.name), partition, days).select(*self.schema.names)
-
-    def read_range(self, first_day: str, last_day: str) -> DataFrame:
-        """The rows of the partitions from one day through another."""
-        in_range = F.col(self.spec.partition_by).between(first_day, last_day)
-        return self.spark.table(self.name).where(in_range).select(*self.schema.names)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows."""
-        _, written = self.write_files(rows)
-        self.update_partitions(written)
-
-    def overwrite_partitions(self, rows: DataFrame, replaced: Days = ()) -> None:
-        """Replace the partitions that ``rows`` fall in, and empty the rest of ``replaced``."""
-        _, written = self.write_files(rows)
-        self.update_partitions(written, replaced)
-
-    def replace_days(self, rows: DataFrame, day_column: str, days: Days) -> None:
-        """Replace the rows of ``days`` by ``rows``; a day for which there are none disappears."""
-        if self.spec.partition_by == day_column:
-            self.overwrite_partitions(rows, days)
-        else:
-            kept = off_days(self.read(), F.col(day_column), days)
-            self.overwrite(kept.unionByName(conform(rows, self.schema)))
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert ``rows``, one per key, in place of stored rows with that key. Nulls match.
-
-        Only the partitions that they fall in are rewritten, so a key must determine its partition.
-        """
-        new_keys = rows.select(F.struct(*key).alias("new_key"))
-        same_key = F.struct(*key) == F.col("new_key")
-        if self.spec.partition_by is None:
-            stored, write = self.read(), self.overwrite
-        else:
-            touched = distinct_days(rows, F.col(self.spec.partition_by))
-            stored, write = self.read_partitions(touched), self.overwrite_partitions
-        write(stored.join(new_keys, same_key, "left_anti").unionByName(conform(rows, self.schema)))
-
-    def register(self) -> None:
-        """Enter the table in the catalog, with whatever its folder already holds."""
-        had_folder = folders.exists(self.spark, self.folder)
-        folders.make_folder(self.spark, self.folder)
-        partition = self.spec.partition_by
-        partitioning = f"PARTITIONED BY ({_quoted(partition)})" if partition else ""
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({self.spec.columns}) USING parquet {partitioning} "
-            f"LOCATION {_literal(self.folder)}"
-        )
-        if partition and had_folder:
-            self.spark.catalog.recoverPartitions(self.name)
-
-    def is_registered(self) -> bool:
-        """Whether the catalog's table of this name has this folder and these columns."""
-        entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
-        declared = {field.name: field.dataType.simpleString() for field in self.schema}
-        registered = dict(self.spark.table(self.name).dtypes)
-        return entry.get("location") == self.folder and registered == declared
-
-    def write_files(self, rows: DataFrame) -> tuple[int, set[str | None]]:
-        """Stage and commit ``rows``; return their number and the partitions that they replaced."""
-        rows = self._with_key_enforced(conform(rows, self.schema))
-        seen = Observation()
-        row_count = F.count("*").alias("rows")
-        partition = self.spec.partition_by
-        if partition is None:
-            whole = rows.observe(seen, row_count).withColumn(_SNAPSHOT, F.lit(_CURRENT))
-            _overwrite_dynamically(whole, self._root, _SNAPSHOT)
-            if not seen.get["rows"]:
-                # Without rows, a dynamic overwrite has nothing to put in place of the old ones.
-                rows.limit(0).write.parquet(self.folder, mode="overwrite")
-            return seen.get["rows"], set()
-
-        values = F.collect_set(partition).cast("array<string>").alias("values")
-        nulls = F.count_if(F.col(partition).isNull()).alias("nulls")
-        with clustered(rows, partition) as arranged:
-            observed = arranged.observe(seen, row_count, values, nulls)
-            _overwrite_dynamically(observed, self.folder, partition)
-        found = seen.get
-        return found["rows"], set(found["values"]) | ({None} if found["nulls"] else set())
-
-    def update_partitions(self, written: Days, replaced: Days | None = None) -> None:
-        """Bring the catalog in line with a write.
-
-        The partitions of ``replaced``, by default all, that were not ``written`` are emptied.
-        """
-        if self.spec.partition_by is not None:
-            known = self._registered_partitions()
-            if added := set(written) - known:
-                clauses = " ".join(map(self._partition_clause, added))
-                self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
-            stale = known if replaced is None else known & set(replaced)
-            for value in stale - set(written):
-                self._empty_partition(value)
-        self.spark.catalog.refreshTable(self.name)
-
-    def _with_key_enforced(self, rows: DataFrame) -> DataFrame:
-        key = self.spec.primary_key
-        if not key:
-            return rows
-        complete = F.expr(" AND ".join(f"{_quoted(part)} IS NOT NULL" for part in key))
-        counted = rows.withColumn("_key_rows", F.count_if(complete).over(Window.partitionBy(*key)))
-        problem = f"null or repeated primary key ({', '.join(key)}) in {self.spec.name}"
-        checked = counted.where(F.assert_true(F.col("_key_rows") == 1, problem).isNull())
-        return checked.drop("_key_rows")
-
-    def _registered_partitions(self) -> set[str | None]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        values = {row[0].partition("=")[2] for row in listed}
-        return {None if value == "__HIVE_DEFAULT_PARTITION__" else value for value in values}
-
-    def _partition_clause(self, value: str | None) -> str:
-        return f"PARTITION ({_quoted(self.spec.partition_by)} = {_literal(value)})"
-
-    def _empty_partition(self, value: str | None) -> None:
-        clause = self._partition_clause(value)
-        no_rows = f"SELECT {', '.join(['null'] * (len(self.schema) - 1))} WHERE false"
-        self.spark.sql(f"INSERT OVERWRITE {self.name} {clause} {no_rows}")
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clause}")
-
-
-def _overwrite_dynamically(rows: DataFrame, path: str, partition_by: str) -> None:
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+    def _table(self, spec: TableSpec, grain: str) -> Table:
+        name = sql_name(self.schema, spec.name)
+        return Table(self.spark, spec, name, f"{self.location}/{spec.name}.table", grain)

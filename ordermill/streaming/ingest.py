@@ -16,7 +16,8 @@ from ordermill.sources.csv_records import (
     rejected_records,
 )
 from ordermill.sources.scratch import cached
-from ordermill.sources.warehouse import TableSpec, Warehouse
+from ordermill.sources.tables import TableSpec
+from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.run import StreamRun
 
 _AUDIT_COUNTS = ("records", *(f"{outcome}_records" for outcome in OUTCOMES))

@@ -16,7 +16,8 @@ from ordermill.plans.kpi_tables import DAILY_CUSTOMER
 from ordermill.plans.snapshots import REVIEW_DAY_KPIS
 from ordermill.schemas import MONEY
 from ordermill.sources.scratch import cached, materialize
-from ordermill.sources.warehouse import TableSpec, Warehouse
+from ordermill.sources.tables import TableSpec
+from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.run import StreamRun
 
 SELLER_SALES = TableSpec(

@@ -15,7 +15,8 @@ from ordermill.plans.order_tables import OrderTable
 from ordermill.plans.snapshots import BOOKED_DAILY_SALES
 from ordermill.schemas import MONEY
 from ordermill.sources.scratch import cached
-from ordermill.sources.warehouse import TableSpec, Warehouse
+from ordermill.sources.tables import TableSpec
+from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.run import StreamRun
 
 ORDER_TOTALS = TableSpec(

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordermill.session import session_defaults
 from ordermill.sources.scratch import cached
-from ordermill.sources.warehouse import Table
+from ordermill.sources.tables import Table
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from ordermill.schemas import CSV_RECORDS_SCHEMA, ENTITIES, ORDER_UPDATES_SCHEMA, ORDERS
 
 SCHEMAS = {
-    **{entity.name: entity.raw_schema for entity in ENTITIES},
+    **{entity.name: entity.raw.schema for entity in ENTITIES},
     "order_updates": ORDER_UPDATES_SCHEMA,
     "csv_records": CSV_RECORDS_SCHEMA,
 }

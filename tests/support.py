@@ -13,7 +13,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.sources.warehouse import Table
+from ordermill.sources.tables import Table
 
 
 def local_session() -> SparkSession:

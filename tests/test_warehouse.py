@@ -4,7 +4,8 @@ from dataclasses import replace
 
 import pytest
 
-from ordermill.sources.warehouse import TableSpec, Warehouse
+from ordermill.sources.tables import TableSpec
+from ordermill.sources.warehouse import Warehouse
 from tests.support import failing, partition_files, rewritten, values
 
 COLUMNS = "day date, n int"
