@@ -75,7 +75,8 @@ def refresh_daily_customer(table: Table, orders: DataFrame, updates: DataFrame)
     """Recompute the customer counts of ``days_to_rebuild``, and return those days."""
     with cached(latest_versions(updates)) as versions:
         days = distinct_days(days_to_rebuild(orders, versions), F.col("date_key"))
-        fresh = daily_customer_on(apply_versions(orders, versions), days)
+        merged = apply_versions(orders, versions)
+        fresh = daily_customer_on(merged, purchased_on(merged, days), days)
         table.replace_days(fresh, "date_key", days)
     return days
 

@@ -121,6 +121,13 @@ def rebuild_days(
         return _store(target, fresh, days)
 
 
+def rebuild_published_kpis(
+    source: Warehouse, target: Warehouse, *, day: str | None = None, all_days: bool = False
+) -> dict[str, str]:
+    """``rebuild_kpis`` from the published facts, and from the reviews if they were published."""
+    return rebuild_kpis(target, *published_inputs(source), day=day, all_days=all_days)
+
+
 def published_inputs(source: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame | None]:
     """The published order and item facts, and the reviews if they were published."""
     reviews = source.read(REVIEWS.name) if source.has(REVIEWS.name) else None

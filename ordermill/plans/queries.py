@@ -101,7 +101,7 @@ def conform_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders after the order updates are merged in."""
     grain = partition_grain(spark, export_path(data_dir, ORDERS.name))
-    stored = OrderTable(Warehouse.scratch(spark), grain=grain)
+    stored = OrderTable(Warehouse.scratch(spark, grain))
     stored.load(*read_typed(spark, data_dir, ORDERS))
     stored.merge(read_order_updates(spark, data_dir))
     return stored.read()

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.numbers import money_sum, or_zero, ratio_or_zero
-from ordermill.functions.times import period_start
 from ordermill.kpis.customers import visits
 from ordermill.kpis.reviews import review_day_kpis
 from ordermill.operators.joins import stack
@@ -22,8 +21,8 @@ from ordermill.streaming.run import StreamRun
 
 SELLER_SALES = TableSpec(
     "seller_sales",
-    f"date_key date, seller_id string, orders bigint, items bigint, gmv {MONEY}, period date",
-    partition_by="period",
+    f"date_key date, seller_id string, orders bigint, items bigint, gmv {MONEY}",
+    partition_by="date_key",
 )
 LIVE_DAILY_CUSTOMER = TableSpec(
     "daily_customer_live", f"{DAILY_CUSTOMER.columns}, known_customers bigint, last_batch bigint"
@@ -38,7 +37,7 @@ def track_review_days(reviews: DataFrame, warehouse: Warehouse, run: StreamRun)
 
 
 def track_seller_sales(
-    items: DataFrame, orders: DataFrame, warehouse: Warehouse, run: StreamRun, grain: str = "day"
+    items: DataFrame, orders: DataFrame, warehouse: Warehouse, run: StreamRun
 ) -> StreamingQuery:
     """Keep orders, units and GMV per purchase day and seller current; ``orders`` is static.
 
@@ -57,7 +56,6 @@ def track_seller_sales(
             F.sum(F.when(F.col("marker").isNull(), F.col("copies"))).alias("items"),
             money_sum(F.col("price") * F.col("copies")).alias("gmv"),
         )
-        .withColumn("period", period_start(F.col("date_key"), grain))
     )
     return run.upsert_into(totals, warehouse.declare(SELLER_SALES), ["date_key", "seller_id"])
 

@@ -43,9 +43,9 @@ class BookedSales:
     orders. Items and payments are static, and are summed per order once.
     """
 
-    def __init__(self, warehouse: Warehouse, grain: str = "day") -> None:
+    def __init__(self, warehouse: Warehouse) -> None:
         self.sales = warehouse.declare(BOOKED_DAILY_SALES)
-        self._orders = OrderTable(warehouse, "booked_sales_orders", grain)
+        self._orders = OrderTable(warehouse, "booked_sales_orders")
         self._totals = warehouse.declare(ORDER_TOTALS)
 
     def load(self, orders: DataFrame, items: DataFrame, payments: DataFrame) -> None:
@@ -62,7 +62,7 @@ class BookedSales:
         """
         with cached(latest_versions(updates)) as versions:
             days = self._orders.days_touched_by(versions)
-            current = apply_versions(self._orders.read_days(days), versions)
+            current = apply_versions(self._orders.table.read_days(days), versions)
             totals = of_orders(self._totals.read(), current)
             self.sales.replace_days(booked_daily_sales(current, totals), "date", days)
             self._orders.apply(versions, days)

@@ -10,6 +10,7 @@ from ordermill.plans import conform, incremental, kpi_tables, order_tables, snap
 from ordermill.quality import quarantine
 from ordermill.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, REVIEWS
 from ordermill.sources.exports import read_raw
+from ordermill.sources.warehouse import Warehouse
 from ordermill.star.facts import fact_order_items, fact_orders
 from tests.support import assert_same_rows, failing, partition_files, rewritten, values
 
@@ -95,8 +96,8 @@ def test_a_failed_snapshot_keeps_its_rows_and_others_lose_old_days(
 
 
 @pytest.mark.parametrize("grain", ["day", "month"])
-def test_an_older_version_in_a_later_drop_changes_nothing(warehouse, orders, updates, grain):
-    stored = order_tables.OrderTable(warehouse, grain=grain)
+def test_an_older_version_in_a_later_drop_changes_nothing(spark, orders, updates, grain):
+    stored = order_tables.OrderTable(Warehouse.scratch(spark, grain))
     stored.load(orders)
     stored.merge(updates.where("update_id BETWEEN 2 AND 4"))
     stored.merge(updates.where("update_id NOT BETWEEN 2 AND 4"))

@@ -130,7 +130,7 @@ def test_seller_sales_count_an_order_once_across_batches(spark, landing, warehou
     landing.crash_and_resume(
         ITEMS.name, ITEMS, lambda items, run: kpis.track_seller_sales(items, placed, warehouse, run)
     )
-    stored = warehouse.read(kpis.SELLER_SALES.name).drop("period")
+    stored = warehouse.declare(kpis.SELLER_SALES).read()
     assert_same_rows(stored, landing.expected("seller_sales"))
 
 
