@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.places import ADDRESS, is_latitude, is_longitude, tidy_address
 from ordermill.operators.joins import lookup
 from ordermill.operators.percentiles import exact_percentiles
+from ordermill.operators.skew import has_hot_key
 
 
 def _valid_points(geolocation: DataFrame) -> DataFrame:
@@ -20,8 +21,10 @@ def _valid_points(geolocation: DataFrame) -> DataFrame:
 
 def zip_centres(geolocation: DataFrame) -> DataFrame:
     """Per zip prefix, its valid points and their exact median, which stray points cannot move."""
-    degrees = _valid_points(geolocation).unpivot("zip_prefix", ["lat", "lng"], "axis", "degrees")
-    medians = exact_percentiles(degrees, ["zip_prefix", "axis"], "degrees", {"median": 0.5})
+    points = _valid_points(geolocation)
+    skewed = has_hot_key(points, "zip_prefix")
+    degrees = points.unpivot("zip_prefix", ["lat", "lng"], "axis", "degrees")
+    medians = exact_percentiles(degrees, ["zip_prefix", "axis"], "degrees", {"median": 0.5}, skewed)
 
     def on_axis(axis: str) -> Column:
         return F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(axis)
@@ -48,7 +51,8 @@ def zip_locations(geolocation: DataFrame) -> DataFrame:
 def party_locations(parties: DataFrame, owner: str, centres: DataFrame) -> DataFrame:
     """The coordinates of each ``customer`` or ``seller`` whose smallest zip prefix has a centre."""
     key = f"{owner}_id"
-    prefixes = parties.groupBy(key).agg(F.min(tidy_address(owner)["zip_prefix"]).alias("zip_prefix"))
+    prefix = tidy_address(owner)["zip_prefix"]
+    prefixes = parties.groupBy(key).agg(F.min(prefix).alias("zip_prefix"))
     return lookup(prefixes, centres, "zip_prefix", "inner").select(
         key, F.col("lat").alias(f"{owner}_lat"), F.col("lng").alias(f"{owner}_lng")
     )

@@ -15,6 +15,7 @@ from ordermill.operators.running import (
     running_min,
     with_running,
 )
+from ordermill.operators.skew import has_hot_key
 from ordermill.operators.versions import VERSION
 from ordermill.sources.tables import TableSpec
 
@@ -42,13 +43,13 @@ def order_status_history(orders: DataFrame, updates: DataFrame) -> DataFrame:
             updates.select("order_id", "order_status", *VERSION).distinct(),
         ]
     )
-    return stack([_periods(versions), unchanged])
+    return stack([_periods(versions, has_hot_key(updates, "order_id")), unchanged])
 
 
-def _periods(versions: DataFrame) -> DataFrame:
+def _periods(versions: DataFrame, skewed: bool) -> DataFrame:
     previous = running_max(F.struct(*VERSION, "order_status"), Frame.BEFORE)
     openings = (
-        with_running(versions, ["order_id"], VERSION, {"previous": previous})
+        with_running(versions, ["order_id"], VERSION, {"previous": previous}, skewed)
         .where("previous IS NULL OR NOT (previous.order_status <=> order_status)")
         .drop("previous")
     )
@@ -61,6 +62,7 @@ def _periods(versions: DataFrame) -> DataFrame:
             "periods": running_count(Frame.WHOLE),
             "valid_to": running_min("changed_at", Frame.BEFORE),
         },
+        skewed=skewed,
     )
     return newest_first.select(
         "order_id",
@@ -78,7 +80,11 @@ def late_arrival_report(updates: DataFrame, late_seconds: int = SECONDS_PER_DAY)
     # Within a drop the versions are taken oldest first, so only an earlier drop can overtake.
     version = F.struct(*VERSION)
     landed = with_running(
-        distinct, ["order_id"], ["landed_at", *VERSION], {"newest": running_max(version)}
+        distinct,
+        group_by=["order_id"],
+        order_by=["landed_at", *VERSION],
+        columns={"newest": running_max(version)},
+        skewed=has_hot_key(updates, "order_id"),
     )
     delay = F.floor(seconds_between("changed_at", "landed_at"))
     return landed.groupBy(utc_day("landed_at").alias("landed_day")).agg(

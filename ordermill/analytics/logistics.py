@@ -66,21 +66,58 @@ def delivery_stage_times(orders: DataFrame) -> DataFrame:
     )
 
 
+def _live_orders(orders: DataFrame) -> DataFrame:
+    """The dated orders of which no row says that they will never be delivered."""
+    is_live = ~F.col("order_status").isin(*ABANDONED_STATUSES).eqNullSafe(True)
+    return dated_orders(orders.withColumn("always_live", is_live)).where("always_live")
+
+
+def delivery_curve(orders: DataFrame) -> DataFrame:
+    """Per purchase month, the share of orders delivered within each number of ``days``.
+
+    Means over delivered orders flatter recent months, whose slow orders are still under way. This
+    is the Kaplan-Meier estimate, in which an open order counts as waiting for as long as it has
+    been watched, up to the latest purchase day. Deliveries before their purchase are left out.
+    """
+    took = F.datediff(delivery_day(), purchase_day())
+    outcomes = (
+        _live_orders(orders)
+        .select(purchase_month().alias("month"), purchase_day().alias("day"), took.alias("took"))
+        .where("took IS NULL OR took >= 0")
+        .groupBy("month", "took", F.when(F.col("took").isNull(), F.col("day")).alias("open_since"))
+        .agg(F.count("*").alias("orders"), F.max("day").alias("latest"))
+    )
+    # The calendar bounds the rows from here on.
+    watched = F.datediff(F.max("latest").over(Window.partitionBy()), "open_since")
+    steps = (
+        outcomes.withColumn("days", F.coalesce("took", watched))
+        .groupBy("month", "days")
+        .agg(
+            F.sum("orders").alias("orders"),
+            F.sum(F.when(F.col("took").isNotNull(), F.col("orders"))).alias("delivered_orders"),
+        )
+    )
+    in_month = Window.partitionBy("month")
+    waiting = F.sum("orders").over(in_month.orderBy(F.desc("days")))
+    hazard = ratio("delivered_orders", "waiting_orders")
+    share = -F.expm1(F.sum(F.log1p(-hazard)).over(in_month.orderBy("days")))
+    return (
+        steps.select("month", "days", waiting.alias("waiting_orders"), "delivered_orders")
+        .dropna()
+        .withColumn("delivered_share", F.when(hazard < 1, share).otherwise(1.0))
+    )
+
+
 def open_order_backlog(orders: DataFrame) -> DataFrame:
     """The undelivered and the overdue orders at the end of each day, and their mean age.
 
     An order is not repeated for each day that it is open. It notes the days on which it changes
     the backlog, and the changes are summed up along the calendar.
     """
-    is_live = ~F.col("order_status").isin(*ABANDONED_STATUSES).eqNullSafe(True)
-    lives = (
-        dated_orders(orders.withColumn("always_live", is_live))
-        .where("always_live")
-        .select(
-            purchase_day().alias("opened"),
-            _not_before(utc_day(PROMISED) + 1, purchase_day()).alias("overdue"),
-            delivery_day().alias("delivered"),
-        )
+    lives = _live_orders(orders).select(
+        purchase_day().alias("opened"),
+        _not_before(utc_day(PROMISED) + 1, purchase_day()).alias("overdue"),
+        delivery_day().alias("delivered"),
     )
     daily = (
         lives.select(F.inline(_backlog_changes()))

@@ -61,6 +61,11 @@ def seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return sellers.seller_concentration(*read_typed(spark, data_dir, ITEMS))
 
 
+def seller_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, retained, returning and lost sellers per month, with their effect on GMV."""
+    return sellers.seller_lifecycle(*read_typed(spark, data_dir, ORDERS, ITEMS))
+
+
 def allocate_payments_to_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's payments split among its sellers, to the cent."""
     return sellers.allocate_payments_to_sellers(*read_typed(spark, data_dir, ITEMS, PAYMENTS))
@@ -86,6 +91,11 @@ def delivery_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistics.delivery_stage_times(*read_typed(spark, data_dir, ORDERS))
 
 
+def delivery_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's orders delivered within so many days, allowing for open ones."""
+    return logistics.delivery_curve(*read_typed(spark, data_dir, ORDERS))
+
+
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open and overdue orders at the end of each day."""
     return logistics.open_order_backlog(*read_typed(spark, data_dir, ORDERS))

@@ -38,13 +38,15 @@ def sales_cube(
     sold = with_category(items, products).withColumns({"items": F.lit(1), "gmv": F.col("price")})
     quarter = period_start(purchase_day(), "quarter").alias("quarter")
     placed = dated_orders(orders).select("order_id", "customer_id", quarter)
+    located = with_label(placed, customers, "customer_id", "customer_state")
 
     per_order = _with_subtotal(sold, ["order_id"], "category").agg(*sums)
     per_customer = _with_subtotal(
-        per_order.join(placed, "order_id"), ["customer_id", "category"], "quarter"
+        per_order.join(located, "order_id"),
+        ["customer_id", "customer_state", "category"],
+        "quarter",
     ).agg(F.count("*").alias("orders"), *sums)
-    located = with_label(per_customer, customers, "customer_id", "customer_state")
-    cube = _with_subtotal(located, ["quarter", "category"], "customer_state").agg(
+    cube = _with_subtotal(per_customer, ["quarter", "category"], "customer_state").agg(
         F.sum("orders").alias("orders"), F.count("customer_id").alias("customers"), *sums
     )
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.numbers import money, money_total, ratio
+from ordermill.functions.numbers import money, money_total, or_zero, ratio
 from ordermill.functions.orders import DELIVERED, DISPATCHED, PROMISED, purchase_month
 from ordermill.functions.scores import star_score
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import lookup, stack
 from ordermill.operators.rollups import dated_orders, shipments
 from ordermill.operators.running import Frame, running_count, running_sum, with_running
+from ordermill.operators.skew import has_hot_key
+
+# What a seller can be in a month, given the months before.
+SELLER_MOVES = ("new", "retained", "returning", "lost")
 
 
 def seller_scorecard(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -71,6 +75,52 @@ def seller_concentration(items: DataFrame) -> DataFrame:
     )
 
 
+def seller_lifecycle(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per month, the sellers who came, stayed, came back or left, and what each did to GMV.
+
+    The four changes add up to the month's GMV less that of the month before.
+    """
+    months = dated_orders(orders).select("order_id", purchase_month().alias("month"))
+    sales = (
+        lookup(items.where(F.col("seller_id").isNotNull()), months, "order_id", "inner")
+        .groupBy("seller_id", "month")
+        .agg(money_total("price").alias("gmv"))
+    )
+    is_move = {move: F.col("move") == move for move in SELLER_MOVES}
+    monthly = (
+        _seller_moves(sales)
+        .groupBy("month")
+        .agg(
+            *(F.count_if(is_move[move]).alias(f"{move}_sellers") for move in SELLER_MOVES),
+            *(
+                money_total(F.when(is_move[move], F.col("change"))).alias(f"{move}_change")
+                for move in SELLER_MOVES
+            ),
+            money_total("gmv").alias("gmv"),
+        )
+    )
+    # One row per month is left. In the last, which lies beyond the data, all sellers seem lost.
+    following = F.lead("month").over(Window.orderBy("month"))
+    return monthly.withColumn("following", following).dropna(subset="following").drop("following")
+
+
+def _seller_moves(sales: DataFrame) -> DataFrame:
+    """Each seller's ``move`` in their months with sales, and in the empty month after one."""
+    history = Window.partitionBy("seller_id").orderBy("month")
+    before, after = F.lag("month").over(history), F.lead("month").over(history)
+    stayed = before == F.add_months("month", -1)
+    marked = sales.withColumns(
+        {
+            "move": F.when(before.isNull(), "new").when(stayed, "retained").otherwise("returning"),
+            "change": money(F.col("gmv") - or_zero(F.when(stayed, F.lag("gmv").over(history)))),
+            "lost_in": F.nullif(F.add_months("month", 1), after),
+        }
+    )
+    return marked.selectExpr(
+        "stack(2, month, move, change, gmv, lost_in, 'lost', -gmv) AS (month, move, change, gmv)"
+    ).dropna(subset="month")
+
+
 def _cents(amount: Column) -> Column:
     return (amount * 100).cast("decimal(18,0)")
 
@@ -82,33 +132,49 @@ def allocate_payments_to_sellers(items: DataFrame, payments: DataFrame) -> DataF
     allocations add up to its payments exactly. If nobody billed a positive amount, all weigh the
     same.
     """
-    billed = items.groupBy("order_id", "seller_id").agg(
+    skewed = has_hot_key(items, "order_id")
+    ranked = with_running(
+        _rounded_down_shares(items, payments, skewed),
+        group_by=["order_id"],
+        order_by=[F.desc("remainder"), F.asc_nulls_last("seller_id")],
+        columns={"turn": running_count(), "handed_out": running_sum("cents", Frame.WHOLE)},
+        skewed=skewed,
+    )
+    leftover = _cents(F.abs("paid")) - F.col("handed_out")
+    cents = F.col("cents") + (F.col("turn") <= leftover).cast("int")
+    amount = cents.cast("decimal(19,0)") / 100
+    allocated = money(F.when(F.col("paid") < 0, -amount).otherwise(amount))
+    return ranked.select("order_id", "seller_id", "billed", allocated.alias("allocated"))
+
+
+def _rounded_down_shares(items: DataFrame, payments: DataFrame, skewed: bool) -> DataFrame:
+    """Each seller's share of what an order ``paid``, as whole ``cents`` and a ``remainder``.
+
+    An order's payment travels as one more row among its sellers, which saves a join.
+    """
+    bills = items.groupBy("order_id", "seller_id").agg(
         money(money_total("price") + money_total("freight_value")).alias("billed")
     )
+    receipts = payments.groupBy("order_id").agg(money_total("payment_value").alias("received"))
     claim = _cents(F.greatest("billed", F.lit(0)))
-    claims = billed.groupBy("order_id").agg(
-        F.sum(claim).alias("claimed"), F.count("*").alias("sellers")
+    totalled = with_running(
+        stack([bills, receipts]),
+        group_by=["order_id"],
+        order_by=["received", "seller_id"],
+        columns={
+            "claimed": running_sum(claim, Frame.WHOLE),
+            "sellers": running_sum(F.col("billed").isNotNull().cast("int"), Frame.WHOLE),
+            "paid": running_sum("received", Frame.WHOLE),
+        },
+        skewed=skewed,
     )
-    paid = payments.groupBy("order_id").agg(money_total("payment_value").alias("paid"))
-
     has_claims = F.col("claimed") > 0
-    weighted = lookup(billed, claims.join(paid, "order_id"), "order_id", "inner").withColumns(
+    weighted = totalled.dropna(subset=["billed", "paid"]).withColumns(
         {
             "dividend": _cents(F.abs("paid")) * F.when(has_claims, claim).otherwise(1),
             "divisor": F.when(has_claims, F.col("claimed")).otherwise(F.col("sellers")),
         }
     )
-    shares = weighted.selectExpr(
-        *billed.columns, "paid", "dividend div divisor AS cents", "dividend % divisor AS remainder"
-    )
-    ranked = with_running(
-        shares,
-        group_by=["order_id"],
-        order_by=[F.desc("remainder"), F.asc_nulls_last("seller_id")],
-        columns={"turn": running_count(), "handed_out": running_sum("cents", Frame.WHOLE)},
+    return weighted.selectExpr(
+        *bills.columns, "paid", "dividend div divisor AS cents", "dividend % divisor AS remainder"
     )
-    leftover = _cents(F.abs("paid")) - F.col("handed_out")
-    cents = F.col("cents") + (F.col("turn") <= leftover).cast("int")
-    amount = cents.cast("decimal(19,0)") / 100
-    allocated = F.when(F.col("paid") < 0, -amount).otherwise(amount)
-    return ranked.select(*billed.columns, money(allocated).alias("allocated"))

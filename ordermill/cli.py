@@ -1,28 +1,64 @@
-"""The command line: one subcommand per batch job, for schedulers and for use by hand."""
+"""The command line: one subcommand per job, for schedulers and for use by hand."""
 
 from __future__ import annotations
 
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.orders import BOOKED_STATUSES
-from ordermill.operators.days import checked_day
-from ordermill.plans import gold, kpi_tables, publish, runs, silver, snapshots
-from ordermill.schemas import ITEMS, ORDERS, PAYMENTS, REVIEWS
-from ordermill.sources.warehouse import Warehouse
+from ordermill.operators.days import checked_day, day_range
+from ordermill.plans import audit, gold, kpi_tables, mirror, publish, runs, silver, snapshots
+from ordermill.plans.updates import apply_order_updates, load_baseline
+from ordermill.quality.gate import TOLERANCES
+from ordermill.quality.queries import quality_gate
+from ordermill.reports import REPORTS
+from ordermill.schemas import ENTITIES, ITEMS, ORDERS, PAYMENTS, REVIEWS
+from ordermill.sources.exports import read_update_drop
+from ordermill.sources.warehouse import GRAINS, Warehouse
+from ordermill.streaming.ingest import ingest_csv_files
+from ordermill.streaming.run import StreamRun
+
+log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+_SHOWN_ROWS = 50
+_ENTITIES = {entity.name: entity for entity in ENTITIES}
+
+_SHARED_OPTIONS: dict[str, dict[str, Any]] = {
+    "--raw": {"required": True, "help": "folder of the CSV exports"},
+    "--layout": {"default": silver.RAW_LAYOUT, "help": "name of an export in that folder"},
+    "--silver": {"required": True, "help": "folder of the typed tables"},
+    "--gold": {"required": True, "help": "folder of the star schema"},
+    "--data": {"required": True, "help": "folder of exports or of silver tables"},
+    "--schema": {"required": True, "help": "warehouse schema"},
+    "--location": {"help": "folder for the schema, if it has to be created"},
+    "--grain": {"choices": GRAINS, "default": "day", "help": "span of a date partition"},
+}
+_RAW = ("--raw", "--layout")
+_LAKE = ("--silver", "--gold")
+_WAREHOUSE = ("--schema", "--location", "--grain")
+
 
 def _layers(args: argparse.Namespace) -> runs.Layers:
     return runs.Layers(args.raw, args.silver, args.gold, args.layout)
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.schema, args.location)
+    warehouse = Warehouse(spark, args.schema, args.location, args.grain)
+    warehouse.attach_stored_tables()
+    return warehouse
+
+
+def _fail_on(findings: DataFrame, problem: str) -> None:
+    """Print the first findings and end with a failure status, unless there are none."""
+    if shown := findings.take(_SHOWN_ROWS):
+        print(*shown, sep="\n")
+        raise SystemExit(problem)
 
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -30,21 +66,34 @@ def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     silver.build_silver(spark, args.raw, args.silver, layout=args.layout)
 
 
+def _stream_silver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append newly landed CSV files to one silver table."""
+    run = StreamRun(args.checkpoint, args.interval)
+    job = ingest_csv_files(spark, args.landing, args.silver, _ENTITIES[args.table], run)
+    job.awaitTermination()
+
+
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the star schema and the headline metrics."""
     gold.build_gold(spark, args.silver, args.gold)
+    if args.geography:
+        gold.build_geography(spark, args.silver, args.gold)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy gold and the reviews to warehouse tables."""
-    sources = publish.standard_sources(args.silver, args.gold)
+    sources = publish.standard_sources(args.silver, args.gold, args.geography)
     publish.publish_tables(sources, _warehouse(spark, args))
 
 
 def _kpis(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the keyed KPI tables from the published facts."""
     warehouse = _warehouse(spark, args)
-    kpi_tables.rebuild_published_kpis(warehouse, warehouse, day=args.day, all_days=args.all_days)
+    inputs = kpi_tables.published_inputs(warehouse)
+    if args.days:
+        kpi_tables.rebuild_days(warehouse, *inputs, day_range(*args.days), keep_empty_days=False)
+    else:
+        kpi_tables.rebuild_kpis(warehouse, *inputs, day=args.day, all_days=args.all_days)
 
 
 def _snapshots(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -53,6 +102,22 @@ def _snapshots(spark: SparkSession, args: argparse.Namespace) -> None:
     snapshots.refresh_snapshots(_warehouse(spark, args), *inputs, args.booked)
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply order updates to the order fact and the KPI tables."""
+    warehouse = _warehouse(spark, args)
+    orders, *others = silver.read_silver(spark, args.silver, ORDERS, ITEMS, PAYMENTS, REVIEWS)
+    if args.baseline:
+        load_baseline(warehouse, orders, *others)
+    else:
+        days = apply_order_updates(warehouse, read_update_drop(spark, args.drop), *others)
+        log.info("rebuilt %d days", len(days))
+
+
+def _mirror(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy warehouse tables to another catalog, such as a database."""
+    mirror.mirror_tables(_warehouse(spark, args), args.tables, args.to, args.connections)
+
+
 def _raw_to_gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run bronze, silver and gold, retrying each once."""
     runs.run_raw_to_gold(spark, _layers(args))
@@ -63,41 +128,99 @@ def _raw_to_kpis(spark: SparkSession, args: argparse.Namespace) -> None:
     runs.run_raw_to_kpis(_layers(args), _warehouse(spark, args), args.run_id)
 
 
-def _parser() -> argparse.ArgumentParser:
-    raw, silver_dir, gold_dir, warehouse = (
-        argparse.ArgumentParser(add_help=False) for _ in range(4)
-    )
-    raw.add_argument("--raw", required=True, help="folder of the CSV exports")
-    raw.add_argument("--layout", default=silver.RAW_LAYOUT, help="name of an export in that folder")
-    silver_dir.add_argument("--silver", required=True, help="folder of the typed tables")
-    gold_dir.add_argument("--gold", required=True, help="folder of the star schema")
-    warehouse.add_argument("--schema", required=True, help="warehouse schema")
-    warehouse.add_argument("--location", help="folder for the schema, if it has to be created")
+def _check(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fail if the exports are too dirty to load."""
+    verdicts = quality_gate(spark, args.data, {name: getattr(args, name) for name in TOLERANCES})
+    _fail_on(verdicts.where("NOT passed"), "the exports failed the quality gate")
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fail if the KPI tables disagree with the published facts."""
+    warehouse = _warehouse(spark, args)
+    inputs = kpi_tables.published_inputs(warehouse)
+    if args.repair:
+        log.info("rebuilt %d days", len(audit.repair_kpis(warehouse, *inputs)))
+    else:
+        _fail_on(audit.kpi_drift(warehouse, *inputs), "the KPI tables are out of date")
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compute one report, and show its first rows or store all of them."""
+    rows = REPORTS[args.name](spark, args.data)
+    if args.out:
+        rows.write.parquet(args.out)
+    else:
+        rows.show(_SHOWN_ROWS, truncate=False)
+
 
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("ordermill", fromfile_prefix_chars="@")
-    commands = parser.add_subparsers(required=True, metavar="job")
-
-    def add(
-        name: str, command: Command, *options: argparse.ArgumentParser
-    ) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=command.__doc__, parents=options)
-        subparser.set_defaults(command=command)
-        return subparser
-
-    add("silver", _silver, raw, silver_dir)
-    add("gold", _gold, silver_dir, gold_dir)
-    add("publish", _publish, silver_dir, gold_dir, warehouse)
-    scope = add("kpis", _kpis, warehouse).add_mutually_exclusive_group(required=True)
+    jobs = parser.add_subparsers(required=True, metavar="job")
+
+    def add(name: str, command: Command, *shared: str) -> argparse.ArgumentParser:
+        job = jobs.add_parser(name, help=command.__doc__, description=command.__doc__)
+        job.set_defaults(command=command)
+        for option in shared:
+            job.add_argument(option, **_SHARED_OPTIONS[option])
+        return job
+
+    _add_lake_jobs(add)
+    _add_warehouse_jobs(add)
+    _add_inspections(add)
+    return parser
+
+
+def _add_lake_jobs(add: Callable[..., argparse.ArgumentParser]) -> None:
+    add("silver", _silver, *_RAW, "--silver")
+
+    job = add("stream-silver", _stream_silver, "--silver")
+    job.add_argument("table", choices=_ENTITIES)
+    job.add_argument("--landing", required=True, help="folder in which the CSV files land")
+    job.add_argument("--checkpoint", required=True, help="folder for the job's progress")
+    job.add_argument("--interval", help="keep running and look this often, such as '5 minutes'")
+
+    job = add("gold", _gold, *_LAKE)
+    job.add_argument("--geography", action="store_true", help="build the geography tables too")
+    add("raw-to-gold", _raw_to_gold, *_RAW, *_LAKE)
+
+
+def _add_warehouse_jobs(add: Callable[..., argparse.ArgumentParser]) -> None:
+    job = add("publish", _publish, *_LAKE, *_WAREHOUSE)
+    job.add_argument("--geography", action="store_true", help="publish the geography tables too")
+
+    scope = add("kpis", _kpis, *_WAREHOUSE).add_mutually_exclusive_group(required=True)
     scope.add_argument("--day", type=checked_day, help="rebuild this day, given as yyyy-MM-dd")
+    scope.add_argument("--days", type=checked_day, nargs=2, metavar=("FIRST", "LAST"))
     scope.add_argument("--all-days", action="store_true", help="rebuild every day with orders")
-    add("snapshots", _snapshots, silver_dir, warehouse).add_argument(
-        "--booked", nargs="+", default=BOOKED_STATUSES, help="statuses that count as revenue"
-    )
-    add("raw-to-gold", _raw_to_gold, raw, silver_dir, gold_dir)
-    add("raw-to-kpis", _raw_to_kpis, raw, silver_dir, gold_dir, warehouse).add_argument(
-        "--run-id", help="give the same id again to go on after a stop"
-    )
-    return parser
+
+    job = add("raw-to-kpis", _raw_to_kpis, *_RAW, *_LAKE, *_WAREHOUSE)
+    job.add_argument("--run-id", help="give the same id again to go on after a stop")
+
+    job = add("snapshots", _snapshots, "--silver", *_WAREHOUSE)
+    job.add_argument("--booked", nargs="+", default=BOOKED_STATUSES, help="statuses of revenue")
+
+    job = add("update", _update, "--silver", *_WAREHOUSE)
+    step = job.add_mutually_exclusive_group(required=True)
+    step.add_argument("--baseline", action="store_true", help="start from the silver orders")
+    step.add_argument("--drop", help="Parquet file or folder of order updates")
+
+    job = add("mirror", _mirror, *_WAREHOUSE)
+    job.add_argument("tables", nargs="+")
+    job.add_argument("--to", required=True, metavar="CATALOG.SCHEMA")
+    job.add_argument("--connections", type=int, help="most tasks that write at the same time")
+
+
+def _add_inspections(add: Callable[..., argparse.ArgumentParser]) -> None:
+    job = add("check", _check, "--data")
+    for name, share in TOLERANCES.items():
+        job.add_argument(f"--{name}", type=float, default=share, help="share that may fail")
+
+    job = add("audit", _audit, *_WAREHOUSE)
+    job.add_argument("--repair", action="store_true", help="rebuild those days instead of failing")
+
+    job = add("report", _report, "--data")
+    job.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
+    job.add_argument("--out", help="new Parquet folder for the result")
 
 
 def main(argv: Sequence[str] | None = None) -> None:

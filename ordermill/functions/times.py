@@ -9,34 +9,33 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 
+# The parts of the accepted ISO 8601 forms, and the form in which nearly all exported times come.
 _DATE = r"\d{4}-\d\d-\d\d"
-_MINUTES = r"[ T]\d\d:\d\d"
-_SECONDS = r":\d\d(?:\.\d+)?"
+_CLOCK = r"[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
 _OFFSET = r" ?(?:Z|[+-]\d\d(?::?\d\d)?)"
-
-# The accepted ISO 8601 forms, most common first, each with the SQL that completes it to a time
-# with seconds and an offset.
-_TIME_FORMS = {
-    _DATE + _MINUTES + _SECONDS: "{text} || 'Z'",
-    _DATE: "{text} || ' 00:00:00Z'",
-    _DATE + _MINUTES: "{text} || ':00Z'",
-    _DATE + _MINUTES + _SECONDS + _OFFSET: "{text}",
-    _DATE + _MINUTES + _OFFSET: "overlay({text} PLACING ':00' FROM 17 FOR 0)",
-}
+_USUAL_FORM = r"\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d"
 
 
 def parse_time(column: str) -> Column:
     """Read a text column as a timestamp; anything but a valid ISO 8601 date or time gives null.
 
     A bare cast would also accept fragments such as ``2017`` or ``10:00``, and would read a time
-    without an offset in the session's zone.
+    without an offset in the session's zone. The usual form is read without any zone arithmetic,
+    which would cost several times as much as the cast.
     """
-    trimmed = f"trim(`{column}`)"
-    cases = " ".join(
-        rf"WHEN `{column}` RLIKE r'^ *{form} *\z' THEN {completed.format(text=trimmed)}"
-        for form, completed in _TIME_FORMS.items()
+    text = f"`{column}`"
+    wall_clock = f"try_cast({text} AS timestamp_ntz)"
+    with_seconds = rf"regexp_replace(trim({text}), r'^.{{16}}(?!:)', '$0:00')"
+    return F.expr(
+        rf"""CASE
+        WHEN {text} RLIKE r'^{_USUAL_FORM}\z'
+            THEN timestamp_seconds(to_unix_timestamp({wall_clock}))
+        WHEN {text} RLIKE r'^ *{_DATE}(?:{_CLOCK})? *\z'
+            THEN try_cast(string({wall_clock}) || 'Z' AS timestamp_ltz)
+        WHEN {text} RLIKE r'^ *{_DATE}{_CLOCK}{_OFFSET} *\z'
+            THEN try_cast({with_seconds} AS timestamp_ltz)
+        END"""
     )
-    return F.expr(f"try_cast(CASE {cases} END AS timestamp)")
 
 
 def utc_day(time: Column | str) -> Column:

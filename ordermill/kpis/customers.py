@@ -58,7 +58,7 @@ def daily_customer_on(orders: DataFrame, placed: DataFrame, days: Collection[str
     Only the history of those orders' customers is shuffled.
     """
     so_far = orders.where(stored_purchase_day(orders) <= F.lit(max(days, default=None)))
-    history = of_customers(visits(so_far), placed)
+    history = visits(of_customers(so_far, placed))
     counts = on_days(_new_and_repeat(history, "customer_id"), F.col("date_key"), days)
     return with_repeat_rate(counts)
 

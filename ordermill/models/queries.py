@@ -47,7 +47,8 @@ def predict_delivery_days(spark: SparkSession, data_dir: str, cutoff: str = CUTO
         spark, data_dir, ORDERS, ITEMS, CUSTOMERS, SELLERS, PRODUCTS, GEOLOCATION
     )
     basics = delivery.order_features(orders, items, customers, sellers, products)
-    located = delivery.with_distance_features(basics, items, customers, sellers, zip_centres(points))
+    centres = zip_centres(points)
+    located = delivery.with_distance_features(basics, items, customers, sellers, centres)
     features = materialize(located, "order-features")
     model_dir = scratch_folder(spark, "delivery-days-model")
     delivery.train_delivery_days(features, cutoff, model_dir)

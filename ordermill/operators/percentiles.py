@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from ordermill.operators.running import Frame, running_sum, with_running
 
 
-def cumulative_counts(rows: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
+def cumulative_counts(
+    rows: DataFrame, group_by: Sequence[str], value: str, skewed: bool = True
+) -> DataFrame:
     """Per group and distinct non-null value, how many rows are ``equal`` to it, how many are
     ``at_most`` as large, and the group's ``value_count``.
     """
@@ -20,16 +22,22 @@ def cumulative_counts(rows: DataFrame, group_by: Sequence[str], value: str) -> D
         group_by,
         [value],
         {"at_most": running_sum("equal"), "value_count": running_sum("equal", Frame.WHOLE)},
+        skewed,
     )
 
 
 def exact_percentiles(
-    rows: DataFrame, group_by: Sequence[str], value: str, fractions: Mapping[str, float]
+    rows: DataFrame,
+    group_by: Sequence[str],
+    value: str,
+    fractions: Mapping[str, float],
+    skewed: bool = True,
 ) -> DataFrame:
     """Per group, its ``value_count`` and one column per named fraction.
 
     Equals Spark's ``percentile``: linear interpolation at position ``fraction * (n - 1)`` of the
     sorted values. That function holds all distinct values of a group in memory; this one does not.
+    ``skewed`` is as in ``with_running``.
     """
 
     def value_at(position: Column) -> Column:
@@ -41,7 +49,7 @@ def exact_percentiles(
         return below + (above - below) * F.max(position - F.floor(position))
 
     return (
-        cumulative_counts(rows, group_by, value)
+        cumulative_counts(rows, group_by, value, skewed)
         .groupBy(*group_by)
         .agg(
             F.max("value_count").alias("value_count"),

@@ -66,19 +66,20 @@ def with_running(
     group_by: Sequence[str],
     order_by: Sequence[Column | str],
     columns: Mapping[str, Running],
+    skewed: bool = True,
 ) -> DataFrame:
-    """Add running aggregates per group. ``order_by`` must tell the rows of a group apart."""
+    """Add running aggregates per group. ``order_by`` must tell the rows of a group apart.
+
+    Slicing costs a second shuffle and a stored copy. A caller who has checked with ``has_hot_key``
+    that the groups are not ``skewed`` gets a plain window instead.
+    """
+    if not skewed:
+        return _windowed(rows, group_by, order_by, columns)
+
     # Range bounds come from a sample, so the slices are stored for both readers to see the same.
     ranged = rows.repartitionByRange(*group_by, *order_by)
     sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
-
-    in_slice = Window.partitionBy(_SLICE, *group_by).orderBy(*order_by)
-    local = sliced.withColumns(
-        {
-            name: spec.aggregate(spec.value).over(in_slice.rowsBetween(*spec.frame.value))
-            for name, spec in columns.items()
-        }
-    )
+    local = _windowed(sliced, [_SLICE, *group_by], order_by, columns)
     carried = F.broadcast(_from_other_slices(sliced, group_by, columns))
     same_piece = [F.col(key).eqNullSafe(F.col(f"other.{key}")) for key in (_SLICE, *group_by)]
     return local.join(carried, same_piece, "left").select(
@@ -90,6 +91,21 @@ def with_running(
     )
 
 
+def _windowed(
+    rows: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[Column | str],
+    columns: Mapping[str, Running],
+) -> DataFrame:
+    window = Window.partitionBy(*group_by).orderBy(*order_by)
+    return rows.withColumns(
+        {
+            name: spec.aggregate(spec.value).over(window.rowsBetween(*spec.frame.value))
+            for name, spec in columns.items()
+        }
+    )
+
+
 def _from_other_slices(
     sliced: DataFrame, group_by: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:

@@ -8,16 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.kpis.marketplace import daily_marketplace_metrics
 from ordermill.plans.silver import read_silver
-from ordermill.schemas import CUSTOMERS, ITEMS, MONEY, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS
+from ordermill.schemas import (
+    CUSTOMERS,
+    GEOLOCATION,
+    ITEMS,
+    MONEY,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+    REVIEWS,
+    SELLERS,
+)
 from ordermill.session import run_together
 from ordermill.sources.lake import partition_grain, read_folder, write_folder
-from ordermill.star.dimensions import dim_dates
+from ordermill.star.dimensions import dim_dates, dim_geography, with_geokey
 from ordermill.star.facts import fact_order_items, fact_orders
 
 DIMENSIONS = ("dim_dates", "dim_customers", "dim_products", "dim_sellers")
 FACTS = ("fact_orders", "fact_order_items")
 METRICS = "daily_marketplace_metrics"
 GOLD_TABLES = (*DIMENSIONS, *FACTS, METRICS)
+GEOGRAPHY_TABLES = ("dim_geography", "customers_with_geokey", "sellers_with_geokey")
 
 _METRICS_SCHEMA = (
     f"purchase_date date, orders bigint, gmv {MONEY}, active_customers bigint, on_time_pct double, "
@@ -67,6 +78,16 @@ def build_gold(
     run_together(spark, write, ["dim_dates", METRICS])
 
 
+def build_geography(spark: SparkSession, silver_dir: str, gold_dir: str) -> None:
+    """Replace the geography dimension, and the customers and sellers that are linked to it."""
+    points, customers, sellers = read_silver(spark, silver_dir, GEOLOCATION, CUSTOMERS, SELLERS)
+    places_dir, customers_dir, sellers_dir = (f"{gold_dir}/{name}" for name in GEOGRAPHY_TABLES)
+    write_folder(dim_geography(points), places_dir)
+    places = read_folder(spark, places_dir)
+    write_folder(with_geokey(customers, "customer", places), customers_dir)
+    write_folder(with_geokey(sellers, "seller", places), sellers_dir)
+
+
 def read_metrics(spark: SparkSession, gold_dir: str) -> DataFrame:
     """The stored headline metrics."""
     return read_folder(spark, f"{gold_dir}/{METRICS}", _METRICS_SCHEMA)

@@ -12,18 +12,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.orders import delivery_day, purchase_day
-from ordermill.kpis.customers import daily_customer_on, visits
+from ordermill.functions.orders import PURCHASED, delivery_day, purchase_day
+from ordermill.kpis.customers import daily_customer_on
 from ordermill.kpis.delivery import delivered_day_kpis
 from ordermill.kpis.sales import daily_sales
 from ordermill.kpis.sellers import seller_kpis
 from ordermill.operators.days import distinct_days, on_days, purchased_on, stored_purchase_day
-from ordermill.operators.joins import side_by_side
+from ordermill.operators.joins import lookup, side_by_side
 from ordermill.operators.rollups import of_orders
 from ordermill.operators.versions import apply_versions, changed_rows, latest_versions, touched_days
 from ordermill.plans.kpi_tables import DAILY_CUSTOMER, DAILY_SALES
 from ordermill.plans.snapshots import DELIVERED_DAY_KPIS
-from ordermill.sources.scratch import cached
+from ordermill.sources.scratch import materialize, measured
 from ordermill.sources.tables import Table
 from ordermill.sources.warehouse import Warehouse
 
@@ -42,16 +42,17 @@ def days_to_rebuild(orders: DataFrame, versions: DataFrame) -> DataFrame:
     ``changed_orders`` leave or enter the day. ``affected_customers`` order on the day and have a
     changed order on or before it, which can turn them from new to repeat or back.
     """
-    changed = (
-        changed_rows(orders, versions)
-        .select("order_id", "customer_id", purchase_day().alias("date_key"))
-        .where(F.col("date_key").isNotNull())
+    # Inside a struct, a null id equals a null id.
+    buyer, day = F.struct("customer_id").alias("buyer"), purchase_day().alias("date_key")
+    changed = materialize(
+        changed_rows(orders, versions).select("order_id", buyer, day).dropna(subset="date_key"),
+        "changed-orders",
     )
-    affected = changed.groupBy(F.col("customer_id").alias("affected_id")).agg(
-        F.min("date_key").alias("since")
-    )
-    reached = visits(apply_versions(orders, versions)).join(
-        affected, F.expr("customer_id <=> affected_id AND date_key >= since"), "left_semi"
+    affected = changed.groupBy("buyer").agg(F.min("date_key").alias("since"))
+    reached = (
+        lookup(apply_versions(orders, versions).select(buyer, day), affected, "buyer", "inner")
+        .where(F.col("date_key") >= F.col("since"))
+        .distinct()
     )
     counts = [
         changed.groupBy("date_key").agg(F.count_distinct("order_id").alias("changed_orders")),
@@ -64,20 +65,21 @@ def refresh_daily_sales(
     table: Table, orders: DataFrame, updates: DataFrame, items: DataFrame
 ) -> set[str]:
     """Recompute the sales of the days that updated orders leave or enter, and return those days."""
-    with cached(latest_versions(updates)) as versions:
+    with measured(latest_versions(updates)) as versions:
         days = touched_days(orders, versions, purchase_day())
-        with cached(apply_versions(purchased_on(orders, days), versions)) as current:
-            table.replace_days(daily_sales(current, of_orders(items, current)), "date_key", days)
+        current = apply_versions(purchased_on(orders, days), versions)
+        with measured(current.select("order_id", PURCHASED)) as placed:
+            table.replace_days(daily_sales(placed, of_orders(items, placed)), "date_key", days)
     return days - {None}
 
 
 def refresh_daily_customer(table: Table, orders: DataFrame, updates: DataFrame) -> set[str]:
     """Recompute the customer counts of ``days_to_rebuild``, and return those days."""
-    with cached(latest_versions(updates)) as versions:
+    with measured(latest_versions(updates)) as versions:
         days = distinct_days(days_to_rebuild(orders, versions), F.col("date_key"))
         merged = apply_versions(orders, versions)
-        fresh = daily_customer_on(merged, purchased_on(merged, days), days)
-        table.replace_days(fresh, "date_key", days)
+        with measured(purchased_on(merged, days).select("customer_id")) as placed:
+            table.replace_days(daily_customer_on(merged, placed, days), "date_key", days)
     return days
 
 
@@ -90,7 +92,7 @@ def declare_delivery_feed(warehouse: Warehouse) -> Table:
 
 def refresh_delivered_day_kpis(table: Table, orders: DataFrame, updates: DataFrame) -> set[str]:
     """Recompute the delivery days that updated orders leave or enter, and return those days."""
-    with cached(latest_versions(updates)) as versions:
+    with measured(latest_versions(updates)) as versions:
         days = touched_days(orders, versions, delivery_day())
         current = apply_versions(on_days(orders, delivery_day(), days), versions)
         table.replace_days(delivered_day_kpis(current), "date", days)
@@ -105,7 +107,7 @@ def refresh_seller_kpis(
     ``reviews`` holds all reviews, the new ones included, so a second run cannot count them twice.
     """
     days = distinct_days(of_orders(orders, new_reviews), stored_purchase_day(orders)) - {None}
-    placed = purchased_on(orders, days)
-    fresh = seller_kpis(placed, of_orders(items, placed), of_orders(reviews, placed))
-    table.replace_days(fresh, "date_key", days)
+    with measured(purchased_on(orders, days).select("order_id", PURCHASED)) as placed:
+        fresh = seller_kpis(placed, of_orders(items, placed), of_orders(reviews, placed))
+        table.replace_days(fresh, "date_key", days)
     return days

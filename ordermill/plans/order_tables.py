@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.orders import purchase_day
-from ordermill.operators.days import Days
 from ordermill.operators.rollups import of_orders
 from ordermill.operators.versions import (
     VERSION_COLUMNS,
@@ -40,8 +39,17 @@ def _unversioned(orders: DataFrame) -> DataFrame:
     return orders.selectExpr("*", "timestamp(null) AS changed_at", "bigint(null) AS update_id")
 
 
-def _upsert(table: Table, versions: DataFrame, days: Days) -> None:
-    table.replace_days(apply_versions(table.read_days(days), versions), _DAY, days)
+def merged_days(table: Table, versions: DataFrame) -> tuple[DataFrame, set[str | None]]:
+    """The days that the latest ``versions`` leave or enter: their rows afterwards, and the days."""
+    days = touched_days(table.read(), versions, F.col(_DAY))
+    return apply_versions(table.read_days(days), versions), days
+
+
+def upsert_versions(table: Table, versions: DataFrame) -> set[str | None]:
+    """Store the latest ``versions``, one per order, and return the days that were rewritten."""
+    merged, days = merged_days(table, versions)
+    table.replace_days(merged, _DAY, days)
+    return days
 
 
 class OrderTable:
@@ -59,18 +67,10 @@ class OrderTable:
         """The orders, without their versions."""
         return self.table.read().select(*ORDERS.columns)
 
-    def days_touched_by(self, versions: DataFrame) -> set[str | None]:
-        """The purchase days that the result of ``latest_versions`` leaves or enters."""
-        return touched_days(self.table.read(), versions, F.col(_DAY))
-
-    def apply(self, versions: DataFrame, touched: Days) -> None:
-        """Upsert the result of ``latest_versions``, given the days that it touches."""
-        _upsert(self.table, versions, touched)
-
     def merge(self, updates: DataFrame) -> None:
         """Upsert a drop of order updates."""
         with measured(latest_versions(updates)) as versions:
-            self.apply(versions, self.days_touched_by(versions))
+            upsert_versions(self.table, versions)
 
 
 def store_fact_orders(
@@ -82,15 +82,15 @@ def store_fact_orders(
     return table
 
 
+def fact_versions(updates: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """The fact row of each updated order. Only these orders' items and payments are summed."""
+    sold, paid = of_orders(items, updates), of_orders(payments, updates)
+    return fact_orders(latest_versions(updates), sold, paid)
+
+
 def update_fact_orders(
     table: Table, updates: DataFrame, items: DataFrame, payments: DataFrame
 ) -> set[str | None]:
-    """Upsert order updates into the stored fact, and return the days that were rewritten.
-
-    Only the updated orders' items and payments are summed again.
-    """
-    sold, paid = of_orders(items, updates), of_orders(payments, updates)
-    with measured(fact_orders(latest_versions(updates), sold, paid)) as versions:
-        days = touched_days(table.read(), versions, F.col(_DAY))
-        _upsert(table, versions, days)
-    return days
+    """Upsert order updates into the stored fact, and return the days that were rewritten."""
+    with measured(fact_versions(updates, items, payments)) as versions:
+        return upsert_versions(table, versions)

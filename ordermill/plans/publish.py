@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from ordermill.plans.gold import FACTS, GOLD_TABLES, fact_partitioning
+from ordermill.plans.gold import FACTS, GEOGRAPHY_TABLES, GOLD_TABLES, fact_partitioning
 from ordermill.schemas import REVIEWS
 from ordermill.session import run_together
 from ordermill.sources import folders
@@ -29,9 +29,10 @@ class Published(NamedTuple):
     column_count: int | None
 
 
-def standard_sources(silver_dir: str, gold_dir: str) -> dict[str, str]:
+def standard_sources(silver_dir: str, gold_dir: str, geography: bool = False) -> dict[str, str]:
     """The folders to publish, by table name: all of gold, and the reviews that the KPIs need."""
-    gold = {name: f"{gold_dir}/{name}" for name in GOLD_TABLES}
+    names = GOLD_TABLES + GEOGRAPHY_TABLES if geography else GOLD_TABLES
+    gold = {name: f"{gold_dir}/{name}" for name in names}
     return {**gold, REVIEWS.name: f"{silver_dir}/{REVIEWS.name}"}
 
 

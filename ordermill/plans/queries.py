@@ -12,18 +12,19 @@ from pyspark.sql import functions as F
 from ordermill.kpis.customers import daily_customer
 from ordermill.kpis.delivery import delivered_day_kpis
 from ordermill.kpis.sales import daily_sales
-from ordermill.operators.days import checked_day, in_day_order, with_day_flag
+from ordermill.operators.days import checked_day, day_range, in_day_order, with_day_flag
 from ordermill.operators.joins import stack
 from ordermill.operators.versions import VERSION, apply_versions, latest_versions
-from ordermill.plans import conform, incremental, snapshots
-from ordermill.plans.kpi_tables import kpi_overview, rebuild_kpis
+from ordermill.plans import audit, conform, incremental, snapshots
+from ordermill.plans.kpi_tables import kpi_overview, rebuild_days, rebuild_kpis
 from ordermill.plans.order_tables import OrderTable, store_fact_orders, update_fact_orders
 from ordermill.plans.silver import ingest_records, quarantine_name
 from ordermill.plans.summaries import kpi_values
+from ordermill.plans.updates import apply_order_updates, load_baseline
 from ordermill.schemas import ITEMS, ORDERS, PAYMENTS, REVIEWS, Entity
 from ordermill.sources.csv_records import OK
-from ordermill.sources.exports import export_path, read_csv_records, read_order_updates, read_typed
-from ordermill.sources.lake import partition_grain
+from ordermill.sources.exports import order_grain, read_csv_records, read_order_updates, read_typed
+from ordermill.sources.scratch import materialize
 from ordermill.sources.warehouse import Warehouse
 from ordermill.star.facts import fact_orders
 
@@ -74,6 +75,25 @@ def rebuild_emptied_day(spark: SparkSession, data_dir: str, day: str = "2016-12-
     return kpi_overview(warehouse)
 
 
+def backfill_kpi_range(
+    spark: SparkSession, data_dir: str, first_day: str = "2017-11-01", last_day: str = "2017-11-30"
+) -> DataFrame:
+    """The five KPI tables, side by side, after a range of days is built in one pass."""
+    warehouse = Warehouse.scratch(spark)
+    inputs = read_typed(spark, data_dir, ORDERS, ITEMS, REVIEWS)
+    rebuild_days(warehouse, *inputs, day_range(first_day, last_day), keep_empty_days=False)
+    return kpi_overview(warehouse)
+
+
+def audit_kpi_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored KPI rows that go stale if the order updates are merged without a rebuild."""
+    warehouse = Warehouse.scratch(spark, order_grain(spark, data_dir))
+    orders, items, reviews = read_typed(spark, data_dir, ORDERS, ITEMS, REVIEWS)
+    rebuild_kpis(warehouse, orders, items, reviews, all_days=True)
+    corrected = apply_versions(orders, latest_versions(read_order_updates(spark, data_dir)))
+    return audit.kpi_drift(warehouse, materialize(corrected, "merged-orders"), items, reviews)
+
+
 def refresh_snapshots(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """The four snapshots, side by side, after a refresh; further runs must add nothing."""
     warehouse = Warehouse.scratch(spark)
@@ -100,8 +120,7 @@ def conform_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders after the order updates are merged in."""
-    grain = partition_grain(spark, export_path(data_dir, ORDERS.name))
-    stored = OrderTable(Warehouse.scratch(spark, grain))
+    stored = OrderTable(Warehouse.scratch(spark, order_grain(spark, data_dir)))
     stored.load(*read_typed(spark, data_dir, ORDERS))
     stored.merge(read_order_updates(spark, data_dir))
     return stored.read()
@@ -149,3 +168,12 @@ def incremental_delivered_day_kpis(spark: SparkSession, data_dir: str) -> DataFr
     table.overwrite(delivered_day_kpis(orders))
     incremental.refresh_delivered_day_kpis(table, orders, read_order_updates(spark, data_dir))
     return warehouse.read(incremental.DELIVERY_VIEW)
+
+
+def incremental_kpi_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five KPI tables, side by side, after the order updates reach them through the fact."""
+    warehouse = Warehouse.scratch(spark, order_grain(spark, data_dir))
+    orders, *others = read_typed(spark, data_dir, ORDERS, ITEMS, PAYMENTS, REVIEWS)
+    load_baseline(warehouse, orders, *others)
+    apply_order_updates(warehouse, read_order_updates(spark, data_dir), *others)
+    return kpi_overview(warehouse)

@@ -12,9 +12,10 @@ from ordermill.functions.numbers import ratio
 from ordermill.functions.orders import ORDER_STATUSES
 from ordermill.functions.places import is_latitude, is_longitude
 from ordermill.functions.scores import STAR_SCORES
-from ordermill.operators.joins import stack
+from ordermill.operators.joins import lookup, stack
 from ordermill.quality.profile import measure_columns
-from ordermill.schemas import Entity
+from ordermill.schemas import ENTITIES, Entity
+from ordermill.sources.scratch import materialize
 
 Rule = Callable[[Column], Column]
 
@@ -56,31 +57,48 @@ FOREIGN_KEYS: dict[Field, list[Field]] = {
 }
 
 
-def key_problems(rows: DataFrame, entity: Entity) -> DataFrame:
-    """The key values that are partly null, or are shared by equal rows or by conflicting ones."""
-    key_id, *position = entity.key
-    key_seq = F.col(position[0]) if position else F.lit(None).cast("int")
+def key_problems(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The key values that are partly null, or are shared by equal rows or by conflicting ones.
+
+    Most keys are sound, so a first pass shuffles only their 8-byte hashes. Whole rows are then
+    compared just where a hash is suspect, which also clears the keys that merely collide.
+    """
+    key = ("table_name", "key_id", "key_seq")
+    keyed = [entity for entity in ENTITIES if entity.key and entity.name in tables]
+    rows = stack(_with_key(tables[entity.name], entity) for entity in keyed)
+    hashed = rows.withColumn("key_hash", F.xxhash64(*key))
+    suspects = (
+        hashed.groupBy("key_hash")
+        .agg(((F.count("*") > 1) | F.bool_or("is_null_key")).alias("is_suspect"))
+        .where("is_suspect")
+    )
     problem = (
-        F.when(F.expr(" OR ".join(f"{part} IS NULL" for part in entity.key)), "null_key")
+        F.when(F.col("is_null_key"), "null_key")
         .when(F.col("distinct_rows") > 1, "conflict")
         .when(F.col("row_count") > 1, "repeated_row")
     )
-    copies = rows.groupBy(*rows.columns).count()
     return (
-        copies.groupBy(*entity.key)
+        lookup(hashed, materialize(suspects, "suspect-keys"), "key_hash", "left_semi")
+        .groupBy(*rows.columns)
+        .count()
+        .groupBy(*key, "is_null_key")
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
-        .select(
-            F.lit(entity.name).alias("table_name"),
-            F.col(key_id).alias("key_id"),
-            key_seq.alias("key_seq"),
-            "row_count",
-            "distinct_rows",
-            problem.alias("problem"),
-        )
+        .select(*key, "row_count", "distinct_rows", problem.alias("problem"))
         .where(F.col("problem").isNotNull())
     )
 
 
+def _with_key(rows: DataFrame, entity: Entity) -> DataFrame:
+    key_id, *position = entity.key
+    return rows.selectExpr(
+        f"'{entity.name}' AS table_name",
+        f"{key_id} AS key_id",
+        f"{position[0] if position else 'int(null)'} AS key_seq",
+        " OR ".join(f"{part} IS NULL" for part in entity.key) + " AS is_null_key",
+        "*",
+    )
+
+
 def value_ranges(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     """Per column, how many of its non-null values break its rule."""
     measures = {
@@ -95,11 +113,13 @@ def value_ranges(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     )
 
 
-def orphans(tables: Mapping[str, DataFrame], parent: Field, children: list[Field]) -> DataFrame:
-    """The values of the ``children`` that their ``parent`` lacks, with the rows that hold them.
+def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The values of the ``FOREIGN_KEYS`` that their parent lacks, with the rows that hold them."""
+    return stack(_orphans_of(tables, parent, children) for parent, children in FOREIGN_KEYS.items())
 
-    All columns are counted per value in one shuffle, so the parent is read once for all children.
-    """
+
+def _orphans_of(tables: Mapping[str, DataFrame], parent: Field, children: list[Field]) -> DataFrame:
+    """All columns are counted per value in one shuffle, so the parent is read only once."""
     fields = [parent, *children]
     mentions = stack(
         tables[table].select(F.col(column).alias("missing_value"), F.lit(number).alias("field"))

@@ -2,48 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.orders import APPROVED, DELIVERED, DISPATCHED, PURCHASED
-from ordermill.functions.times import parse_time
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import lookup, stack
 from ordermill.schemas import ORDERS
+from ordermill.session import run_together
 from ordermill.sources.exports import with_typed_times
-from ordermill.sources.scratch import cached
+from ordermill.sources.scratch import cached, materialize
 from ordermill.sources.warehouse import Warehouse
 
 VALID_ORDERS = "orders_valid"
 QUARANTINED_ORDERS = "orders_quarantine"
 
-_STAGE_TIMES = (PURCHASED, APPROVED, DISPATCHED, DELIVERED)
 
+def quarantine_orders(warehouse: Warehouse, raw_orders: DataFrame, customers: DataFrame) -> None:
+    """Store the valid orders with typed times, and the others as they came, with their reasons.
 
-def with_reasons(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add ``reasons``: the rules that each raw order row breaks, joined by commas."""
-    repeated = (
-        raw_orders.groupBy("order_id").agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    The offending ids are found first, from the id columns alone. While they are few, Spark
+    broadcasts them and the order rows are never shuffled.
+    """
+    repeated, unknown = run_together(
+        warehouse.spark,
+        lambda ids: materialize(ids, "offending-ids"),
+        [_repeated_orders(raw_orders), _unknown_customers(raw_orders, customers)],
+    )
+    marked = lookup(lookup(raw_orders, repeated, "order_id"), unknown, "customer_id")
+    typed = with_typed_times(marked.withColumn("raw", F.struct(*ORDERS.columns)), ORDERS)
+    is_valid = F.col("reasons") == ""
+    judged = typed.withColumn("reasons", _reasons()).select(
+        *ORDERS.columns, "reasons", F.when(~is_valid, F.col("raw")).alias("raw")
     )
-    known = customers.groupBy("customer_id").agg(F.count("*").alias("listings"))
-    checked = lookup(lookup(raw_orders, repeated, "order_id"), known, "customer_id")
-    timed = checked.withColumn("times", F.array(*map(parse_time, _STAGE_TIMES)))
+    with cached(judged):
+        warehouse.replace(VALID_ORDERS, judged.where(is_valid).select(*ORDERS.columns))
+        warehouse.replace(QUARANTINED_ORDERS, judged.where(~is_valid).select("raw.*", "reasons"))
 
-    purchased, delivered = F.element_at("times", 1), F.element_at("times", -1)
-    reached = F.array_compact("times")
-    rules = {
-        "no_purchase_time": purchased.isNull(),
-        "unknown_customer": F.col("listings").isNull(),
-        "repeated_order": F.col("copies").isNotNull(),
-        "times_out_of_order": reached != F.sort_array(reached),
-        "delivered_without_time": (F.col("order_status") == "delivered") & delivered.isNull(),
-    }
-    reasons = F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
-    return timed.select(*raw_orders.columns, reasons.alias("reasons"))
 
+def _repeated_orders(orders: DataFrame) -> DataFrame:
+    counted = orders.groupBy("order_id").agg((F.count("*") > 1).alias("is_repeated"))
+    return counted.where("is_repeated")
 
-def quarantine_orders(warehouse: Warehouse, raw_orders: DataFrame, customers: DataFrame) -> None:
-    """Store the valid orders with typed times, and the others as they came, with their reasons."""
-    with cached(with_reasons(raw_orders, customers)) as checked:
-        valid = checked.where(F.col("reasons") == "").drop("reasons")
-        warehouse.replace(VALID_ORDERS, with_typed_times(valid, ORDERS))
-        warehouse.replace(QUARANTINED_ORDERS, checked.where(F.col("reasons") != ""))
+
+def _unknown_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    listed = customers.select("customer_id", F.lit(True).alias("listed"))
+    mentions = stack([orders.select("customer_id"), listed]).groupBy("customer_id")
+    return mentions.agg((F.count("listed") == 0).alias("is_unknown")).where("is_unknown")
+
+
+def _reasons() -> Column:
+    """The names of the rules that an order row breaks, joined by commas."""
+    out_of_order = (
+        (F.col(APPROVED) < F.col(PURCHASED))
+        | (F.col(DISPATCHED) < F.greatest(PURCHASED, APPROVED))
+        | (F.col(DELIVERED) < F.greatest(PURCHASED, APPROVED, DISPATCHED))
+    )
+    is_delivered = F.col("order_status") == "delivered"
+    rules = {
+        "no_purchase_time": F.col(PURCHASED).isNull(),
+        "unknown_customer": F.col("customer_id").isNull() | F.col("is_unknown"),
+        "repeated_order": F.col("is_repeated"),
+        "times_out_of_order": out_of_order,
+        "delivered_without_time": is_delivered & F.col(DELIVERED).isNull(),
+    }
+    return F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))

@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.joins import stack
-from ordermill.quality import checks, profile, quarantine, reconcile
-from ordermill.schemas import CUSTOMERS, ENTITIES, ITEMS, ORDERS, PAYMENTS
+from ordermill.quality import anomalies, checks, gate, profile, quarantine, reconcile
+from ordermill.schemas import CUSTOMERS, ENTITIES, ITEMS, ORDERS, PAYMENTS, REVIEWS
 from ordermill.sources.exports import read_raw, read_typed
 from ordermill.sources.warehouse import Warehouse
 
 
+def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {entity.name: read_raw(spark, data_dir, entity) for entity in ENTITIES}
+
+
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, repeated and conflicting keys in the exports that have a key."""
-    keyed = [entity for entity in ENTITIES if entity.key]
-    return stack(checks.key_problems(read_raw(spark, data_dir, entity), entity) for entity in keyed)
+    keyed = {entity.name: read_raw(spark, data_dir, entity) for entity in ENTITIES if entity.key}
+    return checks.key_problems(keyed)
 
 
 def check_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, blank and unreadable values in every column of the exports."""
-    return stack(
-        profile.null_rates(read_raw(spark, data_dir, entity), entity) for entity in ENTITIES
-    )
+    tables = _raw_tables(spark, data_dir)
+    return stack(profile.null_rates(tables[entity.name], entity) for entity in ENTITIES)
 
 
 def check_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +40,26 @@ def check_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, customers, products, sellers and zip prefixes that are named but not listed."""
-    tables = {entity.name: read_raw(spark, data_dir, entity) for entity in ENTITIES}
-    return stack(
-        checks.orphans(tables, parent, children) for parent, children in checks.FOREIGN_KEYS.items()
-    )
+    return checks.orphans(_raw_tables(spark, data_dir))
+
+
+def check_daily_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, items and reviews per day, with the days on which there are oddly few or many."""
+    dated = (ORDERS, ITEMS, REVIEWS)
+    tables = zip(dated, read_typed(spark, data_dir, *dated), strict=True)
+    return anomalies.daily_volumes({entity.name: rows for entity, rows in tables})
+
+
+def check_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items priced ten times above or below what their product usually costs."""
+    return anomalies.price_outliers(*read_typed(spark, data_dir, ITEMS))
+
+
+def quality_gate(
+    spark: SparkSession, data_dir: str, tolerances: Mapping[str, float] | None = None
+) -> DataFrame:
+    """Whether missing values, bad values, bad keys and broken links are few enough to load."""
+    return gate.quality_gate(_raw_tables(spark, data_dir), tolerances)
 
 
 def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:

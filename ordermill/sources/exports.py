@@ -13,7 +13,7 @@ from ordermill.functions.times import parse_time
 from ordermill.schemas import CSV_RECORDS_SCHEMA, ORDER_UPDATES_SCHEMA, ORDERS, Entity
 from ordermill.sources import folders
 from ordermill.sources.csv_files import read_csv
-from ordermill.sources.lake import read_folder
+from ordermill.sources.lake import partition_grain, read_folder
 
 
 def with_typed_times(raw: DataFrame, entity: Entity) -> DataFrame:
@@ -46,6 +46,13 @@ def read_typed(spark: SparkSession, data_dir: str, *entities: Entity) -> list[Da
     return [read(entity) for entity in entities]
 
 
+def order_grain(spark: SparkSession, data_dir: str) -> str:
+    """The ``partition_grain`` that suits the folder's orders, whichever form they have."""
+    as_silver = f"{data_dir}/{ORDERS.name}"
+    found = [path for path in (as_silver, f"{as_silver}.csv") if folders.exists(spark, path)]
+    return partition_grain(spark, found[0] if found else export_path(data_dir, ORDERS.name))
+
+
 def read_update_drop(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet drop of order updates, with typed times."""
     return with_typed_times(spark.read.schema(ORDER_UPDATES_SCHEMA).parquet(path), ORDERS)

@@ -34,3 +34,10 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     """Whether a path, which may hold wildcards, names at least one file or folder."""
     file_system, location = _locate(spark, pattern)
     return bool(file_system.globStatus(location))
+
+
+def oldest_first(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, ordered by the time of their last change."""
+    file_system, location = _locate(spark, pattern)
+    found = sorted(file_system.globStatus(location) or (), key=lambda it: it.getModificationTime())
+    return [status.getPath().toString() for status in found]

@@ -27,7 +27,10 @@ def read_folder(
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
     with session_defaults(spark, listing):
         if schema is None:
-            return spark.read.parquet(path)
+            rows = spark.read.parquet(path)
+            # If only the null day is stored, the folder names do not tell the column's type.
+            untyped = [name for name, kind in rows.dtypes if kind == "void"]
+            return rows.withColumns({name: rows[name].cast("date") for name in untyped})
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return spark.read.schema(declared).parquet(path).select(*declared.names)
 

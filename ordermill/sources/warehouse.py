@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.sources import folders
+from ordermill.sources.lake import read_folder
 from ordermill.sources.scratch import scratch_folder
 from ordermill.sources.tables import Table, TableSpec, sql_name, sql_text
 
@@ -64,8 +66,7 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> int:
         """Store ``rows`` in place of any table of that name, and return their number."""
-        columns = ", ".join(f"{sql_name(column)} {kind}" for column, kind in rows.dtypes)
-        table = self._table(TableSpec(name, columns, partition_by=partition_by), "day")
+        table = self._table_like(rows, name, partition_by)
         row_count, written = table.write_files(rows)
         if self.has(name) and not table.is_registered():
             self.spark.sql(f"DROP TABLE {table.name}")
@@ -74,6 +75,24 @@ class Warehouse:
         table.update_partitions(written)
         return row_count
 
+    def attach_stored_tables(self) -> None:
+        """Register the tables in the warehouse's folder that the catalog does not know.
+
+        Without a metastore the catalog ends with its session, but the files stay. A table that was
+        stored in several layouts over time is taken in the latest.
+        """
+        paths = folders.oldest_first(self.spark, f"{self.location}/*.table/[a-z]*")
+        latest = {path.split("/")[-2].removesuffix(".table"): path for path in paths}
+        for name, path in latest.items():
+            if not self.has(name) and folders.size_in_bytes(self.spark, path):
+                layout = path.rpartition("/")[2]
+                partition_by = layout.removeprefix("by_") if layout.startswith("by_") else None
+                self._table_like(read_folder(self.spark, path), name, partition_by).register()
+
+    def _table_like(self, rows: DataFrame, name: str, partition_by: str | None) -> Table:
+        columns = ", ".join(f"{sql_name(column)} {kind}" for column, kind in rows.dtypes)
+        return self._table(TableSpec(name, columns, partition_by=partition_by), "day")
+
     def _table(self, spec: TableSpec, grain: str) -> Table:
         name = sql_name(self.schema, spec.name)
         return Table(self.spark, spec, name, f"{self.location}/{spec.name}.table", grain)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,11 +12,12 @@ from ordermill.functions.orders import purchase_day
 from ordermill.functions.times import hour_start
 from ordermill.kpis.sales import booked_daily_sales
 from ordermill.operators.rollups import of_orders, order_totals
-from ordermill.operators.versions import apply_versions, latest_versions
-from ordermill.plans.order_tables import OrderTable
+from ordermill.operators.versions import latest_versions
+from ordermill.plans.order_tables import OrderTable, merged_days
 from ordermill.plans.snapshots import BOOKED_DAILY_SALES
 from ordermill.schemas import MONEY
-from ordermill.sources.scratch import cached
+from ordermill.session import run_together
+from ordermill.sources.scratch import measured
 from ordermill.sources.tables import TableSpec
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.run import StreamRun
@@ -50,9 +53,13 @@ class BookedSales:
 
     def load(self, orders: DataFrame, items: DataFrame, payments: DataFrame) -> None:
         """Start over from the exports."""
-        self._orders.load(orders)
-        self._totals.overwrite(order_totals(items, payments))
-        self.sales.overwrite(booked_daily_sales(orders, self._totals.read()))
+
+        def load_sales() -> None:
+            self._totals.overwrite(order_totals(items, payments))
+            self.sales.overwrite(booked_daily_sales(orders, self._totals.read()))
+
+        steps = [load_sales, lambda: self._orders.load(orders)]
+        run_together(orders.sparkSession, operator.call, steps)
 
     def merge(self, updates: DataFrame) -> None:
         """Recompute the days that a drop of updates touches.
@@ -60,12 +67,12 @@ class BookedSales:
         The sales are stored before the orders, which until then still tell the days that orders
         leave. A failure in between is therefore repaired by merging the same drop again.
         """
-        with cached(latest_versions(updates)) as versions:
-            days = self._orders.days_touched_by(versions)
-            current = apply_versions(self._orders.table.read_days(days), versions)
-            totals = of_orders(self._totals.read(), current)
-            self.sales.replace_days(booked_daily_sales(current, totals), "date", days)
-            self._orders.apply(versions, days)
+        with measured(latest_versions(updates)) as versions:
+            merged, days = merged_days(self._orders.table, versions)
+            with measured(merged):
+                totals = of_orders(self._totals.read(), merged)
+                self.sales.replace_days(booked_daily_sales(merged, totals), "date", days)
+                self._orders.table.replace_days(merged, "purchase_date", days)
 
     def follow(self, updates: DataFrame, run: StreamRun) -> StreamingQuery:
         """Merge each batch of a stream of updates."""

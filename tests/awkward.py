@@ -25,12 +25,14 @@ SCHEMAS = {
 
 _DAYS = ["2016-12-25", "2017-10-01", "2017-10-02", "2017-11-30", "2017-12-25", "2018-07-02"]
 _CLOCKS = ["", " 00:00:00", " 18:00:00", "T23:59:59.5", " 07:30", "T23:30:00-03:00", " 01:00+02"]
-_UNREADABLE = [None, "", " ", "n/a", "2017", "2017-02-30", "31/12/2017 10:00", "0000-00-00 00:00:00"]
+_UNREADABLE = [None, "", " ", "n/a", "2017", "2017-02-30", "31/12/2017 10:00"]
+_UNREADABLE += ["0000-00-00 00:00:00"]
 TIMES = [day + clock for day in _DAYS for clock in _CLOCKS] + [" 2017-10-01 "] + _UNREADABLE
 AMOUNTS = [None, *map(Decimal, ["0.00", "0.01", "0.05", "-7.35", "10.00", "10.00", "99999.99"])]
-SCORES = [*"1234555", None, "", "5.0", "4.5", " 4", "-1", "+2", "10", "1.2.3", ".", ".5", "3.", "5\n"]
-SCORES += ["1e1", "NaN", "٥", "★★★"]
+SCORES = [*"1234555", None, "", "5.0", "4.5", " 4", "-1", "+2", "10", "1.2.3", ".", ".5", "3."]
+SCORES += ["5\n", "1e1", "NaN", "٥", "★★★"]
 TEXTS = [None, "", " ", "fine", ' a, "b" ', "back\\", '\\"', "one\r\ntwo\rthree\n", "#1 📦", "\x00"]
+STATUSES = ["delivered"] * 9 + ["shipped", "created", "canceled", "Delivered", "", None]
 DEGREES = [None, 0.0, -0.0, 10.5, 10.5, -23.25, 45.0, 90.0, 120.0, -200.0, float("nan")]
 MEASURES = [None, 0.0, 250.0, 3000.0, float("nan"), float("inf")]
 CSV_TEXTS = [
@@ -64,7 +66,7 @@ def _choices(entity_name: str, column: str, kind: str) -> list:
     by_name = {
         "order_id": order_ids + [None] * 3 if entity_name == "order_reviews" else order_ids,
         "order_item_id": [1, 2, 3],
-        "order_status": ["delivered"] * 9 + ["shipped", "created", "canceled", "Delivered", "", None],
+        "order_status": STATUSES,
         "customer_id": _ids("c", 30),
         "customer_unique_id": _ids("c", 40),
         "product_id": _ids("p", 12),

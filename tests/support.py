@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime
 import math
 import os
@@ -11,8 +12,12 @@ from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.plans.runs import Layers
+from ordermill.schemas import ENTITIES
+from ordermill.sources.exports import export_path
 from ordermill.sources.tables import Table
 
 
@@ -35,6 +40,17 @@ def sample_dir(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def layers_with_csv(exports: str, root: Path) -> Layers:
+    """Write the exports as CSV files, with a writer other than Spark's."""
+    (root / "raw").mkdir()
+    for entity in ENTITIES:
+        with open(root / "raw" / f"{entity.name}.csv", "w", newline="", encoding="utf-8") as file:
+            writer = csv.DictWriter(file, list(entity.columns), lineterminator="\n")
+            writer.writeheader()
+            writer.writerows(pq.read_table(export_path(exports, entity.name)).to_pylist())
+    return Layers(*(str(root / layer) for layer in ("raw", "silver", "gold")))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the exports in a folder."""
     with duckdb.connect() as connection:

@@ -31,15 +31,18 @@ SAME_NAME = [
     kpis.repeat_pct_to_date,
     kpis.daily_person_repeat,
     plans.days_to_rebuild,
+    quality.quality_gate,
     analytics.sales_cube,
     analytics.rolling_sales_trend,
     analytics.top_products_by_category,
     analytics.payment_mix,
     analytics.seller_scorecard,
     analytics.seller_concentration,
+    analytics.seller_lifecycle,
     analytics.cohort_retention,
     analytics.customer_rfm,
     analytics.delivery_stage_times,
+    analytics.delivery_curve,
     analytics.open_order_backlog,
     analytics.shipping_lane_kpis,
     analytics.freight_by_distance,
@@ -60,6 +63,8 @@ DEFINITIONS = {
     quality.check_null_rates: "null_rates",
     quality.check_value_ranges: "value_ranges",
     quality.check_orphans: "orphans",
+    quality.check_daily_volumes: "daily_volumes",
+    quality.check_price_outliers: "price_outliers",
     quality.quarantine_orders: "quarantined_orders",
     quality.reconcile_payments: "payment_mismatches",
     quality.reconcile_gmv: "gmv_bridge",
@@ -68,6 +73,8 @@ DEFINITIONS = {
     plans.rebuild_all_days: "kpi_overview",
     plans.rebuild_one_day: "kpi_values_of_one_day",
     plans.rebuild_emptied_day: "kpi_overview_after_correction",
+    plans.backfill_kpi_range: "kpi_overview_of_one_month",
+    plans.audit_kpi_tables: "kpi_drift",
     plans.refresh_snapshots: "snapshot_overview",
     plans.read_fact_orders_range: "fact_orders_in_range",
     plans.conform_fact_orders: "keyed_fact_orders",
@@ -76,6 +83,7 @@ DEFINITIONS = {
     plans.incremental_daily_sales: "updated_daily_sales",
     plans.incremental_daily_customer: "updated_daily_customer",
     plans.incremental_delivered_day_kpis: "updated_delivered_day_kpis",
+    plans.incremental_kpi_tables: "updated_kpi_overview",
 }
 
 

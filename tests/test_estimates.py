@@ -81,7 +81,7 @@ def test_frequent_products_stand_out_from_more_products_than_are_tracked(spark,
         queries.match_city_spellings,
     ],
 )
-def test_estimates_cope_with_awkward_and_empty_exports(spark, awkward_exports, empty_exports, query):
+def test_estimates_of_awkward_and_empty_exports(spark, awkward_exports, empty_exports, query):
     assert query(spark, awkward_exports).collect()
     assert not query(spark, empty_exports).collect()
 
@@ -93,7 +93,8 @@ def test_spellings_are_matched_to_the_city_that_is_meant(table_of):
 
     # Made-up places. The geography has a typo of its own, and two real towns one letter apart.
     points = [("100", "São Vilaro", "QL")] * 9 + [("100", "são vlaro", "QL")]
-    points += [("200", "tormela", "QL")] * 20 + [("300", "tormila", "QL")] * 2 + [("400", "ur", "XM")]
+    points += [("200", "tormela", "QL")] * 20 + [("300", "tormila", "QL")] * 2
+    points += [("400", "ur", "XM")]
     expected = {
         ("100", "são vilaro", "QL"): ("são vilaro", "exact"),
         ("100", "são vilaro", "XM"): ("são vilaro", "exact"),

@@ -1,7 +1,6 @@
 """The row-level rules, on values with hand-computed answers."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from ordermill.functions import numbers, orders, places, scores, times
 from ordermill.schemas import ORDERS
@@ -23,9 +22,13 @@ def test_only_valid_iso_times_are_read_and_always_as_utc(table_of):
         "2017-10-01T23:30:00-03:00": "2017-10-02 02:30:00",
         "2017-10-01 01:00+0230": "2017-09-30 22:30:00",
         "2018-03-11 02:30:00": "2018-03-11 02:30:00",
+        "2018-03-11T02:30:00.000001": "2018-03-11 02:30:00.000001",
+        "1969-12-31 23:59:59": "1969-12-31 23:59:59",
+        "9999-12-31T23:59:59.999999": "9999-12-31 23:59:59.999999",
     }
     unreadable = [None, "", "n/a", "2017", "2017-10", "10:00:00", "2017-1-1", "2017-02-30", "now"]
     unreadable += ["0000-00-00 00:00:00", "31/12/2017 10:00", "2017-10-01\n", "2017-10-01 25:00"]
+    unreadable += ["2017-10-01 24:00:00", "2017-10-01 13:05:9Z", "2017-10-01 13:05:09 UTC"]
     expected |= dict.fromkeys(unreadable)
     assert applied(table_of, "text", times.parse_time("text"), expected) == expected
 

@@ -14,6 +14,7 @@ from ordermill.operators.baskets import basket_members, is_set_aside
 from ordermill.operators.components import component_roots
 from ordermill.operators.joins import lookup, side_by_side
 from ordermill.operators.percentiles import exact_percentiles
+from ordermill.operators.skew import has_hot_key
 from ordermill.schemas import ITEMS
 from tests.support import assert_same_rows, values
 
@@ -49,7 +50,18 @@ def test_lookup_equals_a_plain_join_and_splits_the_hot_key(spark, settings, how)
 def test_side_by_side_matches_null_keys(table_of):
     left = table_of("k int, a int", {"k": 1, "a": 10}, {"a": 11})
     right = table_of("k int, b int", {"k": 2, "b": 20}, {"b": 21})
-    assert values(side_by_side([left, right], "k")) == [(1, 10, None), (2, None, 20), (None, 11, 21)]
+    joined = side_by_side([left, right], "k")
+    assert values(joined) == [(1, 10, None), (2, None, 20), (None, 11, 21)]
+
+
+@pytest.mark.parametrize(
+    ("key", "is_hot"),
+    [("id div 3", False), ("if(id % 3 = 0, 7, id)", True), ("if(id % 3 = 0, null, id)", True)],
+)
+def test_a_key_with_a_third_of_the_rows_is_hot(spark, key, is_hot):
+    rows = spark.range(30_000).selectExpr(f"{key} AS key")
+    assert has_hot_key(rows, "key") is is_hot
+    assert not has_hot_key(rows.limit(0), "key")
 
 
 @pytest.mark.parametrize("group_by", [[], ["group"]])
@@ -106,7 +118,7 @@ def baskets():
 
 @pytest.fixture(scope="module")
 def basket_items(table_of, baskets):
-    rows = [{"order": order, "product": p} for order, held in baskets.items() for p in [*held, None]]
+    rows = [{"order": order, "product": p} for order in baskets for p in [*baskets[order], None]]
     return table_of(ITEMS, *rows, *rows[::3])
 
 
@@ -156,3 +168,9 @@ def test_rows_are_either_on_or_off_a_list_of_days(table_of, listed):
 def test_a_malformed_day_is_refused(text):
     with pytest.raises(ValueError):
         days.checked_day(text)
+
+
+def test_a_day_range_includes_both_ends_and_must_run_forward():
+    assert days.day_range("2020-02-28", "2020-03-01") == ["2020-02-28", "2020-02-29", "2020-03-01"]
+    with pytest.raises(ValueError, match="is before"):
+        days.day_range("2020-03-01", "2020-02-28")

@@ -6,7 +6,10 @@ from ordermill.kpis.customers import daily_customer
 from ordermill.kpis.delivery import delivered_day_kpis
 from ordermill.kpis.sales import daily_sales
 from ordermill.kpis.sellers import seller_kpis
+from ordermill.operators.versions import apply_versions, latest_versions
 from ordermill.plans import conform, incremental, kpi_tables, order_tables, snapshots, summaries
+from ordermill.plans.audit import kpi_drift, repair_kpis
+from ordermill.plans.updates import apply_order_updates, load_baseline
 from ordermill.quality import quarantine
 from ordermill.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, REVIEWS
 from ordermill.sources.exports import read_raw
@@ -184,9 +187,34 @@ def test_new_reviews_rewrite_the_purchase_days_of_their_orders(warehouse, table_
     assert_same_rows(table.read(), seller_kpis(orders, items, known.union(late)))
 
 
+def test_drops_in_any_order_leave_the_kpis_of_a_full_build(
+    warehouse, table_of, orders, items, payments, updates
+):
+    reviews = table_of(REVIEWS, {"order": "moves", "score": "4", "created": MAR})
+    load_baseline(warehouse, orders, items, payments, reviews)
+    sellers = warehouse.declare(kpi_tables.SELLER_KPIS)
+    before = partition_files(sellers)
+    for drop in (updates.where("update_id BETWEEN 2 AND 4"), updates):
+        apply_order_updates(warehouse, drop, items, payments, reviews)
+
+    merged = apply_versions(orders, latest_versions(updates))
+    assert values(kpi_drift(warehouse, merged, items, reviews)) == []
+    assert rewritten(before, sellers) == {JAN, FEB, MAR}
+
+
+def test_an_audit_finds_stale_days_and_a_repair_clears_them(warehouse, orders, items, updates):
+    kpi_tables.rebuild_kpis(warehouse, orders, items, None, all_days=True)
+    merged = apply_versions(orders, latest_versions(updates))
+    drift = kpi_drift(warehouse, merged, items, None).where("table_name = 'daily_customer'")
+    assert values(drift.drop("table_name")) == [(JAN, 0, 1, 0), (FEB, 0, 0, 1), (MAR, 1, 0, 0)]
+    assert repair_kpis(warehouse, merged, items, None) == {JAN, FEB, MAR}
+    assert repair_kpis(warehouse, merged, items, None) == set()
+
+
 def test_conflicting_orders_are_all_rejected(warehouse, table_of, orders, items, payments):
     rival = table_of(ORDERS, {"order": "stays", "purchased": FEB})
-    loaded = conform.conform_fact_orders(warehouse, fact_orders(orders.union(rival), items, payments))
+    fact = fact_orders(orders.union(rival), items, payments)
+    loaded = conform.conform_fact_orders(warehouse, fact)
     assert values(loaded.read(), "order_id") == [("moves",), ("twice",), ("undated",)]
     rejects = warehouse.read(conform.REJECTED_FACT_ORDERS.name)
     assert values(rejects, "order_id", "customer_id") == [("stays", "c1"), ("stays", None)]

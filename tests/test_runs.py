@@ -1,31 +1,16 @@
-"""The chain from CSV files to KPI tables, with repeats, failures and the command line."""
+"""The chain from CSV files to KPI tables, with repeats and failures."""
 
-import csv
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
-from ordermill import cli
 from ordermill.definitions import definition
-from ordermill.plans import gold, kpi_tables, publish, runs, silver, snapshots, summaries
+from ordermill.plans import gold, kpi_tables, publish, runs, silver, summaries
 from ordermill.schemas import ENTITIES
 from ordermill.sources import lake
-from ordermill.sources.exports import export_path, read_typed
+from ordermill.sources.exports import read_typed
 from ordermill.sources.lake import read_folder
-from ordermill.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, run_sql, values
-
-
-def layers_with_csv(exports: str, root: Path) -> runs.Layers:
-    """Write the exports as CSV files, with a writer other than Spark's."""
-    (root / "raw").mkdir()
-    for entity in ENTITIES:
-        with open(root / "raw" / f"{entity.name}.csv", "w", newline="", encoding="utf-8") as file:
-            writer = csv.DictWriter(file, list(entity.columns), lineterminator="\n")
-            writer.writeheader()
-            writer.writerows(pq.read_table(export_path(exports, entity.name)).to_pylist())
-    return runs.Layers(*(str(root / layer) for layer in ("raw", "silver", "gold")))
+from tests.support import assert_same_rows, layers_with_csv, run_sql, values
 
 
 @pytest.fixture(scope="module")
@@ -53,8 +38,8 @@ def test_gold_equals_its_definition_after_two_runs(spark, built, sample_exports,
 
 def test_summaries_describe_what_is_stored(spark, built, sample_exports):
     expected = run_sql(
-        "SELECT count(*), count(DISTINCT order_id), sum(price)::VARCHAR, count(*) - count(seller_id),"
-        " sum(length(seller_id))::BIGINT FROM raw_order_items",
+        "SELECT count(*), count(DISTINCT order_id), sum(price)::VARCHAR,"
+        " count(*) - count(seller_id), sum(length(seller_id))::BIGINT FROM raw_order_items",
         sample_exports,
     )
     rows, orders, amount, nulls, chars = expected.to_pylist()[0].values()
@@ -104,7 +89,7 @@ def test_a_stage_is_retried_once_and_no_more(spark):
 
 
 def test_a_missing_export_stops_the_run_before_anything_is_written(spark, built, tmp_path):
-    layers = runs.Layers(built.raw, str(tmp_path / "silver"), str(tmp_path / "gold"), "{name}_*.csv")
+    layers = runs.Layers(built.raw, f"{tmp_path}/silver", f"{tmp_path}/gold", "{name}_*.csv")
     with pytest.raises(FileNotFoundError, match="sellers"):
         runs.run_raw_to_gold(spark, layers)
     assert not list(tmp_path.iterdir())
@@ -130,24 +115,3 @@ def test_a_stopped_run_resumes_and_large_facts_are_partitioned(
     assert all("/purchase_date=" in path for path in warehouse.read("fact_orders").inputFiles())
     expected = run_sql(definition("kpi_overview"), sample_exports)
     assert_same_rows(kpi_tables.kpi_overview(warehouse), expected)
-
-
-def test_the_command_line_runs_the_warehouse_jobs(spark, built, sample_exports, tmp_path):
-    options = tmp_path / "warehouse.args"
-    options.write_text(f"--schema=from_command_line\n--location={tmp_path / 'warehouse'}\n")
-    cli.main(["publish", "--silver", built.silver, "--gold", built.gold, f"@{options}"])
-    cli.main(["kpis", "--day", "2017-10-01", f"@{options}"])
-    cli.main(["snapshots", "--silver", built.silver, f"@{options}"])
-
-    stored = Warehouse(spark, "from_command_line")
-    for report, name in [
-        (summaries.kpi_values, "kpi_values_of_one_day"),
-        (snapshots.snapshot_overview, "snapshot_overview"),
-    ]:
-        assert_same_rows(report(stored), run_sql(definition(name), sample_exports))
-
-
-@pytest.mark.parametrize("scope", [[], ["--day", "2018-01-01", "--all-days"], ["--day", "today"]])
-def test_the_command_line_needs_one_valid_scope(scope):
-    with pytest.raises(SystemExit):
-        cli.main(["kpis", "--schema", "unused", *scope])

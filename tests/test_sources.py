@@ -77,6 +77,11 @@ def test_a_partitioned_folder_is_replaced_whole(spark, settings, table_of, tmp_p
     assert (emptied.dtypes, emptied.count()) == (rows.dtypes, 0)
 
 
+def test_a_folder_that_holds_only_the_null_day_still_has_a_date_column(spark, table_of, tmp_path):
+    lake.write_folder(table_of("n int, day date", {"n": 2}), str(tmp_path), "day")
+    assert lake.read_folder(spark, str(tmp_path)).dtypes == [("n", "int"), ("day", "date")]
+
+
 def test_a_hot_day_is_written_by_several_tasks(spark, settings, tmp_path):
     settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
     rows = spark.range(0, 60_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id % 50) AS day")

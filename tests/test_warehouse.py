@@ -18,9 +18,12 @@ def rows(table_of):
     return lambda *pairs: table_of(COLUMNS, *({"day": day, "n": n} for day, n in pairs))
 
 
-@pytest.fixture(params=[None, "day"], ids=["whole", "partitioned"])
+@pytest.fixture(
+    params=[(None, "day"), ("day", "day"), ("day", "month")], ids=["whole", "by day", "by month"]
+)
 def table(request, warehouse, rows):
-    declared = warehouse.declare(TableSpec("counts", COLUMNS, partition_by=request.param))
+    partition_by, warehouse.grain = request.param
+    declared = warehouse.declare(TableSpec("counts", COLUMNS, partition_by=partition_by))
     assert declared.read().isEmpty()
     declared.overwrite(rows(*INITIAL))
     return declared
@@ -62,7 +65,7 @@ def test_a_failed_write_changes_no_file(table, rows):
 
 def test_a_new_catalog_finds_the_stored_rows_again(spark, warehouse, table, rows):
     table.replace_days(rows(), "day", [SECOND])
-    reopened = Warehouse(spark, f"{warehouse.schema}_again", warehouse.location)
+    reopened = Warehouse(spark, f"{warehouse.schema}_again", warehouse.location, warehouse.grain)
     assert stored(reopened.declare(table.spec)) == [(FIRST, 1), (None, 0)]
 
 
@@ -112,4 +115,14 @@ def test_a_range_is_served_without_opening_other_days(warehouse, rows):
     by_day.overwrite(rows(*INITIAL, (THIRD, 3)))
     served = by_day.read_range(SECOND, THIRD)
     assert values(served) == [(SECOND, 2), (THIRD, 3)]
-    assert {path.split("/")[-2] for path in served.inputFiles()} == {f"day={SECOND}", f"day={THIRD}"}
+    opened = {path.split("/")[-2] for path in served.inputFiles()}
+    assert opened == {f"day={SECOND}", f"day={THIRD}"}
+
+
+def test_a_new_catalog_attaches_the_latest_layout_of_a_table(spark, warehouse, rows):
+    warehouse.replace("copy", rows((THIRD, 3)))
+    warehouse.replace("copy", rows(*INITIAL), "day")
+    warehouse.declare(TableSpec("never_filled", COLUMNS))
+    reopened = Warehouse(spark, f"{warehouse.schema}_again", warehouse.location)
+    reopened.attach_stored_tables()
+    assert values(reopened.read("copy"), "day", "n") == INITIAL
