@@ -1,11 +1,15 @@
-"""Products to offer each customer next, from what other buyers of their products bought."""
+"""Products to offer each customer next, from what customers of similar taste bought.
+
+Customers are grouped by MinHash, as in Das et al., "Google News Personalization" (WWW 2007).
+Neither customers nor products are ever paired, so the work is linear in the purchase history even
+if a few resellers have bought most of the catalogue.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.analytics.baskets import product_pairs
 from ordermill.functions.numbers import ratio
 from ordermill.functions.orders import PURCHASED
 from ordermill.functions.times import utc_midnight
@@ -17,7 +21,11 @@ from ordermill.sources.tables import TableSpec
 
 OFFERS = TableSpec("offers", "customer_id string, offer_rank int, product_id string")
 
-# Added to a product's buyers, so that a rule resting on two of two buyers is not taken as certain.
+# The group that all customers are in; its favourites are the bestsellers.
+EVERYONE = 0
+
+_GROUPINGS = 24
+# Added to a group's members, so that a product bought by two of two is not taken as certain.
 _DOUBT = 5
 
 
@@ -28,25 +36,41 @@ def purchase_history(orders: DataFrame, items: DataFrame, cutoff: str) -> DataFr
     return bought.dropna().distinct()
 
 
+def taste_groups(history: DataFrame) -> DataFrame:
+    """Each customer's number of ``products``, and the ``groups`` that they are in.
+
+    Each grouping puts the catalogue in a random order and names a customer's group after their
+    first product in it. Two customers thus meet as often as their purchases overlap.
+    """
+    firsts = [f"min_by(product, xxhash64(product, {seed}))" for seed in range(_GROUPINGS)]
+    groups = F.expr(f"array_distinct(array({EVERYONE}, {', '.join(firsts)}))")
+    return (
+        history.withColumn("product", F.xxhash64("product_id"))
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("products"), groups.alias("groups"))
+    )
+
+
 def recommend_products(history: DataFrame, offers: int = 10) -> DataFrame:
     """The best ``offers`` products that each customer has not bought.
 
-    A product's score is the highest chance that any rule gives it: the share of its buyers among
-    the buyers of one of the customer's products, or among all customers. A customer with ``n``
-    products can have bought at most ``n`` entries of a rule list, so reading ``offers + n`` of each
-    list gives the same result as reading all.
+    A product's score is its highest share of buyers in any of the customer's groups. A customer
+    with ``n`` products can have bought at most ``n`` of a group's favourites, so reading the first
+    ``offers + n`` of them gives the same result as reading all.
     """
     history = materialize(history, "purchase-history")
-    depths = history.groupBy("customer_id").agg((F.count("*") + offers).alias("depth"))
-    rules = materialize(_ranked_rules(history, depths.count()), "rules")
-
-    owned = lookup(history, depths, "customer_id").withColumn("given", F.array("product_id"))
-    lists = stack([owned, depths.withColumn("given", F.array())]).drop("product_id")
-    lengths = rules.where(F.col("place") == 1).select("given", "places")
-    wanted = lookup(lists, lengths, "given", "inner").withColumn(
-        "place", F.explode(F.sequence(F.lit(1), F.least("depth", "places")))
+    tastes = materialize(taste_groups(history), "tastes")
+    favourites = materialize(_favourites(history, tastes), "favourites")
+
+    members = tastes.select("customer_id", "products", F.explode("groups").alias("group"))
+    sizes = members.groupBy("group").agg(F.count("*").alias("members"))
+    lists = sizes.join(favourites.where(F.col("place") == 1).select("group", "places"), "group")
+    wanted = lookup(members, lists, "group", "inner").withColumn(
+        "place", F.explode(F.sequence(F.lit(1), F.least(F.col("products") + offers, "places")))
+    )
+    proposed = lookup(wanted, favourites.drop("places"), ["group", "place"], "inner").select(
+        "customer_id", "product_id", ratio("buyers", F.col("members") + _DOUBT).alias("chance")
     )
-    proposed = lookup(wanted, rules.drop("places"), ["given", "place"], "inner")
 
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("chance"), "product_id")
     return (
@@ -59,20 +83,18 @@ def recommend_products(history: DataFrame, offers: int = 10) -> DataFrame:
     )
 
 
-def _ranked_rules(history: DataFrame, customers: int) -> DataFrame:
-    """The ``chance`` of buying a product ``given`` one other product or none, ranked per given."""
-    pairs = product_pairs(history.withColumnRenamed("customer_id", "order_id"))
-    conditional = pairs.selectExpr(
-        "pair_orders",
-        "stack(2, array(product_a), orders_a, product_b, array(product_b), orders_b, product_a) "
-        "AS (given, buyers, product_id)",
-    ).select("given", "product_id", ratio("pair_orders", F.col("buyers") + _DOUBT).alias("chance"))
-    overall = history.groupBy("product_id").agg(
-        F.array().alias("given"), ratio(F.count("*"), F.lit(customers)).alias("chance")
+def _favourites(history: DataFrame, tastes: DataFrame) -> DataFrame:
+    """Each group's products, ranked by their ``buyers`` in it. One buyer tells nothing of taste."""
+    bought = (
+        lookup(history, tastes, "customer_id", "inner")
+        .select(F.explode("groups").alias("group"), "product_id")
+        .groupBy("group", "product_id")
+        .agg(F.count("*").alias("buyers"))
+        .where((F.col("buyers") > 1) | (F.col("group") == EVERYONE))
     )
     return with_running(
-        stack([conditional, overall]),
-        group_by=["given"],
-        order_by=[F.desc("chance"), "product_id"],
+        bought,
+        group_by=["group"],
+        order_by=[F.desc("buyers"), "product_id"],
         columns={"place": running_count(), "places": running_count(Frame.WHOLE)},
     )

@@ -142,12 +142,17 @@ def test_offers_equal_scoring_every_product_for_every_customer(table_of):
     products = [f"p{number:02}" for number in range(30)]
     sizes = [30, 28, 15] + [rng.randint(1, 4) for _ in range(80)]
     owned = {f"c{number}": set(rng.sample(products, size)) for number, size in enumerate(sizes)}
-    buyers = {p: {customer for customer in owned if p in owned[customer]} for p in products}
+    pairs = ({"customer": customer, "product": p} for customer in owned for p in owned[customer])
+    history = table_of("customer_id string, product_id string", *pairs)
+    groups = {row.customer_id: row.groups for row in offers.taste_groups(history).collect()}
+
+    def share(group, product):
+        members = [customer for customer in owned if group in groups[customer]]
+        buyers = sum(product in owned[member] for member in members)
+        return buyers / (len(members) + 5) if buyers > 1 or group == offers.EVERYONE else 0
 
     def chance(customer, product):
-        shared = {given: len(buyers[given] & buyers[product]) for given in owned[customer]}
-        rules = [both / (len(buyers[given]) + 5) for given, both in shared.items() if both > 1]
-        return max([len(buyers[product]) / len(owned), *rules])
+        return max(share(group, product) for group in groups[customer])
 
     expected = [
         (customer, rank, product)
@@ -156,11 +161,17 @@ def test_offers_equal_scoring_every_product_for_every_customer(table_of):
             sorted(set(products) - owned[customer], key=lambda p: (-chance(customer, p), p))[:3], 1
         )
     ]
-    pairs = ({"customer": customer, "product": p} for customer in owned for p in owned[customer])
-    history = table_of("customer_id string, product_id string", *pairs)
     assert values(offers.recommend_products(history, offers=3)) == expected
 
 
+def test_resellers_of_the_whole_catalogue_are_offered_just_what_they_lack(spark):
+    bought = spark.range(60_000).selectExpr("id % 3 AS customer", "id div 3 AS product")
+    history = bought.where("customer != product").selectExpr(
+        "string(customer) AS customer_id", "string(product) AS product_id"
+    )
+    assert values(offers.recommend_products(history)) == [(n, 1, n) for n in "012"]
+
+
 def test_offers_are_taken_up_more_often_than_bestsellers(spark):
     data_dir = sample_dir("sf0.1")
     bought = frame(
