@@ -107,10 +107,11 @@ def _similar_names(names: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def _shortened_forms(name: Column) -> Column:
-    """The name itself and, if it is long enough, the name without each of its letters."""
+    """Hashes of the name itself and, if it is long enough, of the name without each letter."""
 
     def without(position: Column) -> Column:
-        return F.overlay(name, F.lit(""), position, 1)
+        return F.xxhash64(F.overlay(name, F.lit(""), position, 1))
 
     shortened = F.transform(F.sequence(F.lit(1), F.length(name) + 1), without)
-    return F.when(F.length(name) >= MIN_LENGTH_FOR_TYPOS, shortened).otherwise(F.array(name))
+    whole = F.array(F.xxhash64(name))
+    return F.when(F.length(name) >= MIN_LENGTH_FOR_TYPOS, shortened).when(name.isNotNull(), whole)

@@ -84,9 +84,10 @@ class Warehouse:
         paths = folders.oldest_first(self.spark, f"{self.location}/*.table/[a-z]*")
         latest = {path.split("/")[-2].removesuffix(".table"): path for path in paths}
         for name, path in latest.items():
-            if not self.has(name) and folders.size_in_bytes(self.spark, path):
-                layout = path.rpartition("/")[2]
-                partition_by = layout.removeprefix("by_") if layout.startswith("by_") else None
+            layout = path.rpartition("/")[2]
+            partition_by = layout.removeprefix("by_") if layout.startswith("by_") else None
+            committed = f"{path}/{partition_by}=*/part-*" if partition_by else f"{path}/part-*"
+            if not self.has(name) and folders.matches_any(self.spark, committed):
                 self._table_like(read_folder(self.spark, path), name, partition_by).register()
 
     def _table_like(self, rows: DataFrame, name: str, partition_by: str | None) -> Table:

@@ -7,28 +7,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.numbers import money_sum, or_zero, ratio_or_zero
-from ordermill.kpis.customers import visits
+from ordermill.functions.orders import purchase_day
 from ordermill.kpis.reviews import review_day_kpis
-from ordermill.operators.joins import stack
-from ordermill.operators.rollups import order_days
+from ordermill.operators.days import distinct_days
+from ordermill.operators.joins import lookup
+from ordermill.operators.rollups import of_orders, order_days
 from ordermill.plans.kpi_tables import DAILY_CUSTOMER
 from ordermill.plans.snapshots import REVIEW_DAY_KPIS
 from ordermill.schemas import MONEY
-from ordermill.sources.scratch import cached, materialize
+from ordermill.sources.scratch import cached, measured
 from ordermill.sources.tables import TableSpec
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.run import StreamRun
+from ordermill.streaming.totals import LAST_BATCH, added_once, arrivals, with_key_counts
 
 SELLER_SALES = TableSpec(
     "seller_sales",
-    f"date_key date, seller_id string, orders bigint, items bigint, gmv {MONEY}",
+    f"date_key date, seller_id string, orders bigint, items bigint, gmv {MONEY}, "
+    f"{LAST_BATCH} bigint",
     partition_by="date_key",
 )
 LIVE_DAILY_CUSTOMER = TableSpec(
-    "daily_customer_live", f"{DAILY_CUSTOMER.columns}, known_customers bigint, last_batch bigint"
+    "daily_customer_live", f"{DAILY_CUSTOMER.columns}, known_customers bigint, {LAST_BATCH} bigint"
 )
 
-_CUSTOMER_COUNTS = ("new_customers", "repeat_customers", "known_customers")
+_SHIPMENT = ("order_id", "seller_id")
+# The copies of one customer's day are spread over this many tasks.
+_VISIT_LANES = 32
 
 
 def track_review_days(reviews: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
@@ -41,83 +46,81 @@ def track_seller_sales(
 ) -> StreamingQuery:
     """Keep orders, units and GMV per purchase day and seller current; ``orders`` is static.
 
-    Streams cannot count distinct values, so the first item of each order and seller also sends an
-    order marker, and markers and items are summed together.
+    An order counts for a seller in the batch that brings their first item. Each batch picks its
+    own orders out of the static table, which a join in the stream would shuffle whole every time.
     """
-    dated = materialize(order_days(orders).where(F.col("date_key").isNotNull()), "order-days")
-    sold = items.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id", "price")
-    markers = sold.drop("price").distinct().withColumn("marker", F.lit(True))
-    totals = (
-        stack([sold, markers])
-        .join(dated, "order_id")
+    table = warehouse.declare(SELLER_SALES)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        sent = arrivals(batch, _SHIPMENT, money_sum("price").alias("billed"))
+        with measured(sent), cached(_sales_changes(sent, orders)) as changes:
+            days = distinct_days(changes, F.col("date_key"))
+            totals = added_once(table.read_days(days), changes, ["date_key", "seller_id"], batch_id)
+            table.replace_days(totals, "date_key", days)
+
+    sold = items.where(F.col("seller_id").isNotNull()).select(*_SHIPMENT, "price")
+    return run.each_batch(with_key_counts(sold, _SHIPMENT), store, mode="update")
+
+
+def _sales_changes(sent: DataFrame, orders: DataFrame) -> DataFrame:
+    dated = order_days(of_orders(orders, sent)).where(F.col("date_key").isNotNull())
+    return (
+        lookup(sent, dated, "order_id", "inner")
         .groupBy("date_key", "seller_id")
         .agg(
-            F.count("marker").alias("orders"),
-            F.sum(F.when(F.col("marker").isNull(), F.col("copies"))).alias("items"),
-            money_sum(F.col("price") * F.col("copies")).alias("gmv"),
+            F.count_if("is_new").alias("orders"),
+            F.sum(F.col("arrived") * F.col("copies")).alias("items"),
+            money_sum(F.col("billed") * F.col("copies")).alias("gmv"),
         )
     )
-    return run.upsert_into(totals, warehouse.declare(SELLER_SALES), ["date_key", "seller_id"])
 
 
 def track_daily_customer(orders: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
     """Keep new and repeat customers per day current, although earlier orders may arrive later.
 
     The state holds each customer's purchase days. When they change, what the old days added to
-    the daily counts is taken back and what the new ones add is put in its place. Each stored day
-    notes the last batch that it took in, so a replay is not added twice.
+    the daily counts is taken back and what the new ones add is put in its place.
     """
     table = warehouse.declare(LIVE_DAILY_CUSTOMER)
 
     def store(histories: DataFrame, batch_id: int) -> None:
-        is_new = ~F.col("last_batch").eqNullSafe(batch_id)
-        with cached(histories):
-            joined = table.read().join(_count_changes(histories), "date_key", "full")
-            counts = joined.withColumns(
-                {
-                    name: or_zero(name) + or_zero(F.when(is_new, F.col(f"{name}_change")))
-                    for name in _CUSTOMER_COUNTS
-                }
-            )
-            rate = ratio_or_zero("repeat_customers", "known_customers")
-            table.overwrite(
-                counts.withColumns({"repeat_rate": rate, "last_batch": F.lit(batch_id)})
-            )
+        counts = added_once(table.read(), _count_changes(histories), ["date_key"], batch_id)
+        rate = ratio_or_zero("repeat_customers", "known_customers")
+        table.overwrite(counts.withColumn("repeat_rate", rate))
 
     return run.each_batch(_changed_histories(orders), store, mode="update")
 
 
 def _changed_histories(orders: DataFrame) -> DataFrame:
-    """Customers with a new purchase day in this batch, with their days ``before`` and ``after``.
+    """Customers who may have a new purchase day, with their days ``before`` and ``after``.
 
     In a stream, ``current_timestamp`` is fixed per batch and kept for replays, so it tells this
-    batch's days from earlier ones. The calendar bounds the length of a history.
+    batch's days from earlier ones. The calendar and the lanes bound the length of a history.
     """
     batch_time = F.current_timestamp()
-    first_seen = visits(orders).where(F.col("date_key").isNotNull()).withColumn("seen", batch_time)
-    history = F.collect_list(F.struct("date_key", "seen")).alias("history")
+    lane = F.pmod(F.spark_partition_id(), _VISIT_LANES)
+    visits = orders.select("customer_id", purchase_day().alias("date_key"), lane.alias("lane"))
     earlier = F.filter("history", lambda visit: visit["seen"] != batch_time)
     return (
-        first_seen.groupBy("customer_id")
-        .agg(history)
+        visits.where(F.col("date_key").isNotNull())
+        .distinct()
+        .withColumn("seen", batch_time)
+        .groupBy("customer_id")
+        .agg(F.collect_list(F.struct("date_key", "seen")).alias("history"))
         .select(
             "customer_id",
-            earlier["date_key"].alias("before"),
-            F.col("history.date_key").alias("after"),
+            F.array_distinct(earlier["date_key"]).alias("before"),
+            F.array_distinct("history.date_key").alias("after"),
         )
     )
 
 
 def _count_changes(histories: DataFrame) -> DataFrame:
     """Per day, by how much the changed histories move each of the customer counts."""
-    signed = stack(
-        histories.select(
-            "customer_id",
-            F.lit(sign).alias("sign"),
-            F.array_min(days).alias("first_day"),
-            F.explode(days).alias("date_key"),
-        )
-        for days, sign in (("before", -1), ("after", 1))
+    signed = (
+        histories.selectExpr("customer_id", "stack(2, -1, before, 1, after) AS (sign, days)")
+        .withColumn("first_day", F.array_min("days"))
+        .withColumn("date_key", F.explode("days"))
     )
     conditions = {
         "new_customers": F.col("date_key") == F.col("first_day"),
@@ -126,7 +129,7 @@ def _count_changes(histories: DataFrame) -> DataFrame:
     }
     return signed.groupBy("date_key").agg(
         *(
-            F.sum(F.when(condition, F.col("sign"))).alias(f"{name}_change")
+            or_zero(F.sum(F.when(condition, F.col("sign")))).alias(name)
             for name, condition in conditions.items()
         )
     )

@@ -21,12 +21,14 @@ from ordermill.sources.scratch import measured
 from ordermill.sources.tables import TableSpec
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.run import StreamRun
+from ordermill.streaming.totals import LAST_BATCH, added_once, arrivals, with_key_counts
 
 ORDER_TOTALS = TableSpec(
     "order_totals", f"order_id string, total_items bigint, payment_total {MONEY}"
 )
 HOURLY_UPDATES = TableSpec(
-    "hourly_updates", "hour_start timestamp, order_status string, updates bigint"
+    "hourly_updates",
+    f"hour_start timestamp, order_status string, updates bigint, {LAST_BATCH} bigint",
 )
 ORDER_PAYMENTS_SCHEMA = (
     "order_id string, customer_id string, purchase_date date, payment_sequential int, "
@@ -106,11 +108,14 @@ def count_hourly_updates(
     updates: DataFrame, warehouse: Warehouse, run: StreamRun
 ) -> StreamingQuery:
     """Count order versions per hour of change and status; a re-sent update counts once."""
-    counts = (
-        updates.select("update_id", hour_start("changed_at").alias("hour_start"), "order_status")
-        .dropDuplicates(["update_id"])
-        .groupBy("hour_start", "order_status")
-        .agg(F.count("*").alias("updates"))
-    )
     table = warehouse.declare(HOURLY_UPDATES)
-    return run.upsert_into(counts, table, ["hour_start", "order_status"])
+    group = ["hour_start", "order_status"]
+    hourly = updates.withColumn("hour_start", hour_start("changed_at"))
+    versions = hourly.select("update_id", *group)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        unseen = arrivals(batch, versions.columns).where("is_new")
+        changes = unseen.groupBy(*group).agg(F.count("*").alias("updates"))
+        table.overwrite(added_once(table.read(), changes, group, batch_id))
+
+    return run.each_batch(with_key_counts(versions, versions.columns), store, mode="update")

@@ -15,7 +15,14 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ordermill.schemas import CSV_RECORDS_SCHEMA, ENTITIES, ORDER_UPDATES_SCHEMA, ORDERS
+from ordermill.schemas import (
+    CSV_RECORDS_SCHEMA,
+    ENTITIES,
+    GEOLOCATION,
+    ITEMS,
+    ORDER_UPDATES_SCHEMA,
+    ORDERS,
+)
 
 SCHEMAS = {
     **{entity.name: entity.raw.schema for entity in ENTITIES},
@@ -33,6 +40,7 @@ SCORES = [*"1234555", None, "", "5.0", "4.5", " 4", "-1", "+2", "10", "1.2.3", "
 SCORES += ["5\n", "1e1", "NaN", "٥", "★★★"]
 TEXTS = [None, "", " ", "fine", ' a, "b" ', "back\\", '\\"', "one\r\ntwo\rthree\n", "#1 📦", "\x00"]
 STATUSES = ["delivered"] * 9 + ["shipped", "created", "canceled", "Delivered", "", None]
+HOT_KEYS = {"order_id": "o0", "product_id": "p0", "geolocation_zip_code_prefix": "01037"}
 DEGREES = [None, 0.0, -0.0, 10.5, 10.5, -23.25, 45.0, 90.0, 120.0, -200.0, float("nan")]
 MEASURES = [None, 0.0, 250.0, 3000.0, float("nan"), float("inf")]
 CSV_TEXTS = [
@@ -94,8 +102,11 @@ def write_exports(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
-def write_awkward_exports(folder: Path, seed: int = 1) -> str:
-    """Write a random set of awkward exports."""
+def write_awkward_exports(folder: Path, seed: int = 1, hot_rows: int = 0) -> str:
+    """Write a random set of awkward exports.
+
+    Items, points and updates get ``hot_rows`` more rows for each of their ``HOT_KEYS``.
+    """
     rng = random.Random(seed)
     sizes = {"order_items": 400, "customers": 45, "products": 20, "sellers": 12}
 
@@ -103,14 +114,20 @@ def write_awkward_exports(folder: Path, seed: int = 1) -> str:
         choices = {name: _choices(entity.name, name, kind) for name, kind in entity.columns.items()}
         return [{name: rng.choice(pool) for name, pool in choices.items()} for _ in range(count)]
 
+    def hot(entity) -> list[dict]:
+        keys = [key for key in HOT_KEYS if key in entity.columns]
+        return [{**row, key: HOT_KEYS[key]} for key in keys for row in draw(entity, hot_rows)]
+
     def moment() -> datetime.datetime:
         offset = datetime.timedelta(seconds=rng.choice([0, 0.5, 3599, 3600, 86400, 86401, 200000]))
         return datetime.datetime(2018, 7, 1, tzinfo=datetime.UTC) + offset
 
     tables = {entity.name: draw(entity, sizes.get(entity.name, 120)) for entity in ENTITIES}
+    tables["order_items"] += hot(ITEMS)
+    tables["geolocation"] += hot(GEOLOCATION)
     tables["order_updates"] = [
         {"update_id": number, "changed_at": moment(), "landed_at": moment(), **order}
-        for number, order in enumerate(draw(ORDERS, 80))
+        for number, order in enumerate(draw(ORDERS, 80) + hot(ORDERS))
     ]
     repeated = {name: rows + rng.sample(rows, len(rows) // 8) for name, rows in tables.items()}
     entities = ("order_items", "order_reviews", "Order_Items")

@@ -47,6 +47,11 @@ def awkward_exports(spark, tmp_path_factory):
     return write_awkward_exports(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def hot_exports(spark, tmp_path_factory):
+    return write_awkward_exports(tmp_path_factory.mktemp("hot"), hot_rows=1_500)
+
+
 @pytest.fixture(scope="session")
 def empty_exports(spark, tmp_path_factory):
     return write_exports(tmp_path_factory.mktemp("empty"))

@@ -20,6 +20,9 @@ from ordermill.schemas import ENTITIES
 from ordermill.sources.exports import export_path
 from ordermill.sources.tables import Table
 
+# The tests run thousands of tiny jobs, for which the JVM's optimising compiler never pays off.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def local_session() -> SparkSession:
     spark = (
@@ -27,6 +30,9 @@ def local_session() -> SparkSession:
         .appName("ordermill-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

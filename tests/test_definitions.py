@@ -94,6 +94,22 @@ def test_report_equals_its_definition(spark, request, query, exports):
     assert_same_rows(query(spark, data_dir), run_sql(definition(DEFINITIONS[query]), data_dir))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        analytics.allocate_payments_to_sellers,
+        analytics.order_status_history,
+        analytics.late_arrival_report,
+        analytics.zip_locations,
+        quality.check_price_outliers,
+    ],
+)
+def test_slicing_a_hot_key_changes_no_result(spark, settings, hot_exports, query):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    expected = run_sql(definition(DEFINITIONS[query]), hot_exports)
+    assert_same_rows(query(spark, hot_exports), expected)
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -17,6 +17,7 @@ from ordermill.sources.exports import export_path, read_typed, with_typed_times
 from ordermill.sources.lake import read_folder
 from ordermill.streaming import ingest, kpis, orders
 from ordermill.streaming.run import StreamRun
+from ordermill.streaming.totals import LAST_BATCH
 from tests.awkward import SCHEMAS
 from tests.support import assert_same_rows, run_sql, values
 
@@ -122,7 +123,8 @@ def test_hourly_counts_ignore_updates_sent_again(landing, warehouse):
     landing.crash_and_resume(
         "order_updates", ORDERS, lambda rows, run: orders.count_hourly_updates(rows, warehouse, run)
     )
-    assert_same_rows(warehouse.read(orders.HOURLY_UPDATES.name), landing.expected("hourly_updates"))
+    stored = warehouse.read(orders.HOURLY_UPDATES.name).drop(LAST_BATCH)
+    assert_same_rows(stored, landing.expected("hourly_updates"))
 
 
 def test_seller_sales_count_an_order_once_across_batches(spark, landing, warehouse):
@@ -130,7 +132,7 @@ def test_seller_sales_count_an_order_once_across_batches(spark, landing, warehou
     landing.crash_and_resume(
         ITEMS.name, ITEMS, lambda items, run: kpis.track_seller_sales(items, placed, warehouse, run)
     )
-    stored = warehouse.declare(kpis.SELLER_SALES).read()
+    stored = warehouse.declare(kpis.SELLER_SALES).read().drop(LAST_BATCH)
     assert_same_rows(stored, landing.expected("seller_sales"))
 
 
