@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import ratio, ratio_or_zero, rounded_mean
 from ordermill.functions.orders import BOOKED_STATUSES, is_booked, purchase_day
-from ordermill.operators.days import on_days, stored_purchase_day
+from ordermill.operators.days import on_days, purchased_on, stored_purchase_day
 from ordermill.operators.joins import lookup
 from ordermill.operators.rollups import of_customers
 
@@ -52,11 +52,15 @@ def daily_customer(orders: DataFrame) -> DataFrame:
     return with_repeat_rate(_new_and_repeat(dated, "customer_id"))
 
 
-def daily_customer_on(orders: DataFrame, placed: DataFrame, days: Collection[str]) -> DataFrame:
-    """``daily_customer`` for some ``days``, given the orders that were ``placed`` on them.
+def daily_customer_on(
+    orders: DataFrame, days: Collection[str], placed: DataFrame | None = None
+) -> DataFrame:
+    """``daily_customer`` for some ``days``, from the history of only those days' customers.
 
-    Only the history of those orders' customers is shuffled.
+    A caller who already holds the orders that were ``placed`` on them saves a scan.
     """
+    if placed is None:
+        placed = purchased_on(orders, days)
     so_far = orders.where(stored_purchase_day(orders) <= F.lit(max(days, default=None)))
     history = visits(of_customers(so_far, placed))
     counts = on_days(_new_and_repeat(history, "customer_id"), F.col("date_key"), days)

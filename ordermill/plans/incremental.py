@@ -79,7 +79,7 @@ def refresh_daily_customer(table: Table, orders: DataFrame, updates: DataFrame)
         days = distinct_days(days_to_rebuild(orders, versions), F.col("date_key"))
         merged = apply_versions(orders, versions)
         with measured(purchased_on(merged, days).select("customer_id")) as placed:
-            table.replace_days(daily_customer_on(merged, placed, days), "date_key", days)
+            table.replace_days(daily_customer_on(merged, days, placed), "date_key", days)
     return days
 
 

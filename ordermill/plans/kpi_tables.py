@@ -112,7 +112,7 @@ def rebuild_days(
         fresh = {
             DAILY_SALES: daily_sales(placed, sold),
             DELIVERY_KPIS: on_every_day(delivery_kpis(placed), "on_time_rate"),
-            DAILY_CUSTOMER: on_every_day(daily_customer_on(orders, placed, days), "repeat_rate"),
+            DAILY_CUSTOMER: on_every_day(daily_customer_on(orders, days, placed), "repeat_rate"),
         }
         if reviews is not None:
             created = on_days(reviews, utc_day("review_creation_date"), days)
