@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.numbers import or_zero, ratio
 from ordermill.operators.baskets import BULK_SIZE, basket_members, companions, is_set_aside
 from ordermill.operators.joins import lookup, stack
-from ordermill.operators.rollups import labels
+from ordermill.operators.rollups import labels, of_orders
 from ordermill.sources.scratch import materialize
 
 DAMPING = 0.85
@@ -74,8 +74,9 @@ def product_centrality(
     """
     members = basket_members(items, bulk_size).where(F.col("size") > 1)
     in_bulk = members.where(F.col("size") > bulk_size).select("order_id", "product_id")
+    paired = members.where(~is_set_aside())
     links = materialize(
-        companions(members.where(~is_set_aside()), members, bulk_size)
+        companions(paired, of_orders(members, paired), bulk_size)
         .groupBy(F.col("a.product_id").alias("source"), "a.aside.order_id", "b.product_id")
         .agg(F.count_if(F.col("a.size") <= bulk_size).alias("weight")),
         "links",

@@ -1,4 +1,4 @@
-"""The analytical reports, computed straight from a folder of Parquet exports."""
+"""The analytical reports, computed straight from a folder of exports."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The daily KPIs, computed straight from a folder of Parquet exports."""
+"""The daily KPIs, computed straight from a folder of exports."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Backtests of the models on a folder of Parquet exports.
+"""Backtests of the models on a folder of exports.
 
 Each learns from the data before a cutoff day, saves what it learned in scratch space, and returns
 its predictions for the rest.

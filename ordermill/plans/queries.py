@@ -1,4 +1,4 @@
-"""Trial runs of the batch jobs on a folder of Parquet exports.
+"""Trial runs of the batch jobs on a folder of exports.
 
 Each runs the real job against a new scratch warehouse and returns what was stored there, so the
 effect of a job can be seen without touching the tables in use.

@@ -1,4 +1,4 @@
-"""The data checks, run on a folder of Parquet exports."""
+"""The data checks, run on a folder of exports."""
 
 from __future__ import annotations
 

@@ -26,31 +26,43 @@ def export_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/raw_{name}.parquet"
 
 
+def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table lies, in the first form that the folder has."""
+    forms = (export_path(data_dir, name), f"{data_dir}/{name}.csv", f"{data_dir}/{name}")
+    for path in forms:
+        if folders.exists(spark, path):
+            return path
+    raise FileNotFoundError(f"the table {name} is at none of {', '.join(forms)}")
+
+
 def read_raw(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """An export as it is, with times as text."""
-    as_csv = f"{data_dir}/{entity.name}.csv"
-    if folders.exists(spark, as_csv):
-        return read_csv(spark, as_csv, entity.raw)
-    return spark.read.schema(entity.raw.schema).parquet(export_path(data_dir, entity.name))
+    return _read_export(spark, _table_path(spark, data_dir, entity.name), entity)
+
+
+def _read_export(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
+    if path.endswith(".parquet"):
+        return spark.read.schema(entity.raw.schema).parquet(path)
+    if path.endswith(".csv"):
+        return read_csv(spark, path, entity.raw)
+    raise ValueError(f"{path} is a typed table, but the exported text is needed")
 
 
 def read_typed(spark: SparkSession, data_dir: str, *entities: Entity) -> list[DataFrame]:
     """The given tables in their silver shape."""
 
     def read(entity: Entity) -> DataFrame:
-        as_silver = f"{data_dir}/{entity.name}"
-        if folders.exists(spark, as_silver):
-            return read_folder(spark, as_silver, entity.schema)
-        return with_typed_times(read_raw(spark, data_dir, entity), entity)
+        path = _table_path(spark, data_dir, entity.name)
+        if path.endswith(entity.name):
+            return read_folder(spark, path, entity.schema)
+        return with_typed_times(_read_export(spark, path, entity), entity)
 
     return [read(entity) for entity in entities]
 
 
 def order_grain(spark: SparkSession, data_dir: str) -> str:
-    """The ``partition_grain`` that suits the folder's orders, whichever form they have."""
-    as_silver = f"{data_dir}/{ORDERS.name}"
-    found = [path for path in (as_silver, f"{as_silver}.csv") if folders.exists(spark, path)]
-    return partition_grain(spark, found[0] if found else export_path(data_dir, ORDERS.name))
+    """The ``partition_grain`` that suits the folder's orders."""
+    return partition_grain(spark, _table_path(spark, data_dir, ORDERS.name))
 
 
 def read_update_drop(spark: SparkSession, path: str) -> DataFrame:

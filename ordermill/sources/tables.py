@@ -181,12 +181,10 @@ class Table:
         The partitions of ``replaced``, by default all, that were not ``written`` are emptied.
         """
         if self._partition is not None:
-            known = self._registered_partitions()
-            if added := set(written) - known:
-                clauses = " ".join(map(self._partition_clause, added))
+            if written:
+                clauses = " ".join(map(self._partition_clause, written))
                 self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
-            stale = known if replaced is None else known & set(replaced)
-            for value in stale - set(written):
+            for value in self._stale_partitions(written, replaced):
                 self._empty_partition(value)
         self.spark.catalog.refreshTable(self.name)
 
@@ -230,6 +228,12 @@ class Table:
         checked = counted.where(F.assert_true(F.col("_key_rows") == 1, problem).isNull())
         return checked.drop("_key_rows")
 
+    def _stale_partitions(self, written: Days, replaced: Days | None) -> set[str | None]:
+        if replaced is None:
+            return self._registered_partitions() - set(written)
+        emptied = set(replaced) - set(written)
+        return emptied & self._registered_partitions() if emptied else emptied
+
     def _registered_partitions(self) -> set[str | None]:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         values = {row[0].partition("=")[2] for row in listed}

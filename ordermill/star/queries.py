@@ -1,4 +1,4 @@
-"""The star schema's tables, computed straight from a folder of Parquet exports."""
+"""The star schema's tables, computed straight from a folder of exports."""
 
 from __future__ import annotations
 

@@ -154,6 +154,14 @@ def test_a_giant_basket_is_never_paired(spark):
     assert values(product_pairs(items).groupBy("pair_orders").count()) == [(2, 25_000)]
 
 
+def test_centrality_in_a_giant_basket_takes_linear_work(spark):
+    size = 300_000
+    giant = spark.range(size).selectExpr("'giant' AS order_id", "string(id) AS product_id")
+    ranked = product_centrality(giant, iterations=1)
+    summary = ranked.groupBy("neighbours", "strength").agg(F.count("*"), F.sum("score"))
+    assert values(summary) == [(size - 1, size - 1, size, pytest.approx(1))]
+
+
 @pytest.mark.parametrize("listed", [[], [None], ["2018-01-01"], ["2018-01-02", None]])
 def test_rows_are_either_on_or_off_a_list_of_days(table_of, listed):
     stored = ["2018-01-01", "2018-01-02", None]
