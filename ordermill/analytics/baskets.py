@@ -86,25 +86,21 @@ def product_centrality(
 
     strengths = nodes.select(F.col("product_id").alias("source"), "strength")
     edges = materialize(
-        lookup(links.where(F.col("weight") > 0), strengths, "source").select(
-            "source", "product_id", ratio("weight", "strength").alias("share")
+        lookup(_edges(links, in_bulk), strengths, "source").select(
+            "source", "is_pool", "target", ratio("weight", "strength").alias("share")
         ),
         "edges",
     )
-    pooled = materialize(
-        lookup(in_bulk.withColumnRenamed("product_id", "source"), strengths, "source"), "pools"
-    )
-    has_pools = not pooled.isEmpty()
+    has_pools = not edges.where("is_pool").isEmpty()
 
     scores = strengths.select("source", F.lit(1 / node_count).alias("score"))
     for iteration in range(1, iterations + 1):
-        flows = lookup(edges, scores, "source").selectExpr("product_id", "score * share AS flow")
+        flows = lookup(edges, scores, "source").withColumn("flow", F.expr("score * share"))
         if has_pools:
-            flows = stack([flows, _pool_flows(pooled, scores)])
+            flows = _drain_pools(flows, edges, nodes)
         score = (1 - DAMPING) / node_count + DAMPING * F.sum("flow")
-        scores = flows.groupBy(F.col("product_id").alias("source")).agg(score.alias("score"))
-        # With pools an iteration reads the scores three times, so their plan must not pile up.
-        if has_pools or iteration % ITERATIONS_PER_CHECKPOINT == 0:
+        scores = flows.groupBy(F.col("target").alias("source")).agg(score.alias("score"))
+        if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores, "scores")
     return nodes.join(scores.withColumnRenamed("source", "product_id"), "product_id")
 
@@ -125,11 +121,29 @@ def _nodes(members: DataFrame, links: DataFrame, in_bulk: DataFrame) -> DataFram
     return totals.join(elsewhere, "product_id", "left").select("product_id", neighbours, "strength")
 
 
-def _pool_flows(pooled: DataFrame, scores: DataFrame) -> DataFrame:
-    paid_in = lookup(pooled, scores, "source").withColumn("part", ratio("score", "strength"))
-    pools = paid_in.groupBy("order_id").agg(F.sum("part").alias("pool"))
-    drawn = lookup(paid_in, pools, "order_id")
-    return drawn.selectExpr("source AS product_id", "pool - part AS flow")
+def _edges(links: DataFrame, in_bulk: DataFrame) -> DataFrame:
+    """Edges from products to products and to pools. A negative loop takes back the own part."""
+    direct = links.where(F.col("weight") > 0).selectExpr(
+        "source", "false AS is_pool", "product_id AS target", "weight"
+    )
+    pooled = in_bulk.selectExpr(
+        "product_id AS source",
+        "stack(2, true, order_id, 1, false, product_id, -1) AS (is_pool, target, weight)",
+    )
+    return stack([direct, pooled])
+
+
+def _drain_pools(flows: DataFrame, edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Hand what flowed into each pool to all of its products; other flows keep their target."""
+    outlets = stack(
+        [
+            edges.where("is_pool").selectExpr("is_pool", "target", "source AS product_id"),
+            nodes.selectExpr("false AS is_pool", "product_id AS target", "product_id"),
+        ]
+    )
+    gathered = flows.groupBy("is_pool", "target").agg(F.sum("flow").alias("flow"))
+    drawn = lookup(outlets, gathered, ["is_pool", "target"], "inner")
+    return drawn.selectExpr("product_id AS target", "flow")
 
 
 def frequent_category_sets(
