@@ -6,6 +6,8 @@ they describe its farthest, heaviest and dearest part.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -14,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.analytics.logistics import with_distance
-from ordermill.functions.numbers import or_zero
 from ordermill.functions.orders import DELIVERED, PROMISED, PURCHASED
 from ordermill.functions.places import tidy_address
 from ordermill.functions.times import SECONDS_PER_DAY, seconds_between, utc_midnight
@@ -31,21 +32,16 @@ _ORDER_FEATURES = (
     "log_freight",
 )
 _PROMISE_FEATURES = ("log_promised_days",)
-_DISTANCE_FEATURES = ("thousand_km", "is_unlocated")
+_DISTANCE_FEATURES = ("log_km", "is_unlocated")
 
 # Hashing fixes the model's size, whatever texts the state column holds.
 _HASHED_FEATURES = 512
 
-# Values beyond these are entry errors, and are held at the limit so that they cannot bend a fit.
-_MAX_DAYS = 90.0
-_MAX_GRAMS = 100_000.0
-_MAX_FREIGHT = 200.0
-_MAX_KM = 3_000.0
-
 
-def _clamped(value: Column | str, lowest: float, highest: float) -> Column:
-    """The value held within a range; null becomes ``lowest``."""
-    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+def _log_size(value: Column) -> Column:
+    """The logarithm of 1 plus a measure, which tames outliers; 0 if it is no positive number."""
+    number = value.cast("double")
+    return F.when((number > 0) & (number < math.inf), F.log1p(number)).otherwise(0.0)
 
 
 def _days_until(time: str) -> Column:
@@ -87,10 +83,10 @@ def order_features(
         "destination",
         (one_origin & F.col("destination").eqNullSafe(F.col("last_origin"))).alias("is_local"),
         (~one_origin).alias("has_several_origins"),
-        F.log1p(or_zero("items")).alias("log_items"),
-        F.log1p(_clamped("grams", 0.0, _MAX_GRAMS)).alias("log_weight"),
-        F.log1p(_clamped("freight", 0.0, _MAX_FREIGHT)).alias("log_freight"),
-        F.log(_clamped(_days_until(PROMISED), 1.0, _MAX_DAYS)).alias("log_promised_days"),
+        _log_size(F.col("items")).alias("log_items"),
+        _log_size(F.col("grams")).alias("log_weight"),
+        _log_size(F.col("freight")).alias("log_freight"),
+        _log_size(_days_until(PROMISED)).alias("log_promised_days"),
     )
 
 
@@ -106,11 +102,11 @@ def with_distance_features(
     farthest = (
         with_distance(sent, features, customers, sellers, centres)
         .groupBy("order_id")
-        .agg(F.max(F.when(F.col("km") <= _MAX_KM, F.col("km"))).alias("km"))
+        .agg(F.max("km").alias("km"))
     )
     return features.join(farthest, "order_id", "left").select(
         *features.columns,
-        (or_zero("km") / 1000).alias("thousand_km"),
+        _log_size(F.col("km")).alias("log_km"),
         F.col("km").isNull().alias("is_unlocated"),
     )
 
@@ -156,7 +152,7 @@ def train_delivery_days(features: DataFrame, cutoff: str, model_dir: str) -> Non
     examples = (
         _finished_before(features, cutoff)
         .where(F.col(DELIVERED) >= F.col(PURCHASED))
-        .withColumn("label", F.log1p(_clamped(_days_until(DELIVERED), 0.0, _MAX_DAYS)))
+        .withColumn("label", _log_size(_days_until(DELIVERED)))
     )
     learner = LinearRegression(regParam=0.001, solver="normal")
     fit_and_save(_pipeline(learner, *_DISTANCE_FEATURES), examples, model_dir)
@@ -167,5 +163,5 @@ def score_delivery_days(features: DataFrame, model_dir: str) -> DataFrame:
     return apply_saved(model_dir, features).select(
         "order_id",
         _days_until(DELIVERED).alias("actual_days"),
-        _clamped(F.expm1("prediction"), 0.0, _MAX_DAYS).alias("predicted_days"),
+        F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_days"),
     )
