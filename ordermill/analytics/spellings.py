@@ -10,8 +10,9 @@ from ordermill.functions.places import ADDRESS, plain_city_name, tidy_address
 from ordermill.operators.joins import lookup, stack
 from ordermill.sources.scratch import materialize
 
-# Shorter names are too easily one slip away from a different city.
-MIN_LENGTH_FOR_TYPOS = 5
+# Shorter names are so easily one slip away from a different city that a shared state is too little
+# evidence for a typo; the zip prefix must point to the city.
+DISTINCTIVE_LENGTH = 5
 # The dimension holds typos too. A name yields to a similar one with this many times its points.
 TYPO_ODDS = 4
 
@@ -54,7 +55,8 @@ def match_city_spellings(
         "matched_city",
         "matched_state",
     )
-    plausible = same_name | same_state | F.col("local_points").isNotNull()
+    is_distinctive = F.greatest(F.length("name"), F.length("matched_name")) >= DISTINCTIVE_LENGTH
+    plausible = same_name | (same_state & is_distinctive) | F.col("local_points").isNotNull()
     best = candidates.groupBy(*addresses.columns).agg(
         F.max(F.when(plausible, evidence)).alias("best")
     )
@@ -99,19 +101,27 @@ def _similar_names(names: DataFrame, cities: DataFrame) -> DataFrame:
     """Each ``name`` with the cities that are at most one slip away.
 
     Two names that differ by a lost, added, changed or swapped letter become equal when at most one
-    letter is left out of each. Joining on these shortened forms avoids comparing all names.
+    letter is left out of each. Joining on these shortened forms avoids comparing all names. Some
+    names that are two slips apart meet as well, and are then left out.
     """
     typed = names.withColumn("form", F.explode(_shortened_forms(F.col("name"))))
     known = cities.withColumn("form", F.explode(_shortened_forms(F.col("matched_name"))))
-    return typed.join(known, "form").drop("form").distinct()
+    near = typed.join(known, "form").drop("form").distinct()
+    return near.where(_within_one_slip(F.col("name"), F.col("matched_name")))
+
+
+def _within_one_slip(name: Column, other: Column) -> Column:
+    def is_swap(position: Column) -> Column:
+        return F.overlay(name, F.reverse(F.substring(name, position, 2)), position) == other
+
+    swapped = F.exists(F.sequence(F.lit(1), F.length(name) + 1), is_swap)
+    return (F.levenshtein(name, other, 1) >= 0) | swapped
 
 
 def _shortened_forms(name: Column) -> Column:
-    """Hashes of the name itself and, if it is long enough, of the name without each letter."""
+    """Hashes of the name itself and of the name without each letter."""
 
     def without(position: Column) -> Column:
         return F.xxhash64(F.overlay(name, F.lit(""), position, 1))
 
-    shortened = F.transform(F.sequence(F.lit(1), F.length(name) + 1), without)
-    whole = F.array(F.xxhash64(name))
-    return F.when(F.length(name) >= MIN_LENGTH_FOR_TYPOS, shortened).when(name.isNotNull(), whole)
+    return F.transform(F.sequence(F.lit(1), F.length(name) + 1), without)

@@ -106,7 +106,9 @@ def test_spellings_are_matched_to_the_city_that_is_meant(table_of):
         ("300", "tormla", "QL"): ("tormila", "typo"),
         ("999", "tormla", "QL"): ("tormela", "typo"),
         ("999", "tormla", "XM"): (None, "unmatched"),
-        ("400", "ul", "XM"): (None, "unmatched"),
+        ("400", "ul", "XM"): ("ur", "typo"),
+        ("999", "ul", "XM"): (None, "unmatched"),
+        ("200", "ormelas", "QL"): (None, "unmatched"),
         ("100", "elsewhere", "QL"): (None, "unmatched"),
         ("100", "?", "QL"): (None, "unmatched"),
     }
