@@ -13,6 +13,7 @@ from ordermill.operators.days import without_gaps
 from ordermill.operators.joins import lookup, stack
 from ordermill.operators.percentiles import exact_percentiles
 from ordermill.operators.skew import has_hot_key
+from ordermill.sources.scratch import materialize
 
 # The time by which the rows of each dated table are counted.
 DATED_BY = {
@@ -26,12 +27,17 @@ _BASELINE_WEEKS = 5
 _CHANCE_STEPS = 4
 
 
-def daily_volumes(tables: Mapping[str, DataFrame], factor: float = 2.0) -> DataFrame:
+def daily_volumes(
+    tables: Mapping[str, DataFrame], factor: float = 1.5, through_day: str | None = None
+) -> DataFrame:
     """Each table's rows per calendar day, with a ``verdict`` that shows lost or doubled loads.
 
     ``usual_rows`` is the median of the same weekday in the five weeks before. A day with less than
     that divided by ``factor`` is a ``drop``, or a ``gap`` if it is empty; one with more than
     ``factor`` times that is a ``spike``. The first five weeks are ``unrated``.
+
+    Every table is followed at least to ``through_day``, by default the last purchase day, so that
+    the loss of its latest loads shows too.
     """
     counted = stack(
         rows.groupBy(F.lit(name).alias("table_name"), utc_day(DATED_BY[name]).alias("date_key"))
@@ -39,6 +45,12 @@ def daily_volumes(tables: Mapping[str, DataFrame], factor: float = 2.0) -> DataF
         .dropna()
         for name, rows in tables.items()
     )
+    counted = materialize(counted, "daily-counts")
+    if through_day is None:
+        last_purchase = F.max(F.when(F.col("table_name") == "orders", F.col("date_key")))
+        through_day = counted.select(last_purchase.cast("string")).first()[0]
+    last_day = F.greatest("date_key", F.lit(through_day).cast("date"))
+    counted = counted.withColumn("last_day", last_day)
     same_weekday = Window.partitionBy("table_name", F.weekday("date_key")).orderBy("date_key")
     earlier = F.collect_list("row_count").over(same_weekday.rowsBetween(-_BASELINE_WEEKS, -1))
     median = F.when(F.size(earlier) == _BASELINE_WEEKS, F.sort_array(earlier)[_BASELINE_WEEKS // 2])
@@ -52,7 +64,7 @@ def daily_volumes(tables: Mapping[str, DataFrame], factor: float = 2.0) -> DataF
         .when(found > usual * factor, "spike")
         .otherwise("usual")
     )
-    series = without_gaps(counted, "date_key", ["table_name"])
+    series = without_gaps(counted, "date_key", ["table_name"], last="last_day")
     return series.withColumn("usual_rows", median).withColumn("verdict", verdict)
 
 

@@ -13,6 +13,9 @@ from ordermill.operators.joins import stack
 from ordermill.quality import checks
 from ordermill.quality.profile import null_rates
 from ordermill.schemas import ENTITIES
+from ordermill.sources.scratch import materialize
+
+OVERALL = "overall"
 
 # Per kind of check, the share of the checked rows that may fail it.
 TOLERANCES = {"required": 0.05, "range": 0.05, "key": 0.05, "link": 0.10}
@@ -31,13 +34,17 @@ def quality_gate(
 ) -> DataFrame:
     """One row per check of the raw ``tables``: how many rows fail it, and whether it ``passed``.
 
-    ``tolerances`` overrides some of ``TOLERANCES``. A key check has no ``column_name``.
+    ``tolerances`` overrides some of ``TOLERANCES``. Checks of a whole table have no
+    ``column_name``. No table may be empty, as that is what a lost export looks like. The row
+    ``overall`` counts the checks and those that failed, and passes only if all of them do.
     """
     allowed = {**TOLERANCES, **(tolerances or {})}
     if unknown := allowed.keys() - TOLERANCES.keys():
         raise ValueError(f"unknown checks: {', '.join(sorted(unknown))}")
     counts = {"required": _required, "range": _ranges, "key": _keys, "link": _links}
-    return (
+    counts, allowed = counts | {"not_empty": _sizes}, allowed | {"not_empty": 0.0}
+    is_lost = (F.col("check_name") == "not_empty") & (F.col("checked_rows") == 0)
+    verdicts = (
         stack(
             count(tables).withColumns({"check_name": F.lit(name), "share": F.lit(allowed[name])})
             for name, count in counts.items()
@@ -49,7 +56,25 @@ def quality_gate(
             ratio_or_zero(F.sum("failed_rows"), F.sum("checked_rows")).alias("failure_rate"),
             F.max("share").cast("double").alias("tolerance"),
         )
-        .withColumn("passed", F.col("failure_rate") <= F.col("tolerance"))
+        .withColumn("passed", (F.col("failure_rate") <= F.col("tolerance")) & ~is_lost)
+    )
+    verdicts = materialize(verdicts, "verdicts")
+    failed = F.count_if(~F.col("passed"))
+    overall = verdicts.select(
+        F.lit(OVERALL).alias("check_name"),
+        F.count("*").alias("checked_rows"),
+        failed.alias("failed_rows"),
+        ratio_or_zero(failed, F.count("*")).alias("failure_rate"),
+        F.lit(0.0).alias("tolerance"),
+        (failed == 0).alias("passed"),
+    )
+    return stack([verdicts, overall])
+
+
+def _sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return stack(
+        rows.select(F.lit(name).alias("table_name"), F.count("*").alias("checked_rows"))
+        for name, rows in tables.items()
     )
 
 

@@ -43,11 +43,12 @@ def check_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.orphans(_raw_tables(spark, data_dir))
 
 
-def check_daily_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_daily_volumes(
+    spark: SparkSession, data_dir: str, through_day: str | None = None
+) -> DataFrame:
     """Orders, items and reviews per day, with the days on which there are oddly few or many."""
-    dated = (ORDERS, ITEMS, REVIEWS)
-    tables = zip(dated, read_typed(spark, data_dir, *dated), strict=True)
-    return anomalies.daily_volumes({entity.name: rows for entity, rows in tables})
+    tables = {it.name: read_typed(spark, data_dir, it)[0] for it in (ORDERS, ITEMS, REVIEWS)}
+    return anomalies.daily_volumes(tables, through_day=through_day)
 
 
 def check_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def check_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_gate(
     spark: SparkSession, data_dir: str, tolerances: Mapping[str, float] | None = None
 ) -> DataFrame:
-    """Whether missing values, bad values, bad keys and broken links are few enough to load."""
+    """Whether the exports have rows, and few enough bad values, keys and links, to be loaded."""
     return gate.quality_gate(_raw_tables(spark, data_dir), tolerances)
 
 

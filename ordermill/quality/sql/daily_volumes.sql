@@ -3,8 +3,11 @@ WITH dated (table_name, date_key) AS (
     UNION ALL SELECT 'order_items', shipping_limit_date::DATE FROM {{typed_items}}
     UNION ALL SELECT 'order_reviews', review_creation_date::DATE FROM {{typed_reviews}}
 ), calendar AS (
-    SELECT table_name,
-           unnest(generate_series(min(date_key), max(date_key), INTERVAL 1 DAY))::DATE AS date_key
+    SELECT table_name, unnest(generate_series(
+        min(date_key),
+        greatest(max(date_key), (SELECT max(date_key) FROM dated WHERE table_name = 'orders')),
+        INTERVAL 1 DAY
+    ))::DATE AS date_key
     FROM dated
     GROUP BY table_name
 ), counted AS (
@@ -24,8 +27,8 @@ SELECT *, CASE
     WHEN usual_rows IS NULL THEN 'unrated'
     WHEN abs(row_count - usual_rows) <= 4 * sqrt(usual_rows + 1) THEN 'usual'
     WHEN row_count = 0 THEN 'gap'
-    WHEN row_count * 2 < usual_rows THEN 'drop'
-    WHEN row_count > usual_rows * 2 THEN 'spike'
+    WHEN row_count * 1.5 < usual_rows THEN 'drop'
+    WHEN row_count > usual_rows * 1.5 THEN 'spike'
     ELSE 'usual'
 END AS verdict
 FROM compared

@@ -29,8 +29,17 @@ WITH profile AS (
         'orders.customer_id', 'order_items.product_id', 'order_items.seller_id',
         'customers.customer_zip_code_prefix', 'sellers.seller_zip_code_prefix'
     )
+    UNION ALL
+    SELECT DISTINCT 'not_empty', table_name, NULL, row_count, 0, 0 FROM profile
+), verdicts AS (
+    SELECT check_name, table_name, column_name, checked_rows, failed_rows::BIGINT AS failed_rows,
+           ifnull(failed_rows / nullif(checked_rows, 0), 0) AS failure_rate,
+           tolerance::DOUBLE AS tolerance,
+           if(check_name = 'not_empty', checked_rows > 0, failure_rate <= tolerance) AS passed
+    FROM counts
 )
-SELECT check_name, table_name, column_name, checked_rows, failed_rows::BIGINT AS failed_rows,
-       ifnull(failed_rows / nullif(checked_rows, 0), 0) AS failure_rate,
-       tolerance::DOUBLE AS tolerance, failure_rate <= tolerance AS passed
-FROM counts
+SELECT * FROM verdicts
+UNION ALL
+SELECT 'overall', NULL, NULL, count(*), count(*) FILTER (NOT passed), avg((NOT passed)::INT), 0,
+       bool_and(passed)
+FROM verdicts

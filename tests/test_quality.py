@@ -11,15 +11,18 @@ from tests.awkward import write_exports
 from tests.support import values
 
 
-def test_the_gate_fails_only_the_checks_beyond_their_tolerance(spark, tmp_path):
+def test_the_gate_fails_empty_tables_and_checks_beyond_their_tolerance(spark, tmp_path):
     sound = {"customer_id": "c", "order_status": "created", PURCHASED: "2018-01-01"}
     orders = [{**sound, "order_id": f"o{number}"} for number in (1, 1, 2, 3)]
     orders.append({**sound, "order_id": "o4", PURCHASED: "n/a"})
     exports = write_exports(tmp_path, orders=orders, customers=[{"customer_id": "c"}])
 
     verdicts = queries.quality_gate(spark, exports, {"required": 0.2})
+    empty = ["geolocation", "order_items", "order_payments", "order_reviews", "products", "sellers"]
     assert values(verdicts.where("failed_rows > 0 OR NOT passed")) == [
         ("key", "orders", None, 5, 2, 0.4, 0.05, False),
+        *(("not_empty", name, None, 0, 0, 0.0, 0.0, False) for name in empty),
+        ("overall", None, None, 40, 7, 7 / 40, 0.0, False),
         ("required", "orders", PURCHASED, 5, 1, 0.2, 0.2, True),
     ]
 
@@ -31,7 +34,7 @@ def test_a_tolerance_for_an_unknown_check_is_refused(spark, empty_exports):
 
 def test_lost_and_doubled_loads_stand_out_but_quiet_sundays_do_not(table_of):
     week = [80] * 6 + [5]
-    counts = week * 5 + [80, 0, 30, 170, 100, 80, 0] + week
+    counts = week * 5 + [80, 0, 30, 160, 100, 80, 0] + week
     days = [str(datetime.date(2018, 1, 1) + datetime.timedelta(n)) for n in range(len(counts))]
     rows = [{"purchased": day} for day, n in zip(days, counts, strict=True) for _ in range(n)]
 
@@ -40,10 +43,24 @@ def test_lost_and_doubled_loads_stand_out_but_quiet_sundays_do_not(table_of):
     assert values(odd) == [
         ("2018-02-06", 0, 80, "gap"),
         ("2018-02-07", 30, 80, "drop"),
-        ("2018-02-08", 170, 80, "spike"),
+        ("2018-02-08", 160, 80, "spike"),
     ]
 
 
+def test_the_loss_of_the_latest_loads_is_a_gap(spark):
+    def daily(days, column):
+        time = "timestamp_seconds(1514764800 + id div 50 * 86400)"
+        return spark.range(50 * days).selectExpr(f"{time} AS {column}")
+
+    def gaps(**options):
+        rated = anomalies.daily_volumes(tables, **options)
+        return values(rated.where("verdict = 'gap'"), "table_name", "date_key")
+
+    tables = {"orders": daily(41, PURCHASED), "order_reviews": daily(40, "review_creation_date")}
+    assert gaps() == [("order_reviews", "2018-02-10")]
+    assert ("orders", "2018-02-11") in gaps(through_day="2018-02-11")
+
+
 def test_a_slipped_decimal_point_is_found_in_either_direction(table_of):
     prices = {"mug": ["0.20", 19, 20, 21, 2000, 0, -20, None], "rare": [1, 500], None: [1, 1, 99]}
     rows = [{"product": product, "price": price} for product in prices for price in prices[product]]
