@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import or_zero, ratio
-from ordermill.operators.baskets import BULK_SIZE, basket_members, companions, is_set_aside
+from ordermill.operators.baskets import (
+    BULK_SIZE,
+    basket_members,
+    companions,
+    is_set_aside,
+    kinds_by_baskets,
+)
 from ordermill.operators.joins import lookup, stack
 from ordermill.operators.rollups import labels, of_orders
 from ordermill.sources.scratch import materialize
@@ -73,15 +79,10 @@ def product_centrality(
     each draws the pool less its own part: the same sum in linear time.
     """
     members = basket_members(items, bulk_size).where(F.col("size") > 1)
-    in_bulk = members.where(F.col("size") > bulk_size).select("order_id", "product_id")
-    paired = members.where(~is_set_aside())
-    links = materialize(
-        companions(paired, of_orders(members, paired), bulk_size)
-        .groupBy(F.col("a.product_id").alias("source"), "a.aside.order_id", "b.product_id")
-        .agg(F.count_if(F.col("a.size") <= bulk_size).alias("weight")),
-        "links",
-    )
-    nodes = materialize(_nodes(members, links, in_bulk), "nodes")
+    in_bulk = materialize(members.where(F.col("size") > bulk_size), "bulk-members")
+    ordinary = members.where(F.col("size") <= bulk_size)
+    links = materialize(_meetings(ordinary, ordinary, bulk_size), "links")
+    nodes = materialize(_nodes(members, _met_elsewhere(links, in_bulk, bulk_size)), "nodes")
     node_count = max(nodes.count(), 1)
 
     strengths = nodes.select(F.col("product_id").alias("source"), "strength")
@@ -105,27 +106,52 @@ def product_centrality(
     return nodes.join(scores.withColumnRenamed("source", "product_id"), "product_id")
 
 
-def _nodes(members: DataFrame, links: DataFrame, in_bulk: DataFrame) -> DataFrame:
-    """Each product's ``neighbours``, which are those in the basket that it set aside and those that
-    it met only elsewhere, and its ``strength``.
-    """
-    elsewhere = (
-        lookup(links, in_bulk, ["order_id", "product_id"], "left_anti")
-        .groupBy(F.col("source").alias("product_id"))
-        .agg(F.count("*").alias("elsewhere"))
-    )
-    totals = members.groupBy("product_id").agg(
-        F.max(F.col("aside.size") - 1).alias("beside"), F.sum(F.col("size") - 1).alias("strength")
+def _meetings(left: DataFrame, right: DataFrame, bulk_size: int) -> DataFrame:
+    """In how many baskets a ``source``, with the ``order_id`` that it set aside, meets a product."""
+    return (
+        companions(left, right, bulk_size)
+        .groupBy(F.col("a.product_id").alias("source"), "a.aside.order_id", "b.product_id")
+        .agg(F.count("*").alias("weight"))
     )
-    neighbours = (or_zero("beside") + or_zero("elsewhere")).alias("neighbours")
-    return totals.join(elsewhere, "product_id", "left").select("product_id", neighbours, "strength")
+
+
+def _met_elsewhere(links: DataFrame, in_bulk: DataFrame, bulk_size: int) -> DataFrame:
+    """Rows of ``product_id`` and a number of its neighbours outside the basket that it set aside.
+
+    Products of one kind have the same neighbours in bulk baskets, so only one of each is paired.
+    """
+    if in_bulk.isEmpty():
+        return links.selectExpr("source AS product_id", "1 AS elsewhere")
+
+    def outside(meetings: DataFrame) -> DataFrame:
+        return lookup(meetings, in_bulk, ["order_id", "product_id"], "left_anti")
+
+    kinds = materialize(kinds_by_baskets(in_bulk), "kinds")
+    leaders = lookup(in_bulk, kinds.where("product_id = kind"), "product_id", "left_semi")
+    paired = leaders.where(~is_set_aside())
+    kinds_met = outside(_meetings(paired, of_orders(leaders, paired), bulk_size))
+    kinds_met = materialize(kinds_met.selectExpr("source AS own", "product_id AS kind"), "met")
+
+    sizes = kinds.groupBy("kind").count()
+    reach = lookup(kinds_met, sizes, "kind").groupBy("own").agg(F.sum("count").alias("elsewhere"))
+    own_kinds = kinds.selectExpr("product_id AS source", "kind AS own")
+    labelled = lookup(lookup(outside(links), kinds, "product_id"), own_kinds, "source")
+    only_ordinary = lookup(labelled, kinds_met, ["own", "kind"], "left_anti")
+    found = [lookup(own_kinds, reach, "own"), only_ordinary.withColumn("elsewhere", F.lit(1))]
+    return stack(found).selectExpr("source AS product_id", "elsewhere")
+
+
+def _nodes(members: DataFrame, elsewhere: DataFrame) -> DataFrame:
+    """Each product's ``strength``, and its ``neighbours`` in the basket set aside and elsewhere."""
+    neighbours = or_zero(F.max(F.col("aside.size") - 1)) + or_zero(F.sum("elsewhere"))
+    strength = F.sum(F.col("size") - 1)
+    by_product = stack([members, elsewhere]).groupBy("product_id")
+    return by_product.agg(neighbours.alias("neighbours"), strength.alias("strength"))
 
 
 def _edges(links: DataFrame, in_bulk: DataFrame) -> DataFrame:
     """Edges from products to products and to pools. A negative loop takes back the own part."""
-    direct = links.where(F.col("weight") > 0).selectExpr(
-        "source", "false AS is_pool", "product_id AS target", "weight"
-    )
+    direct = links.selectExpr("source", "false AS is_pool", "product_id AS target", "weight")
     pooled = in_bulk.selectExpr(
         "product_id AS source",
         "stack(2, true, order_id, 1, false, product_id, -1) AS (is_pool, target, weight)",

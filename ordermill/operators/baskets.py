@@ -38,6 +38,17 @@ def is_set_aside() -> Column:
     return F.col("aside.order_id").eqNullSafe(F.col("order_id"))
 
 
+def kinds_by_baskets(members: DataFrame) -> DataFrame:
+    """Each product with its ``kind``: the smallest product that is in the very same baskets.
+
+    Sets of baskets are compared by their size and a 128-bit digest, so none has to be gathered.
+    """
+    digest = [F.bit_xor(F.xxhash64(F.lit(half), "order_id")) for half in range(2)]
+    sets = members.groupBy("product_id").agg(F.array(F.count("*"), *digest).alias("baskets"))
+    kinds = sets.groupBy("baskets").agg(F.min("product_id").alias("kind"))
+    return lookup(sets, kinds, "baskets", "inner").drop("baskets")
+
+
 def companions(left: DataFrame, right: DataFrame, block_size: int = BULK_SIZE) -> DataFrame:
     """Basket members ``a`` of ``left`` with the other members ``b`` of ``right`` in their basket.
 

@@ -162,6 +162,14 @@ def test_centrality_in_a_giant_basket_takes_linear_work(spark):
     assert values(summary) == [(size - 1, size - 1, size, pytest.approx(1))]
 
 
+def test_centrality_in_giant_baskets_that_share_their_products_takes_linear_work(spark):
+    size = 100_000
+    both = spark.range(1, 2 * size).selectExpr("string(id % 2)", "string(id div 2)")
+    items = both.toDF("order_id", "product_id")
+    summary = product_centrality(items, iterations=1).groupBy("neighbours", "strength").count()
+    assert values(summary) == [(size - 1, size - 1, 1), (size - 1, 2 * size - 3, size - 1)]
+
+
 @pytest.mark.parametrize("listed", [[], [None], ["2018-01-01"], ["2018-01-02", None]])
 def test_rows_are_either_on_or_off_a_list_of_days(table_of, listed):
     stored = ["2018-01-01", "2018-01-02", None]
