@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Iterable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
@@ -41,18 +42,28 @@ def _swap_in(rows: DataFrame, namespace: list[str], name: str) -> int:
     """Load a new table beside the one in use, and let it take over only when it is complete.
 
     A database commits each task by itself, so a task that ran twice may have doubled its rows.
-    Comparing the counts catches that before any dashboard sees it.
+    Comparing the counts catches that before any dashboard sees it. The old table is only set aside
+    until the new one is in place, and comes back if that fails.
     """
-    spark = rows.sparkSession
-    incoming = sql_name(*namespace, f"{name}_{uuid.uuid4().hex[:12]}")
-    try:
-        rows.writeTo(incoming).create()
-        sent, arrived = rows.count(), spark.table(incoming).count()
+    spark, suffix = rows.sparkSession, uuid.uuid4().hex[:12]
+    incoming, outgoing = f"{name}_new_{suffix}", f"{name}_old_{suffix}"
+
+    def rename(table: str, to: str) -> None:
+        spark.sql(f"ALTER TABLE {sql_name(*namespace, table)} RENAME TO {sql_name(to)}")
+
+    def drop(table: str) -> None:
+        spark.sql(f"DROP TABLE IF EXISTS {sql_name(*namespace, table)}")
+
+    with ExitStack() as undo:
+        undo.callback(drop, incoming)
+        rows.writeTo(sql_name(*namespace, incoming)).create()
+        sent, arrived = rows.count(), spark.table(sql_name(*namespace, incoming)).count()
         if arrived != sent:
             raise RuntimeError(f"{name} has {sent} rows, but {arrived} arrived")
-        spark.sql(f"DROP TABLE IF EXISTS {sql_name(*namespace, name)}")
-    except Exception:
-        spark.sql(f"DROP TABLE IF EXISTS {incoming}")
-        raise
-    spark.sql(f"ALTER TABLE {incoming} RENAME TO {sql_name(name)}")
+        if spark.catalog.tableExists(sql_name(*namespace, name)):
+            rename(name, outgoing)
+            undo.callback(rename, outgoing, name)
+        rename(incoming, name)
+        undo.pop_all()
+    drop(outgoing)
     return sent

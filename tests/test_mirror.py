@@ -34,6 +34,22 @@ def test_a_failed_copy_leaves_only_the_earlier_one(spark, warehouse, target, mon
     assert table_names(target) == ["numbers"]
 
 
+def test_the_earlier_copy_comes_back_if_the_new_one_cannot_take_over(
+    spark, warehouse, target, monkeypatch
+):
+    def refuse_takeover(statement, run=spark.sql):
+        if "RENAME" in statement and "numbers_new_" in statement:
+            raise OSError("injected failure")
+        return run(statement)
+
+    warehouse.replace("numbers", spark.range(7, 9))
+    monkeypatch.setattr(spark, "sql", refuse_takeover)
+    with pytest.raises(OSError, match="injected failure"):
+        mirror_tables(warehouse, ["numbers"], target.schema)
+    assert values(target.read("numbers")) == [(0,), (1,), (2,)]
+    assert table_names(target) == ["numbers"]
+
+
 def test_a_warehouse_is_not_mirrored_onto_itself(warehouse):
     with pytest.raises(ValueError, match="own mirror"):
         mirror_tables(warehouse, [], f"spark_catalog.{warehouse.schema}")
