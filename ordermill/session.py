@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,18 +17,32 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# How many open blocks rely on each default, by session and setting.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = threading.Lock()
+
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` inside the block, except those that the session sets itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply ``settings`` inside the block, except those that the session sets itself.
+
+    A session's settings are shared by its threads, so a default stays until the last block that
+    asked for it has ended. It is meant for tuning, never for settings that change a result.
+    """
+    with _holders_lock:
+        held = [key for key in settings if _holders[spark, key] or not spark.conf.get(key, None)]
+        for key in held:
+            spark.conf.set(key, settings[key])
+            _holders[spark, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _holders_lock:
+            for key in held:
+                _holders[spark, key] -= 1
+                if not _holders[spark, key]:
+                    del _holders[spark, key]
+                    spark.conf.unset(key)
 
 
 def run_together(
