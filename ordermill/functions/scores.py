@@ -25,7 +25,12 @@ def unsigned_score() -> Column:
     return F.when(score.rlike(rf"^{_NUMBER}\z"), score.try_cast("double"))
 
 
-def signed_score(data_type: str = "double") -> Column:
-    """The score if it is a plain decimal number; a sign and outer spaces are allowed."""
+def signed_score_text() -> Column:
+    """The score's text if it is a plain decimal number; a sign and outer spaces are allowed."""
     score = F.trim("review_score")
-    return F.when(score.rlike(rf"^[+-]?{_NUMBER}\z"), score.try_cast(data_type))
+    return F.when(score.rlike(rf"^[+-]?{_NUMBER}\z"), score)
+
+
+def signed_score() -> Column:
+    """``signed_score_text`` as a number."""
+    return signed_score_text().try_cast("double")

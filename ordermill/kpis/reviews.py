@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.numbers import ratio, rounded_mean
+from ordermill.functions.digits import digit_groups, group_sum, mean_of_groups
+from ordermill.functions.numbers import ratio
 from ordermill.functions.orders import purchase_day
-from ordermill.functions.scores import signed_score, unsigned_score
+from ordermill.functions.scores import signed_score_text, unsigned_score
 from ordermill.functions.times import utc_day
 
-_EXACT_SCORE = "decimal(28,12)"
-
 
 def review_kpis_on(days: DataFrame, reviews: DataFrame) -> DataFrame:
     """Mean score, count and five-star share of the reviews created on each ``date_key``.
@@ -35,15 +34,32 @@ def review_kpis(orders: DataFrame, reviews: DataFrame) -> DataFrame:
 def review_day_kpis(reviews: DataFrame) -> DataFrame:
     """Rounded mean and count of the scored reviews, by day of creation or else of answer.
 
+    The mean is exact for scores of any length.
+    """
+    return review_day_means(review_day_sums(reviews))
+
+
+def review_day_sums(reviews: DataFrame) -> DataFrame:
+    """The scores' digits summed by day and place; junk scores have no place.
+
     This is a single aggregation, so it runs unchanged on a stream.
     """
     day = utc_day(F.coalesce("review_creation_date", "review_answer_timestamp"))
     return (
         reviews.where(F.col("review_score") != "")
-        .select(day.alias("date"), signed_score(_EXACT_SCORE).alias("score"))
-        .groupBy("date")
-        .agg(
-            rounded_mean(F.sum("score"), F.count("score"), 3).alias("avg_review_score"),
-            F.count("*").alias("n_reviews"),
-        )
+        .select(day.alias("date"), signed_score_text().alias("score"))
+        .select("date", F.inline_outer(digit_groups(F.col("score"))))
+        .groupBy("date", "place")
+        .agg(group_sum(F.col("value")).alias("value"), F.count("*").alias("reviews"))
+    )
+
+
+def review_day_means(sums: DataFrame) -> DataFrame:
+    """``review_day_kpis`` from ``review_day_sums``."""
+    by_day = sums.groupBy("date").agg(
+        F.collect_list(F.struct("place", "value")).alias("sums"),
+        F.sum(F.expr("if(place = 0, reviews, 0)")).alias("numbers"),
+        F.sum(F.expr("if(place != 0, 0, reviews)")).alias("n_reviews"),
     )
+    mean = mean_of_groups(F.col("sums"), F.col("numbers"), 3)
+    return by_day.select("date", mean.alias("avg_review_score"), "n_reviews")

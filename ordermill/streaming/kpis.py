@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.numbers import money_sum, or_zero, ratio_or_zero
 from ordermill.functions.orders import purchase_day
-from ordermill.kpis.reviews import review_day_kpis
+from ordermill.kpis.reviews import review_day_means, review_day_sums
 from ordermill.operators.days import distinct_days
 from ordermill.operators.joins import lookup
 from ordermill.operators.rollups import of_orders, order_days
@@ -38,7 +38,12 @@ _VISIT_LANES = 32
 
 def track_review_days(reviews: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
     """Keep the review snapshot current. Exact sums are kept as state and rounded on output."""
-    return run.upsert_into(review_day_kpis(reviews), warehouse.declare(REVIEW_DAY_KPIS), ["date"])
+    table = warehouse.declare(REVIEW_DAY_KPIS)
+
+    def store(sums: DataFrame, _batch_id: int) -> None:
+        table.overwrite(review_day_means(sums))
+
+    return run.each_batch(review_day_sums(reviews), store, mode="complete")
 
 
 def track_seller_sales(

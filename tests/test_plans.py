@@ -20,7 +20,8 @@ SHUFFLES = {
     kpis.booked_daily_sales: 5,
     kpis.booked_daily_customer: 4,
     kpis.delivered_day_kpis: 2,
-    kpis.review_day_kpis: 2,
+    # Exact means are summed by day and place first, so a few rows per day are shuffled again.
+    kpis.review_day_kpis: 3,
 }
 
 
