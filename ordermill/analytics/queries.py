@@ -10,6 +10,7 @@ from ordermill.analytics import (
     geography,
     history,
     logistics,
+    restatements,
     sales,
     sellers,
     sketches,
@@ -26,7 +27,7 @@ from ordermill.schemas import (
     REVIEWS,
     SELLERS,
 )
-from ordermill.sources.exports import read_order_updates, read_typed
+from ordermill.sources.exports import read_order_updates, read_typed, read_updates
 from ordermill.sources.warehouse import Warehouse
 from ordermill.star.queries import dim_geography
 
@@ -172,3 +173,12 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and how far out of order the order updates land, per landing day."""
     return history.late_arrival_report(read_order_updates(spark, data_dir))
+
+
+def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The booked daily sales that each day's drops changed, and by how much."""
+    feeds = (
+        restatements.Feed(*read_typed(spark, data_dir, it), read_updates(spark, data_dir, it))
+        for it in (ORDERS, ITEMS, PAYMENTS)
+    )
+    return restatements.sales_restatements(*feeds)

@@ -16,9 +16,11 @@ from ordermill.plans.updates import apply_order_updates, load_baseline
 from ordermill.quality.gate import TOLERANCES
 from ordermill.quality.queries import quality_gate
 from ordermill.reports import REPORTS
-from ordermill.schemas import ENTITIES, ITEMS, ORDERS, PAYMENTS, REVIEWS
-from ordermill.sources.exports import read_update_drop
-from ordermill.sources.warehouse import GRAINS, Warehouse
+from ordermill.schemas import DETAILS, ENTITIES, ITEMS, ORDERS, PAYMENTS, REVIEWS, UPDATE_FEEDS
+from ordermill.sources.compaction import TARGET_FILE_BYTES, compact_days
+from ordermill.sources.exports import read_update_drop, stream_update_drops
+from ordermill.sources.warehouse import Warehouse
+from ordermill.streaming.gold import LiveGold
 from ordermill.streaming.ingest import ingest_csv_files
 from ordermill.streaming.run import StreamRun
 
@@ -32,24 +34,36 @@ _ENTITIES = {entity.name: entity for entity in ENTITIES}
 _SHARED_OPTIONS: dict[str, dict[str, Any]] = {
     "--raw": {"required": True, "help": "folder of the CSV exports"},
     "--layout": {"default": silver.RAW_LAYOUT, "help": "name of an export in that folder"},
+    "--single-line": {
+        "nargs": "+",
+        "default": (),
+        "choices": _ENTITIES,
+        "metavar": "TABLE",
+        "help": "tables without line breaks in their fields, whose files many tasks can share",
+    },
+    "--by-day": {"action": "store_true", "help": "partition the large silver tables by day"},
     "--silver": {"required": True, "help": "folder of the typed tables"},
     "--gold": {"required": True, "help": "folder of the star schema"},
     "--data": {"required": True, "help": "folder of exports or of silver tables"},
     "--schema": {"required": True, "help": "warehouse schema"},
     "--location": {"help": "folder for the schema, if it has to be created"},
-    "--grain": {"choices": GRAINS, "default": "day", "help": "span of a date partition"},
+    "--interval": {"help": "keep running and look this often, such as '5 minutes'"},
 }
-_RAW = ("--raw", "--layout")
+_RAW = ("--raw", "--layout", "--single-line", "--by-day")
 _LAKE = ("--silver", "--gold")
-_WAREHOUSE = ("--schema", "--location", "--grain")
+_WAREHOUSE = ("--schema", "--location")
+
+
+def _silver_options(args: argparse.Namespace) -> silver.SilverOptions:
+    return silver.SilverOptions(args.layout, args.single_line, args.by_day)
 
 
 def _layers(args: argparse.Namespace) -> runs.Layers:
-    return runs.Layers(args.raw, args.silver, args.gold, args.layout)
+    return runs.Layers(args.raw, args.silver, args.gold, _silver_options(args))
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    warehouse = Warehouse(spark, args.schema, args.location, args.grain)
+    warehouse = Warehouse(spark, args.schema, args.location)
     warehouse.attach_stored_tables()
     return warehouse
 
@@ -63,13 +77,14 @@ def _fail_on(findings: DataFrame, problem: str) -> None:
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Type the CSV exports."""
-    silver.build_silver(spark, args.raw, args.silver, layout=args.layout)
+    silver.build_silver(spark, args.raw, args.silver, options=_silver_options(args))
 
 
 def _stream_silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append newly landed CSV files to one silver table."""
-    run = StreamRun(args.checkpoint, args.interval)
-    job = ingest_csv_files(spark, args.landing, args.silver, _ENTITIES[args.table], run)
+    run, entity = StreamRun(args.checkpoint, args.interval), _ENTITIES[args.table]
+    multi_line = not args.single_line
+    job = ingest_csv_files(spark, args.landing, args.silver, entity, run, multi_line=multi_line)
     job.awaitTermination()
 
 
@@ -89,11 +104,13 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def _kpis(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the keyed KPI tables from the published facts."""
     warehouse = _warehouse(spark, args)
-    inputs = kpi_tables.published_inputs(warehouse)
     if args.days:
-        kpi_tables.rebuild_days(warehouse, *inputs, day_range(*args.days), keep_empty_days=False)
+        days = day_range(*args.days)
+        inputs = kpi_tables.published_inputs(warehouse, days)
+        kpi_tables.rebuild_days(warehouse, *inputs, days, keep_empty_days=False)
     else:
-        kpi_tables.rebuild_kpis(warehouse, *inputs, day=args.day, all_days=args.all_days)
+        scope = {"day": args.day, "all_days": args.all_days}
+        kpi_tables.rebuild_published_kpis(warehouse, warehouse, **scope)
 
 
 def _snapshots(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,6 +119,32 @@ def _snapshots(spark: SparkSession, args: argparse.Namespace) -> None:
     snapshots.refresh_snapshots(_warehouse(spark, args), *inputs, args.booked)
 
 
+def _mart(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the flat table of sold units."""
+    inputs = silver.read_silver(spark, args.silver, *snapshots.ITEM_MART_INPUTS)
+    snapshots.refresh_item_mart(_warehouse(spark, args), *inputs)
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep silver and gold tables current from order, item, payment and review updates."""
+    live, entities = LiveGold(_warehouse(spark, args)), (ORDERS, *DETAILS)
+    if args.baseline:
+        live.load(*silver.read_silver(spark, args.baseline, *entities))
+        return
+    landing, checkpoint = args.drops
+    feeds = {
+        entity.name: stream_update_drops(spark, f"{landing}/{UPDATE_FEEDS[entity.name]}", entity)
+        for entity in entities
+    }
+    live.follow(feeds, StreamRun(checkpoint, args.interval)).awaitTermination()
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of a day-partitioned folder."""
+    days = compact_days(spark, args.folder, args.day_column, args.target_mib << 20)
+    log.info("compacted %d days", len(days))
+
+
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply order updates to the order fact and the KPI tables."""
     warehouse = _warehouse(spark, args)
@@ -135,9 +178,11 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fail if the KPI tables disagree with the published facts."""
+    """Fail if the KPI tables disagree with the warehouse's facts."""
     warehouse = _warehouse(spark, args)
     inputs = kpi_tables.published_inputs(warehouse)
+    if args.silver:
+        inputs = inputs[0], *silver.read_silver(spark, args.silver, ITEMS, REVIEWS)
     if args.repair:
         log.info("rebuilt %d days", len(audit.repair_kpis(warehouse, *inputs)))
     else:
@@ -173,11 +218,16 @@ def _parser() -> argparse.ArgumentParser:
 def _add_lake_jobs(add: Callable[..., argparse.ArgumentParser]) -> None:
     add("silver", _silver, *_RAW, "--silver")
 
-    job = add("stream-silver", _stream_silver, "--silver")
+    job = add("stream-silver", _stream_silver, "--silver", "--interval")
     job.add_argument("table", choices=_ENTITIES)
     job.add_argument("--landing", required=True, help="folder in which the CSV files land")
     job.add_argument("--checkpoint", required=True, help="folder for the job's progress")
-    job.add_argument("--interval", help="keep running and look this often, such as '5 minutes'")
+    job.add_argument("--single-line", action="store_true", help="no field holds a line break")
+
+    job = add("compact", _compact)
+    job.add_argument("folder")
+    job.add_argument("--day-column", default="purchase_date", help="the partition column")
+    job.add_argument("--target-mib", type=int, default=TARGET_FILE_BYTES >> 20, help="file size")
 
     job = add("gold", _gold, *_LAKE)
     job.add_argument("--geography", action="store_true", help="build the geography tables too")
@@ -204,6 +254,13 @@ def _add_warehouse_jobs(add: Callable[..., argparse.ArgumentParser]) -> None:
     step.add_argument("--baseline", action="store_true", help="start from the silver orders")
     step.add_argument("--drop", help="Parquet file or folder of order updates")
 
+    add("mart", _mart, "--silver", *_WAREHOUSE)
+
+    job = add("follow", _follow, *_WAREHOUSE, "--interval")
+    step = job.add_mutually_exclusive_group(required=True)
+    step.add_argument("--baseline", metavar="SILVER", help="start from this silver folder")
+    step.add_argument("--drops", nargs=2, metavar=("LANDING", "CHECKPOINT"), help="apply new drops")
+
     job = add("mirror", _mirror, *_WAREHOUSE)
     job.add_argument("tables", nargs="+")
     job.add_argument("--to", required=True, metavar="CATALOG.SCHEMA")
@@ -217,6 +274,7 @@ def _add_inspections(add: Callable[..., argparse.ArgumentParser]) -> None:
 
     job = add("audit", _audit, *_WAREHOUSE)
     job.add_argument("--repair", action="store_true", help="rebuild those days instead of failing")
+    job.add_argument("--silver", help="take items and reviews from here, as 'update' does")
 
     job = add("report", _report, "--data")
     job.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))

@@ -2,7 +2,7 @@
 
 Each package keeps them in its ``sql`` folder, written for DuckDB over the raw tables and without
 regard for speed. ``{{name}}`` stands for another definition, as a subquery, and
-``{{name typed_orders=merged_orders}}`` for that definition with one of its inputs exchanged.
+``{{name typed_orders=merged_orders}}`` for that definition with some of its inputs exchanged.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import re
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
-_PLACEHOLDER = re.compile(r"\{\{(\w+)(?: (\w+)=(\w+))?\}\}")
+_PLACEHOLDER = re.compile(r"\{\{(\w+)((?:\s+\w+=\w+)*)\}\}")
 
 
 def definition(name: str, **exchanged: str) -> str:
@@ -26,10 +26,10 @@ def expand(sql: str, **exchanged: str) -> str:
     """``sql`` with every placeholder replaced by the definition that it names."""
 
     def subquery(match: re.Match[str]) -> str:
-        name, old_input, new_input = match.groups()
+        name, exchanges = match.groups()
         if name in exchanged:
             return f"({definition(exchanged[name])})"
-        inputs = {**exchanged, old_input: new_input} if old_input else exchanged
+        inputs = exchanged | dict(exchange.split("=") for exchange in exchanges.split())
         return f"({definition(name, **inputs)})"
 
     return _PLACEHOLDER.sub(subquery, sql)

@@ -14,13 +14,17 @@ from ordermill.operators.joins import side_by_side
 _DAY = "purchase_date"
 
 
-def daily_marketplace_metrics(paid_orders: DataFrame, reviews: DataFrame) -> DataFrame:
+def daily_marketplace_metrics(
+    paid_orders: DataFrame, reviews: DataFrame, history: DataFrame | None = None
+) -> DataFrame:
     """Orders, payment GMV, customers, punctuality and mean review for each day with orders.
 
     ``paid_orders`` are order rows with their ``payment_total``, such as the order fact. Undated
-    orders share the null day, which has neither reviews nor repeat customers.
+    orders share the null day, which has neither reviews nor repeat customers. If they are the
+    orders of only some days, ``history`` must hold all orders of their customers.
     """
-    parts = [_sales(paid_orders), _customers(paid_orders), _reviews(reviews)]
+    customers = _customers(paid_orders if history is None else history)
+    parts = [_sales(paid_orders), customers, _reviews(reviews)]
     return (
         side_by_side(parts, _DAY)
         .where(F.col("orders").isNotNull())

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
+# The sieve has this many bits, so it is at most 2 ** 22 rows of two numbers.
+_SIEVE_BITS = 1 << 28
 
 
 def lookup(
@@ -29,6 +31,22 @@ def lookup(
     return joined.select(*rows.columns, *added)
 
 
+def matching(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key occurs in ``keys``, without shuffling the others.
+
+    Too many keys cannot be broadcast, but a bitmap of their hashes always can, since its size is
+    fixed. It sifts the rows during their scan, and only what passes is joined exactly. Of the rows
+    that do not match, it lets through 0.4% for each million keys.
+    """
+    bit = F.pmod(F.xxhash64(*on), _SIEVE_BITS)
+    word = F.shiftright(bit, 6)
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) != 0)
+    sifted = rows.join(F.broadcast(sieve), passes, "left_semi")
+    return lookup(sifted, keys.select(*on).distinct(), on, "left_semi")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames; a column that a frame lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

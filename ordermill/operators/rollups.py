@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.numbers import money_sum
 from ordermill.functions.orders import PURCHASED, purchase_day
 from ordermill.functions.places import non_empty
-from ordermill.operators.joins import lookup, stack
+from ordermill.operators.joins import lookup, matching, stack
 
 UNKNOWN = "unknown"
 
@@ -116,11 +116,10 @@ def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
 
 def of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
     """The rows whose ``order_id`` occurs in ``orders``."""
-    return lookup(rows, orders.select("order_id").distinct(), "order_id", "left_semi")
+    return matching(rows, orders, ["order_id"])
 
 
 def of_customers(rows: DataFrame, orders: DataFrame) -> DataFrame:
     """The rows whose ``customer_id`` occurs in ``orders``; here a null id matches a null id."""
     buyer = F.struct("customer_id").alias("_buyer")
-    buyers = orders.select(buyer).distinct()
-    return lookup(rows.select("*", buyer), buyers, "_buyer", "left_semi").drop("_buyer")
+    return matching(rows.select("*", buyer), orders.select(buyer), ["_buyer"]).drop("_buyer")

@@ -1,52 +1,84 @@
-"""Order updates: whole new versions of orders that come late, twice or out of order.
+"""Updates: whole new versions of rows that come late, twice or out of order.
 
 A version is newer if it has a later ``changed_at``, or an equal one and a larger ``update_id``.
-Exported orders have no version and give way to any update.
+Exported rows have no version and give way to any update.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.orders import purchase_day
 from ordermill.operators.days import distinct_days
-from ordermill.operators.joins import lookup, stack
+from ordermill.operators.joins import lookup, matching, stack
+from ordermill.schemas import ORDERS
+from ordermill.sources.scratch import materialize, measured
 
 VERSION = ("changed_at", "update_id")
 VERSION_COLUMNS = "changed_at timestamp, update_id bigint"
 
 
-def _newest(rows: DataFrame) -> DataFrame:
-    """An aggregate and not a window, so that a much-updated order shrinks before the shuffle."""
-    values = F.struct(*(name for name in rows.columns if name != "order_id"))
-    newest = F.max_by(values, F.struct(*VERSION)).alias("newest")
-    return rows.groupBy("order_id").agg(newest).select("order_id", "newest.*")
+@dataclass(frozen=True)
+class Changes:
+    """What a drop does to a table: its keys' rows ``before``, and one row for each ``after``."""
 
+    key: Sequence[str]
+    before: DataFrame
+    after: DataFrame
 
-def latest_versions(updates: DataFrame) -> DataFrame:
-    """The newest version of each order, with the ``purchase_date`` by which it is stored."""
-    return _newest(updates).withColumn("purchase_date", purchase_day())
+    @property
+    def rows(self) -> DataFrame:
+        """The rows before and after together."""
+        return stack([self.before, self.after])
+
+    def days(self, day: Column) -> set[str | None]:
+        """The days that the changed rows leave or enter."""
+        return distinct_days(self.rows, day)
+
+    def applied_to(self, rows: DataFrame) -> DataFrame:
+        """The table, or a part of it, without the old rows and with all the new ones."""
+        untouched = lookup(rows, self.after.select(*self.key), self.key, "left_anti")
+        return untouched.unionByName(self.after.select(*rows.columns))
+
+
+def changes_to(stored: DataFrame, versions: DataFrame, key: Sequence[str] = ORDERS.key) -> Changes:
+    """Hold ``versions`` against a table in one scan. An older one than is stored changes nothing."""
+    with measured(versions):
+        before = materialize(matching(stored, versions, key), "replaced-rows")
+        return Changes(key, before, materialize(newest(stack([before, versions]), key), "new-rows"))
 
 
-def changed_rows(orders: DataFrame, versions: DataFrame) -> DataFrame:
-    """``versions``, one per order, together with the order rows that they compete with."""
-    return stack([lookup(orders, versions.select("order_id"), "order_id", "left_semi"), versions])
+def newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The newest row of each key. An aggregate, so that a hot key shrinks before the shuffle."""
+    values = F.struct(*(name for name in rows.columns if name not in key))
+    latest = F.max_by(values, F.struct(*VERSION)).alias("latest")
+    return rows.groupBy(*key).agg(latest).select(*key, "latest.*")
 
 
-def touched_days(orders: DataFrame, versions: DataFrame, day: Column) -> set[str | None]:
-    """The days on which the updated orders were before, or are now."""
-    return distinct_days(changed_rows(orders, versions), day)
+def is_delete() -> Column:
+    """Whether a version of an item, payment or review removes its row."""
+    return F.col("change_type").eqNullSafe("delete")
+
+
+def unversioned(rows: DataFrame) -> DataFrame:
+    """Exported rows with the version that every update beats."""
+    return rows.selectExpr("*", "timestamp(null) AS changed_at", "bigint(null) AS update_id")
+
+
+def latest_versions(updates: DataFrame) -> DataFrame:
+    """The newest version of each order, with the ``purchase_date`` by which it is stored."""
+    return newest(updates, ORDERS.key).withColumn("purchase_date", purchase_day())
+
 
+def order_changes(orders: DataFrame, updates: DataFrame) -> Changes:
+    """What a drop of order updates does to ``orders``."""
+    return changes_to(orders, latest_versions(updates))
 
-def apply_versions(orders: DataFrame, versions: DataFrame) -> DataFrame:
-    """The orders after an upsert: one row for each updated order, and all other rows as they were.
 
-    The result has the columns that both inputs have. If these include the version, an update
-    that is older than the stored row changes nothing.
-    """
-    shared = [name for name in orders.columns if name in versions.columns]
-    untouched = lookup(orders, versions.select("order_id"), "order_id", "left_anti")
-    if set(VERSION) <= set(shared):
-        versions = _newest(changed_rows(orders, versions))
-    return stack([untouched, versions]).select(*shared)
+def updated_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """The orders after an upsert: one row for each updated order, and all others as they were."""
+    return order_changes(orders, updates).applied_to(orders)

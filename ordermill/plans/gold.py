@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.kpis.marketplace import daily_marketplace_metrics
-from ordermill.plans.silver import read_silver
+from ordermill.plans.silver import read_silver, write_silver
 from ordermill.schemas import (
     CUSTOMERS,
     GEOLOCATION,
@@ -18,27 +19,41 @@ from ordermill.schemas import (
     PRODUCTS,
     REVIEWS,
     SELLERS,
+    Entity,
 )
 from ordermill.session import run_together
-from ordermill.sources.lake import partition_grain, read_folder, write_folder
+from ordermill.sources.lake import read_folder, write_folder
+from ordermill.sources.tables import TableSpec
 from ordermill.star.dimensions import dim_dates, dim_geography, with_geokey
 from ordermill.star.facts import fact_order_items, fact_orders
 
-DIMENSIONS = ("dim_dates", "dim_customers", "dim_products", "dim_sellers")
-FACTS = ("fact_orders", "fact_order_items")
-METRICS = "daily_marketplace_metrics"
-GOLD_TABLES = (*DIMENSIONS, *FACTS, METRICS)
-GEOGRAPHY_TABLES = ("dim_geography", "customers_with_geokey", "sellers_with_geokey")
+_DAY = "purchase_date"
 
-_METRICS_SCHEMA = (
-    f"purchase_date date, orders bigint, gmv {MONEY}, active_customers bigint, on_time_pct double, "
-    "aov double, avg_review double, repeat_customers bigint, repeat_purchase_pct double"
+DIM_DATES = TableSpec(
+    "dim_dates", "date date, year int, quarter int, month int, day int, dow string"
+)
+FACT_ORDERS = TableSpec(
+    "fact_orders",
+    f"{ORDERS.schema}, total_items bigint, seller_count bigint, items_total {MONEY}, "
+    f"freight_total {MONEY}, payment_total {MONEY}, payment_instruments bigint, "
+    f"{_DAY} date, delivered_on_time int",
+    partition_by=_DAY,
+)
+FACT_ORDER_ITEMS = TableSpec("fact_order_items", f"{ITEMS.schema}, {_DAY} date", partition_by=_DAY)
+DAILY_METRICS = TableSpec(
+    "daily_marketplace_metrics",
+    f"{_DAY} date, orders bigint, gmv {MONEY}, active_customers bigint, on_time_pct double, "
+    "aov double, avg_review double, repeat_customers bigint, repeat_purchase_pct double",
+    partition_by=_DAY,
 )
 
-
-def fact_partitioning(spark: SparkSession, source_path: str) -> str | None:
-    """The partition column of a fact made from ``source_path``; a small fact has none."""
-    return "purchase_date" if partition_grain(spark, source_path) == "day" else None
+# Copies of silver tables, with any undeclared columns that their exports brought.
+COPIED_DIMENSIONS = {"dim_customers": CUSTOMERS, "dim_products": PRODUCTS, "dim_sellers": SELLERS}
+FACTS = (FACT_ORDERS.name, FACT_ORDER_ITEMS.name)
+METRICS = DAILY_METRICS.name
+DATED_TABLES = (*FACTS, METRICS)
+GOLD_TABLES = (DIM_DATES.name, *COPIED_DIMENSIONS, *DATED_TABLES)
+GEOGRAPHY_TABLES = ("dim_geography", "customers_with_geokey", "sellers_with_geokey")
 
 
 def build_gold(
@@ -46,36 +61,49 @@ def build_gold(
     silver_dir: str,
     gold_dir: str,
     on_written: Callable[[str], None] | None = None,
+    tables: Collection[str] = GOLD_TABLES,
 ) -> None:
-    """Replace the seven gold tables, calling ``on_written`` with the name of each finished one.
+    """Replace gold ``tables``, calling ``on_written`` with the name of each finished one.
 
-    The dates and the metrics are made from the stored order fact, so its joins run only once.
+    The facts and the metrics are partitioned by day. The dates and the metrics are made from the
+    stored order fact, so its joins run only once.
     """
-    orders, items, payments, reviews, customers, products, sellers = read_silver(
-        spark, silver_dir, ORDERS, ITEMS, PAYMENTS, REVIEWS, CUSTOMERS, PRODUCTS, SELLERS
-    )
-    partitioning = {
-        "fact_orders": fact_partitioning(spark, f"{silver_dir}/{ORDERS.name}"),
-        "fact_order_items": fact_partitioning(spark, f"{silver_dir}/{ITEMS.name}"),
-        METRICS: "purchase_date",
+
+    def silver(*entities: Entity) -> list[DataFrame]:
+        return read_silver(spark, silver_dir, *entities)
+
+    def fact() -> DataFrame:
+        return read_folder(spark, f"{gold_dir}/{FACT_ORDERS.name}", FACT_ORDERS.columns)
+
+    from_silver = {
+        FACT_ORDERS.name: lambda: fact_orders(*silver(ORDERS, ITEMS, PAYMENTS)),
+        FACT_ORDER_ITEMS.name: lambda: fact_order_items(*silver(ITEMS)),
+        **{
+            name: partial(read_folder, spark, f"{silver_dir}/{entity.name}")
+            for name, entity in COPIED_DIMENSIONS.items()
+        },
     }
-    tables = {
-        "fact_orders": fact_orders(orders, items, payments),
-        "fact_order_items": fact_order_items(items),
-        "dim_customers": customers,
-        "dim_products": products,
-        "dim_sellers": sellers,
+    from_fact = {
+        DIM_DATES.name: lambda: dim_dates(fact()),
+        METRICS: lambda: daily_marketplace_metrics(fact(), *silver(REVIEWS)),
     }
 
     def write(name: str) -> None:
-        write_folder(tables[name], f"{gold_dir}/{name}", partitioning.get(name))
+        rows = (from_silver | from_fact)[name]()
+        write_folder(rows, f"{gold_dir}/{name}", _DAY if name in DATED_TABLES else None)
         if on_written:
             on_written(name)
 
-    run_together(spark, write, list(tables))
-    fact = read_folder(spark, f"{gold_dir}/fact_orders", tables["fact_orders"].schema)
-    tables |= {"dim_dates": dim_dates(fact), METRICS: daily_marketplace_metrics(fact, reviews)}
-    run_together(spark, write, ["dim_dates", METRICS])
+    for step in (from_silver, from_fact):
+        run_together(spark, write, [name for name in step if name in tables])
+
+
+def build_dated_layers(
+    spark: SparkSession, typed: Mapping[str, DataFrame], silver_dir: str, gold_dir: str
+) -> None:
+    """Store typed orders, items, payments and reviews by day, and the dated gold made from them."""
+    write_silver(spark, typed, silver_dir, by_day=True)
+    build_gold(spark, silver_dir, gold_dir, tables=DATED_TABLES)
 
 
 def build_geography(spark: SparkSession, silver_dir: str, gold_dir: str) -> None:
@@ -90,4 +118,4 @@ def build_geography(spark: SparkSession, silver_dir: str, gold_dir: str) -> None
 
 def read_metrics(spark: SparkSession, gold_dir: str) -> DataFrame:
     """The stored headline metrics."""
-    return read_folder(spark, f"{gold_dir}/{METRICS}", _METRICS_SCHEMA)
+    return read_folder(spark, f"{gold_dir}/{METRICS}", DAILY_METRICS.columns)

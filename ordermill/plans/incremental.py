@@ -1,59 +1,69 @@
 """Refresh stored KPIs for only the days that new data can change.
 
 The ``orders`` of these jobs are the orders before the updates, because an order that moves must
-also be taken off its old day. Refresh the KPIs first and merge the updates into the orders last;
-after a failure in between, both steps can simply be run again.
+also be taken off its old day: the export for the first drop, and ``OrderTable.read()`` after it,
+whose versions tell an update that is already outdated. Refresh the KPIs first and merge the updates
+into the orders last; after a failure in between, both steps can simply be run again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.orders import PURCHASED, delivery_day, purchase_day
-from ordermill.kpis.customers import daily_customer_on
+from ordermill.functions.orders import (
+    BOOKED_STATUSES,
+    PURCHASED,
+    delivery_day,
+    is_booked,
+    purchase_day,
+)
+from ordermill.kpis.customers import booked_daily_customer, daily_customer
 from ordermill.kpis.delivery import delivered_day_kpis
 from ordermill.kpis.sales import daily_sales
 from ordermill.kpis.sellers import seller_kpis
-from ordermill.operators.days import distinct_days, on_days, purchased_on, stored_purchase_day
+from ordermill.operators.days import Days, distinct_days, on_days, purchased_on, stored_purchase_day
 from ordermill.operators.joins import lookup, side_by_side
-from ordermill.operators.rollups import of_orders
-from ordermill.operators.versions import apply_versions, changed_rows, latest_versions, touched_days
+from ordermill.operators.rollups import of_customers, of_orders
+from ordermill.operators.versions import Changes, order_changes
 from ordermill.plans.kpi_tables import DAILY_CUSTOMER, DAILY_SALES
-from ordermill.plans.snapshots import DELIVERED_DAY_KPIS
+from ordermill.plans.snapshots import BOOKED_DAILY_CUSTOMER, DELIVERED_DAY_KPIS
 from ordermill.sources.scratch import materialize, measured
 from ordermill.sources.tables import Table
 from ordermill.sources.warehouse import Warehouse
 
-# Day-partitioned forms of three daily tables, in which a refresh leaves other days' files alone.
+# Day-partitioned forms of four daily tables, in which a refresh leaves other days' files alone.
 DAILY_SALES_BY_DAY = replace(DAILY_SALES, name="daily_sales_by_day", partition_by="date_key")
 DAILY_CUSTOMER_BY_DAY = replace(
     DAILY_CUSTOMER, name="daily_customer_by_day", partition_by="date_key"
 )
 DELIVERIES_BY_DAY = replace(DELIVERED_DAY_KPIS, name="deliveries_by_day", partition_by="date")
+BOOKED_CUSTOMERS_BY_DAY = replace(
+    BOOKED_DAILY_CUSTOMER, name="booked_customers_by_day", partition_by="date"
+)
 DELIVERY_VIEW = "delivery_dashboard"
+BOOKED_CUSTOMER_VIEW = "booked_customer_dashboard"
+
 
+def _buyer() -> Column:
+    """The customer inside a struct, where a null id equals a null id."""
+    return F.struct("customer_id").alias("buyer")
 
-def days_to_rebuild(orders: DataFrame, versions: DataFrame) -> DataFrame:
-    """The purchase days whose KPIs the latest ``versions`` of some orders can change, and why.
+
+def days_to_rebuild(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """The purchase days whose KPIs a drop of order updates can change, and why.
 
     ``changed_orders`` leave or enter the day. ``affected_customers`` order on the day and have a
     changed order on or before it, which can turn them from new to repeat or back.
     """
-    # Inside a struct, a null id equals a null id.
-    buyer, day = F.struct("customer_id").alias("buyer"), purchase_day().alias("date_key")
-    changed = materialize(
-        changed_rows(orders, versions).select("order_id", buyer, day).dropna(subset="date_key"),
-        "changed-orders",
-    )
+    changes, day = order_changes(orders, updates), purchase_day().alias("date_key")
+    changed = changes.rows.select("order_id", _buyer(), day).dropna(subset="date_key")
     affected = changed.groupBy("buyer").agg(F.min("date_key").alias("since"))
-    reached = (
-        lookup(apply_versions(orders, versions).select(buyer, day), affected, "buyer", "inner")
-        .where(F.col("date_key") >= F.col("since"))
-        .distinct()
-    )
+    history = changes.applied_to(of_customers(orders, changes.rows)).select(_buyer(), day)
+    reached = lookup(history, affected, "buyer", "inner").where("date_key >= since").distinct()
     counts = [
         changed.groupBy("date_key").agg(F.count_distinct("order_id").alias("changed_orders")),
         reached.groupBy("date_key").agg(F.count("*").alias("affected_customers")),
@@ -61,25 +71,78 @@ def days_to_rebuild(orders: DataFrame, versions: DataFrame) -> DataFrame:
     return side_by_side(counts, "date_key").fillna(0)
 
 
+def moved_first_days(orders: DataFrame, changes: Changes, counted: Column) -> DataFrame:
+    """Each ``day`` that becomes or ceases to be a customer's first among their ``counted`` orders.
+
+    These are the only days without a changed order on which a customer can turn from new to repeat
+    or back. The null day, if counted, comes before all others.
+    """
+    narrow = orders.select("order_id", "customer_id", "order_status", PURCHASED)
+    history = materialize(of_customers(narrow, changes.rows), "customer-history")
+
+    def first_days(rows: DataFrame, name: str) -> DataFrame:
+        first = F.min(F.struct(purchase_day().alias("day")))
+        return rows.where(counted).groupBy(_buyer()).agg(first.alias(name))
+
+    firsts = [first_days(history, "before"), first_days(changes.applied_to(history), "after")]
+    moved = side_by_side(firsts, "buyer").where("before != after")
+    return moved.select(F.inline(F.array("before", "after")))
+
+
+def _customer_days(orders: DataFrame, changes: Changes, counted: Column) -> set[str | None]:
+    """The days whose counts of new and repeat customers can change."""
+    moved = moved_first_days(orders, changes, counted & F.col(PURCHASED).isNotNull())
+    changed = changes.rows.where(counted).select(purchase_day().alias("day"))
+    return distinct_days(moved.union(changed), F.col("day"))
+
+
+def _histories(orders: DataFrame, changes: Changes, days: Days) -> DataFrame:
+    """All orders, after the changes, of the customers who order on some days."""
+    placed = changes.applied_to(purchased_on(orders, days))
+    buyers = materialize(placed.select("customer_id").distinct(), "buyers")
+    return changes.applied_to(of_customers(orders, buyers))
+
+
 def refresh_daily_sales(
     table: Table, orders: DataFrame, updates: DataFrame, items: DataFrame
 ) -> set[str]:
     """Recompute the sales of the days that updated orders leave or enter, and return those days."""
-    with measured(latest_versions(updates)) as versions:
-        days = touched_days(orders, versions, purchase_day())
-        current = apply_versions(purchased_on(orders, days), versions)
-        with measured(current.select("order_id", PURCHASED)) as placed:
-            table.replace_days(daily_sales(placed, of_orders(items, placed)), "date_key", days)
-    return days - {None}
+    changes = order_changes(orders, updates)
+    days = changes.days(purchase_day()) - {None}
+    current = changes.applied_to(purchased_on(orders, days))
+    with measured(current.select("order_id", PURCHASED)) as placed:
+        table.replace_days(daily_sales(placed, of_orders(items, placed)), "date_key", days)
+    return days
 
 
 def refresh_daily_customer(table: Table, orders: DataFrame, updates: DataFrame) -> set[str]:
-    """Recompute the customer counts of ``days_to_rebuild``, and return those days."""
-    with measured(latest_versions(updates)) as versions:
-        days = distinct_days(days_to_rebuild(orders, versions), F.col("date_key"))
-        merged = apply_versions(orders, versions)
-        with measured(purchased_on(merged, days).select("customer_id")) as placed:
-            table.replace_days(daily_customer_on(merged, days, placed), "date_key", days)
+    """Recompute the customer counts that a drop can change, and return their days."""
+    return recount_customers(table, orders, order_changes(orders, updates))
+
+
+def recount_customers(table: Table, orders: DataFrame, changes: Changes) -> set[str]:
+    """``refresh_daily_customer`` for a caller who already holds the drop's ``changes``."""
+    days = _customer_days(orders, changes, F.lit(True)) - {None}
+    counts = daily_customer(_histories(orders, changes, days))
+    table.replace_days(on_days(counts, F.col("date_key"), days), "date_key", days)
+    return days
+
+
+def declare_booked_customer_feed(warehouse: Warehouse) -> Table:
+    """The day-partitioned table of booked customers, behind a view for dashboards."""
+    table = warehouse.declare(BOOKED_CUSTOMERS_BY_DAY)
+    warehouse.declare_view(BOOKED_CUSTOMER_VIEW, table)
+    return table
+
+
+def refresh_booked_daily_customer(
+    table: Table, orders: DataFrame, updates: DataFrame, statuses: Sequence[str] = BOOKED_STATUSES
+) -> set[str | None]:
+    """Recompute the counts of booked customers that a drop can change, and return their days."""
+    changes = order_changes(orders, updates)
+    days = _customer_days(orders, changes, is_booked(statuses) & F.col("customer_id").isNotNull())
+    counts = booked_daily_customer(_histories(orders, changes, days), statuses)
+    table.replace_days(on_days(counts, F.col("date"), days), "date", days)
     return days
 
 
@@ -92,11 +155,11 @@ def declare_delivery_feed(warehouse: Warehouse) -> Table:
 
 def refresh_delivered_day_kpis(table: Table, orders: DataFrame, updates: DataFrame) -> set[str]:
     """Recompute the delivery days that updated orders leave or enter, and return those days."""
-    with measured(latest_versions(updates)) as versions:
-        days = touched_days(orders, versions, delivery_day())
-        current = apply_versions(on_days(orders, delivery_day(), days), versions)
-        table.replace_days(delivered_day_kpis(current), "date", days)
-    return days - {None}
+    changes = order_changes(orders, updates)
+    days = changes.days(delivery_day()) - {None}
+    current = changes.applied_to(on_days(orders, delivery_day(), days))
+    table.replace_days(delivered_day_kpis(current), "date", days)
+    return days
 
 
 def refresh_seller_kpis(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import money, money_sum, or_zero
+from ordermill.functions.orders import APPROVED, DISPATCHED
 from ordermill.functions.times import utc_day
 from ordermill.kpis.customers import daily_customer, daily_customer_on
 from ordermill.kpis.delivery import delivery_kpis
@@ -24,6 +25,9 @@ from ordermill.operators.days import (
 )
 from ordermill.operators.joins import side_by_side
 from ordermill.operators.rollups import of_orders
+from ordermill.operators.versions import VERSION
+from ordermill.plans.day_details import DAY_DETAILS, details_on
+from ordermill.plans.gold import FACTS
 from ordermill.schemas import MONEY, REVIEWS
 from ordermill.session import run_together
 from ordermill.sources.scratch import cached, measured
@@ -82,8 +86,9 @@ def rebuild_kpis(
         raise ValueError("ask for either one day or all days")
     if day is not None:
         return rebuild_days(target, orders, items, reviews, [day])
-    days = _purchase_days(orders)
-    return _store(target, kpis_of_all_days(orders, items, reviews, days), days)
+    with cached(orders.drop("order_status", APPROVED, DISPATCHED)) as narrow:
+        days = _purchase_days(narrow)
+        return _store(target, kpis_of_all_days(narrow, items, reviews, days), days)
 
 
 def rebuild_days(
@@ -94,8 +99,9 @@ def rebuild_days(
     days: Collection[str],
     *,
     keep_empty_days: bool = True,
+    tables: Collection[TableSpec] = KPI_TABLES,
 ) -> dict[str, str]:
-    """``rebuild_kpis`` for any number of days, in one pass over the items and the reviews.
+    """``rebuild_kpis`` for any days and ``tables``, in one pass over the items and the reviews.
 
     A day without orders has no sales rows. It gets a row in the other tables, with rates of 0,
     unless ``keep_empty_days`` is off; then it disappears from them too.
@@ -118,20 +124,31 @@ def rebuild_days(
             created = on_days(reviews, utc_day("review_creation_date"), days)
             fresh[REVIEW_KPIS] = review_kpis_on(wanted, created)
             fresh[SELLER_KPIS] = seller_kpis(placed, sold, of_orders(reviews, placed))
-        return _store(target, fresh, days)
+        return _store(target, {spec: fresh[spec] for spec in fresh if spec in tables}, days)
 
 
 def rebuild_published_kpis(
     source: Warehouse, target: Warehouse, *, day: str | None = None, all_days: bool = False
 ) -> dict[str, str]:
     """``rebuild_kpis`` from the published facts, and from the reviews if they were published."""
-    return rebuild_kpis(target, *published_inputs(source), day=day, all_days=all_days)
+    inputs = published_inputs(source, day and [checked_day(day)])
+    return rebuild_kpis(target, *inputs, day=day, all_days=all_days)
 
 
-def published_inputs(source: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-    """The published order and item facts, and the reviews if they were published."""
-    reviews = source.read(REVIEWS.name) if source.has(REVIEWS.name) else None
-    return source.read("fact_orders"), source.read("fact_order_items"), reviews
+def published_inputs(
+    source: Warehouse, days: Collection[str] | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The order and item facts of a warehouse, and the reviews if it has them.
+
+    For some ``days``, only their items and reviews are read, as long as no update can have moved
+    an order since these were filed by day.
+    """
+    orders, items = map(source.read, FACTS)
+    has_reviews = source.has(REVIEWS.name)
+    if days and source.has(DAY_DETAILS.name) and set(VERSION).isdisjoint(orders.columns):
+        items, reviews = details_on(source, days)
+        return orders, items, reviews if has_reviews else None
+    return orders, items, source.read(REVIEWS.name) if has_reviews else None
 
 
 def kpis_of_all_days(

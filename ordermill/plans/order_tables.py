@@ -1,8 +1,8 @@
 """Stored orders and the stored order fact, and the upsert of order updates into them.
 
 Both tables keep each row's version, so updates can be applied in any order and any number of
-times. An upsert scans the stored ids, and rewrites only the partitions that an updated order
-leaves or enters.
+times. An upsert scans the table once without shuffling it, and rewrites only the partitions that
+an updated order leaves or enters.
 """
 
 from __future__ import annotations
@@ -14,41 +14,29 @@ from ordermill.functions.orders import purchase_day
 from ordermill.operators.rollups import of_orders
 from ordermill.operators.versions import (
     VERSION_COLUMNS,
-    apply_versions,
+    Changes,
+    changes_to,
     latest_versions,
-    touched_days,
+    order_changes,
+    unversioned,
 )
-from ordermill.schemas import MONEY, ORDERS
-from ordermill.sources.scratch import measured
+from ordermill.plans.gold import FACT_ORDERS
+from ordermill.schemas import ORDERS
 from ordermill.sources.tables import Table, TableSpec
 from ordermill.sources.warehouse import Warehouse
 from ordermill.star.facts import fact_orders
 
 _DAY = "purchase_date"
 
-FACT_ORDERS_BY_DAY = TableSpec(
-    "fact_orders_by_day",
-    f"{ORDERS.schema}, total_items bigint, seller_count bigint, items_total {MONEY}, "
-    f"freight_total {MONEY}, payment_total {MONEY}, payment_instruments bigint, "
-    f"{_DAY} date, delivered_on_time int, {VERSION_COLUMNS}",
-    partition_by=_DAY,
+VERSIONED_FACT_ORDERS = TableSpec(
+    FACT_ORDERS.name, f"{FACT_ORDERS.columns}, {VERSION_COLUMNS}", partition_by=_DAY
 )
 
 
-def _unversioned(orders: DataFrame) -> DataFrame:
-    return orders.selectExpr("*", "timestamp(null) AS changed_at", "bigint(null) AS update_id")
-
-
-def merged_days(table: Table, versions: DataFrame) -> tuple[DataFrame, set[str | None]]:
-    """The days that the latest ``versions`` leave or enter: their rows afterwards, and the days."""
-    days = touched_days(table.read(), versions, F.col(_DAY))
-    return apply_versions(table.read_days(days), versions), days
-
-
-def upsert_versions(table: Table, versions: DataFrame) -> set[str | None]:
-    """Store the latest ``versions``, one per order, and return the days that were rewritten."""
-    merged, days = merged_days(table, versions)
-    table.replace_days(merged, _DAY, days)
+def store_changes(table: Table, changes: Changes) -> set[str | None]:
+    """Apply ``changes`` to a day-partitioned table, and return the days that were rewritten."""
+    days = changes.days(F.col(table.spec.partition_by))
+    table.replace_days(changes.applied_to(table.read_days(days)), table.spec.partition_by, days)
     return days
 
 
@@ -61,36 +49,39 @@ class OrderTable:
 
     def load(self, orders: DataFrame) -> None:
         """Start over from exported orders."""
-        self.table.overwrite(_unversioned(orders).withColumn(_DAY, purchase_day()))
+        self.table.overwrite(unversioned(orders).withColumn(_DAY, purchase_day()))
 
     def read(self) -> DataFrame:
-        """The orders, without their versions."""
-        return self.table.read().select(*ORDERS.columns)
+        """The orders with their day and version, by which other jobs tell a stale update."""
+        return self.table.read()
+
+    def changes(self, updates: DataFrame) -> Changes:
+        """What a drop of order updates would do."""
+        return order_changes(self.read(), updates)
 
     def merge(self, updates: DataFrame) -> None:
         """Upsert a drop of order updates."""
-        with measured(latest_versions(updates)) as versions:
-            upsert_versions(self.table, versions)
+        store_changes(self.table, self.changes(updates))
 
 
 def store_fact_orders(
     warehouse: Warehouse, orders: DataFrame, items: DataFrame, payments: DataFrame
 ) -> Table:
-    """Replace the day-partitioned order fact."""
-    table = warehouse.declare(FACT_ORDERS_BY_DAY)
-    table.overwrite(_unversioned(fact_orders(orders, items, payments)))
-    return table
+    """Replace the warehouse's order fact by one that can take updates."""
+    warehouse.replace(FACT_ORDERS.name, unversioned(fact_orders(orders, items, payments)), _DAY)
+    return warehouse.declare(VERSIONED_FACT_ORDERS)
 
 
-def fact_versions(updates: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
-    """The fact row of each updated order. Only these orders' items and payments are summed."""
+def fact_changes(
+    fact: DataFrame, updates: DataFrame, items: DataFrame, payments: DataFrame
+) -> Changes:
+    """What a drop does to the fact. Only the updated orders' items and payments are summed."""
     sold, paid = of_orders(items, updates), of_orders(payments, updates)
-    return fact_orders(latest_versions(updates), sold, paid)
+    return changes_to(fact, fact_orders(latest_versions(updates), sold, paid))
 
 
 def update_fact_orders(
     table: Table, updates: DataFrame, items: DataFrame, payments: DataFrame
 ) -> set[str | None]:
     """Upsert order updates into the stored fact, and return the days that were rewritten."""
-    with measured(fact_versions(updates, items, payments)) as versions:
-        return upsert_versions(table, versions)
+    return store_changes(table, fact_changes(table.read(), updates, items, payments))

@@ -8,7 +8,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from ordermill.plans.gold import FACTS, GEOGRAPHY_TABLES, GOLD_TABLES, fact_partitioning
+from ordermill.plans.day_details import file_details
+from ordermill.plans.gold import FACTS, GEOGRAPHY_TABLES, GOLD_TABLES
+from ordermill.plans.kpi_tables import published_inputs
 from ordermill.schemas import REVIEWS
 from ordermill.session import run_together
 from ordermill.sources import folders
@@ -48,7 +50,8 @@ def publish_tables(sources: Mapping[str, str], warehouse: Warehouse) -> list[Pub
     """Copy each Parquet folder to the warehouse table of its name, replacing that table.
 
     The copy shields dashboards from the next rebuild of the folder. An absent folder is skipped,
-    and its table stays as it was.
+    and its table stays as it was. Last, the items and reviews are filed by purchase day, for
+    rebuilding the KPIs of single days.
     """
     spark = warehouse.spark
 
@@ -56,7 +59,7 @@ def publish_tables(sources: Mapping[str, str], warehouse: Warehouse) -> list[Pub
         path = sources[name]
         if folders.exists(spark, path):
             rows = with_lower_case_names(read_folder(spark, path))
-            partition_by = fact_partitioning(spark, path) if name in FACTS else None
+            partition_by = "purchase_date" if name in FACTS else None
             row_count = warehouse.replace(name, rows, partition_by)
             log.info("published %s: %d rows", name, row_count)
             return Published(name, LOADED, row_count, len(rows.columns))
@@ -66,4 +69,8 @@ def publish_tables(sources: Mapping[str, str], warehouse: Warehouse) -> list[Pub
         kept = warehouse.read(name)
         return Published(name, SKIPPED, kept.count(), len(kept.columns))
 
-    return run_together(spark, publish, sources)
+    outcomes = run_together(spark, publish, sources)
+    loaded = {outcome.table_name for outcome in outcomes if outcome.status == LOADED}
+    if loaded & {*FACTS, REVIEWS.name} and all(map(warehouse.has, FACTS)):
+        file_details(warehouse, *published_inputs(warehouse))
+    return outcomes

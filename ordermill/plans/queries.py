@@ -9,22 +9,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.kpis.customers import daily_customer
+from ordermill.kpis.customers import booked_daily_customer, daily_customer
 from ordermill.kpis.delivery import delivered_day_kpis
 from ordermill.kpis.sales import daily_sales
 from ordermill.operators.days import checked_day, day_range, in_day_order, with_day_flag
 from ordermill.operators.joins import stack
-from ordermill.operators.versions import VERSION, apply_versions, latest_versions
-from ordermill.plans import audit, conform, incremental, snapshots
+from ordermill.operators.versions import VERSION, updated_orders
+from ordermill.plans import audit, conform, gold, incremental, snapshots
+from ordermill.plans.detail_tables import load_details
 from ordermill.plans.kpi_tables import kpi_overview, rebuild_days, rebuild_kpis
 from ordermill.plans.order_tables import OrderTable, store_fact_orders, update_fact_orders
 from ordermill.plans.silver import ingest_records, quarantine_name
-from ordermill.plans.summaries import kpi_values
+from ordermill.plans.summaries import dated_summary, kpi_values
 from ordermill.plans.updates import apply_order_updates, load_baseline
-from ordermill.schemas import ITEMS, ORDERS, PAYMENTS, REVIEWS, Entity
+from ordermill.schemas import DETAILS, ITEMS, ORDERS, PAYMENTS, REVIEWS, Entity
+from ordermill.session import run_together
 from ordermill.sources.csv_records import OK
-from ordermill.sources.exports import order_grain, read_csv_records, read_order_updates, read_typed
-from ordermill.sources.scratch import materialize
+from ordermill.sources.exports import read_csv_records, read_order_updates, read_typed, read_updates
+from ordermill.sources.scratch import materialize, scratch_folder
 from ordermill.sources.warehouse import Warehouse
 from ordermill.star.facts import fact_orders
 
@@ -47,6 +49,22 @@ def ingest_item_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, ITEMS)
 
 
+def build_dated_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and amounts per day of the silver and gold tables that are stored by day."""
+    silver_dir, gold_dir = scratch_folder(spark, "silver"), scratch_folder(spark, "gold")
+    typed = {it.name: read_typed(spark, data_dir, it)[0] for it in (ORDERS, *DETAILS)}
+    gold.build_dated_layers(spark, typed, silver_dir, gold_dir)
+    return dated_summary(spark, silver_dir, gold_dir)
+
+
+def build_item_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored flat table of sold units."""
+    warehouse = Warehouse.scratch(spark)
+    inputs = read_typed(spark, data_dir, *snapshots.ITEM_MART_INPUTS)
+    snapshots.refresh_item_mart(warehouse, *inputs)
+    return warehouse.read(snapshots.ITEM_MART)
+
+
 def rebuild_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five KPI tables, side by side, after a full rebuild."""
     warehouse = Warehouse.scratch(spark)
@@ -70,7 +88,7 @@ def rebuild_emptied_day(spark: SparkSession, data_dir: str, day: str = "2016-12-
     warehouse = Warehouse.scratch(spark)
     orders, items, reviews = read_typed(spark, data_dir, ORDERS, ITEMS, REVIEWS)
     rebuild_kpis(warehouse, orders, items, reviews, all_days=True)
-    corrected = apply_versions(orders, latest_versions(read_order_updates(spark, data_dir)))
+    corrected = updated_orders(orders, read_order_updates(spark, data_dir))
     rebuild_kpis(warehouse, corrected, items, reviews, day=day)
     return kpi_overview(warehouse)
 
@@ -87,10 +105,10 @@ def backfill_kpi_range(
 
 def audit_kpi_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored KPI rows that go stale if the order updates are merged without a rebuild."""
-    warehouse = Warehouse.scratch(spark, order_grain(spark, data_dir))
+    warehouse = Warehouse.scratch(spark)
     orders, items, reviews = read_typed(spark, data_dir, ORDERS, ITEMS, REVIEWS)
     rebuild_kpis(warehouse, orders, items, reviews, all_days=True)
-    corrected = apply_versions(orders, latest_versions(read_order_updates(spark, data_dir)))
+    corrected = updated_orders(orders, read_order_updates(spark, data_dir))
     return audit.kpi_drift(warehouse, materialize(corrected, "merged-orders"), items, reviews)
 
 
@@ -120,17 +138,24 @@ def conform_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders after the order updates are merged in."""
-    stored = OrderTable(Warehouse.scratch(spark, order_grain(spark, data_dir)))
+    stored = OrderTable(Warehouse.scratch(spark))
     stored.load(*read_typed(spark, data_dir, ORDERS))
     stored.merge(read_order_updates(spark, data_dir))
-    return stored.read()
+    return stored.read().select(*ORDERS.columns)
+
+
+def merge_detail_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored items, payments and reviews after their corrections and deletes are merged in."""
+    tables = load_details(Warehouse.scratch(spark), *read_typed(spark, data_dir, *DETAILS))
+    run_together(spark, lambda it: it.merge(read_updates(spark, data_dir, it.entity)), tables)
+    return stack(it.read().select(F.lit(it.entity.name).alias("table_name"), "*") for it in tables)
 
 
 def days_to_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI days that the order updates can change, in date order."""
     [orders] = read_typed(spark, data_dir, ORDERS)
-    versions = latest_versions(read_order_updates(spark, data_dir))
-    return in_day_order(incremental.days_to_rebuild(orders, versions), "date_key")
+    updates = read_order_updates(spark, data_dir)
+    return in_day_order(incremental.days_to_rebuild(orders, updates), "date_key")
 
 
 def incremental_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,6 +185,16 @@ def incremental_daily_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def incremental_booked_daily_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboards' view of booked new and repeat customers after the order updates."""
+    warehouse = Warehouse.scratch(spark)
+    [orders] = read_typed(spark, data_dir, ORDERS)
+    table = incremental.declare_booked_customer_feed(warehouse)
+    table.overwrite(booked_daily_customer(orders))
+    incremental.refresh_booked_daily_customer(table, orders, read_order_updates(spark, data_dir))
+    return warehouse.read(incremental.BOOKED_CUSTOMER_VIEW)
+
+
 def incremental_delivered_day_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboards' delivery view after the order updates."""
     warehouse = Warehouse.scratch(spark)
@@ -172,7 +207,7 @@ def incremental_delivered_day_kpis(spark: SparkSession, data_dir: str) -> DataFr
 
 def incremental_kpi_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five KPI tables, side by side, after the order updates reach them through the fact."""
-    warehouse = Warehouse.scratch(spark, order_grain(spark, data_dir))
+    warehouse = Warehouse.scratch(spark)
     orders, *others = read_typed(spark, data_dir, ORDERS, ITEMS, PAYMENTS, REVIEWS)
     load_baseline(warehouse, orders, *others)
     apply_order_updates(warehouse, read_order_updates(spark, data_dir), *others)

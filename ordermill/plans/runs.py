@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from ordermill.plans.gold import build_gold
 from ordermill.plans.kpi_tables import rebuild_published_kpis
 from ordermill.plans.publish import publish_tables, standard_sources
-from ordermill.plans.silver import RAW_LAYOUT, build_silver, check_bronze
+from ordermill.plans.silver import SilverOptions, build_silver, check_bronze
 from ordermill.sources import folders
 from ordermill.sources.warehouse import Warehouse
 
@@ -22,12 +22,12 @@ Stages = Mapping[str, Callable[[], object]]
 
 @dataclass(frozen=True)
 class Layers:
-    """The folders of the three layers, and how the exports are named below the raw one."""
+    """The folders of the three layers, and how the exports become silver."""
 
     raw: str
     silver: str
     gold: str
-    raw_layout: str = RAW_LAYOUT
+    options: SilverOptions = SilverOptions()
 
 
 def run_stages(spark: SparkSession, stages: Stages, progress_dir: str | None = None) -> None:
@@ -54,8 +54,8 @@ def _lake_stages(
     spark: SparkSession, layers: Layers, on_written: Callable[[str], None] | None = None
 ) -> Stages:
     return {
-        "bronze": lambda: check_bronze(spark, layers.raw, layers.raw_layout),
-        "silver": lambda: build_silver(spark, layers.raw, layers.silver, layout=layers.raw_layout),
+        "bronze": lambda: check_bronze(spark, layers.raw, layers.options.layout),
+        "silver": lambda: build_silver(spark, layers.raw, layers.silver, options=layers.options),
         "gold": lambda: build_gold(spark, layers.silver, layers.gold, on_written),
     }
 

@@ -2,23 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.schemas import ENTITIES, Entity
+from ordermill.functions.orders import PURCHASED, purchase_day
+from ordermill.functions.times import utc_day
+from ordermill.operators.joins import lookup
+from ordermill.operators.rollups import of_orders
+from ordermill.schemas import ENTITIES, ITEMS, ORDERS, PAYMENTS, REVIEWS, Entity
 from ordermill.session import run_together
 from ordermill.sources import folders
 from ordermill.sources.csv_files import read_csv
 from ordermill.sources.csv_records import accepted_rows, classify_records, rejected_records
-from ordermill.sources.lake import read_folder, write_folder
+from ordermill.sources.lake import append_once, read_folder, write_folder
 from ordermill.sources.scratch import cached
 from ordermill.sources.warehouse import Warehouse
 
 # The file, folder or glob below the raw folder that holds the export of the table ``name``.
 RAW_LAYOUT = "{name}.csv"
 
+# The partition column of each table that can be stored by day, and the times that date two of them.
+DAY_COLUMNS = {
+    ORDERS.name: "purchase_date",
+    ITEMS.name: "purchase_date",
+    PAYMENTS.name: "purchase_date",
+    REVIEWS.name: "creation_date",
+}
+_OWN_TIMES = {ORDERS.name: PURCHASED, REVIEWS.name: "review_creation_date"}
+
+
+@dataclass(frozen=True)
+class SilverOptions:
+    """How the exports are named and read, and whether silver is partitioned ``by_day``.
+
+    ``single_line`` names the tables whose fields hold no line breaks. Their files are split among
+    tasks, while each file of the others is read by one.
+    """
+
+    layout: str = RAW_LAYOUT
+    single_line: Collection[str] = ()
+    by_day: bool = False
+
 
 def _raw_path(raw_dir: str, entity: Entity, layout: str) -> str:
     return f"{raw_dir}/{layout.format(name=entity.name)}"
@@ -36,19 +63,54 @@ def build_silver(
     raw_dir: str,
     silver_dir: str,
     entities: Sequence[Entity] = ENTITIES,
-    layout: str = RAW_LAYOUT,
+    options: SilverOptions = SilverOptions(),
 ) -> None:
     """Replace the silver tables by the typed CSV exports. No row is dropped or deduplicated."""
 
-    def build(entity: Entity) -> None:
-        typed = read_csv(spark, _raw_path(raw_dir, entity, layout), entity)
-        write_folder(typed, f"{silver_dir}/{entity.name}")
+    def read(entity: Entity) -> tuple[str, DataFrame]:
+        path = _raw_path(raw_dir, entity, options.layout)
+        return entity.name, read_csv(spark, path, entity, entity.name not in options.single_line)
+
+    write_silver(spark, dict(run_together(spark, read, entities)), silver_dir, options.by_day)
+
+
+def write_silver(
+    spark: SparkSession, tables: Mapping[str, DataFrame], silver_dir: str, by_day: bool = False
+) -> None:
+    """Replace silver tables by name. With ``by_day``, those in ``DAY_COLUMNS`` are partitioned."""
+
+    def write(name: str) -> None:
+        if by_day and name in DAY_COLUMNS:
+            dated = _with_day(tables[name], name, silver_dir)
+            write_folder(dated, f"{silver_dir}/{name}", DAY_COLUMNS[name])
+        else:
+            write_folder(tables[name], f"{silver_dir}/{name}")
+
+    need_orders = [name for name in tables if by_day and name in (ITEMS.name, PAYMENTS.name)]
+    run_together(spark, write, [name for name in tables if name not in need_orders])
+    run_together(spark, write, need_orders)
+
+
+def append_silver(rows: DataFrame, silver_dir: str, entity: Entity, load_id: str) -> None:
+    """Add rows to a silver table, in the layout that it has, once for each ``load_id``."""
+    path, day = f"{silver_dir}/{entity.name}", DAY_COLUMNS.get(entity.name)
+    if day and folders.matches_any(rows.sparkSession, f"{path}/{day}=*"):
+        append_once(_with_day(rows, entity.name, silver_dir, are_few=True), path, load_id, day)
+    else:
+        append_once(rows, path, load_id)
+
 
-    run_together(spark, build, entities)
+def _with_day(rows: DataFrame, name: str, silver_dir: str, are_few: bool = False) -> DataFrame:
+    """Add a table's day column. Items and payments take the first day of their stored order."""
+    if name in _OWN_TIMES:
+        return rows.withColumn(DAY_COLUMNS[name], utc_day(_OWN_TIMES[name]))
+    [orders] = read_silver(rows.sparkSession, silver_dir, ORDERS)
+    by_order = (of_orders(orders, rows) if are_few else orders).groupBy("order_id")
+    return lookup(rows, by_order.agg(F.min(purchase_day()).alias(DAY_COLUMNS[name])), "order_id")
 
 
 def read_silver(spark: SparkSession, silver_dir: str, *entities: Entity) -> list[DataFrame]:
-    """The given silver tables."""
+    """The declared columns of the given silver tables."""
     return [read_folder(spark, f"{silver_dir}/{entity.name}", entity.schema) for entity in entities]
 
 

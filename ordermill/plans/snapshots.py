@@ -1,4 +1,4 @@
-"""The four dashboard snapshots, each replaced whole from silver."""
+"""The four dashboard snapshots and the item mart, each replaced whole from silver."""
 
 from __future__ import annotations
 
@@ -13,9 +13,10 @@ from ordermill.kpis.reviews import review_day_kpis
 from ordermill.kpis.sales import booked_daily_sales
 from ordermill.operators.joins import side_by_side
 from ordermill.operators.rollups import order_totals
-from ordermill.schemas import MONEY
+from ordermill.schemas import CUSTOMERS, ITEMS, MONEY, ORDERS, PRODUCTS, REVIEWS, SELLERS
 from ordermill.sources.tables import TableSpec
 from ordermill.sources.warehouse import Warehouse
+from ordermill.star.marts import item_mart
 
 BOOKED_DAILY_SALES = TableSpec(
     "booked_daily_sales",
@@ -35,6 +36,9 @@ REVIEW_DAY_KPIS = TableSpec(
 )
 SNAPSHOTS = (BOOKED_DAILY_SALES, BOOKED_DAILY_CUSTOMER, DELIVERED_DAY_KPIS, REVIEW_DAY_KPIS)
 
+ITEM_MART = "item_mart"
+ITEM_MART_INPUTS = (ITEMS, ORDERS, REVIEWS, CUSTOMERS, SELLERS, PRODUCTS)
+
 
 def refresh_snapshots(
     warehouse: Warehouse,
@@ -56,6 +60,11 @@ def refresh_snapshots(
         warehouse.declare(spec).overwrite(rows)
 
 
+def refresh_item_mart(warehouse: Warehouse, *inputs: DataFrame) -> None:
+    """Replace the item mart from the tables of ``ITEM_MART_INPUTS``."""
+    warehouse.replace(ITEM_MART, item_mart(*inputs))
+
+
 def snapshot_overview(warehouse: Warehouse) -> DataFrame:
     """The stored snapshots side by side, one row per date."""
     return side_by_side([warehouse.read(spec.name) for spec in SNAPSHOTS], "date")

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.numbers import money, money_sum
-from ordermill.operators.joins import stack
-from ordermill.plans.gold import METRICS
+from ordermill.functions.numbers import money, money_sum, money_total, or_zero
+from ordermill.operators.joins import side_by_side, stack
+from ordermill.plans.gold import DATED_TABLES, METRICS
 from ordermill.plans.kpi_tables import KPI_TABLES
-from ordermill.plans.silver import read_silver
+from ordermill.plans.silver import DAY_COLUMNS, read_silver
 from ordermill.quality.profile import stored_profile
-from ordermill.schemas import ENTITIES
+from ordermill.schemas import ENTITIES, ITEMS, PAYMENTS
 from ordermill.session import run_together
 from ordermill.sources.lake import read_folder
 from ordermill.sources.tables import TableSpec
@@ -29,6 +29,11 @@ _GOLD_CONTROLS = {
     "fact_order_items": ("order_id", "price"),
     METRICS: ("purchase_date", "gmv"),
 }
+_SILVER_AMOUNTS = {ITEMS.name: "price", PAYMENTS.name: "payment_value"}
+
+
+def _control_total(amount: str | None) -> Column:
+    return (money_sum(amount) if amount else money(F.lit(None))).alias("amount")
 
 
 def silver_summary(spark: SparkSession, silver_dir: str) -> DataFrame:
@@ -46,12 +51,37 @@ def gold_summary(spark: SparkSession, gold_dir: str) -> DataFrame:
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.count_distinct(key).alias("distinct_keys"),
-            (money_sum(amount) if amount else money(F.lit(None))).alias("amount"),
+            _control_total(amount),
         )
 
     return stack(run_together(spark, summary, _GOLD_CONTROLS))
 
 
+def dated_summary(spark: SparkSession, silver_dir: str, gold_dir: str) -> DataFrame:
+    """Rows and control total of each day of the silver and gold tables that are stored by day."""
+
+    def summary(name: str) -> DataFrame:
+        if name in DAY_COLUMNS:
+            folder, day, amount = silver_dir, DAY_COLUMNS[name], _SILVER_AMOUNTS.get(name)
+        else:
+            folder, day, amount = gold_dir, "purchase_date", _GOLD_CONTROLS[name][1]
+        return (
+            read_folder(spark, f"{folder}/{name}")
+            .groupBy(F.lit(name).alias("table_name"), F.col(day).alias("partition_date"))
+            .agg(F.count("*").alias("row_count"), _control_total(amount))
+        )
+
+    return stack(run_together(spark, summary, [*DAY_COLUMNS, *DATED_TABLES]))
+
+
+def metrics_with_items(metrics: DataFrame, order_fact: DataFrame) -> DataFrame:
+    """The stored headline metrics beside the units and item GMV that the stored fact holds."""
+    sold = order_fact.groupBy("purchase_date").agg(
+        or_zero(F.sum("total_items")).alias("items"), money_total("items_total").alias("item_gmv")
+    )
+    return side_by_side([metrics, sold], "purchase_date")
+
+
 def kpi_summary(warehouse: Warehouse, statuses: Mapping[str, str]) -> DataFrame:
     """Each KPI table's status in a rebuild, its rows and the days that it spans."""
     return stack(

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.days import distinct_days
-from ordermill.operators.versions import apply_versions
-from ordermill.plans.incremental import days_to_rebuild
-from ordermill.plans.kpi_tables import rebuild_days, rebuild_kpis
+from ordermill.plans.gold import FACT_ORDER_ITEMS
+from ordermill.plans.incremental import recount_customers
+from ordermill.plans.kpi_tables import DAILY_CUSTOMER, KPI_TABLES, rebuild_days, rebuild_kpis
 from ordermill.plans.order_tables import (
-    FACT_ORDERS_BY_DAY,
-    fact_versions,
+    VERSIONED_FACT_ORDERS,
+    fact_changes,
+    store_changes,
     store_fact_orders,
-    upsert_versions,
 )
-from ordermill.sources.scratch import measured
+from ordermill.schemas import REVIEWS
+from ordermill.session import run_together
 from ordermill.sources.warehouse import Warehouse
+from ordermill.star.facts import fact_order_items
 
 
 def load_baseline(
@@ -26,8 +29,19 @@ def load_baseline(
     payments: DataFrame,
     reviews: DataFrame | None,
 ) -> None:
-    """Store the order fact and the KPI tables as the exports have them, before any update."""
-    fact = store_fact_orders(warehouse, orders, items, payments)
+    """Store both facts, the reviews and the KPI tables as the exports have them.
+
+    The tables take the place of published ones, so dashboards and audits see the same order fact
+    that later drops update.
+    """
+    item_fact = fact_order_items(items)
+    steps = [
+        lambda: store_fact_orders(warehouse, orders, items, payments),
+        lambda: warehouse.replace(FACT_ORDER_ITEMS.name, item_fact, FACT_ORDER_ITEMS.partition_by),
+    ]
+    if reviews is not None:
+        steps.append(lambda: warehouse.replace(REVIEWS.name, reviews))
+    fact, *_ = run_together(warehouse.spark, operator.call, steps)
     rebuild_kpis(warehouse, fact.read(), items, reviews, all_days=True)
 
 
@@ -40,15 +54,18 @@ def apply_order_updates(
 ) -> set[str]:
     """Apply one drop to the tables of ``load_baseline``, and return the KPI days that were rebuilt.
 
-    Afterwards the tables equal a full build from the latest version of every order. Drops may come
-    in any order and more than once. The fact is written last, because until then it tells which
-    days the orders leave; after a failure, apply the same drop again.
+    Those are the days that orders leave or enter; the customer counts alone are also redone where
+    somebody's first day moves. Afterwards the tables equal a full build from the latest version of
+    every order. Drops may come in any order and more than once. The fact is written last, because
+    until then it tells which days the orders leave; after a failure, apply the same drop again.
     """
-    fact = warehouse.declare(FACT_ORDERS_BY_DAY)
+    fact = warehouse.declare(VERSIONED_FACT_ORDERS)
     stored = fact.read()
-    with measured(fact_versions(updates, items, payments)) as versions:
-        days = distinct_days(days_to_rebuild(stored, versions), F.col("date_key"))
-        merged = apply_versions(stored, versions)
-        rebuild_days(warehouse, merged, items, reviews, days, keep_empty_days=False)
-        upsert_versions(fact, versions)
-    return days
+    changes = fact_changes(stored, updates, items, payments)
+    days = changes.days(F.col("purchase_date")) - {None}
+    others = [spec for spec in KPI_TABLES if spec != DAILY_CUSTOMER]
+    merged = changes.applied_to(fact.read_days(days))
+    rebuild_days(warehouse, merged, items, reviews, days, keep_empty_days=False, tables=others)
+    recounted = recount_customers(warehouse.declare(DAILY_CUSTOMER), stored, changes)
+    store_changes(fact, changes)
+    return days | recounted

@@ -35,11 +35,6 @@ class Entity:
         """The table as it is exported, with times still as text."""
         return replace(self, columns={**self.columns, **dict.fromkeys(self.time_columns, "string")})
 
-    @property
-    def text_schema(self) -> str:
-        """DDL of the table with every value as text."""
-        return _ddl(dict.fromkeys(self.columns, "string"))
-
 
 def _ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
@@ -148,11 +143,24 @@ GEOLOCATION = Entity(
 )
 
 ENTITIES = (ORDERS, ITEMS, PAYMENTS, REVIEWS, CUSTOMERS, PRODUCTS, SELLERS, GEOLOCATION)
+DETAILS = (ITEMS, PAYMENTS, REVIEWS)
 
-# Feeds that follow the exports: whole new versions of orders, and CSV records not yet parsed.
-ORDER_UPDATES_SCHEMA = (
-    f"update_id bigint, changed_at timestamp, landed_at timestamp, {ORDERS.raw.schema}"
-)
+# The feeds of whole new versions that follow four of the exports, by table.
+UPDATE_FEEDS = {
+    ORDERS.name: "order_updates",
+    ITEMS.name: "item_updates",
+    PAYMENTS.name: "payment_updates",
+    REVIEWS.name: "review_updates",
+}
+
+# Further item and review files, split into records but not yet parsed.
 CSV_RECORDS_SCHEMA = (
     "record_id bigint, entity string, file_name string, record_no int, csv_text string"
 )
+
+
+def updates_schema(entity: Entity) -> str:
+    """DDL of an entity's update feed. Orders are never deleted, so theirs has no change type."""
+    change_type = "" if entity == ORDERS else "change_type string, "
+    version = "update_id bigint, changed_at timestamp, landed_at timestamp"
+    return f"{version}, {change_type}{entity.raw.schema}"

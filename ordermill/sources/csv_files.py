@@ -1,12 +1,24 @@
-"""Exports that arrive as headered UTF-8 CSV files."""
+"""Exports that arrive as headered UTF-8 CSV files, each read by the names in its own header."""
 
 from __future__ import annotations
 
+import csv
+import re
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ordermill.functions.times import parse_time
+from ordermill.operators.joins import stack
 from ordermill.schemas import Entity
+from ordermill.session import run_together
+from ordermill.sources import folders
 
 # RFC 4180: inner quotes are doubled and a backslash is an ordinary character.
 CSV_DIALECT = {
@@ -17,11 +29,20 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_MAX_HEADER_BYTES = 1 << 15
+
+
+@dataclass(frozen=True)
+class _Header:
+    """A file's first line, and the terminator of its records."""
 
-def _read_options(multi_line: bool) -> dict[str, str]:
-    # Without enforceSchema, a header that names other columns fails the read. With it, the values
-    # would silently land in the wrong columns.
-    return {**CSV_DIALECT, "multiLine": str(multi_line), "enforceSchema": "false"}
+    line: str
+    terminator: str
+
+    @property
+    def names(self) -> list[str]:
+        fields = next(csv.reader([self.line]))
+        return [name.strip().lower() or f"_c{place}" for place, name in enumerate(fields)]
 
 
 def typed_from_text(texts: DataFrame, entity: Entity) -> DataFrame:
@@ -41,19 +62,65 @@ def typed_from_text(texts: DataFrame, entity: Entity) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, entity: Entity, multi_line: bool = True) -> DataFrame:
     """The typed rows of a CSV file, folder or glob. Empty and unreadable values become null.
 
-    Quoted fields may hold line breaks, so each file is read by one task and large exports should
-    come in many files. For an export without such fields, ``multi_line=False`` lets Spark split
-    the files too.
+    Columns may come in any order and case. Undeclared ones follow the declared ones as text, and a
+    file that lacks a declared one is refused. Each file ends its records as it ends its header.
+
+    Quoted fields may hold line breaks, so each file is read by one task. For an export without such
+    fields, ``multi_line=False`` lets many tasks share a file, and fails on an unclosed quote.
     """
-    texts = spark.read.schema(entity.text_schema).options(**_read_options(multi_line)).csv(path)
-    return typed_from_text(texts, entity)
+    paths = sorted(map(unquote, spark.read.text(path).inputFiles()))
+    return read_csv_files(spark, paths, entity, multi_line)
 
 
-def stream_csv(
-    spark: SparkSession, folder: str, entity: Entity, files_per_batch: int | None = None
+def read_csv_files(
+    spark: SparkSession, paths: Sequence[str], entity: Entity, multi_line: bool = True
 ) -> DataFrame:
-    """The typed rows of the CSV files that land in a folder, as a stream."""
-    reader = spark.readStream.schema(entity.text_schema).options(**_read_options(multi_line=True))
+    """``read_csv`` for listed files. Those with the same header are read in one scan."""
+    alike: dict[_Header, list[str]] = defaultdict(list)
+    headers = run_together(spark, partial(_read_header, spark, entity), paths)
+    for path, header in zip(paths, headers, strict=True):
+        if header:
+            alike[header].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", path))
+    declared = spark.range(0).selectExpr(*(f"string(null) AS {name}" for name in entity.columns))
+    parts = [_read_texts(spark, own, header, multi_line) for header, own in alike.items()]
+    return typed_from_text(stack([declared.limit(0), *parts]), entity)
+
+
+def landed_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream with the ``path`` of each file that lands in a folder. No file is opened."""
+    reader = spark.readStream.format("binaryFile")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return typed_from_text(reader.csv(folder), entity)
+    columns = "path string, modificationTime timestamp, length long, content binary"
+    return reader.schema(columns).load(folder).select("path")
+
+
+def _read_header(spark: SparkSession, entity: Entity, path: str) -> _Header | None:
+    """The checked header of a file, or None if the file is empty."""
+    start = folders.first_bytes(spark, path, _MAX_HEADER_BYTES)
+    if not start:
+        return None
+    line, terminator = re.match(rb"([^\r\n]*)(\r\n|\r|\n|)", start).groups()
+    if len(line) == _MAX_HEADER_BYTES:
+        raise ValueError(f"{path} does not begin with a header")
+    header = _Header(line.decode("utf-8-sig"), terminator.decode() or "\n")
+    if missing := [name for name in entity.columns if name not in header.names]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    if len(set(header.names)) < len(header.names):
+        raise ValueError(f"{path} names a column twice")
+    return header
+
+
+def _read_texts(
+    spark: SparkSession, paths: list[str], header: _Header, multi_line: bool
+) -> DataFrame:
+    schema = StructType([StructField(name, StringType()) for name in header.names])
+    reader = spark.read.option("lineSep", header.terminator)
+    if multi_line:
+        return reader.options(**CSV_DIALECT).csv(paths, schema, multiLine=True)
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"')))
+    problem = F.concat(F.lit("unclosed quote in "), F.col("_metadata.file_path"))
+    record = F.when(quotes % 2 == 0, line).otherwise(F.raise_error(problem))
+    fields = F.from_csv(record, F.lit(schema.json()), CSV_DIALECT).alias("fields")
+    return reader.text(paths).where(~line.isin("", header.line)).select(fields).select("fields.*")

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.times import parse_time
-from ordermill.schemas import CSV_RECORDS_SCHEMA, ORDER_UPDATES_SCHEMA, ORDERS, Entity
+from ordermill.schemas import CSV_RECORDS_SCHEMA, ORDERS, UPDATE_FEEDS, Entity, updates_schema
 from ordermill.sources import folders
 from ordermill.sources.csv_files import read_csv
-from ordermill.sources.lake import partition_grain, read_folder
+from ordermill.sources.lake import read_folder
 
 
 def with_typed_times(raw: DataFrame, entity: Entity) -> DataFrame:
@@ -60,19 +60,24 @@ def read_typed(spark: SparkSession, data_dir: str, *entities: Entity) -> list[Da
     return [read(entity) for entity in entities]
 
 
-def order_grain(spark: SparkSession, data_dir: str) -> str:
-    """The ``partition_grain`` that suits the folder's orders."""
-    return partition_grain(spark, _table_path(spark, data_dir, ORDERS.name))
+def read_update_drop(spark: SparkSession, path: str, entity: Entity = ORDERS) -> DataFrame:
+    """A Parquet drop of updates, with typed times."""
+    return with_typed_times(spark.read.schema(updates_schema(entity)).parquet(path), entity)
 
 
-def read_update_drop(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet drop of order updates, with typed times."""
-    return with_typed_times(spark.read.schema(ORDER_UPDATES_SCHEMA).parquet(path), ORDERS)
+def stream_update_drops(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
+    """The Parquet drops of updates that land in a folder, as a stream with typed times."""
+    return with_typed_times(spark.readStream.schema(updates_schema(entity)).parquet(folder), entity)
+
+
+def read_updates(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    """The updates of one table that lie beside the exports."""
+    return read_update_drop(spark, export_path(data_dir, UPDATE_FEEDS[entity.name]), entity)
 
 
 def read_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order updates that lie beside the exports."""
-    return read_update_drop(spark, export_path(data_dir, "order_updates"))
+    return read_updates(spark, data_dir, ORDERS)
 
 
 def read_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:

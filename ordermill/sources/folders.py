@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -18,10 +22,45 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The beginning of a file, uncompressed if its name says that it is compressed."""
+    file_system, location = _locate(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    codec, stream = codecs.getCodec(location), file_system.open(location)
+    with closing(stream if codec is None else codec.createInputStream(stream)) as content:
+        return bytes(content.readNBytes(count))
+
+
+@contextmanager
+def staging_beside(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new hidden folder next to ``path``, which is removed again when the block ends."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    parent = file_system.makeQualified(location).getParent()
+    staging = parent.suffix(f"/_staging-{uuid.uuid4().hex}")
+    file_system.mkdirs(staging)
+    try:
+        yield staging.toString()
+    finally:
+        file_system.delete(staging, True)
+
+
+def move_contents(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files and partition folders of one folder into another, beside what is there."""
+    file_system, origin = _locate(spark, source)
+    child_of = spark._jvm.org.apache.hadoop.fs.Path
+
+    def move(folder: JavaObject, into: JavaObject) -> None:
+        for status in file_system.listStatus(folder):
+            entry = status.getPath()
+            if (name := entry.getName()).startswith(("_", ".")):
+                continue
+            if file_system.exists(moved := child_of(into, name)):
+                move(entry, moved)
+            elif not file_system.rename(entry, moved):
+                raise OSError(f"could not move {entry.toString()} to {moved.toString()}")
+
+    move(origin, child_of(target))
+    spark.catalog.refreshByPath(target)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -1,4 +1,8 @@
-"""Parquet folders: the silver and gold layers."""
+"""Parquet folders: the silver and gold layers.
+
+Rows are always written to a hidden folder first, and moved into place only once the whole job has
+succeeded. A job that fails therefore leaves the table as it was.
+"""
 
 from __future__ import annotations
 
@@ -9,10 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordermill.session import session_defaults
-from ordermill.sources.folders import matches_any, size_in_bytes
-
-# From this size on, a few years of days each fill a file of useful size.
-DAY_PARTITION_BYTES = 8 << 30
+from ordermill.sources import folders
 
 
 def read_folder(
@@ -20,14 +21,12 @@ def read_folder(
 ) -> DataFrame:
     """A plain or partitioned Parquet folder, with the partition column recovered.
 
-    Giving the ``schema`` saves a job and puts the partition column in its declared place.
+    Without a ``schema``, the result has every column that any file has. Giving one saves a job and
+    puts the partition column in its declared place.
     """
-    # Spark would start one task per partition folder to list it; one per core does the same work.
-    cores = str(spark.sparkContext.defaultParallelism)
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-    with session_defaults(spark, listing):
+    with listing_by_core(spark):
         if schema is None:
-            rows = spark.read.parquet(path)
+            rows = spark.read.parquet(path, mergeSchema=True)
             # If only the null day is stored, the folder names do not tell the column's type.
             untyped = [name for name, kind in rows.dtypes if kind == "void"]
             return rows.withColumns({name: rows[name].cast("date") for name in untyped})
@@ -35,17 +34,50 @@ def read_folder(
         return spark.read.schema(declared).parquet(path).select(*declared.names)
 
 
+@contextmanager
+def listing_by_core(spark: SparkSession) -> Iterator[None]:
+    """List partition folders with one task per core, where Spark would start one per folder."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with session_defaults(spark, {setting: str(spark.sparkContext.defaultParallelism)}):
+        yield
+
+
 def write_folder(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Replace the table in a Parquet folder."""
+    """Replace the table in a Parquet folder. ``rows`` may be read from that very table."""
+    spark = rows.sparkSession
+    with folders.staging_beside(spark, path) as staging:
+        _write(rows, staging, partition_by)
+        has_partitions = folders.matches_any(spark, f"{staging}/{partition_by}=*")
+        # An overwrite without rows clears the table. If it has no partitions, it also leaves an
+        # empty file, which tells readers the columns even when no rows follow.
+        rows.limit(0).write.option("partitionOverwriteMode", "static").parquet(
+            path, mode="overwrite", partitionBy=partition_by if has_partitions else None
+        )
+        folders.move_contents(spark, staging, path)
+
+
+def append_once(rows: DataFrame, path: str, load_id: str, partition_by: str | None = None) -> None:
+    """Add ``rows`` to a Parquet folder. Given the same ``load_id`` again, only finish that load."""
+    load = f"{path}/_loads/{load_id}"
+    if not folders.exists(rows.sparkSession, f"{load}/_complete"):
+        _write(rows, load, partition_by)
+        folders.make_folder(rows.sparkSession, f"{load}/_complete")
+    folders.move_contents(rows.sparkSession, load, path)
+
+
+def overwrite_dynamically(rows: DataFrame, path: str, partition_by: str) -> None:
+    """Replace the partitions that ``rows`` fall in; Spark stages them until the job succeeds."""
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+
+
+def _write(rows: DataFrame, path: str, partition_by: str | None) -> None:
     if partition_by is None:
         rows.write.parquet(path, mode="overwrite")
         return
     with clustered(rows, partition_by) as arranged:
         writer = arranged.write.option("partitionOverwriteMode", "static")
         writer.parquet(path, mode="overwrite", partitionBy=partition_by)
-    if not matches_any(rows.sparkSession, f"{path}/{partition_by}=*"):
-        # No rows, so no partitions; an empty file tells readers the columns.
-        rows.limit(0).write.parquet(path, mode="append")
 
 
 @contextmanager
@@ -58,8 +90,3 @@ def clustered(rows: DataFrame, partition_by: str) -> Iterator[DataFrame]:
     keep_parallel = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
     with session_defaults(rows.sparkSession, keep_parallel):
         yield rows.hint("rebalance", partition_by)
-
-
-def partition_grain(spark: SparkSession, source_path: str) -> str:
-    """``day`` if a table made from ``source_path`` can fill day partitions, else ``month``."""
-    return "day" if size_in_bytes(spark, source_path) >= DAY_PARTITION_BYTES else "month"

@@ -9,16 +9,15 @@ may read the table that it replaces. A table without partitions is written as th
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, StructType
+from pyspark.sql.types import NumericType, StructType
 
-from ordermill.operators.days import Days, distinct_days, off_days, on_days
+from ordermill.operators.days import Days, off_days, on_days
 from ordermill.sources import folders
-from ordermill.sources.lake import clustered, read_folder
+from ordermill.sources.lake import clustered, overwrite_dynamically, read_folder
 
 _SNAPSHOT, _CURRENT = "snapshot", "current"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -38,17 +37,24 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """``rows`` with exactly the declared columns and types.
 
     A missing column or a change of type is refused, except between numeric types. A number that
-    does not fit its declared type fails the job.
+    its declared type cannot hold exactly fails the job.
     """
     given = {field.name: field.dataType for field in rows.schema}
+    converted = {}
     for field in schema:
         if field.name not in given:
             raise ValueError(f"the declared column {field.name} is missing")
         kinds = (given[field.name], field.dataType)
-        if kinds[0] != kinds[1] and not all(isinstance(kind, NumericType) for kind in kinds):
-            found, declared = (kind.simpleString() for kind in kinds)
+        found, declared = (kind.simpleString() for kind in kinds)
+        if found == declared:
+            continue
+        if not all(isinstance(kind, NumericType) for kind in kinds):
             raise TypeError(f"column {field.name} is {found}, but is declared as {declared}")
-    return rows.to(schema)
+        value = F.col(sql_name(field.name))
+        is_exact = value.cast(declared).cast(found).eqNullSafe(value)
+        refusal = F.raise_error(f"a value of {field.name} would change as {declared}")
+        converted[field.name] = F.when(is_exact, value.cast(declared)).otherwise(refusal)
+    return rows.withColumns(converted).to(schema)
 
 
 def sql_name(*parts: str) -> str:
@@ -62,27 +68,15 @@ def sql_text(text: str | None) -> str:
 
 
 class Table:
-    """A warehouse table, as returned by ``Warehouse.declare``. It takes one writer at a time.
+    """A warehouse table, as returned by ``Warehouse.declare``. It takes one writer at a time."""
 
-    With the ``month`` grain, a table that is partitioned by a date keeps each month in one
-    partition, under the extra column ``<date>_month``. Callers still read and replace days.
-    """
-
-    def __init__(
-        self, spark: SparkSession, spec: TableSpec, name: str, root: str, grain: str = "day"
-    ) -> None:
+    def __init__(self, spark: SparkSession, spec: TableSpec, name: str, root: str) -> None:
         self.spark = spark
         self.spec = spec
         self.name = name
         self.schema = StructType.fromDDL(spec.columns)
         self._root = root
-
-        by_date = spec.partition_by and self.schema[spec.partition_by].dataType == DateType()
-        self._by_month = bool(by_date) and grain == "month"
-        self._partition, self._columns = spec.partition_by, spec.columns
-        if self._by_month:
-            self._partition = f"{spec.partition_by}_month"
-            self._columns = f"{spec.columns}, {sql_name(self._partition)} date"
+        self._partition = spec.partition_by
         layout = f"by_{self._partition}" if self._partition else f"{_SNAPSHOT}={_CURRENT}"
         self.folder = f"{root}/{layout}"
 
@@ -92,16 +86,13 @@ class Table:
 
     def read_days(self, days: Days) -> DataFrame:
         """The rows of some days; other partitions are not even listed."""
-        return on_days(self._read_partitions(days), F.col(self.spec.partition_by), days)
+        stored = on_days(self.spark.table(self.name), F.col(self._partition), days)
+        return stored.select(*self.schema.names)
 
     def read_range(self, first_day: str, last_day: str) -> DataFrame:
         """The rows from one day through another; other partitions are not even listed."""
-        return (
-            self.spark.table(self.name)
-            .where(F.col(self._partition).between(self._partition_of(first_day), last_day))
-            .where(F.col(self.spec.partition_by).between(first_day, last_day))
-            .select(*self.schema.names)
-        )
+        in_range = F.col(self._partition).between(first_day, last_day)
+        return self.spark.table(self.name).where(in_range).select(*self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace all rows, and return the number of new ones."""
@@ -112,34 +103,17 @@ class Table:
     def overwrite_partitions(self, rows: DataFrame, replaced: Days = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the others of ``replaced``."""
         _, written = self.write_files(rows)
-        self.update_partitions(written, set(map(self._partition_of, replaced)))
+        self.update_partitions(written, replaced)
 
     def replace_days(self, rows: DataFrame, day_column: str, days: Days) -> None:
         """Replace the rows of ``days`` by ``rows``; a day for which there are none disappears."""
-
-        def beside(stored: DataFrame) -> DataFrame:
-            return off_days(stored, F.col(day_column), days).unionByName(conform(rows, self.schema))
-
-        if self.spec.partition_by != day_column:
-            self.overwrite(beside(self.read()))
-        elif self._by_month:
-            self.overwrite_partitions(beside(self._read_partitions(days)), days)
-        else:
+        if not days:
+            return
+        if self._partition == day_column:
             self.overwrite_partitions(rows, days)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert ``rows``, one per key, in place of stored rows with that key. Nulls match.
-
-        Only the partitions that they fall in are rewritten, so a key must determine its partition.
-        """
-        new_keys = rows.select(F.struct(*key).alias("new_key"))
-        same_key = F.struct(*key) == F.col("new_key")
-        if self._partition is None:
-            stored, write = self.read(), self.overwrite
         else:
-            touched = distinct_days(rows, F.col(self.spec.partition_by))
-            stored, write = self._read_partitions(touched), self.overwrite_partitions
-        write(stored.join(new_keys, same_key, "left_anti").unionByName(conform(rows, self.schema)))
+            others = off_days(self.read(), F.col(day_column), days)
+            self.overwrite(others.unionByName(conform(rows, self.schema)))
 
     def register(self) -> None:
         """Enter the table in the catalog, with whatever its folder already holds."""
@@ -147,7 +121,7 @@ class Table:
         folders.make_folder(self.spark, self.folder)
         partitioning = f"PARTITIONED BY ({sql_name(self._partition)})" if self._partition else ""
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({self._columns}) USING parquet {partitioning} "
+            f"CREATE TABLE {self.name} ({self.spec.columns}) USING parquet {partitioning} "
             f"LOCATION {sql_text(self.folder)}"
         )
         if self._partition and had_folder:
@@ -156,7 +130,7 @@ class Table:
     def is_registered(self) -> bool:
         """Whether the catalog's table of this name has this folder and these columns."""
         entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
-        fields = StructType.fromDDL(self._columns)
+        fields = StructType.fromDDL(self.spec.columns)
         declared = {field.name: field.dataType.simpleString() for field in fields}
         registered = dict(self.spark.table(self.name).dtypes)
         return entry.get("location") == self.folder and registered == declared
@@ -171,8 +145,6 @@ class Table:
         rows = self._with_key_enforced(conform(rows, self.schema))
         if self._partition is None:
             return self._write_whole(rows), set()
-        if self._by_month:
-            rows = rows.withColumn(self._partition, F.trunc(self.spec.partition_by, "month"))
         return self._write_partitions(rows)
 
     def update_partitions(self, written: Days, replaced: Days | None = None) -> None:
@@ -188,19 +160,11 @@ class Table:
                 self._empty_partition(value)
         self.spark.catalog.refreshTable(self.name)
 
-    def _partition_of(self, day: str | None) -> str | None:
-        return f"{day[:-2]}01" if day and self._by_month else day
-
-    def _read_partitions(self, days: Days) -> DataFrame:
-        partitions = set(map(self._partition_of, days))
-        stored = on_days(self.spark.table(self.name), F.col(self._partition), partitions)
-        return stored.select(*self.schema.names)
-
     def _write_whole(self, rows: DataFrame) -> int:
         seen = Observation()
         counted = rows.observe(seen, F.count("*").alias("rows"))
         whole = counted.withColumn(_SNAPSHOT, F.lit(_CURRENT))
-        _overwrite_dynamically(whole, self._root, _SNAPSHOT)
+        overwrite_dynamically(whole, self._root, _SNAPSHOT)
         if not seen.get["rows"]:
             # Without rows, a dynamic overwrite has nothing to put in place of the old ones.
             rows.limit(0).write.parquet(self.folder, mode="overwrite")
@@ -214,7 +178,7 @@ class Table:
             F.count_if(F.col(self._partition).isNull()).alias("nulls"),
         )
         with clustered(rows, self._partition) as arranged:
-            _overwrite_dynamically(arranged.observe(seen, *measures), self.folder, self._partition)
+            overwrite_dynamically(arranged.observe(seen, *measures), self.folder, self._partition)
         found = seen.get
         return found["rows"], set(found["values"]) | ({None} if found["nulls"] else set())
 
@@ -248,8 +212,3 @@ class Table:
         no_rows = f"SELECT {', '.join(nulls)} WHERE false"
         self.spark.sql(f"INSERT OVERWRITE {self.name} {clause} {no_rows}")
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clause}")
-
-
-def _overwrite_dynamically(rows: DataFrame, path: str, partition_by: str) -> None:
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)

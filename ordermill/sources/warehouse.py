@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,33 +12,22 @@ from ordermill.sources.lake import read_folder
 from ordermill.sources.scratch import scratch_folder
 from ordermill.sources.tables import Table, TableSpec, sql_name, sql_text
 
-GRAINS = ("day", "month")
-
 
 class Warehouse:
-    """A schema, which is created, at ``location`` if given, unless it exists.
-
-    ``grain`` is the span of a date partition in its declared tables. ``month`` suits a marketplace
-    whose days are too small to fill a file.
-    """
+    """A schema, which is created, at ``location`` if given, unless it exists."""
 
-    def __init__(
-        self, spark: SparkSession, schema: str, location: str | None = None, grain: str = "day"
-    ) -> None:
-        if grain not in GRAINS:
-            raise ValueError(f"unknown grain {grain!r}")
+    def __init__(self, spark: SparkSession, schema: str, location: str | None = None) -> None:
         self.spark = spark
         self.schema = schema
-        self.grain = grain
         placement = f"LOCATION {sql_text(location)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {sql_name(schema)} {placement}")
         self.location = dict(spark.sql(f"DESCRIBE SCHEMA {sql_name(schema)}").collect())["Location"]
 
     @classmethod
-    def scratch(cls, spark: SparkSession, grain: str = "day") -> Warehouse:
+    def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in scratch space, for trying jobs out."""
         schema = f"ordermill_{uuid.uuid4().hex}"
-        return cls(spark, schema, scratch_folder(spark, "warehouse"), grain)
+        return cls(spark, schema, scratch_folder(spark, "warehouse"))
 
     def has(self, name: str) -> bool:
         """Whether a table or view of that name exists."""
@@ -49,7 +39,7 @@ class Warehouse:
 
     def declare(self, spec: TableSpec) -> Table:
         """The declared table, created empty if absent. A different table of its name is refused."""
-        table = self._table(spec, self.grain)
+        table = self._table(spec)
         if table.is_stored_otherwise():
             raise ValueError(f"{table.name} is stored with other partitions")
         if not self.has(spec.name):
@@ -58,11 +48,15 @@ class Warehouse:
             raise ValueError(f"{table.name} exists with other columns or in another place")
         return table
 
-    def declare_view(self, name: str, table: Table) -> None:
-        """Point a view at a table, with the columns in their declared order."""
-        columns = ", ".join(map(sql_name, table.schema.names))
-        view = sql_name(self.schema, name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {table.name}")
+    def declare_view(
+        self, name: str, table: Table, columns: Sequence[str] = (), where: str = "true"
+    ) -> None:
+        """Point a view at some rows and columns of a table; by default all, in declared order."""
+        listed = ", ".join(map(sql_name, columns or table.schema.names))
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {sql_name(self.schema, name)} "
+            f"AS SELECT {listed} FROM {table.name} WHERE {where}"
+        )
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> int:
         """Store ``rows`` in place of any table of that name, and return their number."""
@@ -92,8 +86,8 @@ class Warehouse:
 
     def _table_like(self, rows: DataFrame, name: str, partition_by: str | None) -> Table:
         columns = ", ".join(f"{sql_name(column)} {kind}" for column, kind in rows.dtypes)
-        return self._table(TableSpec(name, columns, partition_by=partition_by), "day")
+        return self._table(TableSpec(name, columns, partition_by=partition_by))
 
-    def _table(self, spec: TableSpec, grain: str) -> Table:
+    def _table(self, spec: TableSpec) -> Table:
         name = sql_name(self.schema, spec.name)
-        return Table(self.spark, spec, name, f"{self.location}/{spec.name}.table", grain)
+        return Table(self.spark, spec, name, f"{self.location}/{spec.name}.table")

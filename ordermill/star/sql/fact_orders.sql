@@ -7,12 +7,12 @@ LEFT JOIN (
     SELECT order_id, count(*) AS total_items, count(DISTINCT seller_id) AS seller_count,
            sum(price)::DECIMAL(18, 2) AS items_total,
            sum(freight_value)::DECIMAL(18, 2) AS freight_total
-    FROM raw_order_items
+    FROM {{typed_items}}
     GROUP BY order_id
 ) AS sold USING (order_id)
 LEFT JOIN (
     SELECT order_id, sum(payment_value)::DECIMAL(18, 2) AS payment_total,
            count(*) AS payment_instruments
-    FROM raw_order_payments
+    FROM {{typed_payments}}
     GROUP BY order_id
 ) AS paid USING (order_id)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ordermill.plans.silver import append_silver
 from ordermill.schemas import CSV_RECORDS_SCHEMA, ITEMS, REVIEWS, Entity
 from ordermill.session import run_together
-from ordermill.sources.csv_files import stream_csv
+from ordermill.sources.csv_files import landed_files, read_csv_files
 from ordermill.sources.csv_records import (
     OUTCOMES,
     accepted_rows,
@@ -23,14 +26,15 @@ from ordermill.streaming.run import StreamRun
 _AUDIT_COUNTS = ("records", *(f"{outcome}_records" for outcome in OUTCOMES))
 
 
-def _by_batch(name: str, columns: str) -> TableSpec:
+def by_batch(name: str, columns: str) -> TableSpec:
+    """A table with one partition for each micro-batch, which a replay replaces."""
     return TableSpec(name, f"{columns}, batch_id bigint", partition_by="batch_id")
 
 
-LANDED_ITEMS = _by_batch("landed_order_items", f"record_id bigint, {ITEMS.schema}")
-LANDED_REVIEWS = _by_batch("landed_order_reviews", f"record_id bigint, {REVIEWS.schema}")
-LANDED_QUARANTINE = _by_batch("landed_quarantine", f"{CSV_RECORDS_SCHEMA}, status string")
-LANDED_AUDIT = _by_batch(
+LANDED_ITEMS = by_batch("landed_order_items", f"record_id bigint, {ITEMS.schema}")
+LANDED_REVIEWS = by_batch("landed_order_reviews", f"record_id bigint, {REVIEWS.schema}")
+LANDED_QUARANTINE = by_batch("landed_quarantine", f"{CSV_RECORDS_SCHEMA}, status string")
+LANDED_AUDIT = by_batch(
     "landed_audit",
     "entity string, file_name string, " + ", ".join(f"{name} bigint" for name in _AUDIT_COUNTS),
 )
@@ -43,10 +47,20 @@ def ingest_csv_files(
     entity: Entity,
     run: StreamRun,
     files_per_batch: int | None = None,
+    multi_line: bool = True,
 ) -> StreamingQuery:
-    """Type the CSV files that land in a folder and append them to silver, each exactly once."""
-    typed = stream_csv(spark, landing_dir, entity, files_per_batch)
-    return run.append_to(typed, f"{silver_dir}/{entity.name}")
+    """Type the CSV files that land in a folder and append them to silver, each exactly once.
+
+    Files are read as ``read_csv`` reads them. Their rows join those that the table already has, as
+    plain Parquet files that every reader sees.
+    """
+
+    def append(files: DataFrame, batch_id: int) -> None:
+        paths = sorted(row.path for row in files.collect())
+        load_id = uuid.uuid5(uuid.NAMESPACE_URL, repr((run.checkpoint_dir, batch_id, paths))).hex
+        append_silver(read_csv_files(spark, paths, entity, multi_line), silver_dir, entity, load_id)
+
+    return run.each_batch(landed_files(spark, landing_dir, files_per_batch), append)
 
 
 def route_records(records: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:

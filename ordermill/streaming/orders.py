@@ -11,15 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermill.functions.orders import purchase_day
 from ordermill.functions.times import hour_start
 from ordermill.kpis.sales import booked_daily_sales
+from ordermill.operators.joins import stack
 from ordermill.operators.rollups import of_orders, order_totals
-from ordermill.operators.versions import latest_versions
-from ordermill.plans.order_tables import OrderTable, merged_days
+from ordermill.plans.order_tables import OrderTable
 from ordermill.plans.snapshots import BOOKED_DAILY_SALES
 from ordermill.schemas import MONEY
 from ordermill.session import run_together
-from ordermill.sources.scratch import measured
+from ordermill.sources.scratch import cached, measured
 from ordermill.sources.tables import TableSpec
 from ordermill.sources.warehouse import Warehouse
+from ordermill.streaming.ingest import by_batch
 from ordermill.streaming.run import StreamRun
 from ordermill.streaming.totals import LAST_BATCH, added_once, arrivals, with_key_counts
 
@@ -30,10 +31,11 @@ HOURLY_UPDATES = TableSpec(
     "hourly_updates",
     f"hour_start timestamp, order_status string, updates bigint, {LAST_BATCH} bigint",
 )
-ORDER_PAYMENTS_SCHEMA = (
-    "order_id string, customer_id string, purchase_date date, payment_sequential int, "
-    f"payment_type string, payment_value {MONEY}"
-)
+_PLACED = "customer_id string, purchase_date date"
+_PAID = f"payment_sequential int, payment_type string, payment_value {MONEY}"
+SEEN_ORDERS = by_batch("seen_orders", f"order_id string, {_PLACED}")
+SEEN_PAYMENTS = by_batch("seen_payments", f"order_id string, {_PAID}")
+ORDER_PAYMENTS = by_batch("paid_orders", f"order_id string, {_PLACED}, {_PAID}")
 
 
 def upsert_orders(updates: DataFrame, orders: OrderTable, run: StreamRun) -> StreamingQuery:
@@ -69,12 +71,12 @@ class BookedSales:
         The sales are stored before the orders, which until then still tell the days that orders
         leave. A failure in between is therefore repaired by merging the same drop again.
         """
-        with measured(latest_versions(updates)) as versions:
-            merged, days = merged_days(self._orders.table, versions)
-            with measured(merged):
-                totals = of_orders(self._totals.read(), merged)
-                self.sales.replace_days(booked_daily_sales(merged, totals), "date", days)
-                self._orders.table.replace_days(merged, "purchase_date", days)
+        changes = self._orders.changes(updates)
+        days = changes.days(purchase_day())
+        with measured(changes.applied_to(self._orders.table.read_days(days))) as merged:
+            totals = of_orders(self._totals.read(), merged)
+            self.sales.replace_days(booked_daily_sales(merged, totals), "date", days)
+            self._orders.table.replace_days(merged, "purchase_date", days)
 
     def follow(self, updates: DataFrame, run: StreamRun) -> StreamingQuery:
         """Merge each batch of a stream of updates."""
@@ -82,26 +84,39 @@ class BookedSales:
 
 
 def match_payments(
-    orders: DataFrame, payments: DataFrame, path: str, run: StreamRun, lanes: int = 4
+    orders: DataFrame, payments: DataFrame, warehouse: Warehouse, run: StreamRun
 ) -> StreamingQuery:
     """Append every pair of an order row and one of its payments, whichever arrives first.
 
-    A streaming join cannot split a hot key at run time. Payments are therefore spread over
-    ``lanes``, and each order waits in all of them. Keep the number fixed for a checkpoint.
+    A join inside the stream could not split a hot order, and would keep both tables as state. So
+    each batch stores its rows, and then joins them with the stored rows of their orders.
     """
-    waiting = orders.select(
-        "order_id",
-        "customer_id",
-        purchase_day().alias("purchase_date"),
-    ).withColumn("lane", F.explode(F.lit(list(range(lanes)))))
-    paid = payments.select(
-        "order_id",
-        "payment_sequential",
-        "payment_type",
-        "payment_value",
-        F.pmod(F.hash(*payments.columns), lanes).alias("lane"),
-    )
-    return run.append_to(waiting.join(paid, ["order_id", "lane"]).drop("lane"), path)
+    placed, paid, pairs = map(warehouse.declare, (SEEN_ORDERS, SEEN_PAYMENTS, ORDER_PAYMENTS))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.withColumn("batch_id", F.lit(batch_id))) as arrived:
+            placed.overwrite_partitions(arrived.where("is_order"))
+            paid.overwrite_partitions(arrived.where("NOT is_order"))
+        found = new_pairs(placed.read(), paid.read(), batch_id)
+        pairs.overwrite_partitions(found.withColumn("batch_id", F.lit(batch_id)))
+
+    sides = [
+        orders.withColumns({"purchase_date": purchase_day(), "is_order": F.lit(True)}),
+        payments.withColumn("is_order", F.lit(False)),
+    ]
+    return run.each_batch(stack(sides), store)
+
+
+def new_pairs(orders: DataFrame, payments: DataFrame, batch_id: int) -> DataFrame:
+    """The pairs of stored orders and payments whose later side came with ``batch_id``."""
+    came = F.col("batch_id")
+
+    def paired(new: DataFrame, waiting: DataFrame) -> DataFrame:
+        return new.drop("batch_id").join(of_orders(waiting, new).drop("batch_id"), "order_id")
+
+    of_new_orders = paired(orders.where(came == batch_id), payments.where(came <= batch_id))
+    of_new_payments = paired(payments.where(came == batch_id), orders.where(came < batch_id))
+    return of_new_orders.unionByName(of_new_payments)
 
 
 def count_hourly_updates(

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.session import session_defaults
-from ordermill.sources.scratch import cached
-from ordermill.sources.tables import Table
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,28 +31,11 @@ class StreamRun:
     checkpoint_dir: str
     interval: str | None = None
 
-    def append_to(self, rows: DataFrame, path: str) -> StreamingQuery:
-        """Append each row exactly once to a Parquet folder."""
-        writer = rows.writeStream.format("parquet").option("path", path)
-        return self._start(rows.sparkSession, writer)
-
     def each_batch(
         self, rows: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Hand each micro-batch and its id to ``store``, which must be safe to repeat."""
-        return self._start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(store))
-
-    def upsert_into(self, totals: DataFrame, table: Table, key: Sequence[str]) -> StreamingQuery:
-        """Keep a table equal to a streaming aggregate, by storing the groups that changed."""
-
-        def store(changed: DataFrame, _batch_id: int) -> None:
-            with cached(changed):
-                table.upsert(changed, key)
-
-        return self.each_batch(totals, store, mode="update")
-
-    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.option("checkpointLocation", self.checkpoint_dir).trigger(**trigger)
-        with session_defaults(spark, _STATE_ON_DISK):
-            return writer.start()
+        writer = rows.writeStream.outputMode(mode).foreachBatch(store).trigger(**trigger)
+        with session_defaults(rows.sparkSession, _STATE_ON_DISK):
+            return writer.start(checkpointLocation=self.checkpoint_dir)

@@ -17,16 +17,18 @@ from pyspark.sql.types import StructType
 
 from ordermill.schemas import (
     CSV_RECORDS_SCHEMA,
+    DETAILS,
     ENTITIES,
     GEOLOCATION,
     ITEMS,
-    ORDER_UPDATES_SCHEMA,
     ORDERS,
+    UPDATE_FEEDS,
+    updates_schema,
 )
 
 SCHEMAS = {
     **{entity.name: entity.raw.schema for entity in ENTITIES},
-    "order_updates": ORDER_UPDATES_SCHEMA,
+    **{UPDATE_FEEDS[entity.name]: updates_schema(entity) for entity in (ORDERS, *DETAILS)},
     "csv_records": CSV_RECORDS_SCHEMA,
 }
 
@@ -95,7 +97,7 @@ def _choices(entity_name: str, column: str, kind: str) -> list:
 
 
 def write_exports(folder: Path, **rows: list[dict]) -> str:
-    """Write all ten exports; those not given are empty, and columns not given are null."""
+    """Write all exports and feeds; those not given are empty, and columns not given are null."""
     for name, ddl in SCHEMAS.items():
         table = pa.Table.from_pylist(rows.get(name, []), to_arrow_schema(StructType.fromDDL(ddl)))
         pq.write_table(table, folder / f"raw_{name}.parquet")
@@ -142,4 +144,12 @@ def write_awkward_exports(folder: Path, seed: int = 1, hot_rows: int = 0) -> str
         }
         for number, (entity, text) in enumerate(records)
     ]
+    for entity in DETAILS:
+        keyed = [row for row in draw(entity, 150) if None not in map(row.get, entity.key)]
+        changes = [
+            {"update_id": number, "changed_at": moment(), "landed_at": moment(), **row}
+            | {"change_type": rng.choice(["upsert", "upsert", "delete", "DELETE"])}
+            for number, row in enumerate(keyed)
+        ]
+        repeated[UPDATE_FEEDS[entity.name]] = changes + changes[::8]
     return write_exports(folder, **repeated)

@@ -6,7 +6,8 @@ import csv
 import datetime
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -43,15 +44,17 @@ def local_session() -> SparkSession:
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample exports at one scale."""
-    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return f"{root}/{scale}"
 
 
-def layers_with_csv(exports: str, root: Path) -> Layers:
+def layers_with_csv(exports: str, root: Path, terminator: str = "\r\n") -> Layers:
     """Write the exports as CSV files, with a writer other than Spark's."""
     (root / "raw").mkdir()
     for entity in ENTITIES:
         with open(root / "raw" / f"{entity.name}.csv", "w", newline="", encoding="utf-8") as file:
-            writer = csv.DictWriter(file, list(entity.columns), lineterminator="\n")
+            writer = csv.DictWriter(file, list(entity.columns), lineterminator=terminator)
             writer.writeheader()
             writer.writerows(pq.read_table(export_path(exports, entity.name)).to_pylist())
     return Layers(*(str(root / layer) for layer in ("raw", "silver", "gold")))
@@ -125,6 +128,19 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.where("assert_true(rand() < 0, 'injected failure') IS NULL")
 
 
+@contextmanager
+def shuffle_sizes(spark: SparkSession) -> Iterator[list[int]]:
+    """Fill a list with the number of rows that each stage inside the block shuffles."""
+    context, sizes = spark.sparkContext._jsc.sc(), []
+    first_job = context.dagScheduler().numTotalJobs()
+    yield sizes
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    for job in map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs())):
+        for stage in filter(tracker.getStageInfo, job.stageIds if job else ()):
+            sizes.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+
+
 def partition_files(table: Table) -> dict[str, set[str]]:
     """The names of a table's data files, by partition value."""
     files: dict[str, set[str]] = {}

@@ -1,15 +1,17 @@
 """The command line, from CSV files to checked KPI tables."""
 
 import shutil
+from datetime import datetime
 
 import pytest
 
 from ordermill import cli
 from ordermill.definitions import definition
 from ordermill.plans import gold, kpi_tables, silver, snapshots, summaries
-from ordermill.schemas import SELLERS
+from ordermill.schemas import SELLERS, UPDATE_FEEDS
 from ordermill.sources.exports import export_path
 from ordermill.sources.warehouse import Warehouse
+from tests.awkward import write_exports
 from tests.support import assert_same_rows, layers_with_csv, run_sql
 
 
@@ -46,14 +48,13 @@ def test_the_warehouse_jobs_take_options_from_a_file(spark, lake, expected, tmp_
 
 def test_a_later_catalog_backfills_audits_and_repairs(spark, lake, expected, tmp_path):
     first, later = (
-        ("--schema", schema, "--location", tmp_path, "--grain", "month")
-        for schema in ("first_session", "later_session")
+        ("--schema", schema, "--location", tmp_path) for schema in ("first_session", "later_session")
     )
     run("publish", "--silver", lake.silver, "--gold", lake.gold, *first)
     run("kpis", "--days", "2017-11-01", "2017-11-30", *first)
     with pytest.raises(SystemExit, match="out of date"):
         run("audit", *later)
-    stored = Warehouse(spark, "later_session", grain="month")
+    stored = Warehouse(spark, "later_session")
     assert_same_rows(kpi_tables.kpi_overview(stored), expected("kpi_overview_of_one_month"))
 
     run("audit", "--repair", *later)
@@ -61,12 +62,36 @@ def test_a_later_catalog_backfills_audits_and_repairs(spark, lake, expected, tmp
     assert_same_rows(kpi_tables.kpi_overview(stored), expected("kpi_overview"))
 
 
-def test_a_drop_of_updates_reaches_the_kpi_tables(spark, lake, sample_exports, expected):
-    stored = Warehouse.scratch(spark, "month")
-    options = ("--silver", lake.silver, "--schema", stored.schema, "--grain", stored.grain)
+def test_a_drop_of_updates_reaches_the_kpi_tables_and_passes_the_audit(
+    warehouse, lake, sample_exports, expected
+):
+    options = ("--silver", lake.silver, "--schema", warehouse.schema)
     run("update", "--baseline", *options)
     run("update", "--drop", export_path(sample_exports, "order_updates"), *options)
-    assert_same_rows(kpi_tables.kpi_overview(stored), expected("updated_kpi_overview"))
+    run("audit", "--schema", warehouse.schema)
+    assert_same_rows(kpi_tables.kpi_overview(warehouse), expected("updated_kpi_overview"))
+
+
+def test_dated_silver_feeds_the_live_tables_and_the_mart(warehouse, tmp_path):
+    line = {"order_id": "o1", "order_item_id": 1}
+    change = {"update_id": 1, "changed_at": datetime(2018, 7, 1), "change_type": "upsert"}
+    exports = write_exports(
+        tmp_path,
+        orders=[{"order_id": "o1", "order_purchase_timestamp": "2018-01-01"}],
+        order_items=[line | {"price": 1}],
+        item_updates=[line | change | {"price": 2}],
+    )
+    layers, schema = layers_with_csv(exports, tmp_path), ("--schema", warehouse.schema)
+    for feed in UPDATE_FEEDS.values():
+        (tmp_path / feed).mkdir()
+        shutil.copy(export_path(exports, feed), tmp_path / feed)
+    run("silver", "--raw", layers.raw, "--silver", layers.silver, "--by-day", "--single-line=orders")
+    run("compact", f"{layers.silver}/order_items")
+    run("mart", "--silver", layers.silver, *schema)
+    run("follow", "--baseline", layers.silver, *schema)
+    run("follow", "--drops", tmp_path, tmp_path / "progress", *schema)
+    assert values(warehouse.read("item_mart"), "purchase_date", "price") == [("2018-01-01", "1.00")]
+    assert values(warehouse.read("fact_orders"), "items_total") == [("2.00",)]
 
 
 def test_landed_files_are_taken_once(spark, lake, tmp_path):
@@ -89,8 +114,8 @@ def test_a_report_reads_csv_exports_and_silver_tables(spark, lake, expected, tmp
 def test_the_gate_ends_with_a_failure_and_names_the_checks(lake, capsys):
     with pytest.raises(SystemExit, match="quality gate"):
         run("check", "--data", lake.raw, "--key", 0, "--required", 1, "--range", 1, "--link", 1)
-    findings = capsys.readouterr().out.splitlines()
-    assert findings
+    *findings, overall = capsys.readouterr().out.splitlines()
+    assert findings and "check_name='overall'" in overall
     assert all("check_name='key'" in finding for finding in findings)
 
 

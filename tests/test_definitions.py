@@ -53,6 +53,7 @@ SAME_NAME = [
     analytics.frequent_category_sets,
     analytics.order_status_history,
     analytics.late_arrival_report,
+    analytics.sales_restatements,
 ]
 
 DEFINITIONS = {
@@ -84,6 +85,10 @@ DEFINITIONS = {
     plans.incremental_daily_customer: "updated_daily_customer",
     plans.incremental_delivered_day_kpis: "updated_delivered_day_kpis",
     plans.incremental_kpi_tables: "updated_kpi_overview",
+    plans.incremental_booked_daily_customer: "updated_booked_daily_customer",
+    plans.merge_detail_updates: "merged_details",
+    plans.build_dated_layers: "dated_layers",
+    plans.build_item_mart: "item_mart",
 }
 
 

@@ -2,18 +2,19 @@
 
 import pytest
 
-from ordermill.kpis.customers import daily_customer
+from ordermill.kpis.customers import booked_daily_customer, daily_customer
 from ordermill.kpis.delivery import delivered_day_kpis
 from ordermill.kpis.sales import daily_sales
 from ordermill.kpis.sellers import seller_kpis
-from ordermill.operators.versions import apply_versions, latest_versions
+from ordermill.operators.versions import updated_orders
 from ordermill.plans import conform, incremental, kpi_tables, order_tables, snapshots, summaries
 from ordermill.plans.audit import kpi_drift, repair_kpis
+from ordermill.plans.day_details import details_on, file_details
+from ordermill.plans.detail_tables import DetailTable, load_details
 from ordermill.plans.updates import apply_order_updates, load_baseline
 from ordermill.quality import quarantine
 from ordermill.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, REVIEWS
 from ordermill.sources.exports import read_raw
-from ordermill.sources.warehouse import Warehouse
 from ordermill.star.facts import fact_order_items, fact_orders
 from tests.support import assert_same_rows, failing, partition_files, rewritten, values
 
@@ -98,9 +99,8 @@ def test_a_failed_snapshot_keeps_its_rows_and_others_lose_old_days(
     assert values(snapshots.snapshot_overview(warehouse), "date", "n_reviews") == [(JAN, 1)]
 
 
-@pytest.mark.parametrize("grain", ["day", "month"])
-def test_an_older_version_in_a_later_drop_changes_nothing(spark, orders, updates, grain):
-    stored = order_tables.OrderTable(Warehouse.scratch(spark, grain))
+def test_an_older_version_in_a_later_drop_changes_nothing(warehouse, orders, updates):
+    stored = order_tables.OrderTable(warehouse)
     stored.load(orders)
     stored.merge(updates.where("update_id BETWEEN 2 AND 4"))
     stored.merge(updates.where("update_id NOT BETWEEN 2 AND 4"))
@@ -165,6 +165,72 @@ def test_a_moved_first_order_corrects_a_day_on_which_nothing_changed(warehouse,
     assert values(table.read()) == [(FEB, 1, 0, 0.0), (MAR, 1, 1, 1.0), (APR, 1, 0, 0.0)]
 
 
+@pytest.mark.parametrize("newer_first", [True, False])
+def test_incremental_kpis_take_drops_in_either_order(warehouse, orders, items, updates, newer_first):
+    stored = order_tables.OrderTable(warehouse)
+    stored.load(orders)
+    feeds = {
+        incremental.DAILY_SALES_BY_DAY: (daily_sales, incremental.refresh_daily_sales, [items]),
+        incremental.DAILY_CUSTOMER_BY_DAY: (daily_customer, incremental.refresh_daily_customer, []),
+        incremental.DELIVERIES_BY_DAY: (
+            delivered_day_kpis,
+            incremental.refresh_delivered_day_kpis,
+            [],
+        ),
+    }
+    for spec, (build, _, more) in feeds.items():
+        warehouse.declare(spec).overwrite(build(orders, *more))
+    for is_newer in (newer_first, not newer_first):
+        drop = updates.where(f"(update_id BETWEEN 2 AND 4) = {is_newer}")
+        for spec, (_, refresh, more) in feeds.items():
+            refresh(warehouse.declare(spec), stored.read(), drop, *more)
+        stored.merge(drop)
+    for spec, (build, _, more) in feeds.items():
+        assert_same_rows(warehouse.declare(spec).read(), build(stored.read(), *more))
+
+
+def test_a_canceled_first_order_makes_the_next_day_the_first(warehouse, table_of, updates_of):
+    booked = {"customer": "c", "status": "shipped"}
+    placed = table_of(ORDERS, *({"order": d, "purchased": d, **booked} for d in (JAN, FEB, MAR)))
+    canceled = {"order": JAN, "purchased": JAN, "customer": "c", "status": "canceled"}
+    table = incremental.declare_booked_customer_feed(warehouse)
+    table.overwrite(booked_daily_customer(placed))
+    before = partition_files(table)
+    drop = updates_of({"update_id": 1, "changed_at": MAY, **canceled})
+    incremental.refresh_booked_daily_customer(table, placed, drop)
+    assert rewritten(before, table) == {JAN, FEB}
+    shown = warehouse.read(incremental.BOOKED_CUSTOMER_VIEW)
+    assert values(shown) == [(FEB, 1, 0, "0.0000"), (MAR, 0, 1, "1.0000")]
+
+
+def test_an_older_version_never_revives_a_deleted_row(warehouse, table_of, payments):
+    def change(update_id, kind, order, **fields):
+        version = {"update_id": update_id, "changed_at": MAY, "change_type": kind}
+        return table_of(layout, {**version, "order": order, "order_item_id": 1, **fields})
+
+    layout = f"update_id bigint, changed_at timestamp, change_type string, {ITEMS.schema}"
+    lines = [{"order": day, "order_item_id": 1, "shipping_limit_date": day} for day in (JAN, FEB)]
+    stored, *_ = load_details(warehouse, table_of(ITEMS, *lines * 2), payments, table_of(REVIEWS))
+    before = partition_files(stored.table)
+    stored.merge(change(2, "delete", JAN))
+    DetailTable(warehouse, ITEMS).merge(change(1, "upsert", JAN, price=5))
+    with pytest.raises(Exception, match="injected failure"):
+        stored.merge(failing(change(3, "delete", FEB)))
+    assert values(warehouse.read(ITEMS.name), "order_id") == [(FEB,), (FEB,)]
+    assert rewritten(before, stored.table) == {JAN, MAY}
+    stored.merge(change(4, "upsert", JAN, price=7))
+    assert values(stored.read().where("price > 0"), "order_id", "price") == [(JAN, "7.00")]
+
+
+def test_filed_details_count_once_for_an_order_on_two_days(warehouse, table_of, items, payments):
+    placed = table_of(ORDERS, *({"order": "twice", "purchased": day} for day in (JAN, FEB, MAR)))
+    reviews = table_of(REVIEWS, {"order": "twice", "score": "4", "created": FEB})
+    file_details(warehouse, placed, items, reviews)
+    for days in ([JAN], [FEB, MAR]):
+        kpi_tables.rebuild_days(warehouse, placed, *details_on(warehouse, days), days)
+    assert values(kpi_drift(warehouse, placed, items, reviews)) == []
+
+
 def test_the_delivery_view_shows_a_refresh(warehouse, orders, updates):
     table = incremental.declare_delivery_feed(warehouse)
     table.overwrite(delivered_day_kpis(orders))
@@ -197,14 +263,14 @@ def test_drops_in_any_order_leave_the_kpis_of_a_full_build(
     for drop in (updates.where("update_id BETWEEN 2 AND 4"), updates):
         apply_order_updates(warehouse, drop, items, payments, reviews)
 
-    merged = apply_versions(orders, latest_versions(updates))
+    merged = updated_orders(orders, updates)
     assert values(kpi_drift(warehouse, merged, items, reviews)) == []
-    assert rewritten(before, sellers) == {JAN, FEB, MAR}
+    assert rewritten(before, sellers) == {JAN, MAR}
 
 
 def test_an_audit_finds_stale_days_and_a_repair_clears_them(warehouse, orders, items, updates):
     kpi_tables.rebuild_kpis(warehouse, orders, items, None, all_days=True)
-    merged = apply_versions(orders, latest_versions(updates))
+    merged = updated_orders(orders, updates)
     drift = kpi_drift(warehouse, merged, items, None).where("table_name = 'daily_customer'")
     assert values(drift.drop("table_name")) == [(JAN, 0, 1, 0), (FEB, 0, 0, 1), (MAR, 1, 0, 0)]
     assert repair_kpis(warehouse, merged, items, None) == {JAN, FEB, MAR}

@@ -7,7 +7,6 @@ import pytest
 from ordermill.definitions import definition
 from ordermill.plans import gold, kpi_tables, publish, runs, silver, summaries
 from ordermill.schemas import ENTITIES
-from ordermill.sources import lake
 from ordermill.sources.exports import read_typed
 from ordermill.sources.lake import read_folder
 from tests.support import assert_same_rows, layers_with_csv, run_sql, values
@@ -21,9 +20,13 @@ def built(spark, sample_exports, tmp_path_factory):
     return layers
 
 
-def test_silver_keeps_every_awkward_value_but_empty_text(spark, awkward_exports, tmp_path):
-    layers = layers_with_csv(awkward_exports, tmp_path)
-    silver.build_silver(spark, layers.raw, layers.silver)
+@pytest.mark.parametrize(("terminator", "by_day"), [("\n", False), ("\r\n", True)])
+def test_silver_keeps_every_awkward_value_but_empty_text(
+    spark, awkward_exports, tmp_path, terminator, by_day
+):
+    layers = layers_with_csv(awkward_exports, tmp_path, terminator)
+    options = silver.SilverOptions(by_day=by_day)
+    silver.build_silver(spark, layers.raw, layers.silver, options=options)
     stored = silver.read_silver(spark, layers.silver, *ENTITIES)
     for found, given in zip(stored, read_typed(spark, awkward_exports, *ENTITIES), strict=True):
         assert_same_rows(found, given.replace("", None))
@@ -95,14 +98,11 @@ def test_a_missing_export_stops_the_run_before_anything_is_written(spark, built,
     assert not list(tmp_path.iterdir())
 
 
-def test_a_stopped_run_resumes_and_large_facts_are_partitioned(
-    warehouse, sample_exports, tmp_path, monkeypatch
-):
+def test_a_stopped_run_resumes_and_facts_are_partitioned(warehouse, sample_exports, tmp_path):
     def stop(table):
         if table == "fact_orders":
             raise KeyboardInterrupt
 
-    monkeypatch.setattr(lake, "DAY_PARTITION_BYTES", 0)
     layers = layers_with_csv(sample_exports, tmp_path)
     with pytest.raises(KeyboardInterrupt):
         runs.run_raw_to_kpis(layers, warehouse, "monday", stop)

@@ -1,29 +1,32 @@
 """CSV, Parquet folders and scratch space."""
 
+import gzip
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from ordermill.plans import silver
 from ordermill.schemas import CSV_RECORDS_SCHEMA, PAYMENTS, REVIEWS, SELLERS
 from ordermill.session import session_defaults
-from ordermill.sources import csv_records, lake
+from ordermill.sources import compaction, csv_records, lake
 from ordermill.sources.csv_files import read_csv
 from ordermill.sources.scratch import scratch_folder
-from tests.support import values
+from tests.support import failing, values
 
 SELLER_HEADER = ",".join(SELLERS.columns)
 
 
-def test_quoted_line_breaks_quotes_and_backslashes_survive(spark, tmp_path):
-    path = tmp_path / "reviews.csv"
+def test_line_breaks_quotes_and_backslashes_survive_any_terminator(spark, tmp_path):
     header = ",".join(REVIEWS.columns).upper()
     # A made-up review whose message is deliberately hard to parse.
-    path.write_bytes(f'{header}\nr1,, 4,"","a ""b"",\r\n c\\",2018-02-30,2018-01-02\n'.encode())
-    assert values(read_csv(spark, str(path), REVIEWS)) == [
-        ("r1", None, " 4", None, 'a "b",\r\n c\\', None, "2018-01-02 00:00:00")
-    ]
+    record = 'r1,, 4,"","a ""b"",\r\n c\nd\re\\",2018-02-30,2018-01-02'
+    for number, terminator in enumerate(["\n", "\r\n", "\r"]):
+        (tmp_path / f"{number}.csv").write_bytes(terminator.join([header, record, ""]).encode())
+    row = ("r1", None, " 4", None, 'a "b",\r\n c\nd\re\\', None, "2018-01-02 00:00:00")
+    assert values(read_csv(spark, str(tmp_path), REVIEWS)) == [row] * 3
 
 
 @pytest.mark.parametrize("multi_line", [True, False])
@@ -42,10 +45,37 @@ def test_an_amount_with_a_comma_is_not_guessed_at(spark, tmp_path):
     ]
 
 
-def test_a_file_with_its_columns_in_another_order_is_refused(spark, tmp_path):
-    (tmp_path / "sellers.csv").write_text(",".join(reversed(SELLERS.columns)) + "\nQL,vila,1,s1\n")
-    with pytest.raises(Exception, match="CSV header does not conform"):
-        read_csv(spark, str(tmp_path), SELLERS).collect()
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, multi_line):
+    backwards = ",".join(reversed(SELLERS.columns)).upper()
+    (tmp_path / "a [1] 100%.csv").write_text(f'\ufeff{backwards}\nQL,"a ""b"",",1,s1\n')
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(f'"Fax No",{SELLER_HEADER}\n7,s2,,,'.encode()))
+    (tmp_path / "c.csv").write_text(SELLER_HEADER)
+    (tmp_path / "d.csv").touch()
+    found = read_csv(spark, str(tmp_path), SELLERS, multi_line)
+    assert found.columns == [*SELLERS.columns, "fax no"]
+    assert values(found) == [("s1", "1", 'a "b",', "QL", None), ("s2", None, None, None, "7")]
+
+
+def test_a_file_that_lacks_a_declared_column_is_refused(spark, tmp_path):
+    (tmp_path / "sellers.csv").write_text(SELLER_HEADER.replace("seller_city", "town") + "\n")
+    with pytest.raises(ValueError, match="lacks the columns seller_city"):
+        read_csv(spark, str(tmp_path), SELLERS)
+
+
+def test_a_single_line_file_is_shared_by_tasks_unless_a_quote_stays_open(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "10k"})
+    lines = [SELLER_HEADER, *(f's{number},1,"a,b",QL' for number in range(3_000))]
+    raw, typed = tmp_path / "sellers.csv", str(tmp_path / "silver")
+    options = silver.SilverOptions(single_line=[SELLERS.name])
+    raw.write_bytes("\r\n".join(lines).encode())
+    silver.build_silver(spark, str(tmp_path), typed, [SELLERS], options)
+    raw.write_bytes("\r\n".join([*lines, 's,1,"two', 'lines",QL']).encode())
+    with pytest.raises(Exception, match="unclosed quote"):
+        silver.build_silver(spark, str(tmp_path), typed, [SELLERS], options)
+    [stored] = silver.read_silver(spark, typed, SELLERS)
+    assert stored.where("seller_city = 'a,b'").count() == stored.count() == 3_000
+    assert len(stored.inputFiles()) > 4
 
 
 def test_a_very_long_record_is_parsed_whole(table_of):
@@ -77,6 +107,38 @@ def test_a_partitioned_folder_is_replaced_whole(spark, settings, table_of, tmp_p
     assert (emptied.dtypes, emptied.count()) == (rows.dtypes, 0)
 
 
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_a_failed_write_leaves_the_earlier_rows(spark, table_of, tmp_path, partition_by):
+    path, rows = str(tmp_path / "table"), table_of("n int, day date", {"n": 1, "day": "2018-01-01"})
+    lake.write_folder(rows, path, partition_by)
+    with pytest.raises(Exception, match="injected failure"):
+        lake.write_folder(failing(rows), path, partition_by)
+    with pytest.raises(Exception, match="injected failure"):
+        lake.append_once(failing(rows), path, "monday", partition_by)
+    assert values(lake.read_folder(spark, path)) == [(1, "2018-01-01")]
+    for _ in range(2):
+        lake.append_once(rows, path, "monday", partition_by)
+    assert values(lake.read_folder(spark, path)) == [(1, "2018-01-01")] * 2
+    assert [entry.name for entry in tmp_path.iterdir()] == ["table"]
+
+
+def test_compaction_merges_only_scattered_days_and_keeps_every_row(spark, tmp_path, monkeypatch):
+    path, target = str(tmp_path), 40_000
+    days = "CASE WHEN id = 0 THEN date'2018-01-01' WHEN id % 100 > 0 THEN date'2018-01-02' END"
+    rows = spark.range(3_000).selectExpr("id", "md5(string(id)) AS text", f"{days} AS day")
+    for load in range(6):
+        lake.append_once(rows.where(f"id % 6 = {load}"), path, str(load), "day")
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="injected failure"):
+        patch.setattr(compaction, "read_folder", lambda *at: failing(lake.read_folder(*at)))
+        compaction.compact_days(spark, path, "day", target)
+
+    assert compaction.compact_days(spark, path, "day", target) == {"2018-01-02", None}
+    assert compaction.compact_days(spark, path, "day", target) == set()
+    first, large, undated = values(compaction.files_per_day(spark, path, "day"))
+    assert first[1] == undated[1] == 1 < large[1] < 6
+    assert values(lake.read_folder(spark, path)) == values(rows)
+
+
 def test_a_folder_that_holds_only_the_null_day_still_has_a_date_column(spark, table_of, tmp_path):
     lake.write_folder(table_of("n int, day date", {"n": 2}), str(tmp_path), "day")
     assert lake.read_folder(spark, str(tmp_path)).dtypes == [("n", "int"), ("day", "date")]
@@ -113,3 +175,13 @@ def test_session_defaults_yield_to_the_session_and_leave_no_trace(spark):
     with session_defaults(spark, {own: "3", unset: "5"}):
         assert (spark.conf.get(own), spark.conf.get(unset)) == ("8", "5")
     assert (spark.conf.get(own), spark.conf.get(unset, None)) == ("8", None)
+
+
+def test_a_default_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    key = "spark.sql.files.openCostInBytes"
+    with ExitStack() as first:
+        first.enter_context(session_defaults(spark, {key: "5"}))
+        with session_defaults(spark, {key: "5"}):
+            first.close()
+            assert spark.conf.get(key) == "5"
+    assert spark.conf.get(key, None) is None

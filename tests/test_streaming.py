@@ -10,12 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from ordermill.definitions import definition
 from ordermill.plans.order_tables import OrderTable
-from ordermill.plans.silver import read_silver
+from ordermill.plans.silver import read_silver, write_silver
 from ordermill.plans.snapshots import REVIEW_DAY_KPIS
-from ordermill.schemas import ITEMS, ORDERS, PAYMENTS, REVIEWS
+from ordermill.plans.summaries import metrics_with_items
+from ordermill.schemas import DETAILS, ITEMS, ORDERS, PAYMENTS, REVIEWS, UPDATE_FEEDS
 from ordermill.sources.exports import export_path, read_typed, with_typed_times
-from ordermill.sources.lake import read_folder
 from ordermill.streaming import ingest, kpis, orders
+from ordermill.streaming.gold import LiveGold
 from ordermill.streaming.run import StreamRun
 from ordermill.streaming.totals import LAST_BATCH
 from tests.awkward import SCHEMAS
@@ -78,15 +79,20 @@ def landing(spark, awkward_exports, tmp_path):
     return Landing(spark, awkward_exports, tmp_path)
 
 
-def test_csv_files_are_appended_exactly_once(spark, landing, tmp_path):
-    folder, silver_dir = landing.folder("csv"), str(tmp_path / "silver")
-    for numbers in ([0, 1], [2], []):
-        for number in numbers:
-            pyarrow.csv.write_csv(landing.drop(ORDERS.name, number), Path(folder, f"{number}.csv"))
-        run = StreamRun(landing.progress)
+@pytest.mark.parametrize("by_day", [False, True])
+def test_csv_files_join_the_batch_rows_exactly_once(spark, landing, tmp_path, by_day):
+    def ingest_with(run):
         ingest.ingest_csv_files(spark, str(folder), silver_dir, ORDERS, run, 1).awaitTermination()
+
+    folder, silver_dir = landing.folder("landed csv"), str(tmp_path / "silver")
     [given] = read_typed(spark, landing.exports, ORDERS)
-    assert_same_rows(*read_silver(spark, silver_dir, ORDERS), given.replace("", None))
+    write_silver(spark, {ORDERS.name: given}, silver_dir, by_day)
+    for number in range(DROPS):
+        pyarrow.csv.write_csv(landing.drop(ORDERS.name, number), Path(folder, f"{number}%41.csv"))
+    with pytest.raises(StreamingQueryException, match="injected crash"):
+        ingest_with(CrashingRun(landing.progress))
+    ingest_with(StreamRun(landing.progress))
+    assert_same_rows(*read_silver(spark, silver_dir, ORDERS), given.union(given.replace("", None)))
 
 
 def test_the_audit_agrees_with_the_routed_records(landing, warehouse):
@@ -109,7 +115,7 @@ def test_upserts_equal_one_merge(spark, landing, warehouse):
     landing.crash_and_resume(
         "order_updates", ORDERS, lambda updates, run: orders.upsert_orders(updates, stored, run)
     )
-    assert_same_rows(stored.read(), landing.expected("merged_orders"))
+    assert_same_rows(stored.read().select(*ORDERS.columns), landing.expected("merged_orders"))
 
 
 def test_booked_sales_take_back_changed_orders(spark, landing, warehouse):
@@ -152,12 +158,40 @@ def test_review_means_are_rounded_once(landing, warehouse):
     assert_same_rows(warehouse.read(REVIEW_DAY_KPIS.name), landing.expected("review_day_kpis"))
 
 
-def test_payments_find_their_orders_across_restarts(spark, landing, tmp_path):
-    path = str(tmp_path / "pairs")
-    for order_drops, payment_drops in (([0], [0, 1]), ([1, 2], [2])):
-        landing.land(ORDERS.name, *order_drops)
-        landing.land(PAYMENTS.name, *payment_drops)
-        streams = landing.stream(ORDERS.name, ORDERS), landing.stream(PAYMENTS.name)
-        orders.match_payments(*streams, path, StreamRun(landing.progress)).awaitTermination()
-    stored = read_folder(spark, path, orders.ORDER_PAYMENTS_SCHEMA)
+def test_payments_find_their_orders_across_restarts(landing, warehouse):
+    def start(payments, run):
+        landing.land(ORDERS.name, *([0] if isinstance(run, CrashingRun) else [1, 2]))
+        return orders.match_payments(landing.stream(ORDERS.name, ORDERS), payments, warehouse, run)
+
+    landing.crash_and_resume(PAYMENTS.name, None, start)
+    stored = warehouse.read(orders.ORDER_PAYMENTS.name).drop("batch_id")
     assert_same_rows(stored, landing.expected("order_payments"))
+
+
+def test_gold_follows_four_feeds_although_a_batch_stops_after_silver(
+    spark, landing, warehouse, monkeypatch
+):
+    def follow(*numbers):
+        streams = {}
+        for entity in (ORDERS, *DETAILS):
+            landing.land(UPDATE_FEEDS[entity.name], *numbers)
+            streams[entity.name] = landing.stream(UPDATE_FEEDS[entity.name], entity)
+        live.follow(streams, StreamRun(landing.progress)).awaitTermination()
+
+    def crash(*_):
+        raise OSError("injected crash")
+
+    live = LiveGold(warehouse)
+    live.load(*read_typed(spark, landing.exports, ORDERS, *DETAILS))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="injected crash"):
+        for fact in (live.order_fact, live.item_fact):
+            patch.setattr(fact, "replace_days", crash)
+        follow(0)
+    follow(1, 2)
+
+    report = metrics_with_items(live.metrics.read(), live.order_fact.read())
+    assert_same_rows(report, landing.expected("updated_metrics"))
+    merged = {f"typed_{name}": f"merged_{name}" for name in ("orders", "items", "payments")}
+    for table in (live.order_fact, live.item_fact, live.dates):
+        expected = run_sql(definition(table.spec.name, **merged), landing.exports)
+        assert_same_rows(table.read(), expected)

@@ -18,12 +18,9 @@ def rows(table_of):
     return lambda *pairs: table_of(COLUMNS, *({"day": day, "n": n} for day, n in pairs))
 
 
-@pytest.fixture(
-    params=[(None, "day"), ("day", "day"), ("day", "month")], ids=["whole", "by day", "by month"]
-)
+@pytest.fixture(params=[None, "day"], ids=["whole", "by day"])
 def table(request, warehouse, rows):
-    partition_by, warehouse.grain = request.param
-    declared = warehouse.declare(TableSpec("counts", COLUMNS, partition_by=partition_by))
+    declared = warehouse.declare(TableSpec("counts", COLUMNS, partition_by=request.param))
     assert declared.read().isEmpty()
     declared.overwrite(rows(*INITIAL))
     return declared
@@ -33,6 +30,7 @@ def stored(table):
     """The rows in the table's folder, which SQL users must see too."""
     found = values(table.read())
     assert values(table.spark.table(table.name), "day", "n") == found
+    assert sorted(table.spark.table(table.name).columns) == ["day", "n"]
     return found
 
 
@@ -50,11 +48,6 @@ def test_replacing_days_removes_emptied_ones_and_keeps_others(table, rows):
         assert stored(table) == [(FIRST, 1), (THIRD, 3)]
 
 
-def test_upsert_matches_null_keys(table, rows):
-    table.upsert(rows((None, 9), (SECOND, 8), (THIRD, 7)), ["day"])
-    assert stored(table) == [(FIRST, 1), (SECOND, 8), (THIRD, 7), (None, 9)]
-
-
 def test_a_failed_write_changes_no_file(table, rows):
     before = partition_files(table)
     with pytest.raises(Exception, match="injected failure"):
@@ -65,7 +58,7 @@ def test_a_failed_write_changes_no_file(table, rows):
 
 def test_a_new_catalog_finds_the_stored_rows_again(spark, warehouse, table, rows):
     table.replace_days(rows(), "day", [SECOND])
-    reopened = Warehouse(spark, f"{warehouse.schema}_again", warehouse.location, warehouse.grain)
+    reopened = Warehouse(spark, f"{warehouse.schema}_again", warehouse.location)
     assert stored(reopened.declare(table.spec)) == [(FIRST, 1), (None, 0)]
 
 
@@ -96,6 +89,14 @@ def test_missing_columns_wrong_types_and_overflow_are_refused(warehouse, rows):
     assert stored(declared) == [(FIRST, 1)]
 
 
+@pytest.mark.parametrize(("declared", "value"), [("int", "1.7D"), ("decimal(18,2)", "1.239")])
+def test_a_number_is_never_rounded_to_fit(spark, warehouse, declared, value):
+    numbers = warehouse.declare(TableSpec("numbers", f"n {declared}"))
+    with pytest.raises(Exception, match="would change"):
+        numbers.overwrite(spark.range(1).selectExpr(f"{value} AS n"))
+    assert numbers.overwrite(spark.range(1).selectExpr("2.0D AS n")) == 1
+
+
 def test_replace_follows_a_change_of_columns_and_layout(warehouse, rows):
     assert warehouse.replace("copy", rows(*INITIAL)) == 3
     assert warehouse.replace("copy", rows((THIRD, 3)).toDF("day", "m"), "day") == 1
