@@ -16,7 +16,7 @@ from ordermill.llm.dom import HEADINGS, TEXT, Node, parse_html
 
 # Menus, adverts and comments vary as much as articles do. These are the elements, and the words
 # in classes, ids and roles, by which pages mark them.
-_FURNITURE_TAGS = frozenset("aside footer form header menu nav".split())
+_FURNITURE_TAGS = frozenset("aside footer form menu nav".split())
 _COMMENT_NAMES = frozenset("comment comments discussion replies reply respond responses".split())
 _FURNITURE_NAMES = _COMMENT_NAMES | frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs"
@@ -25,8 +25,9 @@ _FURNITURE_NAMES = _COMMENT_NAMES | frozenset(
     " related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 _PROSE_TAGS = frozenset("blockquote dd dt li p pre".split()) | HEADINGS - {"h1"}
-_CONTAINER_TAGS = frozenset("dl figure ol ul".split())
 _PROSE = "#prose"
+_ARTICLE_PARTS = _PROSE_TAGS | {_PROSE, "h1", "dl", "figure", "ol", "ul"}
+_STORY_TAGS = ("article", "main")
 
 # Text is template if this share of the different pages that fill its slot have it, and enough of
 # them. Articles quote each other, so bare paragraphs need more support than other blocks.
@@ -37,13 +38,20 @@ _MENU_LINK_SHARE = 0.6
 # The article lies in a child that has this share of the varying prose, or less with the headline.
 _DOMINANT_SHARE = 0.6
 _HEADLINE_SHARE = 0.25
+# Comments may outweigh an article, but spread over many slots while it fills one. A child also wins
+# if its fullest slot leads all others by this factor, or trails by no more with the headline.
+_PEAK_LEAD = 2
 # Longer lists of children are aligned stretch by stretch, which keeps huge pages linear.
 _STRETCH = 40
 
 
 @dataclass(eq=False, slots=True)
 class Slot:
-    """A node of the wrapper, with what the pages aligned to it hold there."""
+    """A node of the wrapper, with what the pages aligned to it hold there.
+
+    Of the varying prose, ``own_chars`` lie in the slot itself, ``varying_chars`` in and below it,
+    and ``peak_chars`` in the fullest single one of those slots.
+    """
 
     tag: str
     names: tuple[str, ...]
@@ -52,7 +60,9 @@ class Slot:
     texts: Counter[str] = field(default_factory=Counter)
     chars: int = 0
     link_chars: int = 0
+    own_chars: int = 0
     varying_chars: int = 0
+    peak_chars: int = 0
 
 
 def main_texts(pages: Sequence[str]) -> list[str]:
@@ -71,7 +81,7 @@ def match_trees(slot: Slot, node: Node) -> tuple[int, list[tuple[Slot, Node]]]:
 
     Elements match if their tags agree and they share a name or have none. Equal names weigh more.
     """
-    if slot.tag != node.tag or (slot.names != node.names and set(slot.names).isdisjoint(node.names)):
+    if slot.tag != node.tag or not (slot.names == node.names or {*slot.names} & {*node.names}):
         return 0, []
     weight, pairs = 1 + (slot.names == node.names), [(slot, node)]
     for at in range(0, min(len(slot.children), len(node.children)), _STRETCH):
@@ -113,8 +123,8 @@ class _Wrapper:
         is_new = story not in self._stories
         self._stories.add(story)
         for node in nodes:
-            leaves, slot = [leaf for leaf in node.children if leaf.tag == TEXT], self._slots.get(node)
-            if leaves:
+            if leaves := [leaf for leaf in node.children if leaf.tag == TEXT]:
+                slot = self._slots[node]
                 slot.chars += sum(len(leaf.text) for leaf in leaves)
                 slot.link_chars += sum(leaf.link_chars for leaf in leaves)
                 slot.pages += is_new
@@ -146,26 +156,30 @@ class _Wrapper:
 
     def weigh(self, node: Node) -> int:
         """Add up the varying prose below each node, for the page and for its slot."""
-        total = 0
+        slot, total = self._slots[node], 0
         for child in node.children:
             if child.tag != TEXT:
                 total += self.weigh(child)
+                slot.peak_chars = max(slot.peak_chars, self._slots[child].peak_chars)
             elif self._is_content(node, child.text):
                 total += len(child.text) - child.link_chars
+                slot.own_chars += len(child.text) - child.link_chars
         self._varying[node] = total
-        self._slots[node].varying_chars += total
+        slot.varying_chars += total
+        slot.peak_chars = max(slot.peak_chars, slot.own_chars)
         return total
 
     def content(self, tree: Node) -> Iterator[str]:
-        """The varying blocks of the page's article, after its headline if that stands outside."""
-        region, headlines = tree, []
+        """The varying blocks of the page's article, from its headline on if that stands before."""
+        region, opening = tree, []
         while (inner := self._article_child(region)) is not None:
             before = region.children[: region.children.index(inner)]
-            headlines += (node for child in before for node in self._headlines(child))
+            for at, child in enumerate(before):
+                if headlines := list(self._headlines(child)):
+                    opening = before[at:] if child.tag == "h1" else headlines[-1:]
             region = inner
-        if headlines and not any(self._headlines(region)):
-            yield from self._blocks(headlines[-1])
-        yield from self._blocks(region)
+        for node in [region] if any(self._headlines(region)) else [*opening, region]:
+            yield from self._blocks(node)
 
     def _headlines(self, region: Node) -> Iterator[Node]:
         return (node for node in region.walk() if node.tag == "h1" and self._varying[node])
@@ -183,22 +197,30 @@ class _Wrapper:
         if node.tag == "article" or not filled:
             return None
         kinds = Counter((child.tag, child.names) for child in filled)
-        own_chars = self._varying[node] - sum(self._varying[child] for child in filled)
-        total = sum(self._slots[child].varying_chars for child in filled)
-        total += own_chars and self._slots[node].chars
-
-        def claim(child: Node) -> float:
-            repeated = kinds[child.tag, child.names] > 1 and (child.names or child.tag not in ("div", "td", "tr"))
-            if repeated or child.tag in (_PROSE, "h1") or child.tag in _PROSE_TAGS | _CONTAINER_TAGS:
-                return 0
-            share = self._slots[child].varying_chars / total
-            if child.tag in ("article", "main") or (share >= _HEADLINE_SHARE and any(self._headlines(child))):
-                return 1 + share
-            beside_prose = any(other.tag == _PROSE for other in filled)
-            return share if share >= _DOMINANT_SHARE and not beside_prose else 0
-
-        best = max(filled, key=claim)
-        return best if claim(best) else None
+        candidates = [child for child in filled if _can_hold_article(child, kinds)]
+        claims = {child: self._claim(child, node, filled) for child in candidates}
+        return max(claims, key=claims.get) if any(claims.values()) else None
+
+    def _claim(self, child: Node, parent: Node, filled: list[Node]) -> float:
+        """How surely ``child`` holds the whole article: by its headline, its tag or its bulk."""
+        slot, loose = self._slots[child], self._slots[parent].own_chars
+        others = [self._slots[other] for other in filled if other is not child]
+        beside = loose + sum(other.varying_chars for other in others)
+        share = slot.varying_chars / (slot.varying_chars + beside)
+        lead = slot.peak_chars / max(loose, 1, *(other.peak_chars for other in others))
+        is_sizeable = share >= _HEADLINE_SHARE or lead * _PEAK_LEAD >= 1
+        signs = 2 * (is_sizeable and any(self._headlines(child))) + (child.tag in _STORY_TAGS)
+        is_bulk = lead >= _PEAK_LEAD or (lead >= 1 and share >= _DOMINANT_SHARE)
+        if signs or (is_bulk and all(other.tag != _PROSE for other in others)):
+            return signs + share
+        return 0
+
+
+def _can_hold_article(child: Node, kinds: Counter) -> bool:
+    """Whether an element is a container, and not one of several sections of the same kind."""
+    is_anonymous = not child.names and child.tag in ("div", "td", "tr")
+    is_alone = is_anonymous or kinds[child.tag, child.names] == 1
+    return is_alone and child.tag not in _ARTICLE_PARTS
 
 
 def _simplified(tree: Node) -> Node:
@@ -215,7 +237,7 @@ def _simplified(tree: Node) -> Node:
                 kept.append(child)
             elif not _is_furniture(child, page_chars):
                 kept.append(simplify(child))
-            elif child.tag == "header" and node is not tree:
+            elif _is_header(child) and node is not tree:
                 kept.extend(inner for inner in child.walk() if inner.tag == "h1")
         node.children = []
         for is_prose, run in groupby((it for it in kept if it.children or it.text), _is_paragraph):
@@ -236,10 +258,16 @@ def _chars(node: Node) -> int:
     return sum(len(inner.text) for inner in node.walk())
 
 
+def _is_header(node: Node) -> bool:
+    return node.tag == "header" or ("header" in node.names and node.tag not in HEADINGS)
+
+
 def _is_furniture(node: Node, page_chars: int) -> bool:
     """Whether an element is marked as furniture, and does not merely wrap the article."""
-    if node.tag not in _FURNITURE_TAGS and _FURNITURE_NAMES.isdisjoint(node.names):
+    if not (node.tag in _FURNITURE_TAGS or _is_header(node) or _FURNITURE_NAMES & set(node.names)):
+        return False
+    inside, share = {inner.tag for inner in node.walk()}, _chars(node) / max(page_chars, 1)
+    if "main" in inside or ("h1" in inside and share > 0.5):
         return False
-    inside = {inner.tag for inner in node.walk()}
-    has_story = "h1" in inside or ("article" in inside and _COMMENT_NAMES.isdisjoint(node.names))
-    return not ("main" in inside or (has_story and 2 * _chars(node) > page_chars))
+    may_wrap = node.tag in ("div", "form", "article") and _COMMENT_NAMES.isdisjoint(node.names)
+    return not (may_wrap and (share == 1 or ("article" in inside and share > 0.5)))

@@ -24,6 +24,10 @@ LAYOUTS = {
         <div>{noise}</div>""",
     "table": """<form><table><tr><td colspan=2>{legal}<tr><td>{links}<td><h1>{title}</h1>{body}
         <tr><td>{noise}</table></form>""",
+    "lively": """<div class="header">{noise}</div><div class="u"><h2>{title}</h2>{body}</div>
+        <div class="v">{comments}{comments}{comments}{comments}</div>""",
+    "lead": """<div class="w"><div class="post-header"><h1>{title}</h1><p>{noise}</p></div>
+        <div class="lead">{first}</div><div class="text">{rest}</div></div><p>{legal}</p>""",
     "sections": """<div id="top">{links}</div><div id="story"><h1>{title}</h1>
         <section class="part">{first}</section><section class="part">{rest}</section></div>
         <div id="end">{legal}</div>""",
