@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The URI of a path as Spark resolves it, for libraries that do not know Spark's defaults."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
     """The beginning of a file, uncompressed if its name says that it is compressed."""
     file_system, location = _locate(spark, path)
