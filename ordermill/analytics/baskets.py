@@ -107,7 +107,7 @@ def product_centrality(
 
 
 def _meetings(left: DataFrame, right: DataFrame, bulk_size: int) -> DataFrame:
-    """In how many baskets a ``source``, with the ``order_id`` that it set aside, meets a product."""
+    """In how many baskets a ``source``, with the ``order_id`` it set aside, meets a product."""
     return (
         companions(left, right, bulk_size)
         .groupBy(F.col("a.product_id").alias("source"), "a.aside.order_id", "b.product_id")

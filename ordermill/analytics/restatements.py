@@ -33,7 +33,7 @@ class Feed(NamedTuple):
 def sales_restatements(
     orders: Feed, items: Feed, payments: Feed, statuses: Sequence[str] = BOOKED_STATUSES
 ) -> DataFrame:
-    """Per ``landed_day`` and purchase ``date`` whose booked sales moved: new figures and changes."""
+    """Per ``landed_day`` and purchase ``date`` whose booked sales moved: figures and changes."""
     updated = stack(feed.updates.select("order_id") for feed in (orders, items, payments))
     updated = materialize(updated.distinct(), "updated-orders")
     booked = _signed(orders, ORDERS, updated).where(is_booked(statuses))
@@ -79,7 +79,7 @@ def _signed(feed: Feed, entity: Entity, updated: DataFrame) -> DataFrame:
 
 
 def _steps(booked: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per order, purchase date and landed day: the change in its ``copies``, ``units``, ``paid``."""
+    """Per order, date and landed day: the change in its ``copies``, ``units`` and ``paid``."""
     placed = booked.select(
         "order_id", purchase_day().alias("date"), "landed_day", F.col("sign").alias("copies")
     )

@@ -46,7 +46,7 @@ class Changes:
 
 
 def changes_to(stored: DataFrame, versions: DataFrame, key: Sequence[str] = ORDERS.key) -> Changes:
-    """Hold ``versions`` against a table in one scan. An older one than is stored changes nothing."""
+    """Hold ``versions`` against a table in one scan. An outdated one changes nothing."""
     with measured(versions):
         before = materialize(matching(stored, versions, key), "replaced-rows")
         return Changes(key, before, materialize(newest(stack([before, versions]), key), "new-rows"))

@@ -35,8 +35,8 @@ def file_details(
     of its creation. One copy has only its order and the other only its time, so none counts twice.
     """
     table = warehouse.declare(DAY_DETAILS)
-    of_order = [items.selectExpr("true AS is_item", "order_id", "seller_id", "price", "freight_value")]
-    filed = [table.read().limit(0)]
+    amounts = items.selectExpr("true AS is_item", "order_id", "seller_id", "price", "freight_value")
+    of_order, filed = [amounts], [table.read_days(())]
     if reviews is not None:
         scores = reviews.withColumn("is_item", F.lit(False))
         of_order.append(scores.select("is_item", "order_id", "review_score"))

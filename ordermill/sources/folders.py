@@ -51,7 +51,7 @@ def staging_beside(spark: SparkSession, path: str) -> Iterator[str]:
 
 
 def move_contents(spark: SparkSession, source: str, target: str) -> None:
-    """Move the data files and partition folders of one folder into another, beside what is there."""
+    """Move the data files and partitions of one folder into another, beside what is there."""
     file_system, origin = _locate(spark, source)
     child_of = spark._jvm.org.apache.hadoop.fs.Path
 

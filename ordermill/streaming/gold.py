@@ -79,7 +79,8 @@ class LiveGold:
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             landed = materialize(batch, "landed-updates")
-            self.merge({name: landed.where(landed.table_name == name) for name in updates}, batch_id)
+            by_table = {name: landed.where(F.col("table_name") == name) for name in updates}
+            self.merge(by_table, batch_id)
 
         return run.each_batch(tagged, apply)
 
@@ -97,7 +98,7 @@ class LiveGold:
         run_together(spark, operator.call, steps)
 
     def _note_stale_days(self, changes: Mapping[str, Changes], batch_id: int) -> dict[str, Days]:
-        """Store and return each gold table's stale days, with those of the batch's earlier tries."""
+        """Store and return each gold table's stale days, with those of earlier attempts."""
         orders = self.orders.read()
         reached = [
             days.toDF("day").withColumn("table_name", F.lit(spec.name))

@@ -48,7 +48,7 @@ def test_the_warehouse_jobs_take_options_from_a_file(spark, lake, expected, tmp_
 
 def test_a_later_catalog_backfills_audits_and_repairs(spark, lake, expected, tmp_path):
     first, later = (
-        ("--schema", schema, "--location", tmp_path) for schema in ("first_session", "later_session")
+        ("--schema", name, "--location", tmp_path) for name in ("first_session", "later_session")
     )
     run("publish", "--silver", lake.silver, "--gold", lake.gold, *first)
     run("kpis", "--days", "2017-11-01", "2017-11-30", *first)
@@ -85,7 +85,8 @@ def test_dated_silver_feeds_the_live_tables_and_the_mart(warehouse, tmp_path):
     for feed in UPDATE_FEEDS.values():
         (tmp_path / feed).mkdir()
         shutil.copy(export_path(exports, feed), tmp_path / feed)
-    run("silver", "--raw", layers.raw, "--silver", layers.silver, "--by-day", "--single-line=orders")
+    options = ("--by-day", "--single-line", "orders")
+    run("silver", "--raw", layers.raw, "--silver", layers.silver, *options)
     run("compact", f"{layers.silver}/order_items")
     run("mart", "--silver", layers.silver, *schema)
     run("follow", "--baseline", layers.silver, *schema)

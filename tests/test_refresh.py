@@ -166,7 +166,7 @@ def test_a_moved_first_order_corrects_a_day_on_which_nothing_changed(warehouse,
 
 
 @pytest.mark.parametrize("newer_first", [True, False])
-def test_incremental_kpis_take_drops_in_either_order(warehouse, orders, items, updates, newer_first):
+def test_refreshes_take_drops_in_either_order(warehouse, orders, items, updates, newer_first):
     stored = order_tables.OrderTable(warehouse)
     stored.load(orders)
     feeds = {

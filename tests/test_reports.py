@@ -151,7 +151,7 @@ def test_delivery_stage_times(report):
         (JAN, "dispatch", 3, 1, 1, approx(24), approx(24)),
         (JAN, "total", 3, 2, 0, approx(69), approx(71.4)),
         (JAN, "transit", 3, 2, 0, approx(53), approx(63.4)),
-        *((MAR, name, 1, 0, 0, None, None) for name in ("approval", "dispatch", "total", "transit")),
+        *((MAR, it, 1, 0, 0, None, None) for it in ("approval", "dispatch", "total", "transit")),
     ]
 
 
@@ -217,7 +217,8 @@ def update(update_id, changed, landed, **fields):
 
 def test_late_arrival_report(spark, tmp_path):
     updates = [update(3, 0, -0.5), *[update(2, 0, 86_400.9)] * 2, update(1, 1, 86_402)]
-    assert values(queries.late_arrival_report(spark, write_exports(tmp_path, order_updates=updates))) == [
+    exports = write_exports(tmp_path, order_updates=updates)
+    assert values(queries.late_arrival_report(spark, exports)) == [
         ("2018-06-30", 1, 1, 0, -1, 0),
         ("2018-07-02", 3, 2, 1, 86_401, 1),
     ]

@@ -49,7 +49,8 @@ def test_an_amount_with_a_comma_is_not_guessed_at(spark, tmp_path):
 def test_each_file_is_read_by_its_own_header(spark, tmp_path, multi_line):
     backwards = ",".join(reversed(SELLERS.columns)).upper()
     (tmp_path / "a [1] 100%.csv").write_text(f'\ufeff{backwards}\nQL,"a ""b"",",1,s1\n')
-    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(f'"Fax No",{SELLER_HEADER}\n7,s2,,,'.encode()))
+    wider = f'"Fax No",{SELLER_HEADER}\n7,s2,,,'
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(wider.encode()))
     (tmp_path / "c.csv").write_text(SELLER_HEADER)
     (tmp_path / "d.csv").touch()
     found = read_csv(spark, str(tmp_path), SELLERS, multi_line)
