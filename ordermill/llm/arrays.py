@@ -100,7 +100,7 @@ def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def small_batches(batches: Batches, column: str, limit: int = 1 << 20) -> Batches:
-    """Slices of ``batches`` with about ``limit`` bytes or items in ``column``, or one long value."""
+    """Slices with about ``limit`` bytes or items in ``column``, or with one longer value."""
     for batch in batches:
         is_list = isinstance(batch[column], pa.ListArray)
         lengths = (pc.list_value_length if is_list else pc.binary_length)(batch[column]).to_numpy()

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 
 from ordermill.llm.arrays import Batches, rows_of
 from ordermill.llm.members import MemberReader, MemberWriter
+from ordermill.sources.folders import full_uri
 
 # A range of keys and where its content lies: a block, or a file's directory.
 _Extent = tuple[str, str, str, int, int]
@@ -31,8 +32,8 @@ _BATCH_ROWS = 4096
 def write_index(captures: DataFrame, folder: str, block_lines: int = 512) -> None:
     """Index rows of a ``key`` without white space and a one-line ``value`` in a new folder."""
     ordered = captures.select("key", "value").orderBy("key", "value")
-    files = ordered.mapInArrow(partial(_write_file, folder=folder, lines=block_lines), _EXTENT)
-    files.hint("rebalance").write.parquet(f"{folder}/files")
+    write = partial(_write_file, folder=full_uri(captures.sparkSession, folder), lines=block_lines)
+    ordered.mapInArrow(write, _EXTENT).hint("rebalance").write.parquet(f"{folder}/files")
 
 
 def look_up(keys: DataFrame, folder: str) -> DataFrame:
@@ -42,15 +43,16 @@ def look_up(keys: DataFrame, folder: str) -> DataFrame:
     is dealt out by block, so a key with very many lines is read by many tasks.
     """
     spark = keys.sparkSession
+    uri = full_uri(spark, folder)
     files = spark.read.schema(_EXTENT).parquet(f"{folder}/files").collect()
     shared = spark.sparkContext.broadcast(sorted(map(tuple, files)))
 
     def find_blocks(batches: Batches) -> Batches:
-        found = _blocks_of((key for (key,) in rows_of(batches)), shared.value, folder)
+        found = _blocks_of((key for (key,) in rows_of(batches)), shared.value, uri)
         return _as_batches(found, ["key", "file", "offset", "length"])
 
     def read_blocks(batches: Batches) -> Batches:
-        return _as_batches(_lines_of(rows_of(batches), folder), ["key", "value"])
+        return _as_batches(_lines_of(rows_of(batches), uri), ["key", "value"])
 
     wanted = keys.select("key").distinct().orderBy("key")
     blocks = wanted.mapInArrow(find_blocks, "key string, file string, offset long, length long")

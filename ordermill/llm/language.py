@@ -172,7 +172,8 @@ def _subwords(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np
         for ahead in range(_LONGEST_SUBWORD):
             last = letters[ahead : ahead + width]
             hashes = (hashes ^ last ^ (ahead + 1 << 24)) * _MULTIPLIER
-            places = np.flatnonzero(possible & ((letters[:width] | last) > 0) if ahead < 2 else possible)
+            # Only the first and the last character may be a boundary, and not all of them.
+            places = np.flatnonzero((letters[:width] | last) > 0 if ahead < 2 else possible)
             if ahead:
                 possible &= last > 0
             offsets = np.searchsorted(places, starts[rows] - low)

@@ -17,7 +17,7 @@ _MAX_OPEN_FILES = 16
 
 
 def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder that is named as Spark names it, and the path there."""
+    """The file system behind a folder's URI, and the path there."""
     return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
 
 

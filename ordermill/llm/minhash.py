@@ -8,7 +8,7 @@
    are merged already. Pairs above the match threshold form clusters of candidates.
 4. Inside each cluster, candidates are confirmed on their full shingle sets, with the same skipping.
 
-``linking`` runs the last two steps, and splits the lists and clusters that are too large for a task.
+``linking`` runs the last two steps, and splits lists and clusters that are too large for a task.
 """
 
 from __future__ import annotations
@@ -58,8 +58,8 @@ class Similarity:
     @property
     def min_collisions(self) -> int:
         """The most collisions that a pair at the limit reaches, but for ``miss_rate``."""
-        count, share = self.coordinates, self.percent / 100
-        chances = (math.comb(count, n) * share**n * (1 - share) ** (count - n) for n in range(count))
+        tries, hit = self.coordinates, self.percent / 100
+        chances = (math.comb(tries, n) * hit**n * (1 - hit) ** (tries - n) for n in range(tries))
         return sum(at_most <= self.miss_rate for at_most in accumulate(chances))
 
 
@@ -159,7 +159,7 @@ def _prefix_postings(signed: DataFrame, min_collisions: int) -> DataFrame:
     Those would come first in a prefix, so what remains of it is all shared postings but the
     ``min_collisions - 1`` commonest.
     """
-    postings = signed.where("doc_id IS NOT NULL").select("doc_id", F.explode("postings").alias("group"))
+    postings = signed.select("doc_id", F.explode("postings").alias("group")).dropna(subset="doc_id")
     shared = postings.groupBy("group").count().where("count > 1")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "group"))).alias("shared")
     per_doc = lookup(postings, shared, "group", "inner").groupBy("doc_id").agg(by_rarity)

@@ -166,8 +166,8 @@ def _words_per_weight(sources: DataFrame, words: float) -> float:
     level = 0.0
     while True:
         full = F.col("cap") <= F.col("weight") * level
-        totals = sources.agg(F.sum(F.when(full, F.col("cap"))), F.sum(F.when(~full, F.col("weight"))))
-        capped_words, free_weight = totals.first()
+        totals = F.sum(F.when(full, F.col("cap"))), F.sum(F.when(~full, F.col("weight")))
+        capped_words, free_weight = sources.agg(*totals).first()
         raised = (words - (capped_words or 0)) / free_weight if free_weight else level
         if raised <= level:
             return level

@@ -62,8 +62,8 @@ def build_index(
     sample = np.unique(sample / _norms(sample)[:, None], axis=0)
     centre = sample.sum(axis=0) / max(len(sample), 1)
     random = np.random.default_rng(seed)
-    rotations = [_rotation(sample - centre, random) for _ in range(math.ceil(min_bits / dimensions))]
-    projection = np.hstack(rotations)
+    rotations = math.ceil(min_bits / dimensions)
+    projection = np.hstack([_rotation(sample - centre, random) for _ in range(rotations)])
     return VectorIndex(stage(_coded(usable, centre, projection), "codes"), centre, projection)
 
 

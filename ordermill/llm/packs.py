@@ -29,7 +29,7 @@ def shuffle_records(
 ) -> DataFrame:
     """The packs of the records that ``records_of`` makes of ``rows``, one partition per shard.
 
-    Records have integer and binary columns; their ``slot`` divided by ``SLOTS_PER_SHARD`` is their
+    Records have long and binary columns; their ``slot`` divided by ``SLOTS_PER_SHARD`` is their
     shard. A task fills at most ``fan_out`` packs at a time, so that packs stay large; more shards
     than that are reached in several hops. Where a record goes depends only on its slot and its
     partition, never on the order of rows, so a task can be repeated safely.
@@ -67,10 +67,8 @@ def _pack(batches: Batches, records_of: Callable[[Batches], Batches], stride: in
 
 
 def _compress(records: pa.RecordBatch) -> bytes:
-    encodings = {
-        field.name: "DELTA_LENGTH_BYTE_ARRAY" if field.type == pa.binary() else "DELTA_BINARY_PACKED"
-        for field in records.schema
-    }
+    by_type = {pa.int64(): "DELTA_BINARY_PACKED", pa.binary(): "DELTA_LENGTH_BYTE_ARRAY"}
+    encodings = {field.name: by_type[field.type] for field in records.schema}
     sink = pa.BufferOutputStream()
     pq.write_table(
         pa.table(records),

@@ -45,7 +45,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of tokens, with digests of their ids and of the text they decode to."""
+    """Each document's number of tokens, with digests of their ids and of the decoded text."""
     vocabulary = Vocabulary.from_file(VOCABULARY_FILE)
     encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
     return decode_ids(encoded, vocabulary).select(
@@ -70,7 +70,8 @@ def unseen_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def unrepeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 35-word passages that occur twice."""
     trimmed = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=35)
-    return trimmed.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return trimmed.select("doc_id", "n_words", "n_removed", digest)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from ordermill.llm.units import Bytes
 from ordermill.llm.windows import TaskSizes, WindowRule, cut_out, removed_spans
 from ordermill.operators.joins import lookup
 
-# Below 2 ** 16 suffixes, a sort key has room for three bucket pointers and stays in the CPU's cache.
+# Below 2 ** 16 suffixes, a sort key holds three bucket pointers and a block fits the CPU's cache.
 _BLOCK_BYTES = (1 << 16) - 1
 
 

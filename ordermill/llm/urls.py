@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PARTS = r"(?s)^(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)(:[^/?#]*)?([^?#]*)\??([^#]*)"
+_SCHEME_AND_USER = r"(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#]*@)?"
+_PARTS = rf"^{_SCHEME_AND_USER}(\[[^\]]*\]|[^/?#:]*)(:[^/?#]*)?([^?#]*)\??([^#]*)"
 _HOST, _PORT, _PATH, _QUERY = 1, 2, 3, 4
 # Characters that would break a header or an index line.
 _ESCAPES = {" ": "%20", "\t": "%09", "\n": "%0A", "\r": "%0D"}

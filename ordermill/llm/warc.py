@@ -27,7 +27,7 @@ from ordermill.llm.frames import stage
 from ordermill.llm.members import MemberReader, MemberWriter
 from ordermill.llm.urls import target_uri, url_key
 from ordermill.operators.joins import lookup
-from ordermill.sources.folders import exists
+from ordermill.sources.folders import exists, full_uri
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _END_OF_HEAD = b"\r\n\r\n"
@@ -67,6 +67,10 @@ class _Page(NamedTuple):
     first_id: int | None
     first_uri: str | None
 
+    @property
+    def is_revisit(self) -> bool:
+        return None not in (self.page_id, self.first_id) and self.first_id < self.page_id
+
 
 def write_archive(
     pages: DataFrame,
@@ -98,7 +102,7 @@ def write_archive(
     ).withColumn("digest", F.sha2("payload", 256))
     originals = stage(_originals(rows, min_revisit_bytes), "originals")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_files, folder=f"{folder}/warc", date=date)
+    write = partial(_write_files, folder=full_uri(pages.sparkSession, f"{folder}/warc"), date=date)
     written = lookup(rows, originals, "digest").mapInArrow(write, from_arrow_schema(_WRITTEN))
     captures = stage(_captures(stage(written, "records")), "captures")
     write_index(captures, f"{folder}/index", block_lines)
@@ -117,7 +121,7 @@ def fetch_pages(urls: DataFrame, folder: str, *, url_col: str = "url") -> DataFr
     places = lines.select(value.alias("value")).select("value.record.*", "value.original")
     stretch = F.floor(F.col("offset") / _OUTPUT_BYTES)
     in_file_order = places.repartition("file", stretch).sortWithinPartitions("file", "offset")
-    read = partial(_read_records, folder=f"{folder}/warc")
+    read = partial(_read_records, folder=full_uri(urls.sparkSession, f"{folder}/warc"))
     return in_file_order.mapInArrow(read, from_arrow_schema(_FETCHED))
 
 
@@ -150,9 +154,8 @@ def _write_files(batches: Batches, folder: str, date: str) -> Batches:
             writer.append(_info_record(date))
             written = []
             for page in chain([first], pages):
-                is_revisit = None not in (page.page_id, page.first_id) and page.first_id < page.page_id
-                place = writer.append(_page_record(page, is_revisit, date))
-                written.append((page.page_id, page.uri, page.digest, is_revisit, *place))
+                place = writer.append(_page_record(page, date))
+                written.append((page.page_id, page.uri, page.digest, page.is_revisit, *place))
                 if writer.size >= _FILE_BYTES or len(written) >= _FILE_RECORDS:
                     break
             names = [writer.publish(".warc.gz")] * len(written)
@@ -180,9 +183,9 @@ def _info_record(date: str) -> bytes:
     return _record(fields, b"software: ordermill\r\nformat: WARC File Format 1.1\r\n")
 
 
-def _page_record(page: _Page, is_revisit: bool, date: str) -> bytes:
+def _page_record(page: _Page, date: str) -> bytes:
     fields = {
-        "WARC-Type": "revisit" if is_revisit else "response",
+        "WARC-Type": "revisit" if page.is_revisit else "response",
         "WARC-Record-ID": _record_id(date, page.page_id, page.uri, page.digest),
         "WARC-Date": date,
         "WARC-Target-URI": page.uri,
@@ -194,7 +197,7 @@ def _page_record(page: _Page, is_revisit: bool, date: str) -> bytes:
         "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
         f"Content-Length: {len(page.payload)}\r\n\r\n"
     ).encode()
-    if not is_revisit:
+    if not page.is_revisit:
         return _record(fields, http_head + page.payload)
     fields |= {
         "WARC-Profile": _REVISIT_PROFILE,

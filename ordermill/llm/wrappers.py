@@ -22,7 +22,8 @@ _FURNITURE_NAMES = _COMMENT_NAMES | frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs"
     " complementary consent contentinfo cookie cookies copyright dialog foot footer masthead menu"
     " modal nav navbar navigation newsletter notice pager pagination popup promo recommended"
-    " related share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    " related share sharing sidebar signup social sponsor sponsored subscribe toolbar"
+    " widget".split()
 )
 _PROSE_TAGS = frozenset("blockquote dd dt li p pre".split()) | HEADINGS - {"h1"}
 _PROSE = "#prose"

@@ -78,7 +78,8 @@ def patchwork(seed: int, passage_words: int) -> list[tuple[int | None, str | Non
     everywhere = prose(rng, 2 * passage_words, "aéß漢🙂")
     texts: list[str | None] = []
     for _ in range(150):
-        parts = [prose(rng, rng.randint(0, passage_words)), *rng.sample(passages, rng.randint(0, 2))]
+        parts = [prose(rng, rng.randint(0, passage_words))]
+        parts += rng.sample(passages, rng.randint(0, 2))
         parts += [everywhere] * (rng.random() < 0.4) + [prose(rng, 3)]
         rng.shuffle(parts)
         texts.append(rng.choice([" ", "\n", " \t "]).join(parts))

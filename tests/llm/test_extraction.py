@@ -19,7 +19,8 @@ LAYOUTS = {
         <div class="sidebar"><p>{noise}</p></div></div>""",
     "unnamed": """<div class="x"><div class="qa">{links}</div><div class="qb">{legal}</div>
         <div class="qc"><h1>{title}</h1><div class="qd">{first}<div class="qe">{motto}</div>{rest}
-        <ul>{links}</ul></div></div><div class="qf">{comments}</div><div class="qg">{noise}</div>""",
+        <ul>{links}</ul></div></div><div class="qf">{comments}</div>
+        <div class="qg">{noise}</div>""",
     "bare": """<div>{links}</div><div>{legal}</div><div><h2>{title}</h2>{body}<p>{motto}</p></div>
         <div>{noise}</div>""",
     "table": """<form><table><tr><td colspan=2>{legal}<tr><td>{links}<td><h1>{title}</h1>{body}
@@ -64,7 +65,7 @@ def test_articles_are_found_in_every_layout(layout):
 @pytest.mark.parametrize(
     ("html", "text"),
     [
-        ("<p>un<b>bro</b>ken &amp; &#x41;&eacute;&lt;p&gt;\n\t here<br>next", "unbroken & Aé<p> here next"),
+        ("<p>un<b>bro</b>ken &amp; &#x41;&eacute;&lt;p&gt;\n\t a<br>b", "unbroken & Aé<p> a b"),
         ("<article><p><b>one<p>two</i></span><ul><li>3<li>4</article>", "one two 3 4"),
         ('<p>a<script>x="</p>"</script>b<!-- c --><span hidden>d</span>e<![bad]></p>', "abe"),
         ('<p>a <span class="ad">b <span>c</span> d</span> e <a href="/">f</a></p>', "a e f"),
@@ -93,8 +94,8 @@ def test_a_short_article_beside_a_long_advert_is_found_through_its_site():
 
 
 def test_hosts_of_any_size_and_odd_rows(spark):
-    rows = [(None, "http://a.example/", "<p>x", "x"), (1, None, "<p>🙂é", "🙂é"), (2, "?", None, "")]
-    rows += [(3, "http://b.example", "", "")] * 2
+    rows = [(None, "http://a.example/", "<p>x", "x"), (1, None, "<p>🙂é", "🙂é")]
+    rows += [(2, "?", None, ""), *[(3, "http://b.example", "", "")] * 2]
     rows.append((4, "http://c.example", "<p>long</p><hr>" * 50_000, " ".join(["long"] * 50_000)))
     for layout, pages in (("unnamed", 400), ("bare", 9), ("semantic", 1)):
         for html, text in site(layout, pages):

@@ -44,7 +44,8 @@ def families():
         chain.append(edited(rng, chain[-1], 2))
     texts = [edited(rng, base, rng.randint(0, 8)) for base in (first, second) for _ in range(60)]
     texts += [*chain, *(prose(rng, 30, "ab") for _ in range(40)), long, edited(rng, long, 500)]
-    texts += [None, "", " ", " ", "One", "oNE\n", "É", "é", "a b", "A\tB", "b a", "x" * 99, "x" * 98]
+    texts += [None, "", " ", " ", "One", "oNE\n", "É", "é", "a b", "A\tB", "b a"]
+    texts += ["x" * 99, "x" * 98]
     ids = rng.sample(range(-50, 5_000), len(texts))
     return [*zip(ids, texts), (None, first), (9_000, "said twice"), (9_000, "said twice")]
 

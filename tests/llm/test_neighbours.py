@@ -59,7 +59,7 @@ def test_recall_over_several_shards_with_one_very_common_vector(spark):
 
 
 def test_odd_vectors_and_ties(spark):
-    usable = [(0, [1, 0]), (9, [1e300, 0]), (4, [1e-300, 0]), (7, [-2, 0]), (5, [0, 3]), (5, [0, 3])]
+    usable = [(0, [1, 0]), (9, [1e300, 0]), (4, [1e-300, 0]), (7, [-2, 0]), *[(5, [0, 3])] * 2]
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1], [1, 0, 0]]
     rows = table(spark, LAYOUT, [*usable, *enumerate(unusable, 50), (None, [1, 0])])
     found = nearest_neighbours(build_index(rows), rows.where("vec_id = 0 OR vec_id >= 50"))

@@ -46,7 +46,8 @@ def test_odd_documents(spark, sizes):
 
 
 def test_every_occurrence_goes_whatever_the_spacing(spark):
-    docs = [(1, "a b c d"), (2, "x a\tb\n c y"), (3, "p q r p q r s"), (4, "A b c"), (5, "b\xa0c d")]
+    docs = [(1, "a b c d"), (2, "x a\tb\n c y"), (3, "p q r p q r s")]
+    docs += [(4, "A b c"), (5, "b\xa0c d")]
     found = remove_repeated_passages(table(spark, DOCUMENTS, docs), window=3)
     kept = [(1, "d"), (2, "x y"), (3, "s"), (4, "A b c"), (5, "b\xa0c d")]
     assert unordered(found.select("doc_id", "kept")) == kept

@@ -35,7 +35,7 @@ ROWS = [
 
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("archive") / "crawl"
+    folder = tmp_path_factory.mktemp("archive") / "the team's crawl"
     captured_at = datetime(2024, 5, 6, tzinfo=UTC)
     write_archive(table(spark, PAGES, ROWS), str(folder), captured_at=captured_at, block_lines=7)
     return folder
