@@ -10,6 +10,7 @@ import os
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -24,8 +25,9 @@ from ordermill.llm.utf8 import Utf8Decoder
 # Cuts a text into contractions, words, numbers, symbols and white space; merges stay inside these.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_LETTERS = [bytes([byte]) for byte in range(256)]
 _ID_BYTES = 4
-_MAX_MEMO_ENTRIES = 200_000
+_MAX_TABLE_ENTRIES = 400_000
 _MAX_MEMO_KEY = 512
 
 
@@ -37,7 +39,7 @@ class Vocabulary:
     split_pattern: str = SPLIT_PATTERN
 
     def __post_init__(self) -> None:
-        if any(bytes([byte]) not in self.ranks for byte in range(256)):
+        if any(letter not in self.ranks for letter in _LETTERS):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
 
     @classmethod
@@ -56,51 +58,80 @@ class _Memo(dict):
 
     def __missing__(self, key: bytes | str) -> object:
         value = self._compute(key)
-        if len(self) >= _MAX_MEMO_ENTRIES:
+        if len(self) >= _MAX_TABLE_ENTRIES:
             self.clear()
         if len(key) <= _MAX_MEMO_KEY:
             self[key] = value
         return value
 
 
+class State(dict):
+    """The bytes read but not yet emitted. It maps a byte to the ids to emit and the next state."""
+
+    __slots__ = ("_determinise", "final_ids", "pending")
+
+    def __init__(self, pending: bytes, final_ids: bytes, determinise: Callable) -> None:
+        self.pending, self.final_ids, self._determinise = pending, final_ids, determinise
+
+    def __missing__(self, byte: int) -> tuple[bytes, State]:
+        transition = self[byte] = self._determinise(self.pending + _LETTERS[byte])
+        return transition
+
+
 class Transducer:
     """Reads bytes and emits token ids, packed as 32-bit integers, once no later byte can alter them.
 
-    A state is the bytes read but not yet emitted. Behind it stand several readings, one for each
-    place where the token now being read may have begun. Wherever BPE puts a boundary, the tokens
-    before it are the encoding of those bytes alone. So the tokens that all readings agree on are
-    final, and a transition emits them. Readings begin at most one longest token back, which bounds
-    the lookahead. Transitions are determinised when the text first takes them.
+    Behind a state stand several readings of its bytes, one for each place where the token now being
+    read may have begun. Wherever BPE puts a boundary, the tokens before it are the encoding of
+    those bytes alone. So the tokens that all readings agree on are final, and a transition emits
+    them. Readings begin at most one longest token back, which bounds the lookahead. A transition is
+    determinised when the text first takes it, and the table starts afresh when it is full.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], prefixes: frozenset[bytes]) -> None:
         self._ranks, self._prefixes = ranks, prefixes
-        self._letters = [bytes([byte]) for byte in range(256)]
         self._merged = _Memo(self._merge)
-        self.transitions = _Memo(self._determinise)
+        self._states: dict[bytes, State] = {}
+        self._restart()
 
     def encode(self, piece: bytes) -> bytes:
         """The packed ids of one piece of split text."""
         if piece in self._ranks:
             return self._packed([piece])
-        state, emitted, transitions, letters = b"", [], self.transitions, self._letters
+        ids, state = bytearray(), self.start
         for byte in piece:
-            ids, state = transitions[state + letters[byte]]
-            if ids:
-                emitted.append(ids)
-        emitted.append(self._packed(self._merged[state]))
-        return b"".join(emitted)
-
-    def _determinise(self, pending: bytes) -> tuple[bytes, bytes]:
-        """The ids to emit and the next state, for a state followed by one byte."""
-        begins = [at for at in range(len(pending)) if pending[at:] in self._prefixes]
-        agreed = os.path.commonprefix([self._merged[pending[:at]] for at in begins])
-        return self._packed(agreed), pending[sum(map(len, agreed)) :]
+            emitted, state = state[byte]
+            ids += emitted
+        return bytes(ids + state.final_ids)
+
+    def _restart(self) -> None:
+        for state in self._states.values():
+            state.clear()
+        self._states, self._transitions = {}, 0
+        self.start = self._state(b"")
+
+    def _state(self, pending: bytes) -> State:
+        if pending not in self._states:
+            final_ids = self._packed(self._merged[pending])
+            self._states[pending] = State(pending, final_ids, self._determinise)
+        return self._states[pending]
+
+    def _determinise(self, read: bytes) -> tuple[bytes, State]:
+        """The transition after a state's bytes and one more."""
+        self._transitions += 1
+        if self._transitions > _MAX_TABLE_ENTRIES:
+            self._restart()
+        begins = [at for at in range(len(read)) if read[at:] in self._prefixes]
+        agreed = self._merged[read[: begins[0]]]
+        for at in begins[1:]:
+            while agreed and self._merged[read[:at]][: len(agreed)] != agreed:
+                agreed = agreed[:-1]
+        return self._packed(agreed), self._state(read[sum(map(len, agreed)) :])
 
     def _merge(self, text: bytes) -> tuple[bytes, ...]:
         """Apply the merges to a few pending bytes: the lowest rank first, leftmost on a tie."""
         rank_of, never = self._ranks.get, 1 << 32
-        tokens = [self._letters[byte] for byte in text]
+        tokens = [_LETTERS[byte] for byte in text]
         ranks = [rank_of(text[at : at + 2], never) for at in range(len(text) - 1)]
         while ranks and (lowest := min(ranks)) < never:
             at = ranks.index(lowest)
@@ -135,7 +166,8 @@ def encode_texts(
     pattern = vocabulary.split_pattern
 
     def encode(batches: Batches) -> Batches:
-        transducer, split = Transducer(*shared.value), regex.compile(pattern).findall
+        transducer = Transducer(*shared.value)
+        split = partial(regex.compile(pattern).findall, concurrent=False)
         ids_of = _Memo(lambda piece: transducer.encode(piece.encode())).__getitem__
         for batch in small_batches(batches, "text"):
             packed = [b"".join(map(ids_of, split(text))) for text in strings(batch["text"])]

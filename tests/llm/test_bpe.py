@@ -66,13 +66,20 @@ def test_lookahead_stays_bounded_in_very_long_pieces(vocabulary):
     transducer = Transducer(vocabulary.ranks, token_prefixes(vocabulary.ranks))
     for text in ("a" * 20_001, "=" * 5_000, prose(random.Random(8), 2_000).replace(" ", "")):
         assert transduced(transducer, text) == tiktoken_for(vocabulary.ranks)(text)
-        state, longest = b"", 0
+        state, longest = transducer.start, 0
         for byte in text.encode():
-            _, state = transducer.transitions[state + bytes([byte])]
-            longest = max(longest, len(state))
+            _, state = state[byte]
+            longest = max(longest, len(state.pending))
         assert longest <= 2 * max(map(len, vocabulary.ranks))
 
 
+def test_full_tables_start_afresh_in_the_middle_of_a_piece(vocabulary, monkeypatch):
+    monkeypatch.setattr("ordermill.llm.bpe._MAX_TABLE_ENTRIES", 7)
+    transducer = Transducer(vocabulary.ranks, token_prefixes(vocabulary.ranks))
+    text = prose(random.Random(8), 300, "aeiousté")
+    assert transduced(transducer, text) == tiktoken_for(vocabulary.ranks)(text)
+
+
 @given(st.lists(st.lists(st.sampled_from(EDGE_BYTES), max_size=4).map(bytes)))
 def test_streamed_bytes_are_decoded_as_python_does(tokens):
     decoder = Utf8Decoder(dict(enumerate(tokens)))
