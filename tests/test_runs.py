@@ -92,7 +92,8 @@ def test_a_stage_is_retried_once_and_no_more(spark):
 
 
 def test_a_missing_export_stops_the_run_before_anything_is_written(spark, built, tmp_path):
-    layers = runs.Layers(built.raw, f"{tmp_path}/silver", f"{tmp_path}/gold", "{name}_*.csv")
+    options = silver.SilverOptions(layout="{name}_*.csv")
+    layers = runs.Layers(built.raw, f"{tmp_path}/silver", f"{tmp_path}/gold", options)
     with pytest.raises(FileNotFoundError, match="sellers"):
         runs.run_raw_to_gold(spark, layers)
     assert not list(tmp_path.iterdir())
