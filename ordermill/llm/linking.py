@@ -24,16 +24,20 @@ PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def linked_components(
-    members: DataFrame, pair_test: Callable[[pa.RecordBatch], PairTest], chunk_weight: int
+    members: DataFrame,
+    pair_test: Callable[[pa.RecordBatch], PairTest],
+    chunk_weight: int,
+    max_chunk_weight: int,
 ) -> DataFrame:
     """Each linked ``node`` with the ``root`` of its component, which itself gets no row.
 
     ``members`` has ``group``, ``doc_id``, ``weight``, a binary ``payload``, and whatever else
     ``pair_test`` reads. Every two members of a group are tested or otherwise known to be connected.
 
-    No task gets much more than twice ``chunk_weight`` of a group. A heavier group is dealt into
-    chunks twice, by independent hashes, which ties its large components together across chunks.
-    Then the members outside its heaviest component meet all others, two chunks at a time.
+    A group of more than twice ``chunk_weight`` is dealt into chunks twice, by independent hashes,
+    which ties its large components together across chunks. Then the strays, the members outside its
+    heaviest component, meet all others, two chunks at a time. These chunks grow with the number of
+    strays, up to ``max_chunk_weight``, so that members are copied as seldom as memory allows.
     """
     span = partial(_spanning_edges, pair_test=pair_test)
     chunks = F.ceil(F.sum("weight") / chunk_weight).alias("chunks")
@@ -44,12 +48,13 @@ def linked_components(
 
     deals = [F.xxhash64("group", F.lit(deal), _chunk(F.col("chunks"), deal)) for deal in (0, 1)]
     tiles = F.when(F.col("chunks").isNull(), F.array("group")).otherwise(F.array(*deals))
-    roots = component_roots(span(lookup(alone, heavy, "group").withColumn("tile", F.explode(tiles))))
+    dealt = lookup(alone, heavy, "group").withColumn("tile", F.explode(tiles))
+    roots = component_roots(span(dealt))
 
     labelled = lookup(members, heavy.select("group"), "group", "inner")
     labelled = labelled.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = stage(labelled.withColumn("label", F.coalesce("root", "doc_id")), "heavy-members")
-    more = stage(span(_stray_tiles(labelled, chunk_weight)), "stray-links")
+    more = stage(span(_stray_tiles(labelled, chunk_weight, max_chunk_weight)), "stray-links")
     return roots if more.isEmpty() else component_roots(roots.unionByName(more))
 
 
@@ -57,13 +62,15 @@ def _chunk(count: Column, deal: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(deal), "doc_id"), count)
 
 
-def _stray_tiles(labelled: DataFrame, chunk_weight: int) -> DataFrame:
+def _stray_tiles(labelled: DataFrame, lightest: int, heaviest: int) -> DataFrame:
     """Members in tiles of two chunks, such that every stray shares a tile with every member."""
     components = labelled.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
+    stray_weight = F.sum("weight") - F.max("weight")
+    chunk_weight = F.least(F.greatest(stray_weight, F.lit(lightest)), F.lit(heaviest))
     plans = components.groupBy("group").agg(
         F.max(F.struct("weight", "label")).label.alias("main"),
         F.ceil(F.max("weight") / chunk_weight).alias("main_chunks"),
-        F.ceil((F.sum("weight") - F.max("weight")) / chunk_weight).alias("stray_chunks"),
+        F.ceil(stray_weight / chunk_weight).alias("stray_chunks"),
     )
     strays, mains, own = F.col("stray_chunks"), F.col("main_chunks"), F.col("chunk")
     is_stray = F.col("label") != F.col("main")

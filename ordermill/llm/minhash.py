@@ -34,6 +34,8 @@ _SIGNED = "doc_id long, n_shingles long, postings array<long>, packed binary"
 _SIGNING_BYTES = 1 << 18
 # A text counts as at least this long, which bounds the rows of a chunk as well as its bytes.
 _MIN_TEXT_WEIGHT = 2048
+# Confirming a pair costs more than counting its collisions, so clusters are split this much sooner.
+_CONFIRMATION_COST = 16
 
 
 @dataclass(frozen=True)
@@ -87,12 +89,14 @@ def find_near_copies(
     clusters = linked_components(
         _prefix_postings(signed, similarity.min_collisions),
         lambda batch: _collision_test(batch["payload"], similarity),
-        chunk_rows,
+        chunk_weight=chunk_rows,
+        max_chunk_weight=chunk_rows,
     )
     components = linked_components(
         stage(_cluster_members(clusters, signed, texts), "candidates"),
         partial(_jaccard_test, similarity=similarity),
-        chunk_rows * _MIN_TEXT_WEIGHT,
+        chunk_weight=chunk_rows * _MIN_TEXT_WEIGHT // _CONFIRMATION_COST,
+        max_chunk_weight=chunk_rows * _MIN_TEXT_WEIGHT,
     )
     return signed.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id",

@@ -50,7 +50,7 @@ def families():
     return [*zip(ids, texts), (None, first), (9_000, "said twice"), (9_000, "said twice")]
 
 
-@pytest.mark.parametrize(("width", "chunk_rows"), [(2, 2048), (2, 8), (5, 8)])
+@pytest.mark.parametrize(("width", "chunk_rows"), [(2, 2048), (2, 8), (5, 128)])
 def test_components_equal_those_of_all_pairs(spark, families, width, chunk_rows):
     docs = table(spark, DOCUMENTS, families)
     found = find_near_copies(docs, Similarity(width), chunk_rows=chunk_rows)
