@@ -79,7 +79,7 @@ def build_gold(
         FACT_ORDERS.name: lambda: fact_orders(*silver(ORDERS, ITEMS, PAYMENTS)),
         FACT_ORDER_ITEMS.name: lambda: fact_order_items(*silver(ITEMS)),
         **{
-            name: partial(read_folder, spark, f"{silver_dir}/{entity.name}")
+            name: partial(read_folder, spark, f"{silver_dir}/{entity.name}", merged=True)
             for name, entity in COPIED_DIMENSIONS.items()
         },
     }

@@ -64,6 +64,6 @@ def _rewrite(spark: SparkSession, path: str, day_column: str, rewrites: set[_Rew
 
     turn = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), by_day(counts))
     task = (by_day(accumulate(counts[:-1], initial=0)) + turn).cast("int")
-    rows = on_days(read_folder(spark, path), F.col(day_column), days).withColumn("_task", task)
-    dealt = rows.repartitionById(sum(counts), "_task")
+    rows = on_days(read_folder(spark, path, merged=True), F.col(day_column), days)
+    dealt = rows.withColumn("_task", task).repartitionById(sum(counts), "_task")
     overwrite_dynamically(dealt.drop("_task"), path, day_column)

@@ -17,16 +17,16 @@ from ordermill.sources import folders
 
 
 def read_folder(
-    spark: SparkSession, path: str, schema: StructType | str | None = None
+    spark: SparkSession, path: str, schema: StructType | str | None = None, merged: bool = False
 ) -> DataFrame:
     """A plain or partitioned Parquet folder, with the partition column recovered.
 
-    Without a ``schema``, the result has every column that any file has. Giving one saves a job and
-    puts the partition column in its declared place.
+    Giving the ``schema`` saves a job and puts the partition column in its declared place. Without
+    it, the columns are those of one file, or those of all files ``merged``.
     """
     with listing_by_core(spark):
         if schema is None:
-            rows = spark.read.parquet(path, mergeSchema=True)
+            rows = spark.read.parquet(path, mergeSchema=merged)
             # If only the null day is stored, the folder names do not tell the column's type.
             untyped = [name for name, kind in rows.dtypes if kind == "void"]
             return rows.withColumns({name: rows[name].cast("date") for name in untyped})

@@ -130,7 +130,7 @@ def test_compaction_merges_only_scattered_days_and_keeps_every_row(spark, tmp_pa
     for load in range(6):
         lake.append_once(rows.where(f"id % 6 = {load}"), path, str(load), "day")
     with monkeypatch.context() as patch, pytest.raises(Exception, match="injected failure"):
-        patch.setattr(compaction, "read_folder", lambda *at: failing(lake.read_folder(*at)))
+        patch.setattr(compaction, "read_folder", lambda *at, **_: failing(lake.read_folder(*at)))
         compaction.compact_days(spark, path, "day", target)
 
     assert compaction.compact_days(spark, path, "day", target) == {"2018-01-02", None}
