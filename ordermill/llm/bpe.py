@@ -7,28 +7,29 @@ from __future__ import annotations
 
 import base64
 import os
-from array import array
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import Batches, list_array, offsets_of, small_batches, strings
+from ordermill.llm.arrays import Batches, offsets_of, small_batches, strings
 from ordermill.llm.frames import id_and_text
+from ordermill.llm.transducer import LETTERS, Transducer
 from ordermill.llm.utf8 import Utf8Decoder
 
 # Cuts a text into contractions, words, numbers, symbols and white space; merges stay inside these.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_LETTERS = [bytes([byte]) for byte in range(256)]
-_ID_BYTES = 4
-_MAX_TABLE_ENTRIES = 400_000
-_MAX_MEMO_KEY = 512
+_ENCODED = "doc_id long, ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
+_BATCH_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ class Vocabulary:
     split_pattern: str = SPLIT_PATTERN
 
     def __post_init__(self) -> None:
-        if any(letter not in self.ranks for letter in _LETTERS):
+        if any(letter not in self.ranks for letter in LETTERS):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
 
     @classmethod
@@ -50,132 +51,60 @@ class Vocabulary:
             return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
 
-class _Memo(dict):
-    """A table that computes its entries on first use, and starts afresh when it is full."""
+class _Codec:
+    """Encodes and decodes Arrow columns, with tables that fill as it works."""
 
-    def __init__(self, compute: Callable) -> None:
-        self._compute = compute
+    def __init__(self, ranks: Mapping[bytes, int], split_pattern: str) -> None:
+        self._split = partial(regex.compile(split_pattern).findall, concurrent=False)
+        self._transducer = Transducer(ranks)
+        self._decoder = Utf8Decoder({rank: token for token, rank in ranks.items()})
 
-    def __missing__(self, key: bytes | str) -> object:
-        value = self._compute(key)
-        if len(self) >= _MAX_TABLE_ENTRIES:
-            self.clear()
-        if len(key) <= _MAX_MEMO_KEY:
-            self[key] = value
-        return value
-
-
-class State(dict):
-    """The bytes read but not yet emitted. It maps a byte to the ids to emit and the next state."""
-
-    __slots__ = ("_determinise", "final_ids", "pending")
-
-    def __init__(self, pending: bytes, final_ids: bytes, determinise: Callable) -> None:
-        self.pending, self.final_ids, self._determinise = pending, final_ids, determinise
-
-    def __missing__(self, byte: int) -> tuple[bytes, State]:
-        transition = self[byte] = self._determinise(self.pending + _LETTERS[byte])
-        return transition
-
-
-class Transducer:
-    """Reads bytes and emits token ids, packed as 32-bit integers, once no later byte can alter them.
+    @classmethod
+    def of(cls, shared: Broadcast) -> _Codec:
+        """The codec of a broadcast vocabulary. It stays with the worker's copy for later tasks."""
+        if "codec" not in shared.value:
+            shared.value["codec"] = cls(**shared.value)
+        return shared.value["codec"]
 
-    Behind a state stand several readings of its bytes, one for each place where the token now being
-    read may have begun. Wherever BPE puts a boundary, the tokens before it are the encoding of
-    those bytes alone. So the tokens that all readings agree on are final, and a transition emits
-    them. Readings begin at most one longest token back, which bounds the lookahead. A transition is
-    determinised when the text first takes it, and the table starts afresh when it is full.
-    """
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        split = list(map(self._split, strings(texts)))
+        pieces = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
+        ids = self._transducer.encode(pieces.dictionary).take(pieces.indices)
+        first_pieces = offsets_of(np.array(list(map(len, split))))
+        return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
 
-    def __init__(self, ranks: Mapping[bytes, int], prefixes: frozenset[bytes]) -> None:
-        self._ranks, self._prefixes = ranks, prefixes
-        self._merged = _Memo(self._merge)
-        self._states: dict[bytes, State] = {}
-        self._restart()
-
-    def encode(self, piece: bytes) -> bytes:
-        """The packed ids of one piece of split text."""
-        if piece in self._ranks:
-            return self._packed([piece])
-        ids, state = bytearray(), self.start
-        for byte in piece:
-            emitted, state = state[byte]
-            ids += emitted
-        return bytes(ids + state.final_ids)
-
-    def _restart(self) -> None:
-        for state in self._states.values():
-            state.clear()
-        self._states, self._transitions = {}, 0
-        self.start = self._state(b"")
-
-    def _state(self, pending: bytes) -> State:
-        if pending not in self._states:
-            final_ids = self._packed(self._merged[pending])
-            self._states[pending] = State(pending, final_ids, self._determinise)
-        return self._states[pending]
-
-    def _determinise(self, read: bytes) -> tuple[bytes, State]:
-        """The transition after a state's bytes and one more."""
-        self._transitions += 1
-        if self._transitions > _MAX_TABLE_ENTRIES:
-            self._restart()
-        begins = [at for at in range(len(read)) if read[at:] in self._prefixes]
-        agreed = self._merged[read[: begins[0]]]
-        for at in begins[1:]:
-            while agreed and self._merged[read[:at]][: len(agreed)] != agreed:
-                agreed = agreed[:-1]
-        return self._packed(agreed), self._state(read[sum(map(len, agreed)) :])
-
-    def _merge(self, text: bytes) -> tuple[bytes, ...]:
-        """Apply the merges to a few pending bytes: the lowest rank first, leftmost on a tie."""
-        rank_of, never = self._ranks.get, 1 << 32
-        tokens = [_LETTERS[byte] for byte in text]
-        ranks = [rank_of(text[at : at + 2], never) for at in range(len(text) - 1)]
-        while ranks and (lowest := min(ranks)) < never:
-            at = ranks.index(lowest)
-            tokens[at] += tokens.pop(at + 1)
-            del ranks[at]
-            if at < len(ranks):
-                ranks[at] = rank_of(tokens[at] + tokens[at + 1], never)
-            if at:
-                ranks[at - 1] = rank_of(tokens[at - 1] + tokens[at], never)
-        return tuple(tokens)
-
-    def _packed(self, tokens: Iterable[bytes]) -> bytes:
-        return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
-
-
-def token_prefixes(ranks: Mapping[bytes, int]) -> frozenset[bytes]:
-    """Every non-empty beginning of a token."""
-    return frozenset(token[:end] for token in ranks for end in range(1, len(token) + 1))
+    def decode(self, id_lists: pa.ListArray) -> pa.Array:
+        ids, decoder = id_lists.flatten().fill_null(-1).to_numpy(), self._decoder
+        rows = np.split(ids, np.cumsum(id_lists.value_lengths().to_numpy())[:-1])
+        return pa.array([decoder.feed(row.tolist()) + decoder.finish() for row in rows])
 
 
 def encode_texts(
-    docs: DataFrame, vocabulary: Vocabulary, *, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    round_trip: bool = False,
 ) -> DataFrame:
     """For each input row, ``doc_id`` and the token ``ids`` of its whole text.
 
+    With ``round_trip``, the same pass adds the ``text`` that ``decode_ids`` makes of the ids.
+
     There are no special tokens. A null or empty text has no ids, and bytes that are not UTF-8 are
     read as U+FFFD. Null and repeated ids are passed on, other columns are ignored, texts may have
     any length, and an empty table gives an empty result.
     """
-    ranks = dict(vocabulary.ranks)
-    shared = docs.sparkSession.sparkContext.broadcast((ranks, token_prefixes(ranks)))
-    pattern = vocabulary.split_pattern
+    shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
 
     def encode(batches: Batches) -> Batches:
-        transducer = Transducer(*shared.value)
-        split = partial(regex.compile(pattern).findall, concurrent=False)
-        ids_of = _Memo(lambda piece: transducer.encode(piece.encode())).__getitem__
-        for batch in small_batches(batches, "text"):
-            packed = [b"".join(map(ids_of, split(text))) for text in strings(batch["text"])]
-            offsets = offsets_of(np.array(list(map(len, packed)))) // _ID_BYTES
-            ids = list_array(np.frombuffer(b"".join(packed), np.int32), offsets)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+        codec = _Codec.of(shared)
+        for batch in small_batches(batches, "text", _BATCH_BYTES):
+            rows = pa.record_batch({"doc_id": batch["doc_id"], "ids": codec.encode(batch["text"])})
+            yield rows.append_column("text", codec.decode(rows["ids"])) if round_trip else rows
 
-    return id_and_text(docs, id_col, text_col).mapInArrow(encode, "doc_id long, ids array<int>")
+    texts = id_and_text(docs, id_col, text_col)
+    return texts.mapInArrow(encode, _DECODED if round_trip else _ENCODED)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -184,19 +113,11 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null ids give an empty text. An id that is null or not in the vocabulary gives U+FFFD, and so
     does each ill-formed byte sequence.
     """
-    tokens = {rank: token for token, rank in vocabulary.ranks.items()}
-    shared = encoded.sparkSession.sparkContext.broadcast(tokens)
+    shared = encoded.sparkSession.sparkContext.broadcast(vars(vocabulary))
 
     def decode(batches: Batches) -> Batches:
-        decoder = Utf8Decoder(shared.value)
         for batch in small_batches(batches, "ids"):
-            texts = (decoder.feed(ids) + decoder.finish() for ids in _id_lists(batch["ids"]))
-            yield batch.append_column("text", pa.array(texts, pa.string()))
-
-    rows = encoded.selectExpr("CAST(doc_id AS long)", "coalesce(CAST(ids AS array<int>), array()) ids")
-    return rows.mapInArrow(decode, "doc_id long, ids array<int>, text string")
-
+            yield batch.append_column("text", _Codec.of(shared).decode(batch["ids"]))
 
-def _id_lists(column: pa.ListArray) -> Iterator[list[int]]:
-    ids, offsets = column.values.fill_null(-1).to_numpy(), column.offsets.to_pylist()
-    return (ids[first:stop].tolist() for first, stop in pairwise(offsets))
+    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids")
+    return encoded.select(F.col("doc_id").cast("long"), ids).mapInArrow(decode, _DECODED)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.bpe import Vocabulary, decode_ids, encode_texts
+from ordermill.llm.bpe import Vocabulary, encode_texts
 from ordermill.llm.exact_dedup import find_copies
 from ordermill.llm.extraction import extract_main_text
 from ordermill.llm.language import identify_languages, train_language_model
@@ -47,8 +47,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the decoded text."""
     vocabulary = Vocabulary.from_file(VOCABULARY_FILE)
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
-    return decode_ids(encoded, vocabulary).select(
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary, round_trip=True)
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
 
 _REPLACEMENT = "\ufffd"
 # Well-formed UTF-8 by the Unicode standard: the range of lead bytes, the length of the sequence,
@@ -26,6 +27,7 @@ class Utf8Decoder:
     """An incremental decoder whose state is the bytes of an unfinished character.
 
     The byte-level machine is run once for each pair of a state and a token, and then looked up.
+    Most tokens are whole characters, and lead from the start state back to it.
     """
 
     def __init__(self, tokens: Mapping[int, bytes]) -> None:
@@ -34,9 +36,12 @@ class Utf8Decoder:
         self._whole: dict[int, str] = {}
         self._transitions: dict[tuple[bytes, int], tuple[str, bytes]] = {}
 
-    def feed(self, ids: Iterable[int]) -> str:
+    def feed(self, ids: Sequence[int]) -> str:
         """The characters that these ids complete."""
         state, whole, parts = self._state, self._whole, []
+        if not state:
+            with suppress(KeyError):
+                return "".join(map(whole.__getitem__, ids))
         for token in ids:
             if state or (text := whole.get(token)) is None:
                 text, state = self._transitions.get((state, token)) or self._learn(state, token)

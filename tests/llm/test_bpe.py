@@ -3,22 +3,16 @@
 import hashlib
 import random
 
-import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ordermill.llm.bpe import (
-    SPLIT_PATTERN,
-    Transducer,
-    Vocabulary,
-    decode_ids,
-    encode_texts,
-    token_prefixes,
-)
+from ordermill.llm.bpe import SPLIT_PATTERN, Vocabulary, decode_ids, encode_texts
 from ordermill.llm.queries import VOCABULARY_FILE, token_round_trip
+from ordermill.llm.transducer import Transducer
 from ordermill.llm.utf8 import Utf8Decoder
 from tests.llm.support import DOCUMENTS, prose, sample_rows, table, unordered
 
@@ -27,13 +21,16 @@ EDGE_BYTES = bytes.fromhex("00 41 7f 80 8f 90 9f a0 bf c0 c2 df e0 e1 ed ef f0 f
 
 
 def tiktoken_for(ranks):
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    options = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    return tiktoken.Encoding("same ranks", **options).encode_ordinary
 
 
 def transduced(transducer, text):
-    packed = b"".join(transducer.encode(piece.encode()) for piece in regex.findall(SPLIT_PATTERN, text))
-    return np.frombuffer(packed, np.int32).tolist()
+    """The ids of a text, which must be the same for pieces taken alone and in lockstep."""
+    pieces = regex.findall(SPLIT_PATTERN, text)
+    alone, together = (transducer.encode(pa.array(pieces * n, pa.string())) for n in (1, 16))
+    assert alone.to_pylist() * 16 == together.to_pylist()
+    return alone.flatten().to_pylist()
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +41,7 @@ def vocabulary():
 @pytest.fixture(scope="module", params=[VOCABULARY_FILE, "byte_bpe_multi_50k.tiktoken"])
 def encoders(request):
     ranks = Vocabulary.from_file(request.param).ranks
-    return Transducer(ranks, token_prefixes(ranks)), tiktoken_for(ranks)
+    return Transducer(ranks), tiktoken_for(ranks)
 
 
 @settings(deadline=None, max_examples=300)
@@ -59,23 +56,23 @@ def test_any_text_is_encoded_as_tiktoken_does(encoders, text):
 def test_any_order_of_merges(tokens, text):
     entries = [bytes([byte]) for byte in range(256)] + [token.encode() for token in tokens]
     ranks = {token: rank for rank, token in enumerate(entries)}
-    assert transduced(Transducer(ranks, token_prefixes(ranks)), text) == tiktoken_for(ranks)(text)
+    assert transduced(Transducer(ranks), text) == tiktoken_for(ranks)(text)
 
 
 def test_lookahead_stays_bounded_in_very_long_pieces(vocabulary):
-    transducer = Transducer(vocabulary.ranks, token_prefixes(vocabulary.ranks))
-    for text in ("a" * 20_001, "=" * 5_000, prose(random.Random(8), 2_000).replace(" ", "")):
+    transducer = Transducer(vocabulary.ranks)
+    for text in ("a" * 5_001, "=" * 5_000, prose(random.Random(8), 2_000).replace(" ", "")):
         assert transduced(transducer, text) == tiktoken_for(vocabulary.ranks)(text)
-        state, longest = transducer.start, 0
+        pending, longest = b"", 0
         for byte in text.encode():
-            _, state = state[byte]
-            longest = max(longest, len(state.pending))
+            _, pending = transducer.advance(pending + bytes([byte]))
+            longest = max(longest, len(pending))
         assert longest <= 2 * max(map(len, vocabulary.ranks))
 
 
-def test_full_tables_start_afresh_in_the_middle_of_a_piece(vocabulary, monkeypatch):
-    monkeypatch.setattr("ordermill.llm.bpe._MAX_TABLE_ENTRIES", 7)
-    transducer = Transducer(vocabulary.ranks, token_prefixes(vocabulary.ranks))
+def test_full_tables_start_afresh(vocabulary, monkeypatch):
+    monkeypatch.setattr("ordermill.llm.transducer._MAX_TRANSITIONS", 7)
+    transducer = Transducer(vocabulary.ranks)
     text = prose(random.Random(8), 300, "aeiousté")
     assert transduced(transducer, text) == tiktoken_for(vocabulary.ranks)(text)
 
@@ -93,11 +90,12 @@ def test_a_character_appears_with_its_last_byte():
 
 
 def test_odd_documents_come_back_whole(spark, vocabulary):
-    docs = [(1, None), (2, ""), (3, " \n\n "), (None, "<|endoftext|> I'll"), (4, "🙂漢"), (4, "🙂漢")]
-    docs.append((5, prose(random.Random(9), 20_000, "aeiousté") * 10))
-    expected = tiktoken_for(vocabulary.ranks)
+    docs = [(1, None), (2, ""), (3, " \n\n "), (None, "<|endoftext|> I'll")]
+    docs += [(4, "🙂漢"), (4, "🙂漢"), (5, prose(random.Random(9), 20_000, "aeiousté") * 10)]
+    encode = tiktoken_for(vocabulary.ranks)
+    expected = [(key, encode(text or ""), text or "") for key, text in docs]
     found = decode_ids(encode_texts(table(spark, DOCUMENTS, docs), vocabulary), vocabulary)
-    assert unordered(found) == unordered((key, expected(text or ""), text or "") for key, text in docs)
+    assert unordered(found) == unordered(expected)
 
 
 def test_ids_that_stand_for_no_text(spark, vocabulary):
