@@ -31,6 +31,7 @@ _IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"table"}),
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Deeper elements only separate blocks, much as in browsers. Their text is kept.
 _MAX_DEPTH = 120
@@ -62,8 +63,8 @@ class Node:
 def parse_html(html: str, block_names: frozenset[str] = frozenset()) -> Node:
     """The visible part of a page. An inline element named by ``block_names`` counts as a block."""
     builder = _TreeBuilder(block_names)
-    # Browsers read a marked section as a comment, while this parser may refuse it.
-    builder.feed(html.replace("<![", "<!-["))
+    # This parser may refuse marked sections and endless numbers, which browsers put up with.
+    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<!-["))
     builder.close()
     builder.end_block()
     return builder.open_nodes[0]

@@ -76,7 +76,7 @@ def nearest_neighbours(
     vector_col: str = "embedding",
     shortlist_factor: int = 32,
     shard_rows: int = 8_192,
-    block_rows: int = 8_192,
+    block_bytes: int = 16 << 20,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and cosine ``score`` of the ``count`` nearest found.
 
@@ -88,7 +88,7 @@ def nearest_neighbours(
     coded = _coded(_usable(queries, id_col, vector_col), index.centre, index.projection)
     coded = stage(coded, "query-codes")
     shards = max(math.ceil(index.entries.count() / shard_rows), 1)
-    blocks = max(math.ceil(coded.count() / block_rows), 1)
+    blocks = max(math.ceil(coded.count() * index.centre.nbytes / block_bytes), 1)
 
     def cells(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
         placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), parts).cast("int"))

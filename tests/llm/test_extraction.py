@@ -71,9 +71,10 @@ def test_articles_are_found_in_every_layout(layout):
         ('<p>a <span class="ad">b <span>c</span> d</span> e <a href="/">f</a></p>', "a e f"),
         ("<div>" * 5_000 + "deep<p>down", "deep down"),
         ("1 < 2 and plain text", "1 < 2 and plain text"),
+        (f"&#{'0' * 5_000}65;&#{'9' * 5_000};", "A\ufffd"),
         ("<nav>only a menu</nav>", ""),
     ],
-    ids=["inline", "unclosed", "invisible", "inline advert", "deep", "plain", "nothing"],
+    ids=["inline", "unclosed", "invisible", "inline advert", "deep", "plain", "digits", "nothing"],
 )
 def test_a_page_alone(html, text):
     assert main_texts([html]) == [text]

@@ -54,7 +54,7 @@ def test_recall_over_several_shards_with_one_very_common_vector(spark):
     rows = list(enumerate(vectors.tolist()))
     stored = table(spark, LAYOUT, rows)
     queries = stored.where("vec_id % 50 = 0")
-    found = nearest_neighbours(build_index(stored), queries, shard_rows=2_500, block_rows=50)
+    found = nearest_neighbours(build_index(stored), queries, shard_rows=2_500, block_bytes=10_000)
     assert_recall(found, exact_search(rows))
 
 
