@@ -7,9 +7,10 @@ held in a binary value. Spark shuffles the packs.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,23 +19,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import Batches, changes, large_batches
+from ordermill.llm.frames import shuffle_partitions
 
 SLOTS_PER_SHARD = 1 << 16
 
 _BUFFER_BYTES = 32 << 20
+_MAX_SHARDS_PER_PARTITION = 64
+
+
+def shard_count(rows: DataFrame, at_least: int) -> int:
+    """Enough shards, and as many for each partition of a shuffle of ``rows``."""
+    partitions = _partition_count(rows, at_least)
+    return partitions * max(math.ceil(at_least / partitions), 1)
+
+
+def _partition_count(rows: DataFrame, shards: int) -> int:
+    return max(shuffle_partitions(rows), math.ceil(shards / _MAX_SHARDS_PER_PARTITION))
 
 
 def shuffle_records(
     rows: DataFrame, records_of: Callable[[Batches], Batches], shards: int, fan_out: int
 ) -> DataFrame:
-    """The packs of the records that ``records_of`` makes of ``rows``, one partition per shard.
+    """The packs of the records that ``records_of`` makes of ``rows``, ready for ``by_shard``.
 
     Records have long and binary columns; their ``slot`` divided by ``SLOTS_PER_SHARD`` is their
     shard. A task fills at most ``fan_out`` packs at a time, so that packs stay large; more shards
     than that are reached in several hops. Where a record goes depends only on its slot and its
     partition, never on the order of rows, so a task can be repeated safely.
     """
-    strides = [1]
+    partitions, strides = _partition_count(rows, shards), [1]
     while strides[-1] * fan_out < shards:
         strides.append(strides[-1] * fan_out)
     for stride in reversed(strides):
@@ -42,12 +55,18 @@ def shuffle_records(
         packs = rows.mapInArrow(pack, "first_shard int, pack binary")
         width = F.least(F.lit(stride), shards - F.col("first_shard"))
         routed = packs.withColumn("shard", F.col("first_shard") + F.spark_partition_id() % width)
-        rows, records_of = routed.repartitionById(shards, "shard").select("pack"), unpack
+        rows = routed.repartitionById(partitions, "shard").sortWithinPartitions("shard")
+        records_of = _unpack
     return rows
 
 
-def unpack(batches: Batches) -> Batches:
-    """The records in batches of packs."""
+def by_shard(packs: Batches) -> Iterator[Batches]:
+    """The records of a partition's packs, one shard after the other."""
+    shards = groupby(_unpack(packs), lambda records: records["slot"][0].as_py() // SLOTS_PER_SHARD)
+    return (records for _, records in shards)
+
+
+def _unpack(batches: Batches) -> Batches:
     for batch in batches:
         for pack in batch["pack"]:
             source = pq.ParquetFile(pa.BufferReader(pack.as_buffer()))

@@ -16,6 +16,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 
 from ordermill.llm import arrays
 from ordermill.llm.arrays import Batches
-from ordermill.llm.frames import shuffle_partitions, stage
-from ordermill.llm.packs import SLOTS_PER_SHARD, shuffle_records, unpack
+from ordermill.llm.frames import stage
+from ordermill.llm.packs import SLOTS_PER_SHARD, by_shard, shard_count, shuffle_records
 from ordermill.llm.units import Bytes, Words
 from ordermill.operators.joins import stack
 
@@ -149,7 +150,7 @@ def _judge_buckets(
     probe = pieces.withColumns({"bytes": F.length("text"), "text": F.when(probed, F.col("text"))})
     probe = stage(probe, "window-probe")
     total_bytes = probe.agg(F.sum("bytes")).first()[0] or 0
-    shards = max(shuffle_partitions(pieces), math.ceil(total_bytes / sizes.text_per_shard))
+    shards = shard_count(pieces, math.ceil(total_bytes / sizes.text_per_shard))
     probe_records = probe.where("text IS NOT NULL").mapInArrow(cut, _RECORD)
     hot = pieces.sparkSession.sparkContext.broadcast(_hot_buckets(probe_records, shards))
 
@@ -157,7 +158,8 @@ def _judge_buckets(
         return (_route(records, shards, *hot.value) for records in cut(batches))
 
     def settled(packs: Batches) -> Batches:
-        return arrays.large_batches(_settle(unpack(packs), rule, sizes), _OUTPUT_BYTES)
+        verdicts = (_settle(records, rule, sizes) for records in by_shard(packs))
+        return arrays.large_batches(chain.from_iterable(verdicts), _OUTPUT_BYTES)
 
     return shuffle_records(pieces, routed, shards, sizes.fan_out).mapInArrow(settled, _VERDICT)
 

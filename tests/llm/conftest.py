@@ -14,7 +14,7 @@ def corpus():
 @pytest.fixture(
     params=[
         pytest.param(TaskSizes(), id="whole buckets"),
-        pytest.param(TaskSizes(largest_bucket=700, fan_out=2), id="split buckets, three hops"),
+        pytest.param(TaskSizes(30_000, largest_bucket=700, fan_out=3), id="split buckets, hops"),
         pytest.param(TaskSizes(largest_load=20_000), id="overflowing shards"),
     ]
 )
