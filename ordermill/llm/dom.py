@@ -32,6 +32,7 @@ _IMPLIED_ENDS = {
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Deeper elements only separate blocks, much as in browsers. Their text is kept.
 _MAX_DEPTH = 120
@@ -62,6 +63,8 @@ class Node:
 
 def parse_html(html: str, block_names: frozenset[str] = frozenset()) -> Node:
     """The visible part of a page. An inline element named by ``block_names`` counts as a block."""
+    if cut_off_tag := _TAG_START.search(html, html.rfind(">") + 1):
+        html = html[: cut_off_tag.start()]
     builder = _TreeBuilder(block_names)
     # This parser may refuse marked sections and endless numbers, which browsers put up with.
     builder.feed(_LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<!-["))

@@ -7,10 +7,11 @@ Slots whose text varies hold content; the article is the region with most of the
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import groupby, product
 
 from ordermill.llm.dom import HEADINGS, TEXT, Node, parse_html
 
@@ -35,6 +36,8 @@ _STORY_TAGS = ("article", "main")
 _TEMPLATE_SHARE = 0.8
 _TEMPLATE_PAGES = 2
 _TEMPLATE_PAGES_FOR_PROSE = 6
+# Constant text that lacks this support is kept, but says little about where the article is.
+_SUSPECT_WEIGHT = 0.1
 _MENU_LINK_SHARE = 0.6
 # The article lies in a child that has this share of the varying prose, or less with the headline.
 _DOMINANT_SHARE = 0.6
@@ -42,8 +45,10 @@ _HEADLINE_SHARE = 0.25
 # Comments may outweigh an article, but spread over many slots while it fills one. A child also wins
 # if its fullest slot leads all others by this factor, or trails by no more with the headline.
 _PEAK_LEAD = 2
-# Longer lists of children are aligned stretch by stretch, which keeps huge pages linear.
+# Longer lists of children are aligned stretch by stretch, and a node is tried against a bounded
+# number of slots. That keeps huge pages linear; a node without a match just gets a slot of its own.
 _STRETCH = 40
+_EFFORT = 32
 
 
 @dataclass(eq=False, slots=True)
@@ -66,6 +71,10 @@ class Slot:
     peak_chars: int = 0
 
 
+# The weight of a match between two trees, and its pairs.
+Match = tuple[int, list[tuple[Slot, Node]]]
+
+
 def main_texts(pages: Sequence[str]) -> list[str]:
     """The main text of each of some pages of one host."""
     wrapper = _Wrapper()
@@ -77,35 +86,54 @@ def main_texts(pages: Sequence[str]) -> list[str]:
     return [" ".join(wrapper.content(tree)) for tree in trees]
 
 
-def match_trees(slot: Slot, node: Node) -> tuple[int, list[tuple[Slot, Node]]]:
-    """Simple tree matching: the best order-keeping, top-down match, with its weight and pairs.
+def match_trees(slot: Slot, node: Node, effort: int = _EFFORT) -> Match:
+    """Simple tree matching of two like elements: the best order-keeping, top-down match.
 
-    Elements match if their tags agree and they share a name or have none. Equal names weigh more.
+    Equal names weigh more than shared ones. No node is tried against more than ``effort`` slots;
+    where there are more alike, it gets the nearest.
     """
-    if slot.tag != node.tag or not (slot.names == node.names or {*slot.names} & {*node.names}):
-        return 0, []
     weight, pairs = 1 + (slot.names == node.names), [(slot, node)]
-    for at in range(0, min(len(slot.children), len(node.children)), _STRETCH):
-        slots, nodes = slot.children[at : at + _STRETCH], node.children[at : at + _STRETCH]
-        matches = [[match_trees(left, right) for right in nodes] for left in slots]
-        best = [[0] * (len(nodes) + 1) for _ in range(len(slots) + 1)]
-        for i in reversed(range(len(slots))):
-            for j in reversed(range(len(nodes))):
-                matched = best[i + 1][j + 1] + matches[i][j][0]
-                best[i][j] = max(matched, best[i + 1][j], best[i][j + 1])
-        weight += best[0][0]
-        i = j = 0
-        while best[i][j]:
-            if matches[i][j][0] and best[i][j] == best[i + 1][j + 1] + matches[i][j][0]:
-                pairs += matches[i][j][1]
-                i, j = i + 1, j + 1
-            elif best[i][j] == best[i + 1][j]:
-                i += 1
-            else:
-                j += 1
+    elements = [child for child in node.children if child.tag != TEXT]
+    for at in range(0, min(len(slot.children), len(elements)), _STRETCH):
+        slots, nodes = slot.children[at : at + _STRETCH], elements[at : at + _STRETCH]
+        matches = {}
+        for j, child in enumerate(nodes):
+            alike = [i for i, other in enumerate(slots) if _are_alike(other, child)]
+            nearest = sorted(alike, key=lambda i: abs(i - j))[:effort]
+            for i in nearest:
+                matches[i, j] = match_trees(slots[i], child, effort // len(nearest))
+        for gain, found in _best_in_order(matches, len(slots), len(nodes)):
+            weight += gain
+            pairs += found
     return weight, pairs
 
 
+def _are_alike(slot: Slot, node: Node) -> bool:
+    """Whether two elements have the same tag, and share a name or have none."""
+    if slot.tag != node.tag:
+        return False
+    return slot.names == node.names or not set(slot.names).isdisjoint(node.names)
+
+
+def _best_in_order(
+    matches: dict[tuple[int, int], Match], slots: int, nodes: int
+) -> Iterator[Match]:
+    """The heaviest choice of matches between children that keeps the order of both sides."""
+    best = [[0] * (nodes + 1) for _ in range(slots + 1)]
+    for i, j in product(reversed(range(slots)), reversed(range(nodes))):
+        gain = matches[i, j][0] if (i, j) in matches else 0
+        best[i][j] = max(best[i + 1][j + 1] + gain, best[i + 1][j], best[i][j + 1])
+    i = j = 0
+    while best[i][j]:
+        if (i, j) in matches and best[i][j] == best[i + 1][j + 1] + matches[i, j][0]:
+            yield matches[i, j]
+            i, j = i + 1, j + 1
+        elif best[i][j] == best[i + 1][j]:
+            i += 1
+        else:
+            j += 1
+
+
 class _Wrapper:
     def __init__(self) -> None:
         self._root = Slot("body", ())
@@ -119,8 +147,8 @@ class _Wrapper:
         nodes = list(tree.walk())
         for node in nodes:
             self._adopt_children(node)
-        prose = [leaf.text for node in nodes if node.tag == _PROSE for leaf in node.children]
-        story = frozenset(prose or (node.text for node in nodes))
+        marked = max((node for node in nodes if node.tag == "article"), key=_chars, default=tree)
+        story = frozenset(it.text for it in marked.walk() if it.link_chars < len(it.text) / 2)
         is_new = story not in self._stories
         self._stories.add(story)
         for node in nodes:
@@ -163,8 +191,11 @@ class _Wrapper:
                 total += self.weigh(child)
                 slot.peak_chars = max(slot.peak_chars, self._slots[child].peak_chars)
             elif self._is_content(node, child.text):
-                total += len(child.text) - child.link_chars
-                slot.own_chars += len(child.text) - child.link_chars
+                chars = len(child.text) - child.link_chars
+                if slot.texts[child.text] >= max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * slot.pages):
+                    chars = math.ceil(chars * _SUSPECT_WEIGHT)
+                total += chars
+                slot.own_chars += chars
         self._varying[node] = total
         slot.varying_chars += total
         slot.peak_chars = max(slot.peak_chars, slot.own_chars)
@@ -176,8 +207,10 @@ class _Wrapper:
         while (inner := self._article_child(region)) is not None:
             before = region.children[: region.children.index(inner)]
             for at, child in enumerate(before):
-                if headlines := list(self._headlines(child)):
-                    opening = before[at:] if child.tag == "h1" else headlines[-1:]
+                if child.tag == "h1" or (child.tag in HEADINGS and not opening):
+                    opening = before[at:]
+                elif headlines := list(self._headlines(child)):
+                    opening = headlines[-1:]
             region = inner
         for node in [region] if any(self._headlines(region)) else [*opening, region]:
             yield from self._blocks(node)
@@ -210,7 +243,8 @@ class _Wrapper:
         share = slot.varying_chars / (slot.varying_chars + beside)
         lead = slot.peak_chars / max(loose, 1, *(other.peak_chars for other in others))
         is_sizeable = share >= _HEADLINE_SHARE or lead * _PEAK_LEAD >= 1
-        signs = 2 * (is_sizeable and any(self._headlines(child))) + (child.tag in _STORY_TAGS)
+        is_headed = 0 < sum(map(self._varying.get, self._headlines(child))) < self._varying[child]
+        signs = 2 * (is_sizeable and is_headed) + (child.tag in _STORY_TAGS)
         is_bulk = lead >= _PEAK_LEAD or (lead >= 1 and share >= _DOMINANT_SHARE)
         if signs or (is_bulk and all(other.tag != _PROSE for other in others)):
             return signs + share
@@ -218,9 +252,13 @@ class _Wrapper:
 
 
 def _can_hold_article(child: Node, kinds: Counter) -> bool:
-    """Whether an element is a container, and not one of several sections of the same kind."""
-    is_anonymous = not child.names and child.tag in ("div", "td", "tr")
-    is_alone = is_anonymous or kinds[child.tag, child.names] == 1
+    """Whether an element is a container, and not one of several sections of the same kind.
+
+    Bare layout elements all look alike, and count as sections only beside a headline.
+    """
+    is_layout = not child.names and child.tag in ("div", "td", "tr")
+    beside_headline = any(tag == "h1" for tag, _ in kinds)
+    is_alone = kinds[child.tag, child.names] == 1 or (is_layout and not beside_headline)
     return is_alone and child.tag not in _ARTICLE_PARTS
 
 

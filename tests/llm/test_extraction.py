@@ -29,6 +29,9 @@ LAYOUTS = {
         <div class="v">{comments}{comments}{comments}{comments}</div>""",
     "lead": """<div class="w"><div class="post-header"><h1>{title}</h1><p>{noise}</p></div>
         <div class="lead">{first}</div><div class="text">{rest}</div></div><p>{legal}</p>""",
+    "line breaks": """<div class="k"><p>{legal}</p></div>
+        <div class="m"><h2 class="title">{title}</h2><div class="n">{lines}</div></div>""",
+    "divisions": """<div>{links}</div><div><h1>{title}</h1>{divisions}</div><div>{noise}</div>""",
     "sections": """<div id="top">{links}</div><div id="story"><h1>{title}</h1>
         <section class="part">{first}</section><section class="part">{rest}</section></div>
         <div id="end">{legal}</div>""",
@@ -46,6 +49,8 @@ def site(layout, pages, seed=0):
         html = LAYOUTS[layout].format(
             title=title,
             body="\n".join(paragraphs),
+            lines="<br><br>".join(texts),
+            divisions="".join(f"<div>{text}</div>" for text in texts),
             first=paragraphs[0],
             rest="".join(paragraphs[1:]),
             links="".join(f'<li><a href="/">{prose(rng, 3)}</a>' for _ in range(rng.randint(3, 7))),
@@ -72,14 +77,24 @@ def test_articles_are_found_in_every_layout(layout):
         ("<div>" * 5_000 + "deep<p>down", "deep down"),
         ("1 < 2 and plain text", "1 < 2 and plain text"),
         (f"&#{'0' * 5_000}65;&#{'9' * 5_000};", "A\ufffd"),
+        ("<p>cut short" + "<a " * 100_000, "cut short"),
         ("<nav>only a menu</nav>", ""),
     ],
-    ids=["inline", "unclosed", "invisible", "inline advert", "deep", "plain", "digits", "nothing"],
+    ids=["inline", "unclosed", "invisible", "advert", "deep", "plain", "digits", "cut", "nothing"],
 )
 def test_a_page_alone(html, text):
     assert main_texts([html]) == [text]
 
 
+def test_pages_of_very_many_like_elements_are_aligned_in_linear_time():
+    def grid(cell):
+        for _ in range(3):
+            cell = f"<div>{cell}</div>" * 20
+        return cell
+
+    assert main_texts([grid("x"), grid("y")]) == [" ".join(cell * 8_000) for cell in "xy"]
+
+
 def test_copies_and_shared_paragraphs_are_not_template():
     (html, text), (other, other_text) = site("semantic", 2)
     assert main_texts([html] * 12 + [other]) == [text] * 12 + [other_text]
