@@ -16,7 +16,7 @@ from ordermill.functions.orders import purchase_day
 from ordermill.operators.days import distinct_days
 from ordermill.operators.joins import lookup, matching, stack
 from ordermill.schemas import ORDERS
-from ordermill.sources.scratch import materialize, measured
+from ordermill.sources.scratch import materialize
 
 VERSION = ("changed_at", "update_id")
 VERSION_COLUMNS = "changed_at timestamp, update_id bigint"
@@ -47,9 +47,9 @@ class Changes:
 
 def changes_to(stored: DataFrame, versions: DataFrame, key: Sequence[str] = ORDERS.key) -> Changes:
     """Hold ``versions`` against a table in one scan. An outdated one changes nothing."""
-    with measured(versions):
-        before = materialize(matching(stored, versions, key), "replaced-rows")
-        return Changes(key, before, materialize(newest(stack([before, versions]), key), "new-rows"))
+    versions = materialize(versions, "versions")
+    before = materialize(matching(stored, versions, key), "replaced-rows")
+    return Changes(key, before, materialize(newest(stack([before, versions]), key), "new-rows"))
 
 
 def newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
