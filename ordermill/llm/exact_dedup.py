@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.frames import id_and_text, single_spaced, stage, without_ids
+from ordermill.llm.frames import id_and_text, single_spaced, stage, unused_name, without_ids
 from ordermill.operators.joins import lookup
 
 _PREFIX_BYTES = 7
@@ -54,10 +54,28 @@ def find_copies(
 
 
 def drop_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows that ``find_copies`` keeps, with all their columns. Of repeated rows, one stays."""
-    copies = find_copies(docs, id_col=id_col, text_col=text_col).where("NOT kept")
-    dropped = stage(copies.select("doc_id"), "dropped-copies")
-    return without_ids(docs, id_col, dropped).dropDuplicates([id_col, text_col])
+    """The rows that ``find_copies`` keeps, with all their columns.
+
+    Rows that share an id, or have none, are told apart by their texts, and one row of each kept
+    text stays. Only those rows are grouped; all others are just filtered by id.
+    """
+    verdicts = find_copies(docs, id_col=id_col, text_col=text_col)
+    is_shared = (F.count("*") > 1) | F.col("doc_id").isNull()
+    ids = verdicts.groupBy("doc_id").agg(is_shared.alias("shared"), F.min("kept").alias("kept"))
+    set_aside = stage(ids.where("shared OR NOT kept"), "dropped-copies")
+    kept = without_ids(docs.where(F.col(id_col).isNotNull()), id_col, set_aside)
+    shared = set_aside.where("shared")
+    if shared.isEmpty():
+        return kept
+
+    key = unused_name(docs, "key")
+    doc_id, text = F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string")
+    digest = F.sha2(single_spaced(F.coalesce(text, F.lit(""))), 256).alias("text_sha256")
+    shared_ids = shared.select(F.struct("doc_id").alias(key))
+    dropped = verdicts.where("NOT kept").select(F.struct("doc_id", "text_sha256").alias(key))
+    sharing = docs.withColumn(key, F.struct(doc_id)).join(shared_ids, key, "left_semi")
+    distinct = sharing.withColumn(key, F.struct(doc_id, digest)).dropDuplicates([key])
+    return kept.unionByName(distinct.join(dropped, key, "left_anti").drop(key))
 
 
 def _fingerprints(texts: DataFrame) -> DataFrame:

@@ -57,9 +57,22 @@ def test_one_row_of_each_text_stays_with_its_columns(spark):
     assert unordered(kept.select("doc_id")) == unordered(zip([3, 4, 6, 8, -2, 10, 11, None, 12]))
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark):
+    stay = [(1, "first"), (2, "own"), (3, "x y"), (None, "first"), (None, "other")]
+    go = [(2, "first"), (3, "x  y"), (None, "first")]
+    kept = drop_copies(table(spark, DOCUMENTS, stay + go))
+    assert unordered(kept.selectExpr("doc_id", "replace(text, '  ', ' ')")) == unordered(stay)
+
+
+def test_rows_with_ids_of_their_own_are_not_grouped(spark, corpus, capsys):
+    drop_copies(spark.read.parquet(f"{corpus}/documents.parquet")).explain()
+    assert "Aggregate" not in capsys.readouterr().out
+
+
 def test_sample_corpus_equals_its_definition(spark, corpus):
     assert_same_rows(exact_copies(spark, corpus), defined_result("exact_copies", corpus))
 
 
 def test_empty_table(spark):
     assert find_copies(table(spark, DOCUMENTS, [])).isEmpty()
+    assert drop_copies(table(spark, DOCUMENTS, [])).isEmpty()
