@@ -34,6 +34,10 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _TAG_START = re.compile(r"<[A-Za-z/!?]")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A class such as "has-comments" or "tag-social" tells about an element, but does not name it.
+_MODIFIER = re.compile(r"(?<![a-z])(category|has|no|tag|with|without)[-_]\S+", re.IGNORECASE)
+_SERIAL_NUMBER = re.compile(r"(?<=[-_])[0-9]{2,}")
+_DIGITS = re.compile(r"[0-9]+")
 # Deeper elements only separate blocks, much as in browsers. Their text is kept.
 _MAX_DEPTH = 120
 
@@ -42,12 +46,16 @@ _MAX_DEPTH = 120
 class Node:
     """An element, or a block of ``text`` of which ``link_chars`` characters lie inside links.
 
-    ``names`` are the words of an element's class, id and role, without digits.
+    ``names`` are the words of an element's class, id and role, without digits. Its ``marks`` tell
+    it from other elements: its whole classes, and its id after a ``#``, without serial numbers.
+    ``is_entry`` is set on an element that is shaped like a comment or a teaser.
     """
 
     tag: str
     names: tuple[str, ...] = ()
+    marks: tuple[str, ...] = ()
     hidden: bool = False
+    is_entry: bool = False
     children: list[Node] = field(default_factory=list)
     text: str = ""
     link_chars: int = 0
@@ -60,6 +68,14 @@ class Node:
             yield node
             stack.extend(reversed(node.children))
 
+    def chars(self) -> int:
+        """The length of all text in and below this node."""
+        return sum(len(node.text) for node in self.walk())
+
+    def holds(self, tag: str) -> bool:
+        """Whether this node or one below it has the tag."""
+        return any(node.tag == tag for node in self.walk())
+
 
 def parse_html(html: str, block_names: frozenset[str] = frozenset()) -> Node:
     """The visible part of a page. An inline element named by ``block_names`` counts as a block."""
@@ -91,7 +107,7 @@ class _TreeBuilder(HTMLParser):
         node = _element(tag, dict(attrs))
         if tag in _INLINE and not node.hidden and self._block_names.isdisjoint(node.names):
             self._open_inline[-1][tag] = self._open_inline[-1].get(tag, 0) + 1
-            if tag == "a" and any(name == "href" for name, _ in attrs):
+            if tag == "a" and any(name == "href" and self._leads_away(to) for name, to in attrs):
                 self._link_depth = len(self.open_nodes)
             return
         if tag not in _INLINE and tag not in _NOT_TEXT:
@@ -131,6 +147,10 @@ class _TreeBuilder(HTMLParser):
             parent.children.append(Node(TEXT, text=text, link_chars=link_chars))
         self._parts, self._link_chars = [], 0
 
+    def _leads_away(self, address: str | None) -> bool:
+        """Whether a link is more than a heading's anchor to itself."""
+        return not (self.open_nodes[-1].tag in HEADINGS and re.match("#.", address or ""))
+
     def _close_implied(self, tag: str) -> None:
         current = self.open_nodes[-1].tag
         if current == "p" or (current in HEADINGS and (tag == "p" or tag in HEADINGS)):
@@ -157,12 +177,14 @@ class _TreeBuilder(HTMLParser):
 def _element(tag: str, attributes: dict[str, str | None]) -> Node:
     if not attributes:
         return Node(tag, hidden=tag in _NOT_TEXT)
+    classes = _SERIAL_NUMBER.sub("", _MODIFIER.sub("", attributes.get("class") or "")).split()
     # A heading's id is made from its words, and says nothing about its part in the page.
-    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
-    words = _NAME_PART.findall(" ".join(attributes.get(name) or "" for name in naming))
+    own_id = "" if tag in HEADINGS else _DIGITS.sub("", attributes.get("id") or "")
+    marks = (*classes, *(attributes.get("role") or "").split(), *([f"#{own_id}"] if own_id else ()))
+    words = _NAME_PART.findall(" ".join(marks))
     hidden = (
         tag in _NOT_TEXT
         or "hidden" in attributes
         or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     )
-    return Node(tag, tuple(map(str.lower, words)), hidden)
+    return Node(tag, tuple(map(str.lower, words)), marks, hidden)

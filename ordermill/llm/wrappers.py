@@ -2,7 +2,8 @@
 
 Pages are aligned with the wrapper one after another by simple tree matching (Yang, 1991), and
 nodes without a match are added to it. Text that a slot holds on nearly all pages is template.
-Slots whose text varies hold content; the article is the region with most of their prose.
+Slots whose text varies hold content, unless they repeat signed entries, as comment threads and
+lists of teasers do. The article is the region with most of the remaining prose.
 """
 
 from __future__ import annotations
@@ -14,18 +15,8 @@ from dataclasses import dataclass, field
 from itertools import groupby, product
 
 from ordermill.llm.dom import HEADINGS, TEXT, Node, parse_html
+from ordermill.llm.furniture import FURNITURE_NAMES, without_furniture
 
-# Menus, adverts and comments vary as much as articles do. These are the elements, and the words
-# in classes, ids and roles, by which pages mark them.
-_FURNITURE_TAGS = frozenset("aside footer form menu nav".split())
-_COMMENT_NAMES = frozenset("comment comments discussion replies reply respond responses".split())
-_FURNITURE_NAMES = _COMMENT_NAMES | frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs"
-    " complementary consent contentinfo cookie cookies copyright dialog foot footer masthead menu"
-    " modal nav navbar navigation newsletter notice pager pagination popup promo recommended"
-    " related share sharing sidebar signup social sponsor sponsored subscribe toolbar"
-    " widget".split()
-)
 _PROSE_TAGS = frozenset("blockquote dd dt li p pre".split()) | HEADINGS - {"h1"}
 _PROSE = "#prose"
 _ARTICLE_PARTS = _PROSE_TAGS | {_PROSE, "h1", "dl", "figure", "ol", "ul"}
@@ -45,25 +36,34 @@ _HEADLINE_SHARE = 0.25
 # Comments may outweigh an article, but spread over many slots while it fills one. A child also wins
 # if its fullest slot leads all others by this factor, or trails by no more with the headline.
 _PEAK_LEAD = 2
+# Entries are the content themselves where they make up this share of a site's varying text.
+_LISTING_SHARE = 0.95
+# Up to this much text beside a list's entries only introduces them.
+_CAPTION_CHARS = 200
 # Longer lists of children are aligned stretch by stretch, and a node is tried against a bounded
 # number of slots. That keeps huge pages linear; a node without a match just gets a slot of its own.
 _STRETCH = 40
 _EFFORT = 32
 
+# An element's tag and marks.
+Kind = tuple[str, tuple[str, ...]]
+
 
 @dataclass(eq=False, slots=True)
 class Slot:
     """A node of the wrapper, with what the pages aligned to it hold there.
 
     Of the varying prose, ``own_chars`` lie in the slot itself, ``varying_chars`` in and below it,
-    and ``peak_chars`` in the fullest single one of those slots.
+    and ``peak_chars`` in the fullest single one of those slots. ``entries`` is positive for each
+    kind of child that the slot mostly holds as a list of entries.
     """
 
     tag: str
-    names: tuple[str, ...]
+    marks: tuple[str, ...]
     children: list[Slot] = field(default_factory=list)
     pages: int = 0
     texts: Counter[str] = field(default_factory=Counter)
+    entries: Counter[Kind] = field(default_factory=Counter)
     chars: int = 0
     link_chars: int = 0
     own_chars: int = 0
@@ -78,9 +78,10 @@ Match = tuple[int, list[tuple[Slot, Node]]]
 def main_texts(pages: Sequence[str]) -> list[str]:
     """The main text of each of some pages of one host."""
     wrapper = _Wrapper()
-    trees = [_simplified(parse_html(html, _FURNITURE_NAMES)) for html in pages]
+    trees = [_folded(without_furniture(parse_html(html, FURNITURE_NAMES))) for html in pages]
     for tree in trees:
         wrapper.learn(tree)
+    wrapper.remove_entries(trees)
     for tree in trees:
         wrapper.weigh(tree)
     return [" ".join(wrapper.content(tree)) for tree in trees]
@@ -89,10 +90,10 @@ def main_texts(pages: Sequence[str]) -> list[str]:
 def match_trees(slot: Slot, node: Node, effort: int = _EFFORT) -> Match:
     """Simple tree matching of two like elements: the best order-keeping, top-down match.
 
-    Equal names weigh more than shared ones. No node is tried against more than ``effort`` slots;
+    Equal marks weigh more than shared ones. No node is tried against more than ``effort`` slots;
     where there are more alike, it gets the nearest.
     """
-    weight, pairs = 1 + (slot.names == node.names), [(slot, node)]
+    weight, pairs = 1 + (slot.marks == node.marks), [(slot, node)]
     elements = [child for child in node.children if child.tag != TEXT]
     for at in range(0, min(len(slot.children), len(elements)), _STRETCH):
         slots, nodes = slot.children[at : at + _STRETCH], elements[at : at + _STRETCH]
@@ -109,10 +110,10 @@ def match_trees(slot: Slot, node: Node, effort: int = _EFFORT) -> Match:
 
 
 def _are_alike(slot: Slot, node: Node) -> bool:
-    """Whether two elements have the same tag, and share a name or have none."""
+    """Whether two elements have the same tag, and share a mark or have none."""
     if slot.tag != node.tag:
         return False
-    return slot.names == node.names or not set(slot.names).isdisjoint(node.names)
+    return slot.marks == node.marks or not set(slot.marks).isdisjoint(node.marks)
 
 
 def _best_in_order(
@@ -147,7 +148,8 @@ class _Wrapper:
         nodes = list(tree.walk())
         for node in nodes:
             self._adopt_children(node)
-        marked = max((node for node in nodes if node.tag == "article"), key=_chars, default=tree)
+            self._count_entries(node)
+        marked = max((it for it in nodes if it.tag == "article"), key=Node.chars, default=tree)
         story = frozenset(it.text for it in marked.walk() if it.link_chars < len(it.text) / 2)
         is_new = story not in self._stories
         self._stories.add(story)
@@ -169,11 +171,38 @@ class _Wrapper:
             if child in self._slots:
                 previous = self._slots[child]
             else:
-                self._slots[child] = Slot(child.tag, child.names)
+                self._slots[child] = Slot(child.tag, child.marks)
                 added.setdefault(previous, []).append(self._slots[child])
         following = ([slot, *added.get(slot, ())] for slot in parent.children)
         parent.children = [*added.get(None, ()), *(slot for run in following for slot in run)]
 
+    def _count_entries(self, node: Node) -> None:
+        """Count for a kind of child if it repeats as entries only, and against it if it is none."""
+        elements = [child for child in node.children if child.tag != TEXT]
+        plain = Counter(_kind(child) for child in elements if not child.is_entry)
+        for kind, count in Counter(map(_kind, elements)).items():
+            self._slots[node].entries[kind] += -plain[kind] if plain[kind] else count - 1
+
+    def remove_entries(self, trees: Sequence[Node]) -> None:
+        """Take listed entries out of the pages, even a lone one, unless there is little else."""
+        parents = [node for tree in trees for node in tree.walk() if node.children]
+        listed = {
+            child
+            for node in parents
+            for child in node.children
+            if self._slots[node].entries[_kind(child)] > 0 and not child.holds("h1")
+        }
+        inside = {node for entry in listed for node in entry.walk()}
+        chars = Counter()
+        for node in parents if listed else ():
+            for leaf in node.children:
+                if leaf.tag == TEXT and node.tag != "h1" and self._is_content(node, leaf.text):
+                    chars[leaf in inside] += len(leaf.text)
+        has_articles = chars[False] > _CAPTION_CHARS * len(trees)
+        if has_articles or chars[True] < _LISTING_SHARE * chars.total():
+            for node in parents:
+                node.children = [child for child in node.children if child not in listed]
+
     def _is_content(self, parent: Node, text: str) -> bool:
         slot = self._slots[parent]
         is_headline = parent.tag == "h1"
@@ -220,19 +249,25 @@ class _Wrapper:
 
     def _blocks(self, node: Node) -> Iterator[str]:
         for child in node.children:
-            if child.tag != TEXT:
+            if child.tag == TEXT:
+                if self._is_content(node, child.text):
+                    yield child.text
+            elif not self._is_caption(child):
                 yield from self._blocks(child)
-            elif self._is_content(node, child.text):
-                yield child.text
+
+    def _is_caption(self, node: Node) -> bool:
+        """Whether an element is the little that remains around a list of entries."""
+        slot = self._slots[node]
+        is_minor = 2 * slot.varying_chars < self._root.varying_chars
+        is_short = is_minor and self._varying[node] <= _CAPTION_CHARS
+        return is_short and max(slot.entries.values(), default=0) > 0 and not node.holds("h1")
 
     def _article_child(self, node: Node) -> Node | None:
         """The child that holds the whole article, judged over all pages, if there is one."""
         filled = [child for child in node.children if self._varying.get(child)]
         if node.tag == "article" or not filled:
             return None
-        kinds = Counter((child.tag, child.names) for child in filled)
-        candidates = [child for child in filled if _can_hold_article(child, kinds)]
-        claims = {child: self._claim(child, node, filled) for child in candidates}
+        claims = {child: self._claim(child, node, filled) for child in _containers(filled)}
         return max(claims, key=claims.get) if any(claims.values()) else None
 
     def _claim(self, child: Node, parent: Node, filled: list[Node]) -> float:
@@ -251,62 +286,41 @@ class _Wrapper:
         return 0
 
 
-def _can_hold_article(child: Node, kinds: Counter) -> bool:
-    """Whether an element is a container, and not one of several sections of the same kind.
-
-    Bare layout elements all look alike, and count as sections only beside a headline.
-    """
-    is_layout = not child.names and child.tag in ("div", "td", "tr")
-    beside_headline = any(tag == "h1" for tag, _ in kinds)
-    is_alone = kinds[child.tag, child.names] == 1 or (is_layout and not beside_headline)
-    return is_alone and child.tag not in _ARTICLE_PARTS
+def _kind(node: Node) -> Kind:
+    return node.tag, node.marks
 
 
-def _simplified(tree: Node) -> Node:
-    """The tree without marked furniture, and with each run of paragraphs as one node.
+def _containers(siblings: list[Node]) -> Iterator[Node]:
+    """The elements that may hold a whole article: no paragraph, and not one of several sections.
 
-    Articles of any length then have the same shape.
+    Sections have the same tag and names, and share a mark. Numbered names such as "part2", and
+    layout elements without a class, count as sections only beside a headline; generated names such
+    as "c2" never do.
     """
-    page_chars = _chars(tree)
+    beside_headline = any(node.tag == "h1" for node in siblings)
 
-    def simplify(node: Node) -> Node:
-        kept = []
-        for child in node.children:
-            if child.tag == TEXT:
-                kept.append(child)
-            elif not _is_furniture(child, page_chars):
-                kept.append(simplify(child))
-            elif _is_header(child) and node is not tree:
-                kept.extend(inner for inner in child.walk() if inner.tag == "h1")
-        node.children = []
-        for is_prose, run in groupby((it for it in kept if it.children or it.text), _is_paragraph):
-            if is_prose:
-                run = [Node(_PROSE, children=[leaf for block in run for leaf in block.children])]
-            node.children.extend(run)
-        return node
+    def families(node: Node) -> set[tuple]:
+        goes_by_names = not node.marks or (beside_headline and len("".join(node.names)) > 3)
+        return {(node.tag, node.names, mark) for mark in ([""] if goes_by_names else node.marks)}
 
-    return simplify(tree)
+    sizes = Counter(family for node in siblings for family in families(node))
+    for node in siblings:
+        is_layout = node.tag in ("div", "td", "tr") and all(it[0] == "#" for it in node.marks)
+        is_alone = all(sizes[family] == 1 for family in families(node))
+        if node.tag not in _ARTICLE_PARTS and (is_alone or (is_layout and not beside_headline)):
+            yield node
+
+
+def _folded(node: Node) -> Node:
+    """The tree with each run of paragraphs as one node, so that all articles have one shape."""
+    children, node.children = list(map(_folded, node.children)), []
+    for is_prose, run in groupby(children, _is_paragraph):
+        if is_prose:
+            run = [Node(_PROSE, children=[leaf for block in run for leaf in block.children])]
+        node.children.extend(run)
+    return node
 
 
 def _is_paragraph(node: Node) -> bool:
     is_bare = node.tag in _PROSE_TAGS and not node.names
     return is_bare and all(child.tag == TEXT for child in node.children)
-
-
-def _chars(node: Node) -> int:
-    return sum(len(inner.text) for inner in node.walk())
-
-
-def _is_header(node: Node) -> bool:
-    return node.tag == "header" or ("header" in node.names and node.tag not in HEADINGS)
-
-
-def _is_furniture(node: Node, page_chars: int) -> bool:
-    """Whether an element is marked as furniture, and does not merely wrap the article."""
-    if not (node.tag in _FURNITURE_TAGS or _is_header(node) or _FURNITURE_NAMES & set(node.names)):
-        return False
-    inside, share = {inner.tag for inner in node.walk()}, _chars(node) / max(page_chars, 1)
-    if "main" in inside or ("h1" in inside and share > 0.5):
-        return False
-    may_wrap = node.tag in ("div", "form", "article") and _COMMENT_NAMES.isdisjoint(node.names)
-    return not (may_wrap and (share == 1 or ("article" in inside and share > 0.5)))

@@ -35,7 +35,42 @@ LAYOUTS = {
     "sections": """<div id="top">{links}</div><div id="story"><h1>{title}</h1>
         <section class="part">{first}</section><section class="part">{rest}</section></div>
         <div id="end">{legal}</div>""",
+    "labelled thread": """<article><h1>{title}</h1>{body}
+        <section><h3>Comments</h3>{comments}</section></article>""",
+    "closing thread": """<div><h1>{title}</h1>{body}<h3>Replies (3)</h3>{comments}
+        <div>{noise}</div></div>""",
+    "signed thread": """<div class="a"><h1>{title}</h1>{body}
+        <div class="z"><h3>{noise}</h3>{thread}</div></div>""",
+    "long thread": """<div class="a"><h1>{title}</h1>{body}<div class="z">""" + "{thread}" * 60,
+    "teasers": """<div class="col"><h1>{title}</h1>{body}</div>
+        <div class="col"><p>{noise}</p>{teasers}</div>""",
+    "generated names": """<div class="c1">{links}</div><div class="c2">{noise}</div>
+        <h1>{title}</h1><div class="c3">{body}</div><div class="c4">{thread}</div>""",
+    "modifiers": """<div class="post has-comments tag-social"><h2>{title}</h2>{body}</div>
+        <div class="comments">{legal}{comments}</div>""",
+    "framed": """<div class="widget"><div class="post"><h3>{title}</h3>{body}</div></div>
+        <div class="widget">{noise}</div><footer>{legal}</footer>""",
+    "glued names": """<div><h1>{title}</h1>{first}<div class="adbox">{noise}</div>{rest}
+        <div id="commentlist"><p>{noise}</p></div></div>""",
+    "labelled advert": """<div><h1>{title}</h1>{first}
+        <div><small>Advertisement</small><p>{noise}</p></div>{rest}</div>""",
 }
+# Parts of an article that repeat a short and a long block, as comments and teasers do.
+REPEATED_PARTS = {
+    "anchors": '<section><h2><a href="#part{0}">{1}</a></h2><p>{2}</p></section>',
+    "titles": '<div class="s"><div class="title">{1}</div><p>{2}</p></div>',
+    "headings": '<div class="part part-{0}"><h2>{1}</h2><div>{2}</div></div>',
+    "numbers": '<div class="part{0}"><h2>{1}</h2><p>{2}</p></div>',
+    "paragraphs": '<div class="s"><p class="t">{1}</p><p class="t">{2}</p></div>',
+    "definitions": "<div><dt>{1}<dd>{2}</div>",
+    "quotes": "<blockquote><div>{1}</div><p>{2}</blockquote>",
+}
+COMMENT = '<div class="e"><div class="f">{}</div><p>{}</p></div>'
+TEASER = '<div class="t"><h4><a href="/">{}</a></h4><p>{}</p></div>'
+
+
+def entries(rng, form, count):
+    return "".join(form.format(prose(rng, 2), prose(rng, 30)) for _ in range(count))
 
 
 def site(layout, pages, seed=0):
@@ -55,6 +90,8 @@ def site(layout, pages, seed=0):
             rest="".join(paragraphs[1:]),
             links="".join(f'<li><a href="/">{prose(rng, 3)}</a>' for _ in range(rng.randint(3, 7))),
             comments="".join(f"<div><p>{prose(rng, 30)}</div>" for _ in range(rng.randint(0, 9))),
+            thread=entries(rng, COMMENT, rng.randint(0, 6)),
+            teasers=entries(rng, TEASER, 4),
             noise=prose(rng, 15),
             **constant,
         )
@@ -67,6 +104,35 @@ def test_articles_are_found_in_every_layout(layout):
     assert main_texts(pages) == list(expected)
 
 
+@pytest.mark.parametrize("form", REPEATED_PARTS.values(), ids=REPEATED_PARTS)
+def test_repeated_parts_of_an_article_are_no_thread(form):
+    rng = random.Random(3)
+    lead, parts = prose(rng, 50), [(prose(rng, 3), prose(rng, words)) for words in (20, 300, 40)]
+    body = "".join(form.format(at, *part) for at, part in enumerate(parts))
+    found = main_texts([f"<div><h1>Title</h1><p>{lead}</p>{body}</div>"])
+    assert found == [" ".join(["Title", lead, *map(" ".join, parts)])]
+
+
+def test_entries_stay_where_a_site_has_nothing_else():
+    posts = COMMENT.format("first", "a question") + COMMENT.format("second", "an answer")
+    assert main_texts([f"<h1>Topic</h1>{posts}"]) == ["Topic first a question second an answer"]
+
+
+def test_any_soup_of_tags_gives_only_words_of_the_page_in_their_order():
+    rng = random.Random(4)
+    tags = "a article b div form h1 h3 header li main nav p section table td ul".split()
+    names = ["", 'class="c1"', 'class="widget post"', 'href="#x"', 'href="/"', "href", 'id="7"']
+
+    def piece(at):
+        tag = rng.choice(tags)
+        return rng.choice([f"<{tag} {rng.choice(names)}>", f"</{tag}>", f" {at} ", " Comments "])
+
+    for _ in range(100):
+        for text in main_texts(["".join(map(piece, range(150))) for _ in range(3)]):
+            numbers = [int(word) for word in text.split() if word != "Comments"]
+            assert numbers == sorted(set(numbers))
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
