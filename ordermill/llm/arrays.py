@@ -100,13 +100,17 @@ def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def small_batches(batches: Batches, column: str, limit: int = 1 << 20) -> Batches:
-    """Slices with about ``limit`` bytes or items in ``column``, or with one longer value."""
+    """Slices with about ``limit`` bytes or items in ``column``, or with one longer value.
+
+    Workers outlive their tasks, so the memory that Arrow has freed is handed back after each batch.
+    """
     for batch in batches:
         is_list = isinstance(batch[column], pa.ListArray)
         lengths = (pc.list_value_length if is_list else pc.binary_length)(batch[column]).to_numpy()
         firsts = np.flatnonzero(changes(offsets_of(lengths)[:-1] // limit))
         for first, stop in pairwise([*firsts, len(lengths)]):
             yield batch.slice(first, stop - first)
+        pa.default_memory_pool().release_unused()
 
 
 def large_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Batches:

@@ -9,7 +9,7 @@ import base64
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import chain
 
 import numpy as np
@@ -29,7 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _ENCODED = "doc_id long, ids array<int>"
 _DECODED = f"{_ENCODED}, text string"
-_BATCH_BYTES = 2 << 20
+# Encoding needs dozens of bytes of working memory for each byte of a batch.
+_BATCH_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,11 @@ class _Codec:
     def __init__(self, ranks: Mapping[bytes, int], split_pattern: str) -> None:
         self._split = partial(regex.compile(split_pattern).findall, concurrent=False)
         self._transducer = Transducer(ranks)
-        self._decoder = Utf8Decoder({rank: token for token, rank in ranks.items()})
+        self._ranks = ranks
+
+    @cached_property
+    def _decoder(self) -> Utf8Decoder:
+        return Utf8Decoder({rank: token for token, rank in self._ranks.items()})
 
     @classmethod
     def of(cls, shared: Broadcast) -> _Codec:

@@ -12,6 +12,8 @@ _WORD = r"[^\x20\x09-\x0D]+"
 # Every run of white space except a single blank, which needs no replacing.
 _ODD_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Arrow batches lie outside the heap, in the JVM and again in Python, and both keep their buffers.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -53,7 +55,7 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     Later steps recover from the stored table, so a job's peak disk use is that of its largest step
     and not the sum of all.
     """
-    with session_defaults(rows.sparkSession, _RELEASE_SHUFFLES):
+    with session_defaults(rows.sparkSession, _RELEASE_SHUFFLES | _SMALL_BATCHES):
         return materialize(rows, label)
 
 
