@@ -1,37 +1,55 @@
 """Extract the main text of web pages by comparing each with other pages of its host.
 
-Pages are shuffled once, by host, and a large host is first dealt into lanes. Each lane is read in
-small cohorts that induce their own wrapper (see ``wrappers``). So every page takes part in an
-induction, and a task holds one cohort at a time however large a host is.
+Pages are parsed once and their trees shuffled by host; a large host is first dealt into lanes. Each
+lane is aligned in small cohorts (see ``wrappers``), and the cohorts' wrappers are merged into one
+for the host. Texts are counted by its slots over all pages of the host, and each cohort is read with
+those totals. So a task holds the pages of few cohorts at a time however large a host is.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+import pickle
+import zlib
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby
-from typing import NamedTuple
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ordermill.llm.arrays import Batches, large_batches, small_batches, strings
+from ordermill.llm.dom import TEXT, Node
 from ordermill.llm.frames import stage
 from ordermill.llm.urls import host_of
-from ordermill.llm.wrappers import main_texts
+from ordermill.llm.wrappers import (
+    TEMPLATE_PAGES,
+    TEMPLATE_SHARE,
+    Wrapper,
+    merge_outlines,
+    page_tree,
+)
 
 _COHORT_CHARS = 4 << 20
 _OUTPUT_BYTES = 2 << 20
 _MAX_LARGE_HOSTS = 500_000
-_TEXTS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
+# The wrappers of so many lanes are merged in one step, until a host has a single one.
+_MERGED_LANES = 16
 
+_TREES = "host long, page_id long, url string, chars long, tree binary"
+_WRAPPERS = "host long, lane long, lanes long, name string, outline binary"
+_COHORTS = (
+    f"{_WRAPPERS}, page_ids array<long>, urls array<string>, trees binary,"
+    " blocks array<struct<story: long, slot: long, digest: long>>"
+)
+_MERGED = f"{_WRAPPERS}, moves array<struct<slot: long, host_slot: long>>"
+_TEXTS = "page_id long, url string, text string"
 
-class _Page(NamedTuple):
-    lane: int
-    page_id: int | None
-    url: str | None
-    html: str
+Rows = Iterator[dict]
 
 
 def extract_main_text(
@@ -57,19 +75,18 @@ def extract_main_text(
         F.col(id_col).cast("long").alias("page_id"),
         F.col(url_col).cast("string").alias("url"),
         F.coalesce(F.col(html_col).cast("string"), F.lit("")).alias("html"),
-    ).withColumns({"host": F.xxhash64(host_of(F.col("url"))), "draw": F.xxhash64("page_id", "url")})
-    lane = F.xxhash64("host", F.pmod("draw", F.coalesce("lanes", F.lit(1))))
-    laned = rows.join(F.broadcast(_large_hosts(rows, lane_pages)), "host", "left")
-    laned = laned.select(lane.alias("lane"), "draw", "page_id", "url", "html")
-
-    def extract(batches: Batches) -> Batches:
-        lanes = groupby(_pages(batches), lambda page: page.lane)
-        cohorts = (cohort for _, own in lanes for cohort in _cohorts(own, cohort_pages))
-        return large_batches(map(_extracted, cohorts), _OUTPUT_BYTES)
-
-    ordered = laned.repartition("lane").sortWithinPartitions("lane", "draw")
-    texts = ordered.mapInArrow(extract, "page_id long, url string, text string")
-    return texts.withColumn("n_chars", F.length("text").cast("long"))
+    ).withColumn("host", F.xxhash64(host_of(F.col("url"))))
+    draw, lanes = F.xxhash64("page_id", "url"), F.coalesce("lanes", F.lit(1))
+    laned = (
+        rows.mapInArrow(_parsed, _TREES)
+        .join(F.broadcast(_large_hosts(rows, lane_pages)), "host", "left")
+        .withColumns({"lane": F.pmod(draw, lanes), "lanes": lanes})
+    )
+    ordered = laned.repartition("host", "lane").sortWithinPartitions("host", "lane", draw)
+    cohorts = stage(_map_rows(ordered, partial(_aligned, size=cohort_pages), _COHORTS), "cohorts")
+    constants = stage(_constants(cohorts), "constants")
+    judged = cohorts.select("name", "page_ids", "urls", "trees").join(constants, "name", "left")
+    return _map_rows(judged, _read, _TEXTS).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def _large_hosts(rows: DataFrame, lane_pages: int) -> DataFrame:
@@ -81,18 +98,92 @@ def _large_hosts(rows: DataFrame, lane_pages: int) -> DataFrame:
     return large.select("host", F.ceil(F.col("count") / lane_pages).alias("lanes"))
 
 
-def _pages(batches: Batches) -> Iterator[_Page]:
+def _constants(cohorts: DataFrame) -> DataFrame:
+    """By a cohort's ``name``, those of its blocks that are ``constants`` of the whole host."""
+    blocks = cohorts.select("name", F.inline("blocks")).join(_host_slots(cohorts), "slot")
+    stories = F.count_distinct("story")
+    filled = blocks.groupBy("host_slot").agg(stories.alias("filled"))
+    constant = (
+        blocks.groupBy("host_slot", "digest")
+        .agg(stories.alias("pages"))
+        .where(F.col("pages") >= TEMPLATE_PAGES)
+        .join(filled, "host_slot")
+        .where(F.col("pages") >= TEMPLATE_SHARE * F.col("filled"))
+    )
+    own = blocks.join(constant, ["host_slot", "digest"]).groupBy("name")
+    return own.agg(F.collect_set(F.struct("slot", "digest", "pages")).alias("constants"))
+
+
+def _host_slots(wrappers: DataFrame) -> DataFrame:
+    """Each ``slot`` of the wrappers with its ``host_slot`` in the one wrapper of their host."""
+    grouped = wrappers.select(
+        "host",
+        F.floor(F.col("lane") / _MERGED_LANES).alias("lane"),
+        F.ceil(F.col("lanes") / _MERGED_LANES).alias("lanes"),
+        "name",
+        "outline",
+    )
+    ordered = grouped.repartition("host", "lane").sortWithinPartitions("host", "lane", "name")
+    merged = stage(_map_rows(ordered, _merged, _MERGED), "wrappers")
+    moves, unfinished = merged.select(F.inline("moves")), merged.where(F.col("lanes") > 1)
+    if unfinished.isEmpty():
+        return moves
+    onward = moves.join(_host_slots(unfinished).toDF("host_slot", "last"), "host_slot", "left")
+    return onward.select("slot", F.coalesce("last", "host_slot").alias("host_slot"))
+
+
+def _map_rows(rows: DataFrame, step: Callable[[Rows], Iterator[list]], layout: str) -> DataFrame:
+    """Pass each partition's rows through ``step``, which yields lists of tuples in ``layout``."""
+    schema = to_arrow_schema(StructType.fromDDL(layout))
+
+    def apply(batches: Batches) -> Batches:
+        own = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+        made = (pa.record_batch(list(zip(*some, strict=True)), schema=schema) for some in step(own))
+        return large_batches(made, _OUTPUT_BYTES)
+
+    return rows.mapInArrow(apply, layout)
+
+
+def _parsed(batches: Batches) -> Batches:
     for batch in small_batches(batches, "html"):
-        keys = (batch[name].to_pylist() for name in ("lane", "page_id", "url"))
-        yield from map(_Page, *keys, strings(batch["html"]))
+        htmls = list(strings(batch["html"]))
+        trees = [_packed([page_tree(html)]) for html in htmls]
+        keys = batch.select(["host", "page_id", "url"])
+        sized = keys.append_column("chars", pa.array(map(len, htmls), pa.int64()))
+        yield sized.append_column("tree", pa.array(trees, pa.binary()))
+
+
+def _aligned(pages: Rows, size: int) -> Iterator[list]:
+    for (host, lane, lanes), own in groupby(pages, itemgetter("host", "lane", "lanes")):
+        for number, cohort in enumerate(_cohorts(own, size)):
+            page_ids, urls = ([page[key] for page in cohort] for key in ("page_id", "url"))
+            trees = [tree for page in cohort for tree in _unpacked(page["tree"])]
+            name = f"{host}/{lane}/{number}"
+            wrapper = Wrapper(name, trees)
+            outline, blocks = pickle.dumps(wrapper.outline()), wrapper.blocks()
+            yield [(host, lane, lanes, name, outline, page_ids, urls, _packed(trees), blocks)]
+
+
+def _merged(wrappers: Rows) -> Iterator[list]:
+    for (host, lane, lanes), own in groupby(wrappers, itemgetter("host", "lane", "lanes")):
+        name = f"{host}/{lane} of {lanes}"
+        outline, moves = merge_outlines(name, (pickle.loads(it["outline"]) for it in own))
+        yield [(host, lane, lanes, name, pickle.dumps(outline), moves)]
+
 
+def _read(cohorts: Rows) -> Iterator[list]:
+    for cohort in cohorts:
+        constants = {(it["slot"], it["digest"]): it["pages"] for it in cohort["constants"] or ()}
+        texts = Wrapper(cohort["name"], _unpacked(cohort["trees"])).read(constants)
+        yield list(zip(cohort["page_ids"], cohort["urls"], texts, strict=True))
 
-def _cohorts(pages: Iterable[_Page], size: int) -> Iterator[list[_Page]]:
+
+def _cohorts(pages: Iterable[dict], size: int) -> Iterator[list[dict]]:
     """Cohorts of ``size`` pages, or fewer large ones. The last takes in the remainder."""
-    held: list[_Page] = []
+    held: list[dict] = []
     for page in pages:
         held.append(page)
-        if len(held) >= 2 * size or sum(len(it.html) for it in held) > 2 * _COHORT_CHARS:
+        if len(held) >= 2 * size or sum(it["chars"] for it in held) > 2 * _COHORT_CHARS:
             half = math.ceil(len(held) / 2)
             yield held[:half]
             held = held[half:]
@@ -100,6 +191,23 @@ def _cohorts(pages: Iterable[_Page], size: int) -> Iterator[list[_Page]]:
         yield held
 
 
-def _extracted(cohort: list[_Page]) -> pa.RecordBatch:
-    _, page_ids, urls, htmls = zip(*cohort, strict=True)
-    return pa.record_batch([page_ids, urls, main_texts(htmls)], schema=_TEXTS)
+def _packed(trees: list[Node]) -> bytes:
+    return zlib.compress(pickle.dumps(list(map(_plain, trees))))
+
+
+def _unpacked(packed: bytes) -> list[Node]:
+    return list(map(_node_from, pickle.loads(zlib.decompress(packed))))
+
+
+def _plain(node: Node) -> tuple:
+    """A tree as built-in values, which a worker can unpickle without this package."""
+    if node.tag == TEXT:
+        return node.text, node.link_chars
+    return node.tag, node.names, node.marks, node.is_entry, list(map(_plain, node.children))
+
+
+def _node_from(plain: tuple) -> Node:
+    if len(plain) == 2:
+        return Node(TEXT, text=plain[0], link_chars=plain[1])
+    tag, names, marks, is_entry, children = plain
+    return Node(tag, names, marks, is_entry=is_entry, children=list(map(_node_from, children)))

@@ -4,15 +4,20 @@ Pages are aligned with the wrapper one after another by simple tree matching (Ya
 nodes without a match are added to it. Text that a slot holds on nearly all pages is template.
 Slots whose text varies hold content, unless they repeat signed entries, as comment threads and
 lists of teasers do. The article is the region with most of the remaining prose.
+
+The wrappers of several cohorts of pages are merged by the same matching, so that the texts of a slot
+can be counted over a whole host.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby, product
+
+from xxhash import xxh3_64_intdigest
 
 from ordermill.llm.dom import HEADINGS, TEXT, Node, parse_html
 from ordermill.llm.furniture import FURNITURE_NAMES, without_furniture
@@ -24,8 +29,8 @@ _STORY_TAGS = ("article", "main")
 
 # Text is template if this share of the different pages that fill its slot have it, and enough of
 # them. Articles quote each other, so bare paragraphs need more support than other blocks.
-_TEMPLATE_SHARE = 0.8
-_TEMPLATE_PAGES = 2
+TEMPLATE_SHARE = 0.8
+TEMPLATE_PAGES = 2
 _TEMPLATE_PAGES_FOR_PROSE = 6
 # Constant text that lacks this support is kept, but says little about where the article is.
 _SUSPECT_WEIGHT = 0.1
@@ -47,6 +52,10 @@ _EFFORT = 32
 
 # An element's tag and marks.
 Kind = tuple[str, tuple[str, ...]]
+# A slot's tag, marks and key, and the outlines of its children.
+Outline = tuple[str, tuple[str, ...], int, list["Outline"]]
+# By the key of a slot and the digest of a text that is constant there, the pages that have it.
+Constants = Mapping[tuple[int, int], int]
 
 
 @dataclass(eq=False, slots=True)
@@ -55,14 +64,13 @@ class Slot:
 
     Of the varying prose, ``own_chars`` lie in the slot itself, ``varying_chars`` in and below it,
     and ``peak_chars`` in the fullest single one of those slots. ``entries`` is positive for each
-    kind of child that the slot mostly holds as a list of entries.
+    kind of child that the slot mostly holds as a list of entries. No two slots share a ``key``.
     """
 
     tag: str
     marks: tuple[str, ...]
+    key: int
     children: list[Slot] = field(default_factory=list)
-    pages: int = 0
-    texts: Counter[str] = field(default_factory=Counter)
     entries: Counter[Kind] = field(default_factory=Counter)
     chars: int = 0
     link_chars: int = 0
@@ -76,15 +84,29 @@ Match = tuple[int, list[tuple[Slot, Node]]]
 
 
 def main_texts(pages: Sequence[str]) -> list[str]:
-    """The main text of each of some pages of one host."""
-    wrapper = _Wrapper()
-    trees = [_folded(without_furniture(parse_html(html, FURNITURE_NAMES))) for html in pages]
-    for tree in trees:
-        wrapper.learn(tree)
-    wrapper.remove_entries(trees)
-    for tree in trees:
-        wrapper.weigh(tree)
-    return [" ".join(wrapper.content(tree)) for tree in trees]
+    """The main text of each page of a host that fits in memory."""
+    wrapper = Wrapper("host", map(page_tree, pages))
+    blocks = wrapper.blocks()
+    filled = Counter(slot for slot, _ in {(slot, story) for story, slot, _ in blocks})
+    constants = {
+        (slot, text): count
+        for (slot, text), count in Counter((slot, text) for _, slot, text in blocks).items()
+        if count >= max(TEMPLATE_PAGES, TEMPLATE_SHARE * filled[slot])
+    }
+    return wrapper.read(constants)
+
+
+def page_tree(html: str) -> Node:
+    """A page as it is aligned: without furniture, and with its paragraphs folded."""
+    return _folded(without_furniture(parse_html(html, FURNITURE_NAMES)))
+
+
+def merge_outlines(name: str, outlines: Iterable[Outline]) -> tuple[Outline, list[tuple[int, int]]]:
+    """One wrapper's outline for several, and the old and the new key of each of their slots."""
+    merged = Wrapper(name, ())
+    aligned = (merged.align(_slot_from(outline)) for outline in outlines)
+    moves = [(old.key, new.key) for slots in aligned for old, new in slots.items()]
+    return merged.outline(), moves
 
 
 def match_trees(slot: Slot, node: Node, effort: int = _EFFORT) -> Match:
@@ -121,7 +143,7 @@ def _best_in_order(
 ) -> Iterator[Match]:
     """The heaviest choice of matches between children that keeps the order of both sides."""
     best = [[0] * (nodes + 1) for _ in range(slots + 1)]
-    for i, j in product(reversed(range(slots)), reversed(range(nodes))):
+    for i, j in itertools.product(reversed(range(slots)), reversed(range(nodes))):
         gain = matches[i, j][0] if (i, j) in matches else 0
         best[i][j] = max(best[i + 1][j + 1] + gain, best[i + 1][j], best[i][j + 1])
     i = j = 0
@@ -135,46 +157,71 @@ def _best_in_order(
             j += 1
 
 
-class _Wrapper:
-    def __init__(self) -> None:
-        self._root = Slot("body", ())
+class Wrapper:
+    """Some pages, aligned. The same ``name`` and trees always give the same slots and keys."""
+
+    def __init__(self, name: str, trees: Iterable[Node]) -> None:
+        self._keys = (_digest(f"{name}#{number}") for number in itertools.count())
+        self._root = Slot("body", (), next(self._keys))
+        self._trees = list(trees)
         self._slots: dict[Node, Slot] = {}
         self._varying: dict[Node, int] = {}
-        self._stories: set[frozenset[str]] = set()
-
-    def learn(self, tree: Node) -> None:
-        """Align a page, and count its text unless it repeats the prose of an earlier page."""
-        self._slots.update((node, slot) for slot, node in match_trees(self._root, tree)[1])
-        nodes = list(tree.walk())
-        for node in nodes:
-            self._adopt_children(node)
-            self._count_entries(node)
-        marked = max((it for it in nodes if it.tag == "article"), key=Node.chars, default=tree)
-        story = frozenset(it.text for it in marked.walk() if it.link_chars < len(it.text) / 2)
-        is_new = story not in self._stories
-        self._stories.add(story)
-        for node in nodes:
-            if leaves := [leaf for leaf in node.children if leaf.tag == TEXT]:
-                slot = self._slots[node]
-                slot.chars += sum(len(leaf.text) for leaf in leaves)
-                slot.link_chars += sum(leaf.link_chars for leaf in leaves)
-                slot.pages += is_new
-                slot.texts.update({leaf.text for leaf in leaves if is_new})
-
-    def _adopt_children(self, node: Node) -> None:
+        self._constants: Constants = {}
+        for tree in self._trees:
+            self._slots.update(self.align(tree))
+
+    def align(self, tree: Node | Slot) -> dict[Node | Slot, Slot]:
+        """The slot of each element of a page or of another wrapper. Missing ones are added."""
+        slots = {node: slot for slot, node in match_trees(self._root, tree)[1]}
+        self._adopt_children(tree, slots)
+        return slots
+
+    def _adopt_children(self, node: Node | Slot, slots: dict[Node | Slot, Slot]) -> None:
         """Give the unmatched elements below ``node`` slots, after those of their neighbours."""
-        elements = [child for child in node.children if child.tag != TEXT]
-        if all(child in self._slots for child in elements):
-            return
-        parent, previous, added = self._slots[node], None, {}
-        for child in elements:
-            if child in self._slots:
-                previous = self._slots[child]
+        parent, previous, added = slots[node], None, {}
+        for child in (it for it in node.children if it.tag != TEXT):
+            if child in slots:
+                previous = slots[child]
             else:
-                self._slots[child] = Slot(child.tag, child.marks)
-                added.setdefault(previous, []).append(self._slots[child])
-        following = ([slot, *added.get(slot, ())] for slot in parent.children)
-        parent.children = [*added.get(None, ()), *(slot for run in following for slot in run)]
+                slots[child] = Slot(child.tag, child.marks, next(self._keys))
+                added.setdefault(previous, []).append(slots[child])
+            self._adopt_children(child, slots)
+        if added:
+            following = ([slot, *added.get(slot, ())] for slot in parent.children)
+            parent.children = [*added.get(None, ()), *(slot for run in following for slot in run)]
+
+    def outline(self) -> Outline:
+        """The slots as plain values, without what the pages hold there."""
+        return _outline_of(self._root)
+
+    def blocks(self) -> list[tuple[int, int, int]]:
+        """Each different story, slot and text, as digests. Copies of an article are one story."""
+        found = set()
+        for tree in self._trees:
+            nodes = list(tree.walk())
+            marked = max((it for it in nodes if it.tag == "article"), key=Node.chars, default=tree)
+            prose = {it.text for it in marked.walk() if it.link_chars < len(it.text) / 2}
+            story = _digest("\n".join(sorted(prose)))
+            found.update(
+                (story, self._slots[node].key, _digest(leaf.text))
+                for node in nodes
+                for leaf in node.children
+                if leaf.tag == TEXT
+            )
+        return sorted(found)
+
+    def read(self, constants: Constants) -> list[str]:
+        """The main text of each page, given its host's constant texts. This uses the pages up."""
+        self._constants = constants
+        for node, slot in self._slots.items():
+            self._count_entries(node)
+            for child in node.children:
+                slot.chars += len(child.text)
+                slot.link_chars += child.link_chars
+        self.remove_entries(self._trees)
+        for tree in self._trees:
+            self.weigh(tree)
+        return [" ".join(self.content(tree)) for tree in self._trees]
 
     def _count_entries(self, node: Node) -> None:
         """Count for a kind of child if it repeats as entries only, and against it if it is none."""
@@ -209,8 +256,8 @@ class _Wrapper:
         if slot.link_chars > _MENU_LINK_SHARE * slot.chars and not is_headline:
             return False
         is_bare = is_headline or parent.tag in (_PROSE, "td", "th", "article")
-        support = _TEMPLATE_PAGES_FOR_PROSE if is_bare else _TEMPLATE_PAGES
-        return slot.texts[text] < max(support, _TEMPLATE_SHARE * slot.pages)
+        support = _TEMPLATE_PAGES_FOR_PROSE if is_bare else TEMPLATE_PAGES
+        return self._constants.get((slot.key, _digest(text)), 0) < support
 
     def weigh(self, node: Node) -> int:
         """Add up the varying prose below each node, for the page and for its slot."""
@@ -221,7 +268,7 @@ class _Wrapper:
                 slot.peak_chars = max(slot.peak_chars, self._slots[child].peak_chars)
             elif self._is_content(node, child.text):
                 chars = len(child.text) - child.link_chars
-                if slot.texts[child.text] >= max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * slot.pages):
+                if (slot.key, _digest(child.text)) in self._constants:
                     chars = math.ceil(chars * _SUSPECT_WEIGHT)
                 total += chars
                 slot.own_chars += chars
@@ -286,6 +333,19 @@ class _Wrapper:
         return 0
 
 
+def _digest(text: str) -> int:
+    return xxh3_64_intdigest(text.encode()) - (1 << 63)
+
+
+def _outline_of(slot: Slot) -> Outline:
+    return slot.tag, slot.marks, slot.key, list(map(_outline_of, slot.children))
+
+
+def _slot_from(outline: Outline) -> Slot:
+    *own, children = outline
+    return Slot(*own, list(map(_slot_from, children)))
+
+
 def _kind(node: Node) -> Kind:
     return node.tag, node.marks
 
@@ -314,7 +374,7 @@ def _containers(siblings: list[Node]) -> Iterator[Node]:
 def _folded(node: Node) -> Node:
     """The tree with each run of paragraphs as one node, so that all articles have one shape."""
     children, node.children = list(map(_folded, node.children)), []
-    for is_prose, run in groupby(children, _is_paragraph):
+    for is_prose, run in itertools.groupby(children, _is_paragraph):
         if is_prose:
             run = [Node(_PROSE, children=[leaf for block in run for leaf in block.children])]
         node.children.extend(run)

@@ -186,5 +186,35 @@ def test_hosts_of_any_size_and_odd_rows(spark):
     assert unordered(found) == unordered((key, url, text, len(text)) for key, url, _, text in rows)
 
 
+def wrong_pages(spark, pages):
+    """The numbers of one host's pages, each given with its text, that come out differently."""
+    rows = [(at, f"https://a.example/{at}", html) for at, (html, _) in enumerate(pages)]
+    found = extract_main_text(table(spark, PAGES, rows)).collect()
+    texts = {row.page_id: row.text for row in found}
+    return [at for at, (_, text) in enumerate(pages) if texts[at] != text]
+
+
+def story(rng, ending="", kept=None):
+    """A page with a class of its own that ends in ``ending``, and its text."""
+    title, body = prose(rng, 5), prose(rng, 40)
+    html = f'<article class="v{rng.random()} post"><h1>{title}</h1><p>{body}</p>{ending}</article>'
+    return html, " ".join(filter(None, [title, body, kept]))
+
+
+@pytest.mark.parametrize(("size", "step"), [(4_000, 20), (2_000, 1_000)])
+def test_template_on_few_pages_of_a_large_host_is_removed(spark, size, step):
+    rng, notice = random.Random(5), '<div class="qe">a constant notice</div>'
+    pages = [story(rng, notice * (at % step == 0)) for at in range(size)]
+    assert wrong_pages(spark, pages) == []
+
+
+def test_copies_and_common_texts_of_a_varying_slot_stay_on_a_large_host(spark):
+    rng = random.Random(6)
+    pages = [story(rng) for _ in range(400)]
+    pages += [story(rng, '<div class="qe">one story</div>', "one story")] * 30
+    pages += [story(rng, f'<div class="qf">{text}</div>', text) for text in ["yes", "no"] * 20]
+    assert wrong_pages(spark, pages) == []
+
+
 def test_empty_table(spark):
     assert extract_main_text(table(spark, PAGES, [])).isEmpty()
