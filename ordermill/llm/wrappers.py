@@ -21,6 +21,7 @@ from xxhash import xxh3_64_intdigest
 
 from ordermill.llm.dom import HEADINGS, TEXT, Node, parse_html
 from ordermill.llm.furniture import FURNITURE_NAMES, without_furniture
+from ordermill.llm.matching import match_trees
 
 _PROSE_TAGS = frozenset("blockquote dd dt li p pre".split()) | HEADINGS - {"h1"}
 _PROSE = "#prose"
@@ -45,10 +46,6 @@ _PEAK_LEAD = 2
 _LISTING_SHARE = 0.95
 # Up to this much text beside a list's entries only introduces them.
 _CAPTION_CHARS = 200
-# Longer lists of children are aligned stretch by stretch, and a node is tried against a bounded
-# number of slots. That keeps huge pages linear; a node without a match just gets a slot of its own.
-_STRETCH = 40
-_EFFORT = 32
 
 # An element's tag and marks.
 Kind = tuple[str, tuple[str, ...]]
@@ -79,10 +76,6 @@ class Slot:
     peak_chars: int = 0
 
 
-# The weight of a match between two trees, and its pairs.
-Match = tuple[int, list[tuple[Slot, Node]]]
-
-
 def main_texts(pages: Sequence[str]) -> list[str]:
     """The main text of each page of a host that fits in memory."""
     wrapper = Wrapper("host", map(page_tree, pages))
@@ -109,54 +102,6 @@ def merge_outlines(name: str, outlines: Iterable[Outline]) -> tuple[Outline, lis
     return merged.outline(), moves
 
 
-def match_trees(slot: Slot, node: Node, effort: int = _EFFORT) -> Match:
-    """Simple tree matching of two like elements: the best order-keeping, top-down match.
-
-    Equal marks weigh more than shared ones. No node is tried against more than ``effort`` slots;
-    where there are more alike, it gets the nearest.
-    """
-    weight, pairs = 1 + (slot.marks == node.marks), [(slot, node)]
-    elements = [child for child in node.children if child.tag != TEXT]
-    for at in range(0, min(len(slot.children), len(elements)), _STRETCH):
-        slots, nodes = slot.children[at : at + _STRETCH], elements[at : at + _STRETCH]
-        matches = {}
-        for j, child in enumerate(nodes):
-            alike = [i for i, other in enumerate(slots) if _are_alike(other, child)]
-            nearest = sorted(alike, key=lambda i: abs(i - j))[:effort]
-            for i in nearest:
-                matches[i, j] = match_trees(slots[i], child, effort // len(nearest))
-        for gain, found in _best_in_order(matches, len(slots), len(nodes)):
-            weight += gain
-            pairs += found
-    return weight, pairs
-
-
-def _are_alike(slot: Slot, node: Node) -> bool:
-    """Whether two elements have the same tag, and share a mark or have none."""
-    if slot.tag != node.tag:
-        return False
-    return slot.marks == node.marks or not set(slot.marks).isdisjoint(node.marks)
-
-
-def _best_in_order(
-    matches: dict[tuple[int, int], Match], slots: int, nodes: int
-) -> Iterator[Match]:
-    """The heaviest choice of matches between children that keeps the order of both sides."""
-    best = [[0] * (nodes + 1) for _ in range(slots + 1)]
-    for i, j in itertools.product(reversed(range(slots)), reversed(range(nodes))):
-        gain = matches[i, j][0] if (i, j) in matches else 0
-        best[i][j] = max(best[i + 1][j + 1] + gain, best[i + 1][j], best[i][j + 1])
-    i = j = 0
-    while best[i][j]:
-        if (i, j) in matches and best[i][j] == best[i + 1][j + 1] + matches[i, j][0]:
-            yield matches[i, j]
-            i, j = i + 1, j + 1
-        elif best[i][j] == best[i + 1][j]:
-            i += 1
-        else:
-            j += 1
-
-
 class Wrapper:
     """Some pages, aligned. The same ``name`` and trees always give the same slots and keys."""
 
@@ -172,7 +117,7 @@ class Wrapper:
 
     def align(self, tree: Node | Slot) -> dict[Node | Slot, Slot]:
         """The slot of each element of a page or of another wrapper. Missing ones are added."""
-        slots = {node: slot for slot, node in match_trees(self._root, tree)[1]}
+        slots = {node: slot for slot, node in match_trees(self._root, tree)}
         self._adopt_children(tree, slots)
         return slots
 

@@ -216,5 +216,33 @@ def test_copies_and_common_texts_of_a_varying_slot_stay_on_a_large_host(spark):
     assert wrong_pages(spark, pages) == []
 
 
+@pytest.mark.parametrize("lengths", [(10, 60, 200), (200, 60, 10), (10, 10, 5_000, 4_000)])
+def test_a_constant_block_is_found_after_any_number_of_paragraphs(lengths):
+    rng, pages = random.Random(7), []
+    for length in lengths:
+        texts = [prose(rng, 8) for _ in range(length)]
+        body = "".join(f'<p class="t">{text}</p>' for text in texts)
+        pages.append(story(rng, f'{body}<div class="qe">a constant notice</div>', " ".join(texts)))
+    htmls, expected = zip(*pages)
+    assert main_texts(htmls) == list(expected)
+
+
+def test_a_constant_block_is_found_among_many_like_elements():
+    rng, pages = random.Random(8), []
+    for length in (38, 2):
+        texts = [prose(rng, 8) for _ in range(length)]
+        body = "".join(f'<div class="s"><p>{text}</p></div>' for text in texts)
+        notice = f'<div class="s"><div class="qe v{length}">a constant notice</div></div>'
+        pages.append(story(rng, body + notice, " ".join(texts)))
+    htmls, expected = zip(*pages)
+    assert main_texts(htmls) == list(expected)
+
+
+def test_constant_blocks_are_found_in_either_order():
+    rng, one, other = random.Random(9), '<div class="qe">one</div>', '<div class="qf">other</div>'
+    htmls, expected = zip(story(rng, one + other), story(rng, other + one))
+    assert main_texts(htmls) == list(expected)
+
+
 def test_empty_table(spark):
     assert extract_main_text(table(spark, PAGES, [])).isEmpty()
