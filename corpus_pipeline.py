@@ -38,9 +38,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, token ``ids`` and ``n_tokens`` for each row of the mix."""
-    encoded = encode_texts(docs, Vocabulary.from_file(VOCABULARY_FILE))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """``doc_id``, token ``ids``, ``n_tokens`` and the decoded text's digest for each mixed row."""
+    encoded = encode_texts(docs, Vocabulary.from_file(VOCABULARY_FILE), round_trip=True)
+    return encoded.select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [

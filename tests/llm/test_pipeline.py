@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
@@ -37,6 +38,15 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert sorted(count for (key, _), count in copies.items() if key >= 45) == [2] * 5 + [3] * 10
 
 
+def test_the_last_stage_decodes_its_ids(spark, tmp_path):
+    rows = [(1, "plain words"), (1, "plain words"), (2, "🙂 é\n日本語"), (3, ""), (4, None)]
+    docs = table(spark, "doc_id long, text string", rows)
+    found = corpus_pipeline.tokenize(spark, docs, str(tmp_path))
+    assert found.columns == ["doc_id", "ids", "n_tokens", "decoded_sha256"]
+    digests = ((key, sha256((text or "").encode()).hexdigest()) for key, text in rows)
+    assert unordered(found.select("doc_id", "decoded_sha256")) == unordered(digests)
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None)]], ids=["empty", "nulls"])
 def test_nothing_to_keep(spark, tmp_path, rows):
     assert run_on(spark, tmp_path, rows).isEmpty()
