@@ -17,7 +17,9 @@ from ordermill.operators.baskets import (
     kinds_by_baskets,
 )
 from ordermill.operators.joins import lookup, stack
+from ordermill.operators.numbering import Numbering
 from ordermill.operators.rollups import labels, of_orders
+from ordermill.operators.tiles import tiled_edges
 from ordermill.sources.scratch import materialize
 
 DAMPING = 0.85
@@ -76,9 +78,13 @@ def product_centrality(
     """Weighted PageRank of products, where an edge weighs the number of shared orders.
 
     Only ordinary baskets become edges. The products of a bulk basket pay into a pool instead, and
-    each draws the pool less its own part: the same sum in linear time.
+    each draws the pool less its own part: the same sum in linear time. The edges are shuffled once,
+    with numbers for ids, and only scores move from round to round.
     """
-    members = basket_members(items, bulk_size).where(F.col("size") > 1)
+    sold = items.select("order_id", "product_id").dropna()
+    orders, products = Numbering(sold, "order_id"), Numbering(sold, "product_id")
+    sold = materialize(products.encode(orders.encode(sold)), "sold")
+    members = materialize(basket_members(sold, bulk_size).where(F.col("size") > 1), "members")
     in_bulk = materialize(members.where(F.col("size") > bulk_size), "bulk-members")
     ordinary = members.where(F.col("size") <= bulk_size)
     links = materialize(_meetings(ordinary, ordinary, bulk_size), "links")
@@ -95,15 +101,17 @@ def product_centrality(
     has_pools = not edges.where("is_pool").isEmpty()
 
     scores = strengths.select("source", F.lit(1 / node_count).alias("score"))
-    for iteration in range(1, iterations + 1):
-        flows = lookup(edges, scores, "source").withColumn("flow", F.expr("score * share"))
-        if has_pools:
-            flows = _drain_pools(flows, edges, nodes)
-        score = (1 - DAMPING) / node_count + DAMPING * F.sum("flow")
-        scores = flows.groupBy(F.col("target").alias("source")).agg(score.alias("score"))
-        if iteration % ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores, "scores")
-    return nodes.join(scores.withColumnRenamed("source", "product_id"), "product_id")
+    with tiled_edges(edges, node_count) as along_edges:
+        for iteration in range(1, iterations + 1):
+            flows = along_edges(scores).withColumn("flow", F.expr("score * share"))
+            if has_pools:
+                flows = _drain_pools(flows, edges, nodes)
+            score = (1 - DAMPING) / node_count + DAMPING * F.sum("flow")
+            scores = flows.groupBy(F.col("target").alias("source")).agg(score.alias("score"))
+            if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+                scores = materialize(scores, "scores")
+    ranked = nodes.join(scores.withColumnRenamed("source", "product_id"), "product_id")
+    return products.decode(ranked)
 
 
 def _meetings(left: DataFrame, right: DataFrame, bulk_size: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from ordermill.analytics.baskets import product_centrality
 from ordermill.plans import kpi_tables, publish
 from ordermill.plans.updates import apply_order_updates, load_baseline
 from ordermill.schemas import DETAILS, ITEMS, ORDERS, PAYMENTS, REVIEWS
@@ -89,3 +90,18 @@ def test_equal_payments_of_a_hot_order_are_paired_by_many_tasks(spark, settings)
     pairs = materialize(new_pairs(orders, payments, batch_id=1), "pairs")
     hot = pairs.where("order_id = '0'").groupBy("_metadata.file_name").count()
     assert max(values(hot, "count")) < (10_000,)
+
+
+def test_further_rounds_of_centrality_do_not_shuffle_the_edges(spark):
+    size, baskets = 200, 3
+    items = spark.range(size * baskets).selectExpr(
+        f"string(id div {size}) AS order_id", "string(id) AS product_id"
+    )
+
+    def shuffled_in(iterations):
+        with shuffle_sizes(spark) as shuffled:
+            scores = values(product_centrality(items, iterations), "score")
+        assert scores == [(pytest.approx(1 / (size * baskets)),)] * (size * baskets)
+        return sum(shuffled)
+
+    assert shuffled_in(6) - shuffled_in(1) < baskets * size * (size - 1)
