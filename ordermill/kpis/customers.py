@@ -48,7 +48,8 @@ def daily_customer(orders: DataFrame) -> DataFrame:
 
     All orders without a customer count as one customer, but not in the rate's denominator.
     """
-    dated = visits(orders).where(F.col("date_key").isNotNull())
+    histories = orders.groupBy("customer_id").agg(F.collect_set(purchase_day()).alias("days"))
+    dated = histories.select("customer_id", F.explode("days").alias("date_key"))
     return with_repeat_rate(_new_and_repeat(dated, "customer_id"))
 
 

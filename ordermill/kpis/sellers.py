@@ -11,12 +11,17 @@ from ordermill.operators.joins import lookup
 from ordermill.operators.rollups import order_days, shipments
 
 
-def seller_kpis(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+def seller_kpis(
+    orders: DataFrame, items: DataFrame, reviews: DataFrame, skewed: bool = True
+) -> DataFrame:
     """Orders, item-price GMV, order value and mean review score per day and seller.
 
     A review weighs once for each of the seller's items in its order. Rather than pairing every
-    review with every item, both are counted per order and the counts multiplied.
+    review with every item, both are counted per order and the counts multiplied. If
+    ``has_hot_order`` has shown that orders and items are not ``skewed``, they meet in one shuffle.
     """
+    if not skewed:
+        orders, items = orders.repartition("order_id"), items.repartition("order_id")
     scores = (
         reviews.select("order_id", unsigned_score().alias("score"))
         .groupBy("order_id")
@@ -31,7 +36,7 @@ def seller_kpis(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> Data
     gmv = money_sum(F.col("items_total") * F.col("copies"))
     score = ratio_or_zero(F.sum(weight * F.col("score_sum")), F.sum(weight * F.col("score_count")))
     return (
-        lookup(sold, scored_orders, "order_id", "inner")
+        lookup(sold, scored_orders, "order_id", "inner", skewed)
         .groupBy("date_key", "seller_id")
         .agg(
             F.count("*").alias("orders"),

@@ -14,7 +14,11 @@ _SIEVE_BITS = 1 << 28
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    skewed: bool = True,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with one or a few rows per key.
 
@@ -22,11 +26,13 @@ def lookup(
     join come straight from a shuffle. A table that was just aggregated by the key does not: it
     keeps its partitioning, and one task would get every row of the hot key. Joining on the key's
     hash as well gives that small side a shuffle of its own. Spark still broadcasts it instead
-    when its size allows.
+    when its size allows. Rows that are known not to be ``skewed`` are joined on the key alone, so
+    that either side can keep its partitioning.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    left, right = (side.withColumn(_KEY_HASH, F.hash(*keys)) for side in (rows, table))
-    joined = left.join(right, [*keys, _KEY_HASH], how)
+    hashed = {_KEY_HASH: F.hash(*keys)} if skewed else {}
+    left, right = (side.withColumns(hashed) for side in (rows, table))
+    joined = left.join(right, [*keys, *hashed], how)
     added = [name for name in joined.columns if name not in left.columns]
     return joined.select(*rows.columns, *added)
 

@@ -63,38 +63,47 @@ def payments_per_order(payments: DataFrame) -> DataFrame:
     )
 
 
-def _per_order(sold: DataFrame, payments: DataFrame, *measures: Column) -> DataFrame:
-    """Sum partial item totals and payment rows per order, in one shuffle and without a join."""
+def _units(items: DataFrame) -> DataFrame:
+    """Each item as the totals of a single unit."""
+    totals = {"items_total": F.col("price"), "freight_total": F.col("freight_value")}
+    return items.withColumns({"total_items": F.lit(1), **totals})
+
+
+def _with_payments(sold: DataFrame, payments: DataFrame) -> DataFrame:
     paid = payments.select("order_id", "payment_value", F.lit(1).alias("instruments"))
-    return (
-        stack([sold, paid])
-        .groupBy("order_id")
-        .agg(
-            F.sum("total_items").alias("total_items"),
-            *measures,
-            money_sum("items_total").alias("items_total"),
-            money_sum("freight_total").alias("freight_total"),
-            money_sum("payment_value").alias("payment_total"),
-            F.sum("instruments").alias("payment_instruments"),
-        )
+    return stack([sold, paid])
+
+
+def _per_order(rows: DataFrame, *measures: Column) -> DataFrame:
+    """Sum partial item totals and payment rows per order, in one shuffle and without a join."""
+    return rows.groupBy("order_id").agg(
+        F.sum("total_items").alias("total_items"),
+        *measures,
+        money_sum("items_total").alias("items_total"),
+        money_sum("freight_total").alias("freight_total"),
+        money_sum("payment_value").alias("payment_total"),
+        F.sum("instruments").alias("payment_instruments"),
     )
 
 
 def order_totals(items: DataFrame, payments: DataFrame) -> DataFrame:
     """Item and payment totals of every order in either table; those of a missing side are null."""
-    sold = items.select(
-        "order_id",
-        F.lit(1).alias("total_items"),
-        F.col("price").alias("items_total"),
-        F.col("freight_value").alias("freight_total"),
-    )
-    return _per_order(sold, payments)
+    return _per_order(_with_payments(_units(items), payments))
 
 
-def order_totals_with_sellers(items: DataFrame, payments: DataFrame) -> DataFrame:
-    """``order_totals`` and the distinct ``seller_count``, which costs one more shuffle."""
-    sellers = F.when(F.sum("total_items").isNotNull(), F.count("seller_id"))
-    return _per_order(shipments(items), payments, sellers.alias("seller_count"))
+def order_totals_with_sellers(
+    items: DataFrame, payments: DataFrame, skewed: bool = True
+) -> DataFrame:
+    """``order_totals`` and the distinct ``seller_count``.
+
+    That costs one more shuffle, unless the orders are known not to be ``skewed``.
+    """
+    if skewed:
+        rows, sellers = _with_payments(shipments(items), payments), F.count("seller_id")
+    else:
+        rows = _with_payments(_units(items), payments).repartition("order_id")
+        sellers = F.count_distinct("seller_id")
+    return _per_order(rows, F.when(F.sum("total_items").isNotNull(), sellers).alias("seller_count"))
 
 
 def labels(dimension: DataFrame, key: str, label: str) -> DataFrame:

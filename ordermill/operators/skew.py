@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.joins import stack
+
 # A bucket is hot if it has this many times its share of the rows, plus some that chance explains.
 _HOT_FACTOR = 2
 _CHANCE_ROWS = 1_000
@@ -20,3 +22,8 @@ def has_hot_key(rows: DataFrame, key: str) -> bool:
     sizes = rows.groupBy(F.pmod(F.hash(key), buckets)).count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
     return bool(total) and largest > _HOT_FACTOR * total / buckets + _CHANCE_ROWS
+
+
+def has_hot_order(*tables: DataFrame) -> bool:
+    """``has_hot_key`` for tables that are to meet by their ``order_id``."""
+    return has_hot_key(stack(rows.select("order_id") for rows in tables), "order_id")

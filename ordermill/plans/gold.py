@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.kpis.marketplace import daily_marketplace_metrics
+from ordermill.operators.skew import has_hot_order
 from ordermill.plans.silver import read_silver, write_silver
 from ordermill.schemas import (
     CUSTOMERS,
@@ -72,11 +73,15 @@ def build_gold(
     def silver(*entities: Entity) -> list[DataFrame]:
         return read_silver(spark, silver_dir, *entities)
 
+    def new_fact() -> DataFrame:
+        inputs = silver(ORDERS, ITEMS, PAYMENTS)
+        return fact_orders(*inputs, skewed=has_hot_order(*inputs))
+
     def fact() -> DataFrame:
         return read_folder(spark, f"{gold_dir}/{FACT_ORDERS.name}", FACT_ORDERS.columns)
 
     from_silver = {
-        FACT_ORDERS.name: lambda: fact_orders(*silver(ORDERS, ITEMS, PAYMENTS)),
+        FACT_ORDERS.name: new_fact,
         FACT_ORDER_ITEMS.name: lambda: fact_order_items(*silver(ITEMS)),
         **{
             name: partial(read_folder, spark, f"{silver_dir}/{entity.name}", merged=True)

@@ -25,6 +25,7 @@ from ordermill.operators.days import (
 )
 from ordermill.operators.joins import side_by_side
 from ordermill.operators.rollups import of_orders
+from ordermill.operators.skew import has_hot_order
 from ordermill.operators.versions import VERSION
 from ordermill.plans.day_details import DAY_DETAILS, details_on
 from ordermill.plans.gold import FACTS
@@ -167,7 +168,7 @@ def kpis_of_all_days(
     if reviews is not None:
         days = day_table(orders.sparkSession, purchase_days or _purchase_days(orders), "date_key")
         fresh[REVIEW_KPIS] = review_kpis_on(days, reviews)
-        fresh[SELLER_KPIS] = seller_kpis(orders, items, reviews)
+        fresh[SELLER_KPIS] = seller_kpis(orders, items, reviews, has_hot_order(orders, items))
     return fresh
 
 

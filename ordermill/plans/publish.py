@@ -14,7 +14,7 @@ from ordermill.plans.kpi_tables import published_inputs
 from ordermill.schemas import REVIEWS
 from ordermill.session import run_together
 from ordermill.sources import folders
-from ordermill.sources.lake import read_folder
+from ordermill.sources.lake import is_stored_by, read_folder
 from ordermill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -60,7 +60,8 @@ def publish_tables(sources: Mapping[str, str], warehouse: Warehouse) -> list[Pub
         if folders.exists(spark, path):
             rows = with_lower_case_names(read_folder(spark, path))
             partition_by = "purchase_date" if name in FACTS else None
-            row_count = warehouse.replace(name, rows, partition_by)
+            in_place = name in FACTS and is_stored_by(rows, partition_by)
+            row_count = warehouse.replace(name, rows, partition_by, in_place)
             log.info("published %s: %d rows", name, row_count)
             return Published(name, LOADED, row_count, len(rows.columns))
         log.warning("skipped %s: nothing at %s", name, path)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from ordermill.plans.gold import build_gold
+from ordermill.plans.gold import GOLD_TABLES, build_gold
 from ordermill.plans.kpi_tables import rebuild_published_kpis
 from ordermill.plans.publish import publish_tables, standard_sources
 from ordermill.plans.silver import SilverOptions, build_silver, check_bronze
@@ -51,12 +51,27 @@ def run_stages(spark: SparkSession, stages: Stages, progress_dir: str | None = N
 
 
 def _lake_stages(
-    spark: SparkSession, layers: Layers, on_written: Callable[[str], None] | None = None
+    spark: SparkSession,
+    layers: Layers,
+    on_written: Callable[[str], None] | None = None,
+    progress_dir: str | None = None,
 ) -> Stages:
+    markers = {table: f"{progress_dir}/gold.{table}.done" for table in GOLD_TABLES if progress_dir}
+
+    def note_written(table: str) -> None:
+        if markers:
+            folders.make_folder(spark, markers[table])
+        if on_written:
+            on_written(table)
+
+    def unwritten() -> set[str]:
+        written = {table for table, marker in markers.items() if folders.exists(spark, marker)}
+        return set(GOLD_TABLES) - written
+
     return {
         "bronze": lambda: check_bronze(spark, layers.raw, layers.options.layout),
         "silver": lambda: build_silver(spark, layers.raw, layers.silver, options=layers.options),
-        "gold": lambda: build_gold(spark, layers.silver, layers.gold, on_written),
+        "gold": lambda: build_gold(spark, layers.silver, layers.gold, note_written, unwritten()),
     }
 
 
@@ -73,14 +88,15 @@ def run_raw_to_kpis(
 ) -> None:
     """Rebuild silver and gold, publish them, and rebuild the KPI tables for all days.
 
-    Started again with the same ``run_id``, a stopped run goes on at its first unfinished stage.
-    Every stage replaces its output, so what a stop left behind needs no cleanup. ``on_written``
-    is told of each finished gold table.
+    Started again with the same ``run_id``, a stopped run goes on at its first unfinished stage,
+    and keeps the gold tables that it had finished. All other output is replaced, so what a stop
+    left behind needs no cleanup. ``on_written`` is told of each finished gold table.
     """
     spark = warehouse.spark
+    progress_dir = run_id and f"{layers.gold}/_runs/{run_id}"
     stages = {
-        **_lake_stages(spark, layers, on_written),
+        **_lake_stages(spark, layers, on_written, progress_dir),
         "publish": lambda: publish_tables(standard_sources(layers.silver, layers.gold), warehouse),
         "kpis": lambda: rebuild_published_kpis(warehouse, warehouse, all_days=True),
     }
-    run_stages(spark, stages, run_id and f"{layers.gold}/_runs/{run_id}")
+    run_stages(spark, stages, progress_dir)

@@ -9,12 +9,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from ordermill.session import session_defaults
 from ordermill.sources import folders
 
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
+
+# Partitions with more files than this, on average, are compacted when they are next written.
+_FILES_PER_PARTITION = 8
+
 
 def read_folder(
     spark: SparkSession, path: str, schema: StructType | str | None = None, merged: bool = False
@@ -67,26 +72,39 @@ def append_once(rows: DataFrame, path: str, load_id: str, partition_by: str | No
 
 def overwrite_dynamically(rows: DataFrame, path: str, partition_by: str) -> None:
     """Replace the partitions that ``rows`` fall in; Spark stages them until the job succeeds."""
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer = _writer(rows).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Use Zstandard unless the session names a codec; Snappy can hardly shorten random ids."""
+    return rows.write.option("compression", rows.sparkSession.conf.get(_CODEC_SETTING, "zstd"))
+
+
 def _write(rows: DataFrame, path: str, partition_by: str | None) -> None:
     if partition_by is None:
-        rows.write.parquet(path, mode="overwrite")
+        _writer(rows).parquet(path, mode="overwrite")
         return
     with clustered(rows, partition_by) as arranged:
-        writer = arranged.write.option("partitionOverwriteMode", "static")
+        writer = _writer(arranged).option("partitionOverwriteMode", "static")
         writer.parquet(path, mode="overwrite", partitionBy=partition_by)
 
 
+def is_stored_by(scan: DataFrame, partition_by: str) -> bool:
+    """Whether a scan reads files that are partitioned by a column, with few in each partition."""
+    homes = [path.split("/")[-2] for path in scan.inputFiles()]
+    is_partitioned = all(home.startswith(f"{partition_by}=") for home in homes)
+    return is_partitioned and len(homes) <= _FILES_PER_PARTITION * len(set(homes))
+
+
 @contextmanager
-def clustered(rows: DataFrame, partition_by: str) -> Iterator[DataFrame]:
+def clustered(rows: DataFrame, partition_by: str, in_place: bool = False) -> Iterator[DataFrame]:
     """``rows`` arranged for a partitioned write that takes place inside the block.
 
     Rebalancing gives a small partition one file and spreads a large one over many tasks. Opening
     files is the main cost of a small write, so small writes stay spread over all cores too.
+    Rows that ``is_stored_by`` finds arranged already can stay ``in_place``, without a shuffle.
     """
     keep_parallel = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
     with session_defaults(rows.sparkSession, keep_parallel):
-        yield rows.hint("rebalance", partition_by)
+        yield rows if in_place else rows.hint("rebalance", partition_by)

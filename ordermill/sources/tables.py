@@ -140,12 +140,15 @@ class Table:
         has_files = folders.exists(self.spark, self._root)
         return has_files and not folders.exists(self.spark, self.folder)
 
-    def write_files(self, rows: DataFrame) -> tuple[int, set[str | None]]:
-        """Stage and commit ``rows``; return their number and the partitions that they replaced."""
+    def write_files(self, rows: DataFrame, in_place: bool = False) -> tuple[int, set[str | None]]:
+        """Stage and commit ``rows``; return their number and the partitions that they replaced.
+
+        Rows that already lie together by partition can be written ``in_place``, without a shuffle.
+        """
         rows = self._with_key_enforced(conform(rows, self.schema))
         if self._partition is None:
             return self._write_whole(rows), set()
-        return self._write_partitions(rows)
+        return self._write_partitions(rows, in_place)
 
     def update_partitions(self, written: Days, replaced: Days | None = None) -> None:
         """Bring the catalog in line with a write.
@@ -170,14 +173,14 @@ class Table:
             rows.limit(0).write.parquet(self.folder, mode="overwrite")
         return seen.get["rows"]
 
-    def _write_partitions(self, rows: DataFrame) -> tuple[int, set[str | None]]:
+    def _write_partitions(self, rows: DataFrame, in_place: bool) -> tuple[int, set[str | None]]:
         seen = Observation()
         measures = (
             F.count("*").alias("rows"),
             F.collect_set(self._partition).cast("array<string>").alias("values"),
             F.count_if(F.col(self._partition).isNull()).alias("nulls"),
         )
-        with clustered(rows, self._partition) as arranged:
+        with clustered(rows, self._partition, in_place) as arranged:
             overwrite_dynamically(arranged.observe(seen, *measures), self.folder, self._partition)
         found = seen.get
         return found["rows"], set(found["values"]) | ({None} if found["nulls"] else set())

@@ -58,10 +58,12 @@ class Warehouse:
             f"AS SELECT {listed} FROM {table.name} WHERE {where}"
         )
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> int:
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, in_place: bool = False
+    ) -> int:
         """Store ``rows`` in place of any table of that name, and return their number."""
         table = self._table_like(rows, name, partition_by)
-        row_count, written = table.write_files(rows)
+        row_count, written = table.write_files(rows, in_place)
         if self.has(name) and not table.is_registered():
             self.spark.sql(f"DROP TABLE {table.name}")
         if not self.has(name):

@@ -10,13 +10,16 @@ from ordermill.operators.joins import lookup
 from ordermill.operators.rollups import order_totals_with_sellers
 
 
-def fact_orders(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+def fact_orders(
+    orders: DataFrame, items: DataFrame, payments: DataFrame, skewed: bool = True
+) -> DataFrame:
     """Every order row with its item and payment totals, its purchase day and a 0/1 on-time flag.
 
-    The totals of an order without items or without payments are null, not 0.
+    The totals of an order without items or without payments are null, not 0. If ``has_hot_order``
+    has shown that the tables are not ``skewed``, each is shuffled only once.
     """
-    totals = order_totals_with_sellers(items, payments)
-    return lookup(orders, totals, "order_id").withColumns(
+    totals = order_totals_with_sellers(items, payments, skewed)
+    return lookup(orders, totals, "order_id", skewed=skewed).withColumns(
         {"purchase_date": purchase_day(), "delivered_on_time": on_time().cast("int")}
     )
 

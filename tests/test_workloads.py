@@ -1,16 +1,19 @@
 """With nothing small enough to broadcast, a day or a drop still shuffles no whole table."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from ordermill.analytics.baskets import product_centrality
-from ordermill.plans import kpi_tables, publish
+from ordermill.kpis.sellers import seller_kpis
+from ordermill.plans import gold, kpi_tables, publish, runs, silver
 from ordermill.plans.updates import apply_order_updates, load_baseline
 from ordermill.schemas import DETAILS, ITEMS, ORDERS, PAYMENTS, REVIEWS
+from ordermill.sources.exports import read_typed
 from ordermill.sources.lake import write_folder
 from ordermill.sources.scratch import materialize
 from ordermill.star.facts import fact_order_items, fact_orders
 from ordermill.streaming.orders import BookedSales, new_pairs
-from tests.support import shuffle_sizes, values
+from tests.support import assert_same_rows, layers_with_csv, shuffle_sizes, values
 
 ROWS, DAYS = 20_000, 40
 DAY = "2018-01-20"
@@ -105,3 +108,42 @@ def test_further_rounds_of_centrality_do_not_shuffle_the_edges(spark):
         return sum(shuffled)
 
     assert shuffled_in(6) - shuffled_in(1) < baskets * size * (size - 1)
+
+
+def test_a_resumed_run_keeps_the_gold_tables_that_it_finished(warehouse, awkward_exports, tmp_path):
+    layers, written = layers_with_csv(awkward_exports, tmp_path), []
+
+    def stop_twice(table):
+        written.append(table)
+        if table in ("fact_orders", gold.METRICS):
+            raise KeyboardInterrupt
+
+    for _ in range(2):
+        with pytest.raises(KeyboardInterrupt):
+            runs.run_raw_to_kpis(layers, warehouse, "nightly", stop_twice)
+    assert sorted(written) == sorted(gold.GOLD_TABLES)
+
+
+def test_the_order_fact_shuffles_even_inputs_once_and_is_compressed(spark, tables, tmp_path):
+    silver.write_silver(spark, tables, f"{tmp_path}/silver")
+    with shuffle_sizes(spark) as shuffled:
+        gold.build_gold(spark, f"{tmp_path}/silver", f"{tmp_path}/gold", tables=["fact_orders"])
+    assert sum(shuffled) < 4.5 * ROWS
+    stored = next(tmp_path.glob(f"gold/fact_orders/purchase_date={DAY}/*.parquet"))
+    assert pq.read_metadata(stored).row_group(0).column(0).compression == "ZSTD"
+
+
+@pytest.mark.parametrize(("job", "third"), [(fact_orders, PAYMENTS), (seller_kpis, REVIEWS)])
+def test_the_plan_for_even_orders_gives_the_same_rows(spark, awkward_exports, job, third):
+    inputs = read_typed(spark, awkward_exports, ORDERS, ITEMS, third)
+    assert_same_rows(job(*inputs, skewed=False), job(*inputs))
+
+
+def test_a_fact_stored_by_day_is_published_without_a_shuffle(spark, warehouse, tables, tmp_path):
+    fact = fact_order_items(tables[ITEMS.name])
+    write_folder(fact, f"{tmp_path}/fact", "purchase_date")
+    with shuffle_sizes(spark) as shuffled:
+        publish.publish_tables({"fact_order_items": f"{tmp_path}/fact"}, warehouse)
+    assert sum(shuffled) == 0
+    assert_same_rows(warehouse.read("fact_order_items"), fact)
+    assert len(warehouse.read("fact_order_items").inputFiles()) == DAYS
