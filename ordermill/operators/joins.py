@@ -37,20 +37,24 @@ def lookup(
     return joined.select(*rows.columns, *added)
 
 
-def matching(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key occurs in ``keys``, without shuffling the others.
+def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """The rows whose key may occur in ``keys``, or with ``left_anti`` all others; none is shuffled.
 
     Too many keys cannot be broadcast, but a bitmap of their hashes always can, since its size is
-    fixed. It sifts the rows during their scan, and only what passes is joined exactly. Of the rows
-    that do not match, it lets through 0.4% for each million keys.
+    fixed. It sifts the rows during their scan. Of the keys that do not match, it lets through 0.4%
+    for each million ``keys``, each with all of its rows.
     """
     bit = F.pmod(F.xxhash64(*on), _SIEVE_BITS)
     word = F.shiftright(bit, 6)
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
     sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     passes = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) != 0)
-    sifted = rows.join(F.broadcast(sieve), passes, "left_semi")
-    return lookup(sifted, keys.select(*on).distinct(), on, "left_semi")
+    return rows.join(F.broadcast(sieve), passes, how)
+
+
+def matching(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key occurs in ``keys``, without shuffling the others."""
+    return lookup(sift(rows, keys, on), keys.select(*on).distinct(), on, "left_semi")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.numbers import money_sum
 from ordermill.functions.orders import PURCHASED, purchase_day
 from ordermill.functions.places import non_empty
-from ordermill.operators.joins import lookup, matching, stack
+from ordermill.operators.joins import lookup, matching, sift, stack
 
 UNKNOWN = "unknown"
 
@@ -123,12 +123,18 @@ def with_category(rows: DataFrame, products: DataFrame) -> DataFrame:
     return labelled.withColumnRenamed("product_category_name", "category")
 
 
-def of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
-    """The rows whose ``order_id`` occurs in ``orders``."""
-    return matching(rows, orders, ["order_id"])
+def of_orders(rows: DataFrame, orders: DataFrame, only: bool = True) -> DataFrame:
+    """The rows whose ``order_id`` occurs in ``orders``.
+
+    Without ``only``, the rows of a few other orders come along. That saves a shuffle where a later
+    join to the orders drops them anyway.
+    """
+    choose = matching if only else sift
+    return choose(rows, orders, ["order_id"])
 
 
-def of_customers(rows: DataFrame, orders: DataFrame) -> DataFrame:
-    """The rows whose ``customer_id`` occurs in ``orders``; here a null id matches a null id."""
+def of_customers(rows: DataFrame, orders: DataFrame, only: bool = True) -> DataFrame:
+    """Like ``of_orders``, but by ``customer_id``; here a null id matches a null id."""
     buyer = F.struct("customer_id").alias("_buyer")
-    return matching(rows.select("*", buyer), orders.select(buyer), ["_buyer"]).drop("_buyer")
+    choose = matching if only else sift
+    return choose(rows.select("*", buyer), orders.select(buyer), ["_buyer"]).drop("_buyer")

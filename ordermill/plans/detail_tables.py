@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.times import utc_day
 from ordermill.operators.days import Days
 from ordermill.operators.joins import lookup
+from ordermill.operators.skew import has_hot_order
 from ordermill.operators.versions import (
     VERSION_COLUMNS,
     Changes,
@@ -75,5 +76,6 @@ def load_details(
         details.table.overwrite(unversioned(rows).withColumn("is_deleted", F.lit(False)))
         return details
 
-    filed = (items, lookup(payments, first_days, "order_id"), reviews)
+    payments = lookup(payments, first_days, "order_id", skewed=has_hot_order(payments))
+    filed = (items, payments, reviews)
     return run_together(warehouse.spark, load, zip(DETAILS, filed, strict=True))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.orders import purchase_day
+from ordermill.operators.joins import sift
 from ordermill.operators.rollups import of_orders
 from ordermill.operators.versions import (
     VERSION_COLUMNS,
@@ -35,8 +36,12 @@ VERSIONED_FACT_ORDERS = TableSpec(
 
 def store_changes(table: Table, changes: Changes) -> set[str | None]:
     """Apply ``changes`` to a day-partitioned table, and return the days that were rewritten."""
-    days = changes.days(F.col(table.spec.partition_by))
-    table.replace_days(changes.applied_to(table.read_days(days)), table.spec.partition_by, days)
+    day = table.spec.partition_by
+    days = changes.days(F.col(day))
+    stored = table.read_days(days)
+    untouched = sift(stored, changes.after, changes.key, "left_anti")
+    merged = changes.applied_to(sift(stored, changes.after, changes.key))
+    table.amend_days(untouched, merged, days)
     return days
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import NumericType, StructType
 
 from ordermill.operators.days import Days, off_days, on_days
 from ordermill.sources import folders
-from ordermill.sources.lake import clustered, overwrite_dynamically, read_folder
+from ordermill.sources.lake import clustered, is_stored_by, overwrite_dynamically, read_folder
 
 _SNAPSHOT, _CURRENT = "snapshot", "current"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -94,27 +94,41 @@ class Table:
         in_range = F.col(self._partition).between(first_day, last_day)
         return self.spark.table(self.name).where(in_range).select(*self.schema.names)
 
-    def overwrite(self, rows: DataFrame) -> int:
+    def overwrite(self, rows: DataFrame, in_place: bool = False) -> int:
         """Replace all rows, and return the number of new ones."""
-        row_count, written = self.write_files(rows)
+        row_count, written = self.write_files(rows, in_place)
         self.update_partitions(written)
         return row_count
 
-    def overwrite_partitions(self, rows: DataFrame, replaced: Days = ()) -> None:
+    def overwrite_partitions(
+        self, rows: DataFrame, replaced: Days = (), in_place: bool = False
+    ) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the others of ``replaced``."""
-        _, written = self.write_files(rows)
+        _, written = self.write_files(rows, in_place)
         self.update_partitions(written, replaced)
 
-    def replace_days(self, rows: DataFrame, day_column: str, days: Days) -> None:
+    def replace_days(
+        self, rows: DataFrame, day_column: str, days: Days, in_place: bool = False
+    ) -> None:
         """Replace the rows of ``days`` by ``rows``; a day for which there are none disappears."""
         if not days:
             return
         if self._partition == day_column:
-            self.overwrite_partitions(rows, days)
+            self.overwrite_partitions(rows, days, in_place)
         else:
             others = off_days(self.read(), F.col(day_column), days)
             self.overwrite(others.unionByName(conform(rows, self.schema)))
 
+    def amend_days(self, kept: DataFrame, fresh: DataFrame, days: Days) -> None:
+        """Replace the partitions of ``days`` by rows ``kept`` from their scan, and ``fresh`` ones.
+
+        The kept rows are copied without a shuffle, and the others get a file beside theirs. Once
+        the days have gathered too many files, all rows are shuffled into few files again.
+        """
+        if in_place := is_stored_by(self.read_days(days), self._partition):
+            fresh = fresh.hint("rebalance", self._partition)
+        self.replace_days(kept.unionByName(fresh), self._partition, days, in_place)
+
     def register(self) -> None:
         """Enter the table in the catalog, with whatever its folder already holds."""
         had_folder = folders.exists(self.spark, self.folder)

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.kpis.marketplace import daily_marketplace_metrics
 from ordermill.operators.days import Days
-from ordermill.operators.joins import stack
+from ordermill.operators.joins import sift, stack
 from ordermill.operators.rollups import of_customers, of_orders
+from ordermill.operators.skew import has_hot_order
 from ordermill.operators.versions import Changes
 from ordermill.plans.detail_tables import FILED_DAY, DetailTable, load_details
 from ordermill.plans.gold import DAILY_METRICS, DIM_DATES, FACT_ORDER_ITEMS, FACT_ORDERS
@@ -20,7 +21,8 @@ from ordermill.plans.incremental import moved_first_days
 from ordermill.plans.order_tables import OrderTable, store_changes
 from ordermill.schemas import DETAILS, ITEMS, ORDERS, PAYMENTS, REVIEWS
 from ordermill.session import run_together
-from ordermill.sources.scratch import materialize, measured
+from ordermill.sources.lake import is_stored_by
+from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import TableSpec
 from ordermill.sources.warehouse import Warehouse
 from ordermill.star.dimensions import dim_dates
@@ -60,17 +62,18 @@ class LiveGold:
         """Start over from the exports."""
 
         def load_order_gold() -> None:
-            self.order_fact.overwrite(fact_orders(orders, items, payments))
+            skewed = has_hot_order(orders, items, payments)
+            self.order_fact.overwrite(fact_orders(orders, items, payments, skewed))
             fact = self.order_fact.read()
             self.dates.overwrite(dim_dates(fact))
             self.metrics.overwrite(daily_marketplace_metrics(fact, reviews))
 
-        steps = [
-            load_order_gold,
-            lambda: self.orders.load(orders),
-            lambda: load_details(self._warehouse, items, payments, reviews),
-            lambda: self.item_fact.overwrite(fact_order_items(items)),
-        ]
+        def load_details_and_item_fact() -> None:
+            load_details(self._warehouse, items, payments, reviews)
+            # The stored items are filed under the same day as their fact.
+            self.item_fact.overwrite(fact_order_items(self.items.read()), in_place=True)
+
+        steps = [load_order_gold, lambda: self.orders.load(orders), load_details_and_item_fact]
         run_together(self._warehouse.spark, operator.call, steps)
 
     def follow(self, updates: Mapping[str, DataFrame], run: StreamRun) -> StreamingQuery:
@@ -91,8 +94,11 @@ class LiveGold:
         changes = dict(zip(updates, found, strict=True))
         stale = self._note_stale_days(changes, batch_id)
         run_together(spark, lambda it: store_changes(self._silver[it].table, changes[it]), changes)
+        in_fact = [own.after for name, own in changes.items() if name != REVIEWS.name]
+        orders = stack(it.select("order_id") for it in (self.order_fact.read_days(()), *in_fact))
+        order_days, metric_days = stale[FACT_ORDERS.name], stale[DAILY_METRICS.name]
         steps = [
-            lambda: self._refresh_orders(stale[FACT_ORDERS.name], stale[DAILY_METRICS.name]),
+            lambda: self._refresh_orders(orders, order_days, metric_days),
             lambda: self._refresh_items(stale[FACT_ORDER_ITEMS.name]),
         ]
         run_together(spark, operator.call, steps)
@@ -114,16 +120,24 @@ class LiveGold:
         return stale
 
     def _refresh_items(self, days: Days) -> None:
-        self.item_fact.replace_days(fact_order_items(self.items.read(days)), _DAY, days)
-
-    def _refresh_orders(self, days: Days, further_metric_days: Days) -> None:
-        with measured(self.orders.table.read_days(days)) as placed:
-            sold, paid = (of_orders(it.read(), placed) for it in (self.items, self.payments))
-            self.order_fact.replace_days(fact_orders(placed, sold, paid), _DAY, days)
-            self.dates.replace_days(dim_dates(placed), "date", days)
+        items = self.items.read(days)
+        in_place = is_stored_by(items, FILED_DAY)
+        self.item_fact.replace_days(fact_order_items(items), _DAY, days, in_place)
+
+    def _refresh_order_fact(self, changed: DataFrame, days: Days) -> None:
+        """Total the ``changed`` orders anew, and copy the other orders of their ``days``."""
+        silver = (self.orders.table.read_days(days), self.items.read(), self.payments.read())
+        stored = self.order_fact.read_days(days)
+        fresh = fact_orders(*(sift(rows, changed, ORDERS.key) for rows in silver))
+        untouched = sift(stored, changed, ORDERS.key, "left_anti")
+        self.order_fact.amend_days(untouched, fresh.select(*stored.columns), days)
+
+    def _refresh_orders(self, changed: DataFrame, days: Days, further_metric_days: Days) -> None:
+        self._refresh_order_fact(changed, days)
+        self.dates.replace_days(dim_dates(self.orders.table.read_days(days)), "date", days)
         days = {*days, *further_metric_days}
         fact = self.order_fact.read_days(days)
-        history = of_customers(self.orders.read(), fact)
+        history = of_customers(self.orders.read(), fact, only=False)
         metrics = daily_marketplace_metrics(fact, self.reviews.read(days), history)
         self.metrics.replace_days(metrics, _DAY, days)
 

@@ -4,16 +4,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from ordermill.analytics.baskets import product_centrality
+from ordermill.kpis.marketplace import daily_marketplace_metrics
 from ordermill.kpis.sellers import seller_kpis
+from ordermill.operators import joins
 from ordermill.plans import gold, kpi_tables, publish, runs, silver
+from ordermill.plans.order_tables import OrderTable
 from ordermill.plans.updates import apply_order_updates, load_baseline
 from ordermill.schemas import DETAILS, ITEMS, ORDERS, PAYMENTS, REVIEWS
+from ordermill.sources import lake
 from ordermill.sources.exports import read_typed
 from ordermill.sources.lake import write_folder
 from ordermill.sources.scratch import materialize
 from ordermill.star.facts import fact_order_items, fact_orders
+from ordermill.streaming.gold import LiveGold
 from ordermill.streaming.orders import BookedSales, new_pairs
-from tests.support import assert_same_rows, layers_with_csv, shuffle_sizes, values
+from tests.support import assert_same_rows, layers_with_csv, partition_files, shuffle_sizes, values
 
 ROWS, DAYS = 20_000, 40
 DAY = "2018-01-20"
@@ -147,3 +152,31 @@ def test_a_fact_stored_by_day_is_published_without_a_shuffle(spark, warehouse, t
     assert sum(shuffled) == 0
     assert_same_rows(warehouse.read("fact_order_items"), fact)
     assert len(warehouse.read("fact_order_items").inputFiles()) == DAYS
+
+
+def test_a_merge_shuffles_untouched_rows_only_to_compact_them(
+    spark, warehouse, tables, drop, monkeypatch
+):
+    stored = OrderTable(warehouse)
+    stored.load(tables[ORDERS.name])
+    with shuffle_sizes(spark) as shuffled:
+        stored.merge(drop)
+    assert 0 < max(shuffled) < 10
+    monkeypatch.setattr(lake, "_FILES_PER_PARTITION", 1)
+    stored.merge(drop)
+    assert len(partition_files(stored.table)[DAY]) == 1
+    assert stored.read().count() == ROWS
+
+
+def test_live_gold_is_exact_when_the_sieve_lets_other_keys_through(
+    warehouse, tables, drop, monkeypatch
+):
+    monkeypatch.setattr(joins, "_SIEVE_BITS", 64)
+    _, items, payments, reviews = tables.values()
+    live = LiveGold(warehouse)
+    live.load(*tables.values())
+    live.merge({ORDERS.name: drop}, batch_id=0)
+    fact = fact_orders(live.orders.read().select(*ORDERS.columns), items, payments)
+    assert fact.count() == ROWS
+    assert_same_rows(live.order_fact.read(), fact)
+    assert_same_rows(live.metrics.read(), daily_marketplace_metrics(fact, reviews))
