@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.times import utc_day
 from ordermill.operators.days import stored_purchase_day
 from ordermill.operators.joins import lookup, stack
+from ordermill.operators.skew import has_hot_order
 from ordermill.schemas import MONEY
 from ordermill.sources.tables import TableSpec
 from ordermill.sources.warehouse import Warehouse
@@ -45,7 +46,7 @@ def file_details(
     days = orders.groupBy("order_id").agg(
         F.collect_set(stored_purchase_day(orders)).alias("order_days")
     )
-    dated = lookup(stack(of_order), days, "order_id", "inner")
+    dated = lookup(stack(of_order), days, "order_id", "inner", has_hot_order(*of_order))
     table.overwrite(stack([*filed, dated.withColumn("day", F.explode("order_days"))]))
 
 

@@ -63,15 +63,21 @@ def build_gold(
     gold_dir: str,
     on_written: Callable[[str], None] | None = None,
     tables: Collection[str] = GOLD_TABLES,
+    typed: Mapping[str, DataFrame] | None = None,
 ) -> None:
     """Replace gold ``tables``, calling ``on_written`` with the name of each finished one.
 
     The facts and the metrics are partitioned by day. The dates and the metrics are made from the
-    stored order fact, so its joins run only once.
+    stored order fact, so its joins run only once. Orders, items, payments or reviews that lie
+    elsewhere can be given by name in ``typed``, and need no copy in the silver folder.
     """
+    typed = typed or {}
 
     def silver(*entities: Entity) -> list[DataFrame]:
-        return read_silver(spark, silver_dir, *entities)
+        return [
+            typed[it.name] if it.name in typed else read_silver(spark, silver_dir, it)[0]
+            for it in entities
+        ]
 
     def new_fact() -> DataFrame:
         inputs = silver(ORDERS, ITEMS, PAYMENTS)

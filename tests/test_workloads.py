@@ -8,6 +8,7 @@ from ordermill.kpis.marketplace import daily_marketplace_metrics
 from ordermill.kpis.sellers import seller_kpis
 from ordermill.operators import joins
 from ordermill.plans import gold, kpi_tables, publish, runs, silver
+from ordermill.plans.day_details import DAY_DETAILS, file_details
 from ordermill.plans.order_tables import OrderTable
 from ordermill.plans.updates import apply_order_updates, load_baseline
 from ordermill.schemas import DETAILS, ITEMS, ORDERS, PAYMENTS, REVIEWS
@@ -180,3 +181,17 @@ def test_live_gold_is_exact_when_the_sieve_lets_other_keys_through(
     assert fact.count() == ROWS
     assert_same_rows(live.order_fact.read(), fact)
     assert_same_rows(live.metrics.read(), daily_marketplace_metrics(fact, reviews))
+
+
+def test_filing_details_shuffles_even_orders_once(spark, warehouse, tables):
+    with shuffle_sizes(spark) as shuffled:
+        file_details(warehouse, tables[ORDERS.name], tables[ITEMS.name], None)
+    assert sum(shuffled) < 3.5 * ROWS
+    assert warehouse.read(DAY_DETAILS.name).count() == ROWS
+
+
+def test_gold_needs_no_silver_copy_of_tables_that_are_given(spark, tables, tmp_path):
+    gold.build_gold(spark, f"{tmp_path}/absent", str(tmp_path), tables=gold.FACTS, typed=tables)
+    orders, items, payments, _ = tables.values()
+    stored = lake.read_folder(spark, f"{tmp_path}/fact_orders", gold.FACT_ORDERS.columns)
+    assert_same_rows(stored, fact_orders(orders, items, payments))
