@@ -14,6 +14,7 @@ from ordermill.functions.numbers import ratio
 from ordermill.functions.orders import PURCHASED
 from ordermill.functions.times import utc_midnight
 from ordermill.operators.joins import lookup, stack
+from ordermill.operators.numbering import Numbering
 from ordermill.operators.rollups import unique_orders
 from ordermill.operators.running import Frame, running_count, with_running
 from ordermill.sources.scratch import materialize
@@ -27,6 +28,10 @@ EVERYONE = 0
 _GROUPINGS = 24
 # Added to a group's members, so that a product bought by two of two is not taken as certain.
 _DOUBT = 5
+# A group's favourites are fetched this many at a time.
+_PAGE = 64
+# The candidates of a customer with more products than this are judged by several tasks.
+_PRODUCTS_PER_LANE = 1024
 
 
 def purchase_history(orders: DataFrame, items: DataFrame, cutoff: str) -> DataFrame:
@@ -36,19 +41,20 @@ def purchase_history(orders: DataFrame, items: DataFrame, cutoff: str) -> DataFr
     return bought.dropna().distinct()
 
 
-def taste_groups(history: DataFrame) -> DataFrame:
+def taste_groups(history: DataFrame, numbered: bool = False) -> DataFrame:
     """Each customer's number of ``products``, and the ``groups`` that they are in.
 
     Each grouping puts the catalogue in a random order and names a customer's group after their
-    first product in it. Two customers thus meet as often as their purchases overlap.
+    first product in it. Two customers thus meet as often as their purchases overlap. A
+    ``numbered`` history brings the ``digest`` of each product's id, which decides these orders.
     """
-    firsts = [f"min_by(product, xxhash64(product, {seed}))" for seed in range(_GROUPINGS)]
+    if not numbered:
+        history = history.withColumn("digest", F.xxhash64("product_id"))
+    name = "product_id" if numbered else "digest"
+    firsts = [f"min_by({name}, xxhash64(digest, {seed}))" for seed in range(_GROUPINGS)]
     groups = F.expr(f"array_distinct(array({EVERYONE}, {', '.join(firsts)}))")
-    return (
-        history.withColumn("product", F.xxhash64("product_id"))
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("products"), groups.alias("groups"))
-    )
+    by_customer = history.groupBy("customer_id")
+    return by_customer.agg(F.count("*").alias("products"), groups.alias("groups"))
 
 
 def recommend_products(history: DataFrame, offers: int = 10) -> DataFrame:
@@ -56,30 +62,60 @@ def recommend_products(history: DataFrame, offers: int = 10) -> DataFrame:
 
     A product's score is its highest share of buyers in any of the customer's groups. A customer
     with ``n`` products can have bought at most ``n`` of a group's favourites, so reading the first
-    ``offers + n`` of them gives the same result as reading all.
+    ``offers + n`` of them gives the same result as reading all. Numbers stand in for the ids until
+    the offers are chosen.
     """
     history = materialize(history, "purchase-history")
-    tastes = materialize(taste_groups(history), "tastes")
+    customers, products = Numbering(history, "customer_id"), Numbering(history, "product_id")
+    digested = history.withColumn("digest", F.xxhash64("product_id"))
+    history = materialize(customers.encode(products.encode(digested)), "numbered-history")
+    tastes = materialize(taste_groups(history, numbered=True), "tastes")
     favourites = materialize(_favourites(history, tastes), "favourites")
 
+    owned = lookup(history, tastes, "customer_id", "inner").selectExpr(
+        "customer_id", "products", "product_id", "true AS bought"
+    )
+    lane = F.pmod(F.hash("product_id"), F.ceil(F.col("products") / _PRODUCTS_PER_LANE))
+    candidates = (
+        stack([_proposals(tastes, favourites, offers), owned])
+        .withColumn("lane", lane)
+        .repartition("customer_id", "lane")
+        .groupBy("customer_id", "lane", "product_id")
+        .agg(F.max("chance").alias("chance"), F.count("bought").alias("bought"))
+        .where(F.col("bought") == 0)
+    )
+    shortlist = products.decode(_best(candidates, offers, "customer_id", "lane"))
+    chosen = _best(shortlist, offers, "customer_id")
+    return customers.decode(chosen.select("customer_id", "offer_rank", "product_id"), skewed=False)
+
+
+def _best(candidates: DataFrame, offers: int, *within: str) -> DataFrame:
+    best_first = Window.partitionBy(*within).orderBy(F.desc("chance"), "product_id")
+    ranked = candidates.withColumn("offer_rank", F.row_number().over(best_first))
+    return ranked.where(F.col("offer_rank") <= offers)
+
+
+def _proposals(tastes: DataFrame, favourites: DataFrame, offers: int) -> DataFrame:
+    """The first ``offers + products`` favourites of each customer's groups, with their ``chance``.
+
+    Members are joined to whole pages of favourites, which become rows only after that shuffle.
+    """
     members = tastes.select("customer_id", "products", F.explode("groups").alias("group"))
     sizes = members.groupBy("group").agg(F.count("*").alias("members"))
     lists = sizes.join(favourites.where(F.col("place") == 1).select("group", "places"), "group")
-    wanted = lookup(members, lists, "group", "inner").withColumn(
-        "place", F.explode(F.sequence(F.lit(1), F.least(F.col("products") + offers, "places")))
+    pages = favourites.groupBy("group", F.ceil(F.col("place") / _PAGE).alias("page")).agg(
+        F.collect_list(F.struct("place", "product_id", "buyers")).alias("entries")
     )
-    proposed = lookup(wanted, favourites.drop("places"), ["group", "place"], "inner").select(
-        "customer_id", "product_id", ratio("buyers", F.col("members") + _DOUBT).alias("chance")
+    depth = F.col("products") + offers
+    wanted = lookup(members, lists, "group", "inner").withColumn(
+        "page", F.explode(F.sequence(F.lit(1), F.ceil(F.least(depth, "places") / _PAGE)))
     )
-
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("chance"), "product_id")
+    chance = ratio("buyers", F.col("members") + _DOUBT)
     return (
-        stack([proposed, history.withColumn("bought", F.lit(True))])
-        .groupBy("customer_id", "product_id")
-        .agg(F.max("chance").alias("chance"), F.count("bought").alias("bought"))
-        .where(F.col("bought") == 0)
-        .select("customer_id", F.row_number().over(best_first).alias("offer_rank"), "product_id")
-        .where(F.col("offer_rank") <= offers)
+        lookup(wanted, pages, ["group", "page"], "inner")
+        .select("customer_id", "products", "members", F.inline("entries"))
+        .where(F.col("place") <= depth)
+        .select("customer_id", "products", "product_id", chance.alias("chance"))
     )
 
 

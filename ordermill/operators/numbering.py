@@ -25,7 +25,7 @@ class Numbering:
         joined = lookup(rows, self._numbers, self._column, "inner")
         return joined.withColumn(self._column, F.col(_NUMBER)).drop(_NUMBER)
 
-    def decode(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the ids back in the column."""
+    def decode(self, rows: DataFrame, skewed: bool = True) -> DataFrame:
+        """``rows`` with the ids back in the column; ``skewed`` is as in ``lookup``."""
         numbered = rows.withColumnRenamed(self._column, _NUMBER)
-        return lookup(numbered, self._numbers, _NUMBER, "inner").select(*rows.columns)
+        return lookup(numbered, self._numbers, _NUMBER, "inner", skewed).select(*rows.columns)

@@ -129,8 +129,8 @@ def failing(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def shuffle_sizes(spark: SparkSession) -> Iterator[list[int]]:
-    """Fill a list with the number of rows that each stage inside the block shuffles."""
+def shuffle_sizes(spark: SparkSession, in_bytes: bool = False) -> Iterator[list[int]]:
+    """Fill a list with the number of rows, or bytes, that each stage inside the block shuffles."""
     context, sizes = spark.sparkContext._jsc.sc(), []
     first_job = context.dagScheduler().numTotalJobs()
     yield sizes
@@ -138,7 +138,8 @@ def shuffle_sizes(spark: SparkSession) -> Iterator[list[int]]:
     tracker = spark.sparkContext.statusTracker()
     for job in map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs())):
         for stage in filter(tracker.getStageInfo, job.stageIds if job else ()):
-            sizes.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+            done = context.statusStore().lastStageAttempt(stage)
+            sizes.append(done.shuffleWriteBytes() if in_bytes else done.shuffleWriteRecords())
 
 
 def partition_files(table: Table) -> dict[str, set[str]]:

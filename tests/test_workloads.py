@@ -6,6 +6,7 @@ import pytest
 from ordermill.analytics.baskets import product_centrality
 from ordermill.kpis.marketplace import daily_marketplace_metrics
 from ordermill.kpis.sellers import seller_kpis
+from ordermill.models.offers import recommend_products, taste_groups
 from ordermill.operators import joins
 from ordermill.plans import gold, kpi_tables, publish, runs, silver
 from ordermill.plans.day_details import DAY_DETAILS, file_details
@@ -195,3 +196,29 @@ def test_gold_needs_no_silver_copy_of_tables_that_are_given(spark, tables, tmp_p
     orders, items, payments, _ = tables.values()
     stored = lake.read_folder(spark, f"{tmp_path}/fact_orders", gold.FACT_ORDERS.columns)
     assert_same_rows(stored, fact_orders(orders, items, payments))
+
+
+def test_proposed_offers_are_shuffled_once(spark):
+    catalogue, customers = 80, 160
+    pairs = spark.range(catalogue * customers).selectExpr(
+        f"id div {catalogue} AS customer", f"id % {catalogue} AS product"
+    )
+    history = pairs.where(f"customer % {catalogue} != product").selectExpr(
+        "string(customer) AS customer_id", "string(product) AS product_id"
+    )
+    proposals = catalogue * taste_groups(history).selectExpr("sum(size(groups))").first()[0]
+    with shuffle_sizes(spark) as shuffled:
+        offered = values(recommend_products(history))
+    assert offered == sorted((str(it), 1, str(it % catalogue)) for it in range(customers))
+    assert sum(shuffled) < 1.6 * proposals
+
+
+def test_long_ids_do_not_travel_with_every_proposed_offer(spark):
+    customers, offers, id_length = 1000, 100, 128
+    history = spark.range(customers).selectExpr(
+        "sha2('c' || id, 512) AS customer_id", "sha2('p' || id, 512) AS product_id"
+    )
+    with shuffle_sizes(spark, in_bytes=True) as shuffled:
+        offered = materialize(recommend_products(history, offers), "offers")
+    assert offered.count() == customers * offers
+    assert sum(shuffled) < customers * offers * id_length
