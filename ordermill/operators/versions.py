@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.orders import purchase_day
 from ordermill.operators.days import distinct_days
-from ordermill.operators.joins import lookup, matching, stack
+from ordermill.operators.joins import lookup, matching, sift, stack
 from ordermill.schemas import ORDERS
 from ordermill.sources.scratch import materialize
 
@@ -41,8 +41,15 @@ class Changes:
 
     def applied_to(self, rows: DataFrame) -> DataFrame:
         """The table, or a part of it, without the old rows and with all the new ones."""
-        untouched = lookup(rows, self.after.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(self.after.select(*rows.columns))
+        untouched, merged = self.split(rows)
+        return untouched.unionByName(merged)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``applied_to`` in two parts: old rows that need no shuffle, and the few others."""
+        keys = self.after.select(*self.key)
+        spared = lookup(sift(rows, keys, self.key), keys, self.key, "left_anti")
+        merged = spared.unionByName(self.after.select(*rows.columns))
+        return sift(rows, keys, self.key, "left_anti"), merged
 
 
 def changes_to(stored: DataFrame, versions: DataFrame, key: Sequence[str] = ORDERS.key) -> Changes:

@@ -97,10 +97,10 @@ def _customer_days(orders: DataFrame, changes: Changes, counted: Column) -> set[
 
 
 def _histories(orders: DataFrame, changes: Changes, days: Days) -> DataFrame:
-    """All orders, after the changes, of the customers who order on some days."""
+    """All orders, after the changes, of the customers who order on some days, and a few others."""
     placed = changes.applied_to(purchased_on(orders, days))
     buyers = materialize(placed.select("customer_id").distinct(), "buyers")
-    return changes.applied_to(of_customers(orders, buyers))
+    return changes.applied_to(of_customers(orders, buyers, only=False))
 
 
 def refresh_daily_sales(

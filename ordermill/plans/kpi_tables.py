@@ -109,7 +109,10 @@ def rebuild_days(
     """
     days = {checked_day(day) for day in days}
     amounts = items.select("order_id", "seller_id", "price", "freight_value")
-    with measured(purchased_on(orders, days)) as placed, cached(of_orders(amounts, placed)) as sold:
+    with (
+        measured(purchased_on(orders, days)) as placed,
+        cached(of_orders(amounts, placed, only=False)) as sold,
+    ):
         listed = days if keep_empty_days else _purchase_days(placed)
         wanted = day_table(target.spark, listed, "date_key")
 
@@ -124,7 +127,8 @@ def rebuild_days(
         if reviews is not None:
             created = on_days(reviews, utc_day("review_creation_date"), days)
             fresh[REVIEW_KPIS] = review_kpis_on(wanted, created)
-            fresh[SELLER_KPIS] = seller_kpis(placed, sold, of_orders(reviews, placed))
+            scored = of_orders(reviews, placed, only=False)
+            fresh[SELLER_KPIS] = seller_kpis(placed, sold, scored, has_hot_order(placed, sold))
         return _store(target, {spec: fresh[spec] for spec in fresh if spec in tables}, days)
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.orders import purchase_day
-from ordermill.operators.joins import sift
 from ordermill.operators.rollups import of_orders
+from ordermill.operators.skew import has_hot_order
 from ordermill.operators.versions import (
     VERSION_COLUMNS,
     Changes,
@@ -36,12 +36,8 @@ VERSIONED_FACT_ORDERS = TableSpec(
 
 def store_changes(table: Table, changes: Changes) -> set[str | None]:
     """Apply ``changes`` to a day-partitioned table, and return the days that were rewritten."""
-    day = table.spec.partition_by
-    days = changes.days(F.col(day))
-    stored = table.read_days(days)
-    untouched = sift(stored, changes.after, changes.key, "left_anti")
-    merged = changes.applied_to(sift(stored, changes.after, changes.key))
-    table.amend_days(untouched, merged, days)
+    days = changes.days(F.col(table.spec.partition_by))
+    table.amend_days(*changes.split(table.read_days(days)), days)
     return days
 
 
@@ -73,7 +69,8 @@ def store_fact_orders(
     warehouse: Warehouse, orders: DataFrame, items: DataFrame, payments: DataFrame
 ) -> Table:
     """Replace the warehouse's order fact by one that can take updates."""
-    warehouse.replace(FACT_ORDERS.name, unversioned(fact_orders(orders, items, payments)), _DAY)
+    fact = fact_orders(orders, items, payments, has_hot_order(orders, items, payments))
+    warehouse.replace(FACT_ORDERS.name, unversioned(fact), _DAY)
     return warehouse.declare(VERSIONED_FACT_ORDERS)
 
 

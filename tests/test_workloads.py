@@ -8,15 +8,17 @@ from ordermill.kpis.marketplace import daily_marketplace_metrics
 from ordermill.kpis.sellers import seller_kpis
 from ordermill.models.offers import recommend_products, taste_groups
 from ordermill.operators import joins
+from ordermill.operators.versions import updated_orders
 from ordermill.plans import gold, kpi_tables, publish, runs, silver
 from ordermill.plans.day_details import DAY_DETAILS, file_details
-from ordermill.plans.order_tables import OrderTable
+from ordermill.plans.order_tables import OrderTable, store_fact_orders
 from ordermill.plans.updates import apply_order_updates, load_baseline
 from ordermill.schemas import DETAILS, ITEMS, ORDERS, PAYMENTS, REVIEWS
 from ordermill.sources import lake
 from ordermill.sources.exports import read_typed
 from ordermill.sources.lake import write_folder
 from ordermill.sources.scratch import materialize
+from ordermill.sources.warehouse import Warehouse
 from ordermill.star.facts import fact_order_items, fact_orders
 from ordermill.streaming.gold import LiveGold
 from ordermill.streaming.orders import BookedSales, new_pairs
@@ -222,3 +224,30 @@ def test_long_ids_do_not_travel_with_every_proposed_offer(spark):
         offered = materialize(recommend_products(history, offers), "offers")
     assert offered.count() == customers * offers
     assert sum(shuffled) < customers * offers * id_length
+
+
+def test_the_updatable_order_fact_shuffles_even_inputs_once(spark, warehouse, tables):
+    orders, items, payments, _ = tables.values()
+    with shuffle_sizes(spark) as shuffled:
+        store_fact_orders(warehouse, orders, items, payments)
+    assert sum(shuffled) < 4.5 * ROWS
+
+
+def test_a_drop_is_exact_when_the_sieve_lets_other_keys_through(
+    spark, warehouse, tables, drop, monkeypatch
+):
+    monkeypatch.setattr(joins, "_SIEVE_BITS", 64)
+    orders, items, payments, reviews = tables.values()
+    load_baseline(warehouse, orders, items, payments, reviews)
+    apply_order_updates(warehouse, drop, items, payments, reviews)
+    rebuilt = Warehouse.scratch(spark)
+    kpi_tables.rebuild_kpis(rebuilt, warehouse.read("fact_orders"), items, reviews, all_days=True)
+    assert_same_rows(kpi_tables.kpi_overview(warehouse), kpi_tables.kpi_overview(rebuilt))
+
+
+def test_applying_a_drop_does_not_shuffle_the_untouched_orders(spark, tables, drop):
+    with shuffle_sizes(spark) as shuffled:
+        updated = materialize(updated_orders(tables[ORDERS.name], drop), "updated")
+    assert 0 < max(shuffled) < 10
+    assert updated.count() == ROWS
+    assert values(updated.where("order_id = '7'"), "order_status") == [(None,)]
